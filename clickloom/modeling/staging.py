@@ -1,0 +1,116 @@
+"""The exact AUC of a boosted model after each of its trees.
+
+MLlib reports which leaf a row reaches in each tree. A running sum of those leaves' values is the
+row's margin at every stage, so one pass over the rows scores all stages.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.modeling.click_model import SCORE_SCALE, ClickModel, as_vectors
+from clickloom.operators.auc import class_counts, exact_auc
+
+# 128 MB of doubles.
+MAX_BROADCAST_SCORES = 16_000_000
+MIN_STAGES_PER_PASS = 50
+
+
+def staged_auc(
+    model: ClickModel, rows: DataFrame, max_broadcast_scores: int = MAX_BROADCAST_SCORES
+) -> list[float | None]:
+    """The AUC on labelled example rows with the first 1, 2, ... trees; None if a class is absent.
+
+    Clicks are rare. While their scores fit ``max_broadcast_scores``, they are broadcast and the
+    other rows are ranked against them where they lie. Beyond that, all scores are sorted.
+    """
+    positives, negatives = rows.agg(*class_counts()).first()
+    if not positives or not negatives:
+        return [None] * model.size
+    leaves = model.trees.transform(as_vectors(rows), {model.trees.leafCol: "leaves"}).select(
+        "label", vector_to_array(F.col("leaves"), "float32").alias("leaves")
+    )
+    values = _leaf_values(model)
+    fitting = max_broadcast_scores // positives
+    per_pass = max(fitting, MIN_STAGES_PER_PASS)
+    areas = []
+    for start in range(0, model.size, per_pass):
+        scorer = _stage_scorer(values, start, min(start + per_pass, model.size))
+        if fitting >= MIN_STAGES_PER_PASS:
+            areas += [wins / (2 * positives * negatives) for wins in _doubled_wins(leaves, scorer)]
+        else:
+            areas += _sorted_auc(leaves, scorer)
+    return areas
+
+
+Scorer = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def _leaf_values(model: ClickModel) -> np.ndarray:
+    """Weighted leaf values by tree and leaf number. The model's description lists them in order."""
+    descriptions = re.split(r"^\s*Tree \d+ ", model.trees.toDebugString, flags=re.MULTILINE)[1:]
+    trees = [re.findall(r"Predict: (\S+)", description) for description in descriptions]
+    values = np.zeros((len(trees), max(map(len, trees))))
+    for row, leaves, weight in zip(values, trees, model.trees.treeWeights, strict=True):
+        row[: len(leaves)] = [float(leaf) * weight for leaf in leaves]
+    return values
+
+
+def _stage_scorer(values: np.ndarray, start: int, stop: int) -> Scorer:
+    """A function from a batch of leaf numbers to its scores, one line per stage in the range."""
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(values))[:, :stop]
+        margins = values[np.arange(stop), leaves.astype(np.intp)].cumsum(axis=1)[:, start:]
+        return np.ascontiguousarray(np.rint(1 / (1 + np.exp(-2 * margins)) * SCORE_SCALE).T)
+
+    return score
+
+
+def _staged_scores(leaves: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per batch, label and stage: the array of scores."""
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, labels = scorer(batch), batch["label"].to_numpy()
+            for label in np.unique(labels):
+                stages = np.arange(len(scores))
+                columns = [np.full_like(stages, label), stages, list(scores[:, labels == label])]
+                yield pa.record_batch(columns, ["label", "stage", "scores"])
+
+    return leaves.mapInArrow(score_batches, "label bigint, stage bigint, scores array<double>")
+
+
+def _doubled_wins(leaves: DataFrame, scorer: Scorer) -> list[int]:
+    """Per stage: twice the (click, other) pairs that the click wins, plus the tied ones."""
+    collected = _staged_scores(leaves.where("label = 1"), scorer).toArrow().to_pandas()
+    by_stage = [np.sort(np.concatenate(part.values)) for _, part in collected.groupby("stage").scores]
+    click_scores = leaves.sparkSession.sparkContext.broadcast(by_stage)
+
+    def count_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wins = np.zeros(len(click_scores.value), np.int64)
+        for batch in batches:
+            for stage, (clicks, others) in enumerate(zip(click_scores.value, scorer(batch))):
+                others.sort()
+                wins[stage] += sum(
+                    (len(clicks) - clicks.searchsorted(others, side)).sum()
+                    for side in ("left", "right")
+                )
+        yield pa.record_batch([np.arange(len(wins)), wins], ["stage", "wins"])
+
+    try:
+        partial = leaves.where("label = 0").mapInArrow(count_wins, "stage bigint, wins bigint")
+        totals = partial.groupBy("stage").agg(F.expr("sum(cast(wins AS decimal(28, 0)))"))
+        return [int(wins) for _, wins in sorted(totals.collect())]
+    finally:
+        click_scores.destroy()
+
+
+def _sorted_auc(leaves: DataFrame, scorer: Scorer) -> list[float]:
+    scores = _staged_scores(leaves, scorer).selectExpr("label", "stage", "explode(scores) AS score")
+    return [auc for _, auc in sorted(exact_auc(scores, ["stage"]).select("stage", "auc").collect())]

@@ -1,0 +1,176 @@
+"""Partitioned Parquet tables that take batches all or nothing, and each batch only once.
+
+Overwriting Parquet in place leaves a broken table when a job dies halfway. Here a batch writes the
+partitions it changes into new folders, and then publishes a small manifest that names the current
+folders of every partition. Readers follow the newest manifest, so they see a batch in all its
+tables or in none. Partitions that a batch does not touch are neither read nor written.
+
+A store has one writer at a time. Nothing is ever deleted; see :meth:`Store.unused_folders`.
+"""
+
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickloom.sources import files
+from clickloom.sources.literals import small_frame
+
+PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table that is partitioned either by the day of a column or by a hash bucket of one."""
+
+    name: str
+    schema: str
+    day_of: str | None = None
+    bucket_of: str | None = None
+
+
+class Store:
+    """The tables in one folder. The number of ``buckets`` is fixed by the first batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self.spark = spark
+        self.folder = folder
+        published = [
+            entry.name
+            for entry in files.list_entries(spark, f"{folder}/manifests")
+            if entry.name.endswith(".json")
+        ]
+        if published:
+            self.manifest = files.read_json(spark, f"{folder}/manifests/{published[-1]}")
+        else:
+            buckets = buckets or spark.sparkContext.defaultParallelism
+            self.manifest = {"buckets": buckets, "batches": [], "tables": {}}
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table as of the last complete batch, or some of its partitions."""
+        paths = [
+            f"{self.folder}/{table.name}/{write}/{PARTITION}={partition}"
+            for partition, writes in self.manifest["tables"].get(table.name, {}).items()
+            if partitions is None or partition in partitions
+            for write in writes
+        ]
+        if not paths:
+            return small_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def apply(self, batch_id: str, batch: DataFrame, merge: "Merge") -> bool:
+        """Merge a batch and publish the result, unless ``batch_id`` has been applied before."""
+        if batch_id in self.manifest["batches"]:
+            return False
+        change = Change(self)
+        try:
+            merge(change, batch)
+        finally:
+            change.release()
+        batches = [*self.manifest["batches"], batch_id]
+        manifest = {**self.manifest, "batches": batches, "tables": change.tables}
+        draft = f"{self.folder}/manifests/{uuid.uuid4().hex}.draft"
+        files.write_json(self.spark, draft, manifest)
+        files.rename(self.spark, draft, f"{self.folder}/manifests/{len(batches):012d}.json")
+        self.manifest = manifest
+        return True
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Partition folders that were superseded or never published, for a retention job."""
+        current = self.manifest["tables"].get(table.name, {})
+        root = f"{self.folder}/{table.name}"
+        return [
+            f"{root}/{write.name}/{PARTITION}={partition}"
+            for write in files.list_entries(self.spark, root)
+            for partition in _partitions_in(self.spark, f"{root}/{write.name}")
+            if write.name not in current.get(partition, [])
+        ]
+
+
+class Change:
+    """The writes of one batch. Reads through it see the store as it was before the batch."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.tables = {name: dict(parts) for name, parts in store.manifest["tables"].items()}
+        self._held: list[DataFrame] = []
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.store.read(table, partitions)
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Cache rows that the batch uses more than once, until the batch ends."""
+        self._held.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        for df in reversed(self._held):
+            df.unpersist()
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The days or buckets of ``table`` that rows belong to."""
+        return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Rebalancing gives a small partition one file and splits a large one."""
+        write = uuid.uuid4().hex
+        path = f"{self.store.folder}/{table.name}/{write}"
+        fields = StructType.fromDDL(table.schema).fields
+        typed = rows.selectExpr(
+            *[f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields]
+        )
+        placed = typed.withColumn(PARTITION, self._partition(table)).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(path)
+        parts = self.tables.setdefault(table.name, {})
+        for partition in _partitions_in(self.store.spark, path):
+            parts[partition] = [*parts.get(partition, []), write]
+
+    def replace(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``."""
+        parts = self.tables.get(table.name, {})
+        self.tables[table.name] = {key: parts[key] for key in parts if key not in partitions}
+        self.append(table, rows)
+
+    def upsert(self, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
+        """Insert rows, in place of any stored ones with the same keys."""
+        rows = self.hold(rows)
+        partitions = self.partitions_of(table, rows)
+        others = self.read(table, partitions).join(rows, list(keys), "left_anti")
+        self.replace(table, partitions, others.unionByName(rows))
+
+    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the distinct rows that the table does not hold yet, and return them."""
+        offered = self.hold(rows.distinct())
+        known = self.read(table, self.partitions_of(table, offered))
+        same = F.expr(" AND ".join(f"offered.{name} <=> known.{name}" for name in known.columns))
+        unseen = self.hold(offered.alias("offered").join(known.alias("known"), same, "left_anti"))
+        self.append(table, unseen)
+        return unseen
+
+    def _partition(self, table: Table) -> Column:
+        if table.day_of:
+            return F.expr(f"string(date({table.day_of}))")
+        buckets = self.store.manifest["buckets"]
+        return F.expr(f"string(pmod(xxhash64({table.bucket_of}), {buckets}))")
+
+
+Merge = Callable[[Change, DataFrame], None]
+
+
+def widen_days(days: Collection[str], before: int = 0, after: int = 0) -> set[str]:
+    """Day partitions together with their neighbours."""
+    numbers = [date.fromisoformat(day).toordinal() for day in days]
+    return {
+        date.fromordinal(near).isoformat()
+        for number in numbers
+        for near in range(max(1, number - before), min(number + after, date.max.toordinal()) + 1)
+    }
+
+
+def _partitions_in(spark: SparkSession, path: str) -> list[str]:
+    names = [entry.name.partition("=") for entry in files.list_entries(spark, path)]
+    return [value for column, _, value in names if column == PARTITION]
