@@ -1,19 +1,31 @@
-"""Fitting class-weighted gradient-boosted trees, with early stopping on validation AUC."""
+"""Class-weighted gradient boosting of MLlib trees, with early stopping on validation AUC.
+
+``GBTClassifier`` can neither watch AUC nor continue a fit, so stopping it early means fitting it
+again and again; and it scans the data once per level of every tree. Here MLlib's forest learner
+finds the splits of the next few trees in one set of scans, on the working response of the logistic
+loss (Friedman, Hastie and Tibshirani, 2000). The trees then join the model one at a time: each
+moves it by the learning rate times the Newton step that is still left after the trees before it.
+With ``trees_per_scan=1`` this is plain second-order boosting.
+"""
 
 import logging
 import math
-from collections.abc import Sequence
+import random
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.modeling.click_model import ClickModel, as_vectors
+from clickloom.modeling.click_model import ClickModel, as_score, as_vectors
+from clickloom.modeling.ensembles import as_classifier, trees_of, with_tree_outputs
 from clickloom.modeling.examples import Examples
-from clickloom.modeling.staging import staged_auc
-from clickloom.operators.auc import class_counts
+from clickloom.operators.auc import exact_auc
 from clickloom.preprocessing.folds import SEED
 from clickloom.preprocessing.matrix import CLICK_WEIGHT, class_weight
-from clickloom.sources.workspace import shared_folder
+from clickloom.sources.literals import array_constant
+from clickloom.sources.workspace import RollingCheckpoint
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +34,9 @@ logger = logging.getLogger(__name__)
 CLICKS_PER_LEAF = 10
 MIN_LEAVES = 16
 
+# Keeps the working response finite for rows that the model is all but certain about.
+MIN_VARIANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -34,46 +49,128 @@ class TreeSettings:
     feature_share: float = 0.9
     row_share: float = 0.8
     click_weight: float = CLICK_WEIGHT
-    bins: int = 128
+    bins: int = 32
+    trees_per_scan: int = 20
     min_leaf_rows: int | None = None
     seed: int = SEED
 
     def sized_for(self, positives: int, negatives: int) -> "TreeSettings":
-        if self.min_leaf_rows:
-            return self
+        """These settings with a ``min_leaf_rows`` that suits the given class counts."""
         rows = positives + negatives
+        if not rows:
+            raise ValueError("there are no rows to train on")
         wanted = math.ceil(CLICKS_PER_LEAF * rows / max(1, min(positives, negatives)))
-        return replace(self, min_leaf_rows=max(1, min(wanted, rows // MIN_LEAVES)))
+        fitting = max(1, min(wanted, rows // MIN_LEAVES))
+        return replace(self, min_leaf_rows=self.min_leaf_rows or fitting)
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The kept model, the trees grown up to the stop, and the validation AUC after each."""
+    """The kept model, and each watched fold's AUC after every tree up to the stop."""
 
     model: ClickModel
-    grown: ClickModel
-    valid_aucs: Sequence[float | None]
+    curves: Mapping[str, Sequence[float | None]]
+
+
+class Booster:
+    """A model under construction. It learns from fold 'train' and tracks the ``watched`` folds.
+
+    The rows are checkpointed with their current log-odds after every scan, so neither the lineage
+    nor the cost of a lost executor grows with the number of trees.
+    """
+
+    def __init__(
+        self,
+        examples: Examples,
+        settings: TreeSettings,
+        checkpoints: RollingCheckpoint,
+        watched: Sequence[str] = (),
+    ):
+        self._examples = examples
+        self._settings = settings.sized_for(*examples.where("fold = 'train'").class_counts)
+        self._checkpoints = checkpoints
+        self._trees, self._steps = [], []
+        self._curves = {fold: [] for fold in watched}
+        self._measured = 0
+        # On watched rows, ``trail`` holds the log-odds after each tree that is not measured yet.
+        trail = F.when(F.col("fold").isin(list(watched)), F.array().cast("array<double>"))
+        self._rows = as_vectors(examples.rows).select(
+            "features",
+            "label",
+            "fold",
+            class_weight(settings.click_weight),
+            F.lit(0.0).alias("log_odds"),
+            trail.alias("trail"),
+        )
+
+    def grow(self, count: int) -> None:
+        """Add trees until there are at least ``count`` of them, or ``max_trees``."""
+        settings = self._settings
+        while len(self._trees) < min(count, settings.max_trees):
+            self._add_trees(min(settings.trees_per_scan, settings.max_trees - len(self._trees)))
+
+    def curves(self) -> dict[str, list[float | None]]:
+        """Per watched fold: the exact AUC after each tree so far; None if it lacks a class."""
+        count = len(self._trees) - self._measured
+        score = as_score(F.expr("1 / (1 + exp(-reached))")).alias("score")
+        stages = self._rows.selectExpr("fold", "label", "posexplode(trail) AS (stage, reached)")
+        areas = exact_auc(stages.select("fold", "stage", "label", score), ["fold", "stage"])
+        aucs = {(row.fold, row.stage): row.auc for row in areas.collect()}
+        for fold, curve in self._curves.items():
+            curve += [aucs.get((fold, stage)) for stage in range(count)]
+        self._rows = self._rows.withColumn("trail", F.slice("trail", 1, 0))
+        self._measured += count
+        return self._curves
+
+    def model(self, count: int) -> ClickModel:
+        """The model as it stood after ``count`` trees."""
+        classifier = as_classifier(self._trees[:count], self._steps[:count])
+        return ClickModel(classifier, self._examples.columns, self._examples.titles)
+
+    def _add_trees(self, count: int) -> None:
+        settings = self._settings
+        forest = RandomForestRegressor(
+            labelCol="response",
+            weightCol="curvature",
+            numTrees=count,
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            subsamplingRate=settings.row_share,
+            bootstrap=False,
+            maxBins=settings.bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            seed=random.Random(f"{settings.seed}/{len(self._trees)}").getrandbits(31),
+        ).fit(_working_rows(self._rows))
+
+        outputs = self._checkpoints.advance(with_tree_outputs(forest, self._rows))
+        steps = _successive_steps(_working_rows(outputs), count, settings.learning_rate)
+        self._rows = _moved_by(outputs, steps)
+        self._trees += trees_of(forest)
+        self._steps += steps
 
 
 def fit_trees(train: Examples, settings: TreeSettings) -> ClickModel:
-    """Boost exactly ``settings.max_trees`` trees."""
-    # MLlib checkpoints its residuals, as it must over hundreds of trees, only if a folder is set.
-    shared_folder(train.rows.sparkSession)
-    if not settings.min_leaf_rows:
-        settings = settings.sized_for(*train.rows.agg(*class_counts()).first())
-    learner = GBTClassifier(
-        weightCol="weight",
-        maxIter=settings.max_trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        subsamplingRate=settings.row_share,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    )
-    weighted = train.rows.select("features", "label", class_weight(settings.click_weight))
-    return ClickModel(learner.fit(as_vectors(weighted)), train.columns, train.titles)
+    """Boost exactly ``settings.max_trees`` trees on all the given rows."""
+    with RollingCheckpoint() as checkpoints:
+        booster = Booster(train.with_column("fold", F.lit("train")), settings, checkpoints)
+        booster.grow(settings.max_trees)
+    return booster.model(settings.max_trees)
+
+
+def fit_with_early_stopping(
+    examples: Examples, settings: TreeSettings, also_watch: Sequence[str] = ()
+) -> Fit:
+    """Learn from fold 'train' until ``patience`` trees in a row fail to improve on fold 'valid'."""
+    stop, best = 0, 1
+    with RollingCheckpoint() as checkpoints:
+        booster = Booster(examples, settings, checkpoints, ["valid", *also_watch])
+        while stop < min(best + settings.patience, settings.max_trees):
+            booster.grow(best + settings.patience)
+            curves = booster.curves()
+            bests = best_so_far(curves["valid"], settings.patience)
+            stop, best = len(bests), bests[-1]
+            logger.info("%d trees: best validation AUC %s", stop, curves["valid"][best - 1])
+    return Fit(booster.model(best), {fold: curve[:stop] for fold, curve in curves.items()})
 
 
 def best_so_far(aucs: Sequence[float | None], patience: int) -> list[int]:
@@ -89,28 +186,41 @@ def best_so_far(aucs: Sequence[float | None], patience: int) -> list[int]:
     return bests
 
 
-def fit_with_early_stopping(examples: Examples, settings: TreeSettings) -> Fit:
-    """Learn from fold 'train' until ``patience`` trees in a row fail to improve on fold 'valid'.
+def _working_rows(rows: DataFrame) -> DataFrame:
+    """Fold 'train', on which least squares of ``response`` by ``curvature`` is a Newton step."""
+    variance = f"greatest(p * (1 - p), {MIN_VARIANCE}d)"
+    train = rows.where("fold = 'train'").selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
+    return train.selectExpr(
+        "*", f"(label - p) / {variance} AS response", f"weight * {variance} AS curvature"
+    )
 
-    MLlib can neither watch AUC nor resume a fit. So a budget of trees is grown, the stopping rule
-    is applied to their AUC curve, and the budget is doubled if the rule has not fired. The first
-    budget rises with the number of clicks, because more evidence supports more trees.
-    """
-    spark = examples.rows.sparkSession
-    train, valid = examples.where("fold = 'train'"), examples.where("fold = 'valid'")
-    positives, negatives = train.rows.agg(*class_counts()).first()
-    if not positives + negatives:
-        raise ValueError("there are no rows to train on")
-    settings = settings.sized_for(positives, negatives)
-
-    budget = settings.patience + 1 + round(3 * math.sqrt(positives))
-    while True:
-        budget = min(budget, settings.max_trees)
-        grown = fit_trees(train, replace(settings, max_trees=budget))
-        aucs = staged_auc(grown, valid.rows)
-        bests = best_so_far(aucs, settings.patience)
-        stop, best = len(bests), bests[-1]
-        logger.info("%d trees grown; validation AUC peaks at %d: %s", budget, best, aucs[best - 1])
-        if stop - best >= settings.patience or budget == settings.max_trees:
-            return Fit(grown.first_trees(spark, best), grown.first_trees(spark, stop), aucs[:stop])
-        budget *= 2
+
+def _successive_steps(working: DataFrame, count: int, learning_rate: float) -> list[float]:
+    """Each new tree's step, from one scan that measures how much the trees' outputs overlap."""
+    overlaps = ", ".join(f"sum(curvature * output * outputs[{other}])" for other in range(count))
+    measured = (
+        working.selectExpr("*", "posexplode(outputs) AS (tree, output)")
+        .groupBy("tree")
+        .agg(F.expr("sum(curvature * output * response)"), F.expr(f"array({overlaps})"))
+    )
+    steps: list[float] = []
+    for tree, descent, overlap in sorted(measured.collect()):
+        left = descent - sum(step * shared for step, shared in zip(steps, overlap))
+        steps.append(learning_rate * left / overlap[tree] if overlap[tree] else 0.0)
+    return steps
+
+
+def _moved_by(rows: DataFrame, steps: Sequence[float]) -> DataFrame:
+    """The rows after each of their ``outputs`` has been added to the log-odds with its step."""
+    moves = F.zip_with("outputs", array_constant(steps, "double"), lambda out, step: out * step)
+    path = F.aggregate(
+        moves,
+        F.array("log_odds").cast("array<double>"),
+        lambda so_far, move: F.concat(so_far, F.array(F.element_at(so_far, -1) + move)),
+    )
+    return rows.withColumns(
+        {
+            "log_odds": F.aggregate(moves, "log_odds", lambda so_far, move: so_far + move),
+            "trail": F.when(F.isnotnull("trail"), F.concat("trail", F.slice(path, 2, len(steps)))),
+        }
+    ).drop("outputs")

@@ -9,7 +9,7 @@ from clickloom.functions.numeric import count_below
 from clickloom.functions.values import number_or_zero
 from clickloom.operators.running import largest, running, smallest
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
-from clickloom.sources.literals import small_frame
+from clickloom.sources.literals import array_constant, small_frame
 from clickloom.sources.workspace import checkpoint, scratch_folder, store_parquet
 
 CALIBRATION = "calibration"

@@ -1,11 +1,11 @@
 """A fitted click model: boosted trees together with the ordered features that they expect."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.preprocessing.matrix import feature_array
@@ -13,11 +13,14 @@ from clickloom.sources import files
 from clickloom.sources.literals import small_frame
 
 TOP_FEATURES = 20
-
-# Scores are rounded to twelve decimals, so rounding noise in a sum of leaves cannot break a tie.
 SCORE_SCALE = 1e12
 
 
+def as_score(probability: Column) -> Column:
+    """A probability to twelve decimals, so that noise in a sum of leaves cannot break a tie."""
+    return F.rint(probability * SCORE_SCALE) / SCORE_SCALE
+
+
 def as_vectors(rows: DataFrame) -> DataFrame:
     """Rows with their ``features`` array as an ML vector."""
     return rows.withColumn("features", array_to_vector(F.col("features")))
@@ -47,25 +50,13 @@ class ClickModel:
     def size(self) -> int:
         return self.trees.getNumTrees
 
-    def first_trees(self, spark: SparkSession, count: int) -> "ClickModel":
-        """The model as it stood after ``count`` trees. PySpark has no call for this constructor."""
-        fitted, ml = self.trees._java_obj, spark._jvm.org.apache.spark.ml
-        gateway = spark.sparkContext._gateway
-        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-        weights = gateway.new_array(spark._jvm.double, count)
-        for place, tree, weight in zip(range(count), fitted.trees(), fitted.treeWeights()):
-            trees[place], weights[place] = tree, weight
-        shorter = ml.classification.GBTClassificationModel(fitted.uid(), trees, weights)
-        return replace(self, trees=GBTClassificationModel(shorter))
-
     def score(self, table: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
         """The ``keep`` columns of a model-ready table, and its click probability as ``name``."""
         return self.score_examples(table.select(*keep, feature_array(self.columns)), name)
 
     def score_examples(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Replace the rows' ``features`` array by their click probability."""
-        probability = vector_to_array(F.col("probability"))[1]
-        score = F.rint(probability * SCORE_SCALE) / SCORE_SCALE
+        score = as_score(vector_to_array(F.col("probability"))[1])
         others = [column for column in rows.columns if column != "features"]
         return self.trees.transform(as_vectors(rows)).select(*others, score.alias(name))
 

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.session import parallelism
@@ -83,7 +83,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     sizes = {tuple(row[:-1]): row[-1] for row in largest}
     slice_rows = max(min_rows, sum(sizes.values()) / budget)
-    slices = {key: math.ceil(rows / slice_rows) for key, rows in sizes.items() if rows > slice_rows}
+    needed = {key: round(rows / slice_rows) for key, rows in sizes.items()}
+    slices = {key: count for key, count in needed.items() if count > 1}
     return HotKeys(keys, [data_type for _, data_type in key_rows.dtypes], slices, slice_rows)
 
 

@@ -51,3 +51,31 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of a narrow result that is read whole; lighter than :func:`materialize`."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+class RollingCheckpoint:
+    """The checkpoints of a loop in which each supersedes the last, so only one takes up space."""
+
+    def __init__(self):
+        self._latest: DataFrame | None = None
+
+    def __enter__(self) -> "RollingCheckpoint":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._discard_latest()
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df``. The previous result of this method can no longer be read."""
+        saved = checkpoint(df)
+        self._discard_latest()
+        self._latest = saved
+        return saved
+
+    def _discard_latest(self) -> None:
+        """Remove the folder that the last call of :meth:`advance` wrote."""
+        if self._latest is not None:
+            folder = self._latest._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            file_system, location = files.resolve(self._latest.sparkSession, folder)
+            file_system.delete(location, True)
+            self._latest = None

@@ -19,7 +19,6 @@ from clickloom.modeling.boosting import TreeSettings, fit_trees
 from clickloom.modeling.click_model import ClickModel
 from clickloom.modeling.examples import leak_free_examples
 from clickloom.modeling.experiments import EXPERIMENT_SETTINGS, model_auc
-from clickloom.operators.auc import class_counts
 from clickloom.preprocessing.folds import time_cutoff
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
 from clickloom.sources.literals import small_frame
@@ -74,7 +73,7 @@ class Refresher:
         valid = fresh.where(is_held_out)
         recent = change.read(EXAMPLES, widen_days([cutoff.date().isoformat()], self.history_days))
         train = replace(fresh, rows=recent.unionByName(fresh.rows)).where(~is_held_out)
-        positives, negatives = train.rows.agg(*class_counts()).first()
+        positives, negatives = train.class_counts
         challenger = None
         if positives and negatives:
             challenger = fit_trees(train.settled(positives + negatives), self.settings)
