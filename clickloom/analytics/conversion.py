@@ -14,7 +14,6 @@ from clickloom.operators.asof import next_time
 from clickloom.operators.skew import lookup
 from clickloom.sources.inputs import CATALOG, EVENTS, TRAIN, TRANSACTIONS, Inputs
 from clickloom.sources.typed import typed_catalog, typed_events, typed_transactions
-from clickloom.sources.workspace import checkpoint
 
 
 def match_lift(featured: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def click_conversions(
     industries = offer_industries(catalog)
     clicks = lookup(logged.dropna().distinct(), industries, ["id3"], click, sample_from=logged)
     followed = next_time(
-        checkpoint(clicks),
+        clicks,
         typed_transactions(transactions).where("amount > 0"),
         ["id2", "industry"],
         probe_time="clicked_at",

@@ -9,9 +9,10 @@ from clickloom.functions.times import HOUR, SECOND, calendar_features, elapsed
 from clickloom.functions.values import or_unknown
 from clickloom.incremental.impressions import merge_impressions
 from clickloom.operators.quantiles import discrete_quantile, value_positions
-from clickloom.operators.running import row_count, running
+from clickloom.operators.running import number_rows
 from clickloom.sources.inputs import EVENTS, Inputs
 from clickloom.sources.typed import typed_events
+from clickloom.sources.workspace import materialize
 
 DELAY_PERCENTILES = (50, 90, 99)
 
@@ -24,8 +25,7 @@ def click_rate_cube(events: DataFrame) -> DataFrame:
     """
     dimensions = {**calendar_features(F.col("shown_at")), "placement": or_unknown("placement")}
     return (
-        typed_events(events)
-        .where(F.isnotnull("shown_at"))
+        typed_events(events, having=["shown_at"])
         .withColumns(dimensions)
         .groupBy(*dimensions, "id2")
         .agg(F.count("*").alias("impressions"), F.sum("is_click").alias("clicks"))
@@ -41,13 +41,8 @@ def click_rate_cube(events: DataFrame) -> DataFrame:
 
 def click_rate_by_exposure(events: DataFrame) -> DataFrame:
     """The click rate of the first, second, ... time that a customer is shown the same offer."""
-    numbered = running(
-        merge_impressions(events),
-        ["id2", "id3"],
-        ["impression_time"],
-        {"exposure": row_count()},
-        sample_from=typed_events(events).withColumnRenamed("shown_at", "impression_time"),
-    )
+    shown = merge_impressions(events).select("id2", "id3", "impression_time", "is_click")
+    numbered = number_rows(materialize(shown), ["id2", "id3"], ["impression_time"], "exposure")
     return numbered.groupBy("exposure").agg(
         F.count("*").alias("impressions"),
         F.sum("is_click").alias("clicks"),

@@ -19,8 +19,7 @@ SWEEPS = 10
 def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """Per offer and per customer: impressions, clicks and the fitted factor (1 is average)."""
     pairs = materialize(
-        typed_events(events)
-        .dropna(subset=["id2", "id3"])
+        typed_events(events, having=["id2", "id3"])
         .groupBy("id2", "id3")
         .agg(F.count("*").alias("shown"), F.sum("is_click").alias("clicks"))
     )

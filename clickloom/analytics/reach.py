@@ -16,8 +16,7 @@ DAILY_SKETCHES = "daily_reach_sketches"
 def daily_sketches(events: DataFrame) -> DataFrame:
     """Per offer and day: its impressions and a sketch of the customers who saw it."""
     return (
-        typed_events(events)
-        .dropna(subset=["id2", "id3", "shown_at"])
+        typed_events(events, having=["id2", "id3", "shown_at"])
         .groupBy("id3", F.col("shown_at").cast("date").alias("day"))
         .agg(
             F.count("*").alias("impressions"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.features.spending import DEFAULT_AS_OF, rfm
-from clickloom.functions.numeric import count_below
+from clickloom.functions.values import flag
 from clickloom.operators.quantiles import discrete_quantiles
 from clickloom.preprocessing.folds import SEED
 from clickloom.preprocessing.scaling import fit_scales
@@ -45,8 +45,8 @@ def grade_customers(customers: DataFrame) -> DataFrame:
     def score(measure: str) -> Column:
         cuts = discrete_quantiles(measures, [], measure, shares).first()
         cut_array = array_constant(cuts, dict(measures.dtypes)[measure])
-        passed = count_below(cut_array, F.col(measure), len(cuts))
-        return (passed + 1).cast("bigint").alias(f"{measure}_score")
+        passed = sum(flag(cut_array[place] < F.col(measure)) for place in range(len(cuts)))
+        return (passed + 1).alias(f"{measure}_score")
 
     scores = concurrently(measures.sparkSession, [partial(score, measure) for measure in "rfm"])
     graded = measures.select("id2", *scores).selectExpr(

@@ -58,10 +58,9 @@ def fit_prior(counts: DataFrame) -> Prior:
 
 
 def smooth_click_rates(events: DataFrame, key: str = "id3") -> DataFrame:
-    """Per ``key`` in the log: its rows and clicks, the fitted prior, and the posterior mean rate."""
+    """Per ``key`` in the log: its rows and clicks, the fitted prior and the posterior rate."""
     counts = checkpoint(
-        typed_events(events)
-        .where(F.isnotnull(key))
+        typed_events(events, having=[key])
         .groupBy(key)
         .agg(F.count("*").alias("shown"), F.sum("is_click").alias("clicks"))
     )

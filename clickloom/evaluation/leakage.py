@@ -7,7 +7,7 @@ from clickloom.features.click_rates import click_stats
 from clickloom.features.point_in_time import RATE_KEYS, earlier_click_rates
 from clickloom.functions.values import read_label
 from clickloom.operators.auc import exact_auc
-from clickloom.operators.reshape import melt, slot_name
+from clickloom.operators.reshape import melt, slot_name, where_readable
 from clickloom.operators.skew import lookup
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
 from clickloom.sources.typed import typed_candidates
@@ -16,7 +16,7 @@ from clickloom.sources.workspace import checkpoint
 
 def audit_click_rates(train: DataFrame, events: DataFrame) -> DataFrame:
     """Per rate: its AUC from the whole log and from earlier events only, and their mean gap."""
-    dated = typed_candidates(train).where(F.isnotnull("shown_at")).withColumn("label", read_label())
+    dated = where_readable(typed_candidates(train), ["shown_at"]).withColumn("label", read_label())
     rates = earlier_click_rates(dated, events, ["id1", "id2", "id3", "label"])
     features = [f"{prefix}_ctr" for prefix in RATE_KEYS]
     for prefix, key in RATE_KEYS.items():

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.evaluation.scores import UPSTREAM_SCORE, labelled_scores
-from clickloom.functions.numeric import count_below
 from clickloom.functions.values import or_unknown
 from clickloom.operators.auc import area_under_curve, class_counts
+from clickloom.operators.reshape import where_readable
+from clickloom.operators.search import with_count_below
 from clickloom.operators.skew import lookup
 
 BINS = 127
@@ -24,8 +25,8 @@ def score_cuts(label: int, bins: int = BINS) -> Column:
 
 
 def with_bin(scored: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add ``bin``, rising with the score. A score on a cut has a bin to itself, so ties are exact."""
-    placed = scored.withColumn("bin", count_below(cuts, F.col("score"), max_cuts))
+    """Add ``bin``, rising with the score. A score on a cut has its own bin, so ties are exact."""
+    placed = with_count_below(scored, "bin", cuts, F.col("score"), max_cuts)
     on_cut = F.get(cuts, "bin").eqNullSafe(F.col("score"))
     return placed.withColumn("bin", 2 * F.col("bin") + on_cut.cast("int"))
 
@@ -60,7 +61,7 @@ def approx_daily_auc(
     spark: SparkSession, data_dir: str, score_column: str = UPSTREAM_SCORE
 ) -> DataFrame:
     """A score's AUC per day and placement, off by less than 0.005."""
-    dated = labelled_scores(spark, data_dir, score_column).where(F.isnotnull("shown_at"))
+    dated = where_readable(labelled_scores(spark, data_dir, score_column), ["shown_at"])
     grouped = dated.withColumns(
         {"day": F.col("shown_at").cast("date"), "placement": or_unknown("id6")}
     )

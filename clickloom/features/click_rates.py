@@ -24,7 +24,7 @@ def click_measures(prefix: str) -> list[Column]:
 
 def click_stats(events: DataFrame, key: str, prefix: str) -> DataFrame:
     """The click measures of every non-null ``key`` in the raw log."""
-    return typed_events(events).where(F.isnotnull(key)).groupBy(key).agg(*click_measures(prefix))
+    return typed_events(events, having=[key]).groupBy(key).agg(*click_measures(prefix))
 
 
 def offer_table(catalog: DataFrame, events: DataFrame, strict: bool = False) -> DataFrame:

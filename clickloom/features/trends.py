@@ -16,8 +16,7 @@ def weekly_popularity(events: DataFrame) -> DataFrame:
     ``popularity_rank`` orders the day's offers by trailing impressions; ties share a rank.
     """
     daily = (
-        typed_events(events)
-        .dropna(subset=["id3", "shown_at"])
+        typed_events(events, having=["id3", "shown_at"])
         .groupBy("id3", F.col("shown_at").cast("date").alias("day"))
         .agg(F.count("*").alias("impressions"), F.sum("is_click").alias("clicks"))
     )
@@ -28,13 +27,9 @@ def weekly_popularity(events: DataFrame) -> DataFrame:
     )
 
     level = ["day", "impressions_7d"]
-    ranks = running(
-        trailing.groupBy(*level).agg(F.count("*").alias("tied")),
-        ["day"],
-        [-F.col("impressions_7d")],
-        {"placed": total("tied")},
-        sample_from=trailing,
-    ).select(*level, F.expr("placed - tied + 1 AS popularity_rank"))
+    ties = checkpoint(trailing.groupBy(*level).agg(F.count("*").alias("tied")))
+    placed = running(ties, ["day"], [-F.col("impressions_7d")], {"placed": total("tied")})
+    ranks = placed.select(*level, F.expr("placed - tied + 1 AS popularity_rank"))
     return lookup(trailing, ranks, level, ["id3"]).select(
         *trailing.columns, F.expr("clicks_7d / impressions_7d AS ctr_7d"), "popularity_rank"
     )

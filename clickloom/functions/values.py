@@ -11,13 +11,10 @@ parsed string is far cheaper to build than a chain of ``Column`` calls.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted spellings. Spaces at both ends are ignored.
-KEY_PATTERN = r"[+-]?[0-9]++"
-NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-TIME_PATTERN = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)?"
-)
+# The accepted spellings. Spaces at both ends are ignored, and the cast then checks the ranges.
+KEY_PATTERN = r"[+-]?\d++"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+TIME_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?)?"
 
 UNKNOWN = "Unknown"
 

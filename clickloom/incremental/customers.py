@@ -12,7 +12,7 @@ from clickloom.features.spending import (
 from clickloom.sources.backfill import Feed
 from clickloom.sources.inputs import TRANSACTION_SCHEMA, TRANSACTIONS, Inputs
 from clickloom.sources.store import Change, Store, Table
-from clickloom.sources.workspace import scratch_folder
+from clickloom.sources.workspace import checkpoint, scratch_folder
 
 TALLIES = Table("tallies", TALLY_SCHEMA, bucket_of="id2")
 CUSTOMER_FEATURES = Table(
@@ -28,9 +28,9 @@ def merge_transactions(change: Change, transactions: DataFrame) -> None:
 
     Means and favourites cannot be updated from their old values; the tallies behind them can.
     """
-    fresh = change.hold(tally_transactions(transactions))
+    fresh = checkpoint(tally_transactions(transactions))
     buckets = change.partitions_of(TALLIES, fresh)
-    tallies = change.hold(merge_tallies(change.read(TALLIES, buckets), fresh))
+    tallies = checkpoint(merge_tallies(change.read(TALLIES, buckets), fresh))
     change.replace(TALLIES, buckets, tallies)
     change.replace(CUSTOMER_FEATURES, buckets, spending_profiles(tallies))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import read_key, read_time
+from clickloom.operators.reshape import pinned
 from clickloom.session import concurrently
 from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, Inputs
 from clickloom.sources.typed import typed_events
@@ -15,8 +16,8 @@ QUARANTINE = "quarantine"
 
 def identified_events(events: DataFrame) -> DataFrame:
     """The typed log rows that name a customer, an offer and an ``impression_time``."""
-    typed = typed_events(events).withColumnRenamed("shown_at", "impression_time")
-    return typed.dropna(subset=["id2", "id3", "impression_time"])
+    typed = typed_events(events, having=["id2", "id3", "shown_at"])
+    return typed.withColumnRenamed("shown_at", "impression_time")
 
 
 def unidentified_events(events: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def unidentified_events(events: DataFrame) -> DataFrame:
         F.when(F.isnull(name), f"missing {name}").when(value.isNull(), f"unreadable {name}")
         for name, value in identity.items()
     ]
-    return events.withColumn("reason", F.concat_ws(", ", *faults)).where("reason != ''")
+    judged = events.withColumn("reason", F.concat_ws(", ", *faults))
+    return pinned(judged, ["reason"]).where("reason != ''")
 
 
 def merge_impressions(events: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from clickloom.operators.auc import exact_auc
 from clickloom.preprocessing.folds import SEED
 from clickloom.preprocessing.matrix import CLICK_WEIGHT, class_weight
 from clickloom.sources.literals import array_constant
-from clickloom.sources.workspace import RollingCheckpoint
+from clickloom.sources.workspace import ScratchScope, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -83,12 +83,12 @@ class Booster:
         self,
         examples: Examples,
         settings: TreeSettings,
-        checkpoints: RollingCheckpoint,
+        scratch: ScratchScope,
         watched: Sequence[str] = (),
     ):
         self._examples = examples
         self._settings = settings.sized_for(*examples.where("fold = 'train'").class_counts)
-        self._checkpoints = checkpoints
+        self._scratch = scratch
         self._trees, self._steps = [], []
         self._curves = {fold: [] for fold in watched}
         self._measured = 0
@@ -142,7 +142,8 @@ class Booster:
             seed=random.Random(f"{settings.seed}/{len(self._trees)}").getrandbits(31),
         ).fit(_working_rows(self._rows))
 
-        outputs = self._checkpoints.advance(with_tree_outputs(forest, self._rows))
+        outputs = checkpoint(with_tree_outputs(forest, self._rows))
+        self._scratch.keep_latest(1)
         steps = _successive_steps(_working_rows(outputs), count, settings.learning_rate)
         self._rows = _moved_by(outputs, steps)
         self._trees += trees_of(forest)
@@ -151,8 +152,8 @@ class Booster:
 
 def fit_trees(train: Examples, settings: TreeSettings) -> ClickModel:
     """Boost exactly ``settings.max_trees`` trees on all the given rows."""
-    with RollingCheckpoint() as checkpoints:
-        booster = Booster(train.with_column("fold", F.lit("train")), settings, checkpoints)
+    with ScratchScope() as scratch:
+        booster = Booster(train.with_column("fold", F.lit("train")), settings, scratch)
         booster.grow(settings.max_trees)
     return booster.model(settings.max_trees)
 
@@ -162,8 +163,8 @@ def fit_with_early_stopping(
 ) -> Fit:
     """Learn from fold 'train' until ``patience`` trees in a row fail to improve on fold 'valid'."""
     stop, best = 0, 1
-    with RollingCheckpoint() as checkpoints:
-        booster = Booster(examples, settings, checkpoints, ["valid", *also_watch])
+    with ScratchScope() as scratch:
+        booster = Booster(examples, settings, scratch, ["valid", *also_watch])
         while stop < min(best + settings.patience, settings.max_trees):
             booster.grow(best + settings.patience)
             curves = booster.curves()

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.evaluation.scores import UPSTREAM_SCORE, labelled_scores
-from clickloom.functions.numeric import count_below
 from clickloom.functions.values import number_or_zero
 from clickloom.operators.running import largest, running, smallest
+from clickloom.operators.search import with_count_below
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 from clickloom.sources.literals import array_constant, small_frame
 from clickloom.sources.workspace import checkpoint, scratch_folder, store_parquet
@@ -43,8 +43,8 @@ def apply_calibration(
     if len(ladder) <= max_broadcast_steps:
         falling = array_constant([-step.score for step in reversed(ladder[1:])], "double")
         rates = array_constant([step.rate for step in reversed(ladder)], "double")
-        steps_above = count_below(falling, -F.col("score"), len(ladder))
-        return scored.withColumn("calibrated_ctr", F.get(rates, steps_above))
+        placed = with_count_below(scored, "steps_above", falling, -F.col("score"), len(ladder))
+        return placed.withColumn("calibrated_ctr", F.get(rates, "steps_above")).drop("steps_above")
 
     merged = running(
         scored.unionByName(steps, allowMissingColumns=True),

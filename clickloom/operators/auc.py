@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.running import running, total
+from clickloom.sources.workspace import checkpoint
 
 
 def class_counts(label: str = "label") -> list[Column]:
@@ -34,8 +35,8 @@ def exact_auc(
     The AUC is the share of (positive, negative) pairs in which the positive scores higher, ties
     counting half. It is null when a class is absent.
     """
-    levels = df.groupBy(*keys, score).agg(*class_counts(label))
-    curve = running(levels, keys, [score], {"negatives_so_far": total("negatives")}, sample_from=df)
+    levels = checkpoint(df.groupBy(*keys, score).agg(*class_counts(label)))
+    curve = running(levels, keys, [score], {"negatives_so_far": total("negatives")})
     return curve.groupBy(*keys).agg(
         F.expr("coalesce(sum(positives), 0) AS positives"),
         F.expr("coalesce(sum(negatives), 0) AS negatives"),

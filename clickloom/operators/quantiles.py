@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.running import Fold, running, total
+from clickloom.sources.workspace import checkpoint
 
 MEDIAN = Fraction(1, 2)
 
@@ -29,12 +30,11 @@ def value_positions(
     number of those. Aggregate the result by ``keys`` with :func:`discrete_quantile` or
     :func:`interpolated_quantile`.
     """
-    copies = F.col(weight) if weight else F.lit(1)
-    rows = df.select(*keys, F.col(value).alias("value"), copies.alias("copies"))
-    counts = rows.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
+    copies = F.sum(weight) if weight else F.count("*")
+    counts = checkpoint(df.groupBy(*keys, F.col(value).alias("value")).agg(copies.alias("copies")))
     known = total(F.expr("if(value IS NULL, 0, copies)"))
     whole_group = {"group_size": known, **(overall or {})}
-    return running(counts, keys, ["value"], {"last_position": known}, whole_group, sample_from=rows)
+    return running(counts, keys, ["value"], {"last_position": known}, whole_group)
 
 
 def discrete_quantile(share: Fraction) -> Column:

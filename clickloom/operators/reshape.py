@@ -1,10 +1,11 @@
-"""Turning columns into rows, so that one scan and one shuffle serve many columns."""
+"""Reshaping rows and columns, so that one scan, parse or shuffle serves many uses."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.values import quoted
 from clickloom.sources.literals import small_frame
 
 
@@ -35,3 +36,19 @@ def for_each(df: DataFrame, key: str, values: Iterable, zero: Sequence[str] = ()
     schema = f"{key} {dict(df.dtypes)[key]}"
     expected = small_frame(df.sparkSession, [(value,) for value in values], schema)
     return expected.join(df, key, "left").fillna(0, list(zero))
+
+
+def pinned(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with ``columns`` computed once at this point of the plan.
+
+    The optimizer pushes a filter below a projection by copying the projection's expressions into
+    it, which doubles the cost of parsing. It does not push filters through a generator.
+    """
+    others = [quoted(name) for name in df.columns if name not in columns]
+    generated = df.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return generated.selectExpr(*map(quoted, df.columns))
+
+
+def where_readable(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of the freshly parsed ``columns`` is null."""
+    return pinned(df, columns).dropna(subset=list(columns))

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.numeric import count_below
 from clickloom.functions.values import quoted
+from clickloom.operators.search import with_count_below
 from clickloom.operators.skew import (
     HOT_INDEX,
     SAMPLE_SEED,
@@ -63,22 +63,20 @@ def running(
     order: Sequence[Column | str],
     so_far: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's group: ``so_far`` up to and including it, ``overall`` in full.
 
     ``order`` is ascending; negate a number to descend. Rows that tie in it stay in one slice, so
-    end it with a unique column or aggregate the ties first. In the latter case pass the rows from
-    before the aggregation as ``sample_from``, and sampling will not repeat that shuffle.
+    end it with a unique column or aggregate the ties first. ``df`` is read several times, so it
+    should be a scan or a stored result.
     """
     overall = overall or {}
-    source = df if sample_from is None else sample_from
-    hot = find_hot_keys(source, keys)
+    hot = find_hot_keys(df, keys)
     if not hot:
         return _windowed(df, keys, order, so_far, overall)
 
     folds = {**so_far, **overall}
-    sliced = _assign_slices(df, source, hot, order)
+    sliced = _assign_slices(df, hot, order)
     local = _windowed(sliced, [*keys, SLICE], order, so_far, overall)
     corrected = [
         fold.combine(F.col(f"_carry_{name}"), F.col(name)).alias(name)
@@ -131,16 +129,14 @@ def _windowed(
     )
 
 
-def _assign_slices(
-    df: DataFrame, source: DataFrame, hot: HotKeys, order: Sequence[Column | str]
-) -> DataFrame:
+def _assign_slices(df: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
     """Give hot rows a slice number that rises with key and order, and all others -1."""
     parts = [F.col(part) if isinstance(part, str) else part for part in (HOT_INDEX, *order)]
     place = F.struct(*[part.alias(f"p{index}") for index, part in enumerate(parts)])
     is_hot = F.isnotnull(HOT_INDEX)
 
     rate = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
-    sample = hot.mark(source.sample(rate, SAMPLE_SEED)).where(is_hot).select(place.alias("place"))
+    sample = hot.mark(df.sample(rate, SAMPLE_SEED)).where(is_hot).select(place.alias("place"))
     # Far above the expected size of the sample; it makes the bound on what is collected certain.
     sample_limit = 4 * SAMPLES_PER_SLICE * sum(hot.slices.values())
     places = sample.orderBy("place").limit(sample_limit).collect()
@@ -148,8 +144,8 @@ def _assign_slices(
     cuts = [row.place.asDict() for row in places[step - 1 :: step]]
 
     cut_array = array_constant(cuts, sample.schema[0].dataType.simpleString())
-    number = F.col(HOT_INDEX) + count_below(cut_array, place, len(cuts))
-    return hot.mark(df).withColumn(SLICE, F.coalesce(F.when(is_hot, number), F.lit(-1)))
+    searched = with_count_below(hot.mark(df), SLICE, cut_array, F.when(is_hot, place), len(cuts))
+    return searched.withColumn(SLICE, F.expr(f"coalesce({HOT_INDEX} + {SLICE}, -1)"))
 
 
 def _carries(

@@ -4,7 +4,6 @@ A guest account or a house offer can hold a third of a table. Aggregations absor
 partial aggregation, but joins and windows would send all those rows to one task.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,15 +59,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a thin sample of the key columns, which keys fill more than one slice.
 
     Slices grow with the data so that there are a few per shuffle partition, and hold at least
-    ``spark.clickloom.minSliceRows`` rows. Without keys, the whole table is the one hot group.
+    ``spark.clickloom.minSliceRows`` rows. Without keys, the whole table is one group.
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     budget = min(MAX_SLICES, SLICES_PER_PARTITION * parallelism(spark))
     if not keys:
         rows = df.count()
-        count = min(max(2, math.ceil(rows / min_rows)), budget)
-        return HotKeys([], [], {(): count}, max(1.0, rows / count))
+        count = min(round(rows / min_rows), budget)
+        return HotKeys([], [], {(): count} if count > 1 else {}, rows / max(count, 1))
 
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     key_rows = df.select(*keys)

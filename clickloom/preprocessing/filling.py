@@ -13,7 +13,7 @@ from clickloom.operators.quantiles import MEDIAN, interpolated_quantile, value_p
 from clickloom.operators.reshape import for_each, melt, slot_name
 from clickloom.sources.inputs import CATALOG, EVENTS, TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names, stack
-from clickloom.sources.workspace import checkpoint, scratch_folder, store_parquet
+from clickloom.sources.workspace import scratch_folder, store_parquet
 
 # No history counts as none of it. For recency that is the same as having bought today.
 ZERO_FILLED = (
@@ -111,5 +111,5 @@ def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = FeatureTables(
         click_stats(inputs[EVENTS], "id2", "user"), offer_table(inputs[CATALOG], inputs[EVENTS])
     )
-    train = checkpoint(tables.attach(inputs[TRAIN]).select(*LEARNED_FILLS))
+    train = tables.attach(inputs[TRAIN])
     return store_parquet(learn_fills(train), f"{output_dir}/{FILL_VALUES}")

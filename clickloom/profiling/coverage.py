@@ -73,7 +73,7 @@ def _mentions(name: str, table: DataFrame) -> DataFrame:
     def part(key: str, used: tuple[str, ...]) -> Column:
         return F.col(key) if key in used else F.lit(0).cast("bigint")
 
-    keys = table.select(*[read_key(key).alias(key) for key in ("id2", "id3") if key in table.columns])
+    keys = table.withColumns({key: read_key(key) for key in ("id2", "id3") if key in table.columns})
     variants = [
         {"slot": slot, "id2": part("id2", used), "id3": part("id3", used)}
         for slot, (source, used) in enumerate(LOOKUPS.values())

@@ -67,7 +67,7 @@ def check_tables(tables: Mapping[str, DataFrame], strict: bool = False) -> DataF
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check that the seven inputs are there, and count their bad keys, times, labels and repeats."""
+    """Check that the seven inputs are there, and count bad keys, times, labels and repeats."""
     return check_tables(Inputs(spark, data_dir).tables(ALL_TABLES), strict)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources import files
 from clickloom.sources.literals import small_frame
+from clickloom.sources.workspace import ScratchScope, checkpoint
 
 PARTITION = "part"
 
@@ -67,10 +68,8 @@ class Store:
         if batch_id in self.manifest["batches"]:
             return False
         change = Change(self)
-        try:
+        with ScratchScope():
             merge(change, batch)
-        finally:
-            change.release()
         batches = [*self.manifest["batches"], batch_id]
         manifest = {**self.manifest, "batches": batches, "tables": change.tables}
         draft = f"{self.folder}/manifests/{uuid.uuid4().hex}.draft"
@@ -97,20 +96,10 @@ class Change:
     def __init__(self, store: Store):
         self.store = store
         self.tables = {name: dict(parts) for name, parts in store.manifest["tables"].items()}
-        self._held: list[DataFrame] = []
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.store.read(table, partitions)
 
-    def hold(self, df: DataFrame) -> DataFrame:
-        """Cache rows that the batch uses more than once, until the batch ends."""
-        self._held.append(df.persist())
-        return df
-
-    def release(self) -> None:
-        for df in reversed(self._held):
-            df.unpersist()
-
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The days or buckets of ``table`` that rows belong to."""
         return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
@@ -137,17 +126,17 @@ class Change:
 
     def upsert(self, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
         """Insert rows, in place of any stored ones with the same keys."""
-        rows = self.hold(rows)
+        rows = checkpoint(rows)
         partitions = self.partitions_of(table, rows)
         others = self.read(table, partitions).join(rows, list(keys), "left_anti")
         self.replace(table, partitions, others.unionByName(rows))
 
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table does not hold yet, and return them."""
-        offered = self.hold(rows.distinct())
+        offered = checkpoint(rows.distinct())
         known = self.read(table, self.partitions_of(table, offered))
         same = F.expr(" AND ".join(f"offered.{name} <=> known.{name}" for name in known.columns))
-        unseen = self.hold(offered.alias("offered").join(known.alias("known"), same, "left_anti"))
+        unseen = checkpoint(offered.alias("offered").join(known.alias("known"), same, "left_anti"))
         self.append(table, unseen)
         return unseen
 

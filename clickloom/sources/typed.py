@@ -9,27 +9,28 @@ id3   offer
 ====  ==============================
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import flag, read_key, read_number, read_time, require_key
+from clickloom.operators.reshape import where_readable
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 
 LABEL = "y"
 NON_FEATURE_COLUMNS = ("id1", "id2", "id3", "id4", "id5", "id6", LABEL)
 
 
-def typed_events(events: DataFrame) -> DataFrame:
-    """The impression log.
+def typed_events(events: DataFrame, having: Sequence[str] = ()) -> DataFrame:
+    """The impression log, without the rows in which one of the ``having`` columns is null.
 
     ``is_impression`` and ``is_click`` say that a time was logged at all, readable or not;
     ``shown_at`` and ``clicked_at`` are the readable times.
     """
     placement = F.col("id6") if "id6" in events.columns else F.lit(None)
-    return events.select(
+    typed = events.select(
         read_key("id2").alias("id2"),
         read_key("id3").alias("id3"),
         placement.cast("string").alias("placement"),
@@ -38,6 +39,7 @@ def typed_events(events: DataFrame) -> DataFrame:
         flag(F.isnotnull("id4")).alias("is_impression"),
         flag(F.isnotnull("id7")).alias("is_click"),
     )
+    return where_readable(typed, having) if having else typed
 
 
 def typed_transactions(transactions: DataFrame) -> DataFrame:

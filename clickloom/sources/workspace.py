@@ -1,6 +1,9 @@
 """Scratch space that every executor can reach, and that outlives any one of them."""
 
 import tempfile
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from clickloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_active_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which comes from ``spark.checkpoint.dir``.
@@ -42,40 +47,47 @@ def materialize(df: DataFrame) -> DataFrame:
     A written table survives lost executors, lets each reader prune columns, and has a true size
     for the planner to go by when it picks a join.
     """
-    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    _expire(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a narrow result that is read whole; lighter than :func:`materialize`."""
+    """Like :func:`materialize`, for results that are read whole or must keep their partitions."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _expire(df.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
-class RollingCheckpoint:
-    """The checkpoints of a loop in which each supersedes the last, so only one takes up space."""
+class ScratchScope:
+    """Removes the intermediate results of its block, so loops and streams do not pile them up.
 
-    def __init__(self):
-        self._latest: DataFrame | None = None
+    Outside such a block they last as long as the application.
+    """
 
-    def __enter__(self) -> "RollingCheckpoint":
+    def __enter__(self) -> "ScratchScope":
+        self.removals: list[Callable[[], object]] = []
+        self._token = _active_scope.set(self)
         return self
 
     def __exit__(self, *_) -> None:
-        self._discard_latest()
-
-    def advance(self, df: DataFrame) -> DataFrame:
-        """Checkpoint ``df``. The previous result of this method can no longer be read."""
-        saved = checkpoint(df)
-        self._discard_latest()
-        self._latest = saved
-        return saved
-
-    def _discard_latest(self) -> None:
-        """Remove the folder that the last call of :meth:`advance` wrote."""
-        if self._latest is not None:
-            folder = self._latest._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-            file_system, location = files.resolve(self._latest.sparkSession, folder)
-            file_system.delete(location, True)
-            self._latest = None
+        _active_scope.reset(self._token)
+        self.keep_latest(0)
+
+    def keep_latest(self, count: int) -> None:
+        """Remove all but the last ``count`` results now."""
+        while len(self.removals) > count:
+            self.removals.pop(0)()
+
+
+def _expire(spark: SparkSession, just_written: str) -> None:
+    """Arrange the removal of a folder that this module has just made."""
+    file_system, folder = files.resolve(spark, just_written)
+    scope = _active_scope.get()
+    if scope is None:
+        file_system.deleteOnExit(folder)
+    else:
+        scope.removals.append(lambda: file_system.delete(folder, True))

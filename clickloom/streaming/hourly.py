@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.times import hour_start
 from clickloom.functions.values import flag, or_unknown, read_time
 from clickloom.incremental.counters import COUNTER_SCHEMA, add_counts
+from clickloom.operators.reshape import where_readable
 from clickloom.sources.inputs import EVENT_SCHEMA, Inputs
 from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.workspace import scratch_folder
@@ -24,8 +25,8 @@ HOURLY = Table(
 
 def merge_hours(change: Change, events: DataFrame) -> None:
     """Count the raw log rows that differ, arrival time aside, from all that came before."""
-    hour = hour_start(read_time("id4")).alias("hour_start")
-    dated = events.select("id2", "id3", "id4", "id6", "id7", hour).dropna(subset=["hour_start"])
+    hourly = events.drop("logged_ms").withColumn("hour_start", hour_start(read_time("id4")))
+    dated = where_readable(hourly, ["hour_start"])
     increments = change.append_unseen(SEEN_EVENTS, dated).select(
         "hour_start",
         or_unknown("id6").alias("placement"),

@@ -17,7 +17,7 @@ from clickloom.operators.asof import next_time
 from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, TRAIN, Inputs
 from clickloom.sources.store import Change, Store, Table, widen_days
 from clickloom.sources.typed import stack, typed_candidates, typed_events
-from clickloom.sources.workspace import scratch_folder
+from clickloom.sources.workspace import checkpoint, scratch_folder
 from clickloom.streaming.runner import (
     backfill,
     candidate_feed,
@@ -40,7 +40,7 @@ LABELS = Table(
 
 def merge_labels(change: Change, arrivals: DataFrame) -> None:
     """Store new clicks and candidates, and label again every day that they can affect."""
-    arrivals = change.hold(arrivals)
+    arrivals = checkpoint(arrivals)
     new_clicks = arrivals.where("kind = 'click'").select("id2", "id3", "time")
     new_candidates = arrivals.where("kind = 'candidate'").selectExpr(
         "id1", "id2", "id3", "time AS impression_time"

@@ -31,8 +31,7 @@ def follow_offer_totals(
 ) -> StreamingQuery:
     """Keep ``OFFER_TOTALS`` current from the event files that land in ``events_dir``."""
     totals = (
-        typed_events(read_landing(spark, events_dir, EVENT_SCHEMA))
-        .where(F.isnotnull("id3"))
+        typed_events(read_landing(spark, events_dir, EVENT_SCHEMA), having=["id3"])
         .groupBy("id3")
         .agg(*click_measures("offer"), F.max("shown_at").alias("last_shown"))
     )

@@ -23,7 +23,7 @@ from clickloom.preprocessing.folds import time_cutoff
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
 from clickloom.sources.literals import small_frame
 from clickloom.sources.store import Change, Store, Table, widen_days
-from clickloom.sources.workspace import scratch_folder
+from clickloom.sources.workspace import checkpoint, scratch_folder
 from clickloom.streaming.runner import backfill, candidate_feed, read_landing, start_merging
 
 HISTORY_DAYS = 28
@@ -63,7 +63,7 @@ class Refresher:
         store, spark = change.store, change.store.spark
         history = Inputs(spark, self.history_dir)
         fresh = leak_free_examples(candidates, history[EVENTS], history[TRANSACTIONS])
-        fresh = replace(fresh, rows=change.hold(fresh.rows))
+        fresh = replace(fresh, rows=checkpoint(fresh.rows))
         cutoff = time_cutoff(fresh.rows, "shown_at")
         if cutoff is None:
             return

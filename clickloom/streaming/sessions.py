@@ -17,7 +17,7 @@ from clickloom.operators.skew import lookup
 from clickloom.sources.inputs import EVENT_SCHEMA, Inputs
 from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.typed import typed_events
-from clickloom.sources.workspace import scratch_folder
+from clickloom.sources.workspace import checkpoint, scratch_folder
 from clickloom.streaming.runner import backfill, event_feed, read_landing, start_merging
 
 GAP = timedelta(minutes=30)
@@ -34,11 +34,10 @@ SESSION_OFFERS = Table(
 
 
 def merge_sessions(change: Change, events: DataFrame) -> None:
-    """Extend, join and add sessions for a batch of raw log rows, rewriting the days they start on."""
+    """Extend, join and add sessions for a batch of raw log rows; rewrite their starting days."""
     epoch = time_literal(EPOCH)
     rows = (
-        typed_events(events)
-        .dropna(subset=["id2", "shown_at"])
+        typed_events(events, having=["id2", "shown_at"])
         .withColumn("slot", epoch + interval(GAP) * whole_periods(epoch, F.col("shown_at"), GAP))
         .selectExpr(
             "id2",
@@ -50,12 +49,12 @@ def merge_sessions(change: Change, events: DataFrame) -> None:
             "is_click AS clicks",
         )
     )
-    fresh = change.hold(_per_offer(rows))
+    fresh = checkpoint(_per_offer(rows))
     days = _days_within_reach(change, fresh)
     fragments = change.read(SESSION_OFFERS, days).unionByName(fresh)
 
     chained = lookup(fragments, _chain(fragments), ["id2", "session_start"], ["id3"])
-    per_offer = change.hold(_per_offer(chained.withColumn("session_start", F.col("opened"))))
+    per_offer = checkpoint(_per_offer(chained.withColumn("session_start", F.col("opened"))))
     sessions = per_offer.groupBy("id2", "session_start").agg(
         F.max("session_end").alias("session_end"),
         F.sum("impressions").alias("impressions"),
@@ -94,7 +93,7 @@ def _per_offer(rows: DataFrame) -> DataFrame:
 
 
 def _days_within_reach(change: Change, fresh: DataFrame) -> set[str]:
-    """The days of the new rows, and the starting days of stored sessions that come close to those."""
+    """The days of the new rows, and the starting days of stored sessions that come near them."""
     days = change.partitions_of(SESSIONS, fresh)
     if not days:
         return days

@@ -1,6 +1,8 @@
 """Comparing Spark results with their SQL definitions."""
 
+import csv
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -23,11 +25,19 @@ def as_rows(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV folder in part order, as Python's own reader understands them."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, types and rows, in any row order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _columns(actual) == _columns(expected)
     assert_same_rows(as_rows(actual), as_rows(expected))
 
 
@@ -39,8 +49,11 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
         assert _same(found, wanted), f"{found} != {wanted}"
 
 
-def _type_name(data_type: pa.DataType) -> str:
-    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+def _columns(table: pa.Table) -> list[tuple]:
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def _order(row: tuple) -> tuple:
