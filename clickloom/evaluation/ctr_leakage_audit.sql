@@ -13,11 +13,11 @@ WITH rates AS (
               + (count(*) OVER (PARTITION BY feature, earlier) - 1) / 2 AS earlier_rank
     FROM rates
 )
-SELECT feature, count(*) AS row_count,
+SELECT feature, count(label) AS row_count,
        (avg(whole_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0)
            AS auc_whole_log,
        (avg(earlier_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0)
            AS auc_earlier,
        avg(abs(whole - earlier)) AS mean_abs_gap
-FROM ranked
+FROM (VALUES ('offer_ctr'), ('user_ctr')) features(feature) LEFT JOIN ranked USING (feature)
 GROUP BY feature

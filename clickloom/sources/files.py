@@ -84,3 +84,26 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
+
+
+class Journal:
+    """Numbered versions of a small JSON document. A version appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        names = [entry.name for entry in list_entries(spark, folder)]
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._version = max(versions, default=0)
+        self.latest = read_json(spark, self._path(self._version)) if versions else None
+
+    def publish(self, content: Any) -> None:
+        """Write the next version. Fails if another writer has published one in the meantime."""
+        draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
+        write_json(self._spark, draft, content)
+        rename(self._spark, draft, self._path(self._version + 1))
+        self._version += 1
+        self.latest = content
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"

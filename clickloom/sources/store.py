@@ -22,6 +22,7 @@ from clickloom.sources.literals import small_frame
 from clickloom.sources.workspace import ScratchScope, checkpoint
 
 PARTITION = "part"
+MAX_PIECES = 32
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,13 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.folder = folder
-        published = [
-            entry.name
-            for entry in files.list_entries(spark, f"{folder}/manifests")
-            if entry.name.endswith(".json")
-        ]
-        if published:
-            self.manifest = files.read_json(spark, f"{folder}/manifests/{published[-1]}")
-        else:
-            buckets = buckets or spark.sparkContext.defaultParallelism
-            self.manifest = {"buckets": buckets, "batches": [], "tables": {}}
+        self._journal = files.Journal(spark, f"{folder}/manifests")
+        buckets = buckets or spark.sparkContext.defaultParallelism
+        self._blank = {"buckets": buckets, "named_batches": [], "last_number": -1, "tables": {}}
+
+    @property
+    def manifest(self) -> dict:
+        return self._journal.latest or self._blank
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as of the last complete batch, or some of its partitions."""
@@ -63,20 +61,23 @@ class Store:
             return small_frame(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def apply(self, batch_id: str, batch: DataFrame, merge: "Merge") -> bool:
-        """Merge a batch and publish the result, unless ``batch_id`` has been applied before."""
-        if batch_id in self.manifest["batches"]:
-            return False
-        change = Change(self)
-        with ScratchScope():
-            merge(change, batch)
-        batches = [*self.manifest["batches"], batch_id]
-        manifest = {**self.manifest, "batches": batches, "tables": change.tables}
-        draft = f"{self.folder}/manifests/{uuid.uuid4().hex}.draft"
-        files.write_json(self.spark, draft, manifest)
-        files.rename(self.spark, draft, f"{self.folder}/manifests/{len(batches):012d}.json")
-        self.manifest = manifest
-        return True
+    def apply(self, batch_id: str | int, batch: DataFrame, merge: "Merge") -> bool:
+        """Merge a batch and publish the result, unless it has been applied before.
+
+        Batches are known by name, or by a rising number of which only the last is remembered.
+        """
+        manifest = self.manifest
+        if isinstance(batch_id, int):
+            is_new, mark = batch_id > manifest["last_number"], {"last_number": batch_id}
+        else:
+            names = manifest["named_batches"]
+            is_new, mark = batch_id not in names, {"named_batches": [*names, batch_id]}
+        if is_new:
+            change = Change(self)
+            with ScratchScope():
+                merge(change, batch)
+            self._journal.publish({**manifest, **mark, "tables": change.tables})
+        return is_new
 
     def unused_folders(self, table: Table) -> list[str]:
         """Partition folders that were superseded or never published, for a retention job."""
@@ -91,11 +92,11 @@ class Store:
 
 
 class Change:
-    """The writes of one batch. Reads through it see the store as it was before the batch."""
+    """The writes of one batch, one per table. Reads see the store as it was before the batch."""
 
     def __init__(self, store: Store):
         self.store = store
-        self.tables = {name: dict(parts) for name, parts in store.manifest["tables"].items()}
+        self.tables = dict(store.manifest["tables"])
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         return self.store.read(table, partitions)
@@ -105,24 +106,26 @@ class Change:
         return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Rebalancing gives a small partition one file and splits a large one."""
+        """Add rows. Partitions that many appends have scattered are rewritten in one piece."""
+        stored = self.store.manifest["tables"].get(table.name, {})
+        scattered = {key for key, writes in stored.items() if len(writes) >= MAX_PIECES}
+        if scattered:
+            rows = self.read(table, scattered).unionByName(_conformed(table, rows))
+        self.replace(table, scattered, rows)
+
+    def replace(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
+        """Drop the content of ``partitions``, and add ``rows``."""
         write = uuid.uuid4().hex
         path = f"{self.store.folder}/{table.name}/{write}"
-        fields = StructType.fromDDL(table.schema).fields
-        typed = rows.selectExpr(
-            *[f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields]
-        )
-        placed = typed.withColumn(PARTITION, self._partition(table)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(path)
-        parts = self.tables.setdefault(table.name, {})
-        for partition in _partitions_in(self.store.spark, path):
-            parts[partition] = [*parts.get(partition, []), write]
+        placed = _conformed(table, rows).withColumn(PARTITION, self._partition(table))
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        placed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
 
-    def replace(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``."""
-        parts = self.tables.get(table.name, {})
-        self.tables[table.name] = {key: parts[key] for key in parts if key not in partitions}
-        self.append(table, rows)
+        before = self.tables.get(table.name, {})
+        after = {key: writes for key, writes in before.items() if key not in partitions}
+        for key in _partitions_in(self.store.spark, path):
+            after[key] = [*after.get(key, []), write]
+        self.tables[table.name] = after
 
     def upsert(self, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
         """Insert rows, in place of any stored ones with the same keys."""
@@ -160,6 +163,11 @@ def widen_days(days: Collection[str], before: int = 0, after: int = 0) -> set[st
     }
 
 
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    fields = StructType.fromDDL(table.schema).fields
+    return rows.selectExpr(*[f"cast({f.name} AS {f.dataType.simpleString()})" for f in fields])
+
+
 def _partitions_in(spark: SparkSession, path: str) -> list[str]:
     names = [entry.name.partition("=") for entry in files.list_entries(spark, path)]
     return [value for column, _, value in names if column == PARTITION]

@@ -22,7 +22,8 @@ SCHEMAS = {
     "data_dictionary": dict(column_name=TEXT, description=TEXT, declared_type=TEXT),
 }
 
-NAN, INFINITY = float("nan"), float("inf")
+NAN = float("nan")
+INFINITY = float("inf")
 ODD_KEYS = ["x", "", "7.0", "9223372036854775808", "\t7", "7\n", "٧", "-3", "9223372036854775807"]
 ODD_TIMES = [
     None,

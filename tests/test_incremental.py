@@ -13,8 +13,8 @@ from clickloom.incremental.offer_days import OFFER_DAYS, merge_events
 from clickloom.sources.backfill import Feed
 from clickloom.sources.inputs import CATALOG_SCHEMA, EVENT_SCHEMA, TRANSACTION_SCHEMA
 from clickloom.sources.literals import small_frame
-from clickloom.sources.store import Store
-from tests.comparison import as_rows, assert_same_rows
+from clickloom.sources.store import Store, Table
+from tests.comparison import as_rows, assert_same_rows, assert_same_table
 
 
 def events(spark, *rows):
@@ -94,3 +94,21 @@ def test_ingestion_accounts_for_every_row_and_can_be_repeated(spark, awkward_dir
     assert set(as_rows(quarantined.drop(["reason"]))) <= set(as_rows(logged))
     assert {"missing id2", "unreadable id4"} <= set(quarantined["reason"].to_pylist())
     assert (tmp_path / IMPRESSIONS / "event_date=2024-03-10").is_dir()
+
+
+def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.store.MAX_PIECES", 2)
+    table, store = Table("ids", "id bigint", bucket_of="id"), Store(spark, str(tmp_path), buckets=1)
+    for number in range(5):
+        batch = spark.range(number, number + 1)
+        store.apply(number, batch, lambda change, rows: change.append(table, rows))
+        assert len(store.read(table).inputFiles()) <= 2
+    assert_same_table(store.read(table), spark.range(5))
+
+
+def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    first.apply("a", events(spark, ("2024-01-01", None)), merge_events)
+    with pytest.raises(FileExistsError):
+        second.apply("b", events(spark, ("2024-01-02", None)), merge_events)
+    assert Store(spark, str(tmp_path)).read(OFFER_DAYS).first().day == date(2024, 1, 1)

@@ -29,7 +29,7 @@ from clickloom.streaming.refresh import served_model, stream_model_refresh
 from clickloom.streaming.scoring import LIVE_SCORES, SCORES, stream_score_candidates
 from tests.brute_force import pairwise_auc
 from tests.comparison import as_rows, assert_same_rows, assert_same_table, defined
-from tests.tables import PLACEMENTS
+from tests.tables import NAN, PLACEMENTS
 
 FEW = TreeSettings(max_trees=8, patience=3, trees_per_scan=8)
 

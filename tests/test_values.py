@@ -25,7 +25,7 @@ from clickloom.functions.values import (
 )
 from clickloom.sources.literals import small_frame
 from tests.comparison import as_rows
-from tests.tables import ODD_TIMES
+from tests.tables import INFINITY, NAN, ODD_TIMES
 
 
 def read_all(spark, reader, values, data_type="string") -> list:
