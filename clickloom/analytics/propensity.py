@@ -43,12 +43,12 @@ def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
             weighted = pairs.join(F.broadcast(factors), other)
         else:
             weighted = salted_join(pairs, factors, hot[other], [key], how="inner")
-        return checkpoint(weighted.groupBy(key).agg(*measures))
+        return weighted.groupBy(key).agg(*measures)
 
     offers = pairs.withColumn("factor", F.lit(1.0)).groupBy("id3").agg(*measures)
     customers = refit("id2", "id3", offers)
     for _ in range(sweeps - 1):
-        offers = refit("id3", "id2", customers)
+        offers = checkpoint(refit("id3", "id2", customers))
         customers = refit("id2", "id3", offers)
     entities = {
         "offer": offers.withColumnRenamed("id3", "entity_id"),

@@ -21,7 +21,7 @@ from clickloom.sources.workspace import checkpoint
 
 GRADES = 5
 CLUSTERS = 8
-RESTARTS = 4
+RESTARTS = 2
 CLUSTER_AXES = {
     "recency_z": "days_since_last_trans",
     "frequency_z": "trans_count",

@@ -1,17 +1,25 @@
-"""How much click rates from the whole log flatter themselves."""
+"""Ways in which validation knows more than a model in use will."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.features.click_rates import click_stats
 from clickloom.features.point_in_time import RATE_KEYS, earlier_click_rates
+from clickloom.functions.times import to_micros
 from clickloom.functions.values import read_label
 from clickloom.operators.auc import exact_auc
-from clickloom.operators.reshape import melt, slot_name, where_readable
+from clickloom.operators.reshape import melt, rows_of, slot_name, where_readable
 from clickloom.operators.skew import lookup
+from clickloom.preprocessing.folds import time_cutoff, time_fold, with_stratified_fold
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
-from clickloom.sources.typed import typed_candidates
-from clickloom.sources.workspace import checkpoint
+from clickloom.sources.typed import stack, typed_candidates
+from clickloom.sources.workspace import checkpoint, materialize
+
+SHARED_KEYS = {
+    "customer": ("id2",),
+    "customer_offer": ("id2", "id3"),
+    "impression": ("id2", "id3", "micros"),
+}
 
 
 def audit_click_rates(train: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,6 +54,36 @@ def audit_click_rates(train: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def audit_folds(folded: DataFrame) -> DataFrame:
+    """Per ``method`` of splitting: the validation rows whose keys also occur in fold 'train'."""
+    levels = [{"shared": name, "key": F.array(*keys)} for name, keys in SHARED_KEYS.items()]
+    per_key = (
+        folded.withColumn("micros", to_micros(F.col("shown_at")))
+        .select("method", "fold", rows_of(*levels))
+        .groupBy("method", "shared", "key")
+        .agg(*[F.expr(f"count_if(fold = '{fold}') AS {fold}") for fold in ("train", "valid")])
+    )
+    is_seen = "train > 0 AND forall(key, part -> part IS NOT NULL)"
+    return (
+        per_key.groupBy("method", "shared")
+        .agg(
+            F.expr("sum(valid) AS valid_rows"), F.expr(f"sum(if({is_seen}, valid, 0)) AS seen_rows")
+        )
+        .selectExpr("*", "try_divide(seen_rows, valid_rows) AS seen_share")
+    )
+
+
+def fold_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the validation fold a model has met in training, by random and by time split."""
+    train = typed_candidates(Inputs(spark, data_dir)[TRAIN])
+    rows = materialize(train.select("id1", "id2", "id3", "shown_at", read_label().alias("label")))
+    methods = {
+        "stratified": with_stratified_fold(rows),
+        "time": rows.withColumn("fold", time_fold("shown_at", time_cutoff(rows, "shown_at"))),
+    }
+    return audit_folds(stack(methods, "method"))
+
+
 def ctr_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the click rate features with what was really known when candidates were shown."""
     inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS])

@@ -68,9 +68,15 @@ def require_key(name: str) -> Column:
     return F.coalesce(read_key(name), failure)
 
 
-def read_time(name: str) -> Column:
-    """An ISO date or date and time as a timestamp without zone, or null."""
-    return F.expr(_guarded_cast_sql(name, TIME_PATTERN, "timestamp_ntz"))
+def read_time(name: str, layout: str | None = None) -> Column:
+    """A timestamp without zone, or null.
+
+    Text must be an ISO date or date and time, unless a ``layout`` such as 'dd/MM/yyyy' is given.
+    """
+    if layout is None:
+        return F.expr(_guarded_cast_sql(name, TIME_PATTERN, "timestamp_ntz"))
+    text, pattern = F.trim(quoted(name)), F.lit(layout)
+    return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
 
 
 def read_integer(name: str) -> Column:

@@ -12,7 +12,7 @@ from clickloom.analytics.segments import customer_clusters, rfm_segments
 from clickloom.analytics.smoothing import smoothed_offer_ctr
 from clickloom.evaluation.classification import classification_report, threshold_sweep
 from clickloom.evaluation.discrimination import customer_auc, roc_auc, single_feature_auc
-from clickloom.evaluation.leakage import ctr_leakage_audit
+from clickloom.evaluation.leakage import ctr_leakage_audit, fold_overlap_audit
 from clickloom.evaluation.monitoring import approx_daily_auc
 from clickloom.evaluation.ranking import ranking_quality, score_deciles
 from clickloom.evaluation.uncertainty import auc_confidence_interval
@@ -55,7 +55,7 @@ from clickloom.plans.training import (
 from clickloom.preprocessing.encoding import category_vocabulary
 from clickloom.preprocessing.filling import fit_fill_values
 from clickloom.preprocessing.folds import stratified_split, time_split
-from clickloom.preprocessing.labels import derive_labels, label_distribution
+from clickloom.preprocessing.labels import derive_labels, label_agreement, label_distribution
 from clickloom.preprocessing.matrix import feature_matrix
 from clickloom.profiling.correlations import feature_correlations
 from clickloom.profiling.coverage import join_coverage
@@ -64,6 +64,7 @@ from clickloom.profiling.epochs import convert_epochs
 from clickloom.profiling.sketches import approx_heavy_keys, approx_key_cardinality
 from clickloom.profiling.tables import click_summary, missing_value_report, table_overview
 from clickloom.profiling.validation import validate_inputs
+from clickloom.serving.exposure import offer_exposure
 from clickloom.serving.ranking import best_offer_per_customer, rank_offers, top_offers_by_history
 from clickloom.serving.submission import build_submission
 from clickloom.serving.summaries import approx_score_quantiles, prediction_summary, submission_stats
@@ -121,6 +122,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         category_vocabulary,
         apply_saved_preprocessing,
         derive_labels,
+        label_agreement,
         feature_matrix,
         stratified_split,
         time_split,
@@ -145,11 +147,13 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         ranking_quality,
         score_deciles,
         ctr_leakage_audit,
+        fold_overlap_audit,
     ),
     "Rankings and submissions": (
         rank_offers,
         best_offer_per_customer,
         top_offers_by_history,
+        offer_exposure,
         build_submission,
         prediction_summary,
         submission_stats,

@@ -37,6 +37,8 @@ MIN_LEAVES = 16
 # Keeps the working response finite for rows that the model is all but certain about.
 MIN_VARIANCE = 1e-6
 
+LOG_EVERY = 100
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -87,7 +89,9 @@ class Booster:
         watched: Sequence[str] = (),
     ):
         self._examples = examples
-        self._settings = settings.sized_for(*examples.where("fold = 'train'").class_counts)
+        if settings.min_leaf_rows is None:
+            settings = settings.sized_for(*examples.where("fold = 'train'").class_counts)
+        self._settings = settings
         self._scratch = scratch
         self._trees, self._steps = [], []
         self._curves = {fold: [] for fold in watched}
@@ -152,6 +156,7 @@ class Booster:
 
 def fit_trees(train: Examples, settings: TreeSettings) -> ClickModel:
     """Boost exactly ``settings.max_trees`` trees on all the given rows."""
+    settings = settings.sized_for(*train.class_counts)
     with ScratchScope() as scratch:
         booster = Booster(train.with_column("fold", F.lit("train")), settings, scratch)
         booster.grow(settings.max_trees)
@@ -169,8 +174,11 @@ def fit_with_early_stopping(
             booster.grow(best + settings.patience)
             curves = booster.curves()
             bests = best_so_far(curves["valid"], settings.patience)
+            for count in range(stop + 1, len(bests) + 1):
+                if count % LOG_EVERY == 0:
+                    _log_aucs("after", count, curves)
             stop, best = len(bests), bests[-1]
-            logger.info("%d trees: best validation AUC %s", stop, curves["valid"][best - 1])
+    _log_aucs("keeping", best, curves)
     return Fit(booster.model(best), {fold: curve[:stop] for fold, curve in curves.items()})
 
 
@@ -187,6 +195,11 @@ def best_so_far(aucs: Sequence[float | None], patience: int) -> list[int]:
     return bests
 
 
+def _log_aucs(event: str, count: int, curves: Mapping[str, Sequence[float | None]]) -> None:
+    aucs = ", ".join(f"{fold} AUC {curve[count - 1]}" for fold, curve in curves.items())
+    logger.info("%s %d trees: %s", event, count, aucs)
+
+
 def _working_rows(rows: DataFrame) -> DataFrame:
     """Fold 'train', on which least squares of ``response`` by ``curvature`` is a Newton step."""
     variance = f"greatest(p * (1 - p), {MIN_VARIANCE}d)"

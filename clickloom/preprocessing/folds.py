@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.numeric import floor_div
-from clickloom.functions.times import time_literal
+from clickloom.functions.times import HOUR, hour_start, interval, time_literal
 from clickloom.functions.values import read_label, read_time
 from clickloom.operators.quantiles import discrete_quantiles
+from clickloom.operators.reshape import pinned
 from clickloom.operators.running import row_count, running
 from clickloom.sources.inputs import TRAIN, Inputs
 
@@ -42,8 +43,19 @@ def with_numbered_fold(
 
 
 def time_cutoff(df: DataFrame, time: str, share: Fraction = VALIDATION_SHARE) -> datetime | None:
-    """The latest training time if at most the last ``share`` of the dated rows is held out."""
-    return discrete_quantiles(df, [], time, {"cutoff": 1 - share}).first().cutoff
+    """The latest training time if at most the last ``share`` of the dated rows is held out.
+
+    Nearly all times differ, so counting them would shuffle a row per candidate. The cutoff's hour
+    is found first; times outside that hour can then be counted as its two ends.
+    """
+
+    def quantile_of(value: Column) -> datetime | None:
+        times = pinned(df, [time]).select(value.alias(time))
+        return discrete_quantiles(times, [], time, {"cutoff": 1 - share}).first().cutoff
+
+    hour = time_literal(quantile_of(hour_start(F.col(time))))
+    clamped = F.least(F.greatest(time, hour), hour + interval(HOUR))
+    return quantile_of(F.when(F.isnotnull(time), clamped))
 
 
 def time_fold(time: str, cutoff: datetime | None) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.values import flag, quoted, read_integer, read_key
+from clickloom.functions.values import flag, quoted, read_integer, read_key, read_label
+from clickloom.operators.reshape import melt, slot_name
 from clickloom.operators.running import row_count, running, total
 from clickloom.operators.skew import lookup
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
@@ -61,6 +62,27 @@ def attach_log_labels(
     )
 
 
+def compare_with_log(candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """Per kind of match: the given clicks that it finds and misses, and those that it invents."""
+    given = candidates.select("id1", read_label().alias("label"))
+    labels = labels_from_log(candidates, events).join(given, "id1")
+    return (
+        melt(labels, ["label"], MATCH_KEYS)
+        .groupBy(slot_name(MATCH_KEYS).alias("derived_label"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(label = 1 AND value = 1) AS found"),
+            F.expr("count_if(label = 1 AND value = 0) AS missed"),
+            F.expr("count_if(label = 0 AND value = 1) AS invented"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(found, found + invented) AS precision",
+            "try_divide(found, found + missed) AS recall",
+        )
+    )
+
+
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of the training label, to see what coercion will make of them."""
     return label_shares(Inputs(spark, data_dir)[TRAIN])
@@ -70,3 +92,9 @@ def derive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for the training candidates from the log, by time and by the full impression."""
     inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS])
     return labels_from_log(inputs[TRAIN], inputs[EVENTS])
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far labels from the log can be trusted, judged on candidates that bring their own."""
+    inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS])
+    return compare_with_log(inputs[TRAIN], inputs[EVENTS])

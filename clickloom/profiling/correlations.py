@@ -13,6 +13,8 @@ from clickloom.sources.inputs import TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names
 
 MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+# Centring a sum of squares down to less than this share of it leaves too few correct digits.
+MIN_RETAINED = 1e-4
 
 
 def pairwise_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -60,38 +62,46 @@ def _partition_moments(numbers: DataFrame) -> DataFrame:
     """Per partition and pair of columns: the count, means, and centred squares and products.
 
     Hundreds of ``corr`` aggregates in one query fall out of whole-stage code generation, so each
-    task reduces its Arrow batches with NumPy instead. Values are centred before they are squared,
-    which keeps large means from swamping small variances and leaves constants exactly constant.
+    task reduces its Arrow batches with a few matrix products instead. The functions are nested so
+    that they travel with the job, and executors need not have this package installed.
     """
     width = len(numbers.columns)
     left, right = np.triu_indices(width, 1)
 
-    def centred(values: np.ndarray) -> tuple[float, np.ndarray]:
-        shifted = values - values[0]
-        drift = shifted.mean()
-        return values[0] + drift, shifted - drift
+    def moments_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One line per name in ``MOMENTS``, and which pairs lost precision to cancellation."""
+        a, b = np.triu_indices(values.shape[1], 1)
+        known = ~np.isnan(values)
+        # Measuring from a value that occurs keeps the sums small, and a constant's exactly 0.
+        origin = np.nan_to_num(values[known.argmax(axis=0), np.arange(values.shape[1])])
+        x, mask = np.where(known, values - origin, 0.0), known.astype(float)
+        n, sums, raw_squares = mask.T @ mask, x.T @ mask, (x * x).T @ mask
+        drift = sums / np.maximum(n, 1)
+        means, squares = origin[:, None] + drift, raw_squares - sums * drift
+        products = x.T @ x - sums * drift.T
+        is_lossy = squares < MIN_RETAINED * raw_squares
+        found = [n[a, b], means[a, b], means[b, a], squares[a, b], squares[b, a], products[a, b]]
+        return np.array(found), is_lossy[a, b] | is_lossy[b, a]
+
+    def precise_moments_of(values: np.ndarray) -> np.ndarray:
+        """Pairs whose rows lie far from the origin are done again, from an origin among them."""
+        found, is_lossy = moments_of(values)
+        for pair in np.flatnonzero(is_lossy):
+            both = values[:, [left[pair], right[pair]]]
+            found[:, [pair]], _ = moments_of(both[~np.isnan(both).any(axis=1)])
+        return found
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((len(left), len(MOMENTS)))
-        for batch in batches:
+        merged = np.zeros((len(MOMENTS), len(left)))
+        for batch in filter(len, batches):
             columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            known = [~np.isnan(column) for column in columns]
-            for so_far, a, b in zip(moments, left, right):
-                rows = np.flatnonzero(known[a] & known[b])
-                if not len(rows):
-                    continue
-                (mean_a, x), (mean_b, y) = centred(columns[a][rows]), centred(columns[b][rows])
-                share = len(rows) / (so_far[0] + len(rows))
-                step_a, step_b, weight = mean_a - so_far[1], mean_b - so_far[2], so_far[0] * share
-                so_far += (
-                    len(rows),
-                    step_a * share,
-                    step_b * share,
-                    (x * x).sum() + weight * step_a * step_a,
-                    (y * y).sum() + weight * step_b * step_b,
-                    (x * y).sum() + weight * step_a * step_b,
-                )
-        yield pa.record_batch([left * width + right, *moments.T], ["pair", *MOMENTS])
+            added = precise_moments_of(np.array(columns).T)
+            share = added[0] / np.maximum(merged[0] + added[0], 1)
+            steps = added[1:3] - merged[1:3]
+            merged[3:] += added[3:] + merged[0] * share * steps[[0, 1, 0]] * steps[[0, 1, 1]]
+            merged[1:3] += steps * share
+            merged[0] += added[0]
+        yield pa.record_batch([left * width + right, *merged], ["pair", *MOMENTS])
 
     schema = ", ".join(["pair bigint", *(f"{name} double" for name in MOMENTS)])
     return numbers.mapInArrow(reduce_partition, schema).where("n > 0")

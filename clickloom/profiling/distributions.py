@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import number_sql, quoted
-from clickloom.operators.quantiles import describe, discrete_quantiles
+from clickloom.operators.quantiles import describe
 from clickloom.operators.reshape import for_each, melt, slot_name
+from clickloom.operators.running import running, total
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names, stack
+from clickloom.sources.workspace import checkpoint
 
 QUARTILES = {f"p{percent}": Fraction(percent, 100) for percent in (25, 50, 75)}
 
@@ -55,22 +57,23 @@ def population_stability(
 
     Nulls form a bin of their own. An index above 0.25 is commonly read as a real shift.
     """
-    shares = {f"cut{step}": Fraction(step, bins) for step in range(1, bins)}
-    numbers = [number_sql(name) for name in features]
-    cuts = discrete_quantiles(melt(train, [], numbers).dropna(), ["slot"], "value", shares)
-    cuts = cuts.select("slot", F.array_distinct(F.array(*shares)).alias("cuts"))
-
-    cuts_below = " + ".join(f"if(get(cuts, {place}) < value, 1, 0)" for place in range(bins - 1))
-    histogram = (
-        melt(stack({"train": train, "test": test}, "split"), ["split"], numbers)
-        # One row of cuts per feature.
-        .join(F.broadcast(cuts), "slot", "left")
-        .groupBy("slot", F.expr(f"if(value IS NULL, NULL, {cuts_below}) AS bin"))
-        .agg(
-            F.expr("max(array_size(cuts)) AS cut_points"),
-            F.expr("count_if(split = 'train') AS train"),
-            F.expr("count_if(split = 'test') AS test"),
-        )
+    counts = (
+        melt(stack({"train": train, "test": test}, "split"), ["split"], map(number_sql, features))
+        .groupBy("slot", "value")
+        .agg(*[F.expr(f"count_if(split = '{split}') AS {split}") for split in ("train", "test")])
+    )
+    known = total(F.expr("if(value IS NULL, 0, train)"))
+    placed = running(checkpoint(counts), ["slot"], ["value"], {"so_far": known}, {"n": known})
+
+    # The k-th cut is the ceil(k * n / bins)-th training value, so positions alone give the bins.
+    cuts_below, cuts_up_to = (
+        f"least({bins} * ({rows}) div greatest(n, 1), {bins - 1})"
+        for rows in ("so_far - train", "so_far")
+    )
+    histogram = placed.groupBy("slot", F.expr(f"if(value IS NULL, NULL, {cuts_below}) AS bin")).agg(
+        F.expr(f"count_if(value IS NOT NULL AND {cuts_up_to} > {cuts_below}) AS cut_points"),
+        F.sum("train").alias("train"),
+        F.sum("test").alias("test"),
     )
     whole_feature = Window.partitionBy("slot")
     as_shares = {
@@ -82,7 +85,7 @@ def population_stability(
         .groupBy("slot")
         .agg(
             slot_name(features).alias("feature"),
-            F.expr("bigint(max(cut_points)) AS cut_points"),
+            F.sum("cut_points").alias("cut_points"),
             F.expr("sum(train * int(bin IS NULL)) AS train_null_share"),
             F.expr("sum(test * int(bin IS NULL)) AS test_null_share"),
             F.expr(f"sum(({q} - {p}) * ln({q} / {p})) AS psi"),

@@ -3,7 +3,7 @@
 No job depends on the settings made here; any session will do.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -39,9 +39,11 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], threads: int = 8
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], threads: int = 8
 ) -> list[Result]:
     """Run independent Spark actions side by side, so each fills the cores the others leave idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(threads) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

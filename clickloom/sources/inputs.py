@@ -1,9 +1,11 @@
 """The seven input tables of a data folder."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import concurrently
 from clickloom.sources import files
 from clickloom.sources.csv_files import read_optional_csv, store_csv
 from clickloom.sources.workspace import scratch_folder
@@ -74,17 +76,8 @@ class Inputs:
 
     def require(self, names: Iterable[str]) -> "Inputs":
         """Fail with one message that names every absent table and required column."""
-        problems = []
-        for name in names:
-            if not self.has(name):
-                problems.append(f"table {name} is absent")
-                continue
-            columns = self._open(name).columns
-            problems += [
-                f"{name} lacks column {column}"
-                for column in REQUIRED_COLUMNS[name]
-                if column not in columns
-            ]
+        checks = [partial(self._problems, name) for name in names]
+        problems = [problem for found in concurrently(self.spark, checks) for problem in found]
         if problems:
             raise InputError(f"unusable inputs in {self.folder}: " + "; ".join(problems))
         return self
@@ -114,6 +107,13 @@ class Inputs:
             return store_csv(table, f"{scratch_folder(self.spark, 'export')}/{name}.csv")
         return table
 
+    def _problems(self, name: str) -> list[str]:
+        if not self.has(name):
+            return [f"table {name} is absent"]
+        columns = self._open(name).columns
+        lacking = [column for column in REQUIRED_COLUMNS[name] if column not in columns]
+        return [f"{name} lacks column {column}" for column in lacking]
+
     def _read_csv(self, name: str) -> DataFrame:
         return read_optional_csv(self.spark, f"{self.folder}/{name}.csv", EMPTY_CSV_SCHEMAS[name])
 

@@ -4,13 +4,19 @@ from collections import Counter
 
 import pytest
 
+from clickloom.evaluation.leakage import fold_overlap_audit
 from clickloom.preprocessing.encoding import Encoder, feature_title
-from clickloom.preprocessing.folds import stratified_split, with_numbered_fold, with_stratified_fold
+from clickloom.preprocessing.folds import (
+    stratified_split,
+    time_split,
+    with_numbered_fold,
+    with_stratified_fold,
+)
 from clickloom.preprocessing.matrix import feature_matrix, feature_names
 from clickloom.preprocessing.preprocessor import Preprocessor
 from clickloom.sources.literals import small_frame
 from clickloom.sources.workspace import materialize
-from tests.comparison import assert_same_rows, assert_same_table, defined
+from tests.comparison import as_rows, assert_same_rows, assert_same_table, defined
 
 FEATURED = (
     "id1 string, offer_ctr double, user_ctr double, f376 double, day_of_week bigint,"
@@ -90,3 +96,16 @@ def test_reloaded_preprocessing_copes_with_unseen_values(spark, featured, tmp_pa
 
 def test_feature_names_travel_with_the_matrix(spark, small_dir):
     assert feature_names(feature_matrix(spark, small_dir)) == [f"f{n}" for n in range(1, 21)]
+
+
+def test_fold_overlap_counts_validation_rows_met_in_training(any_session, awkward_dir):
+    rows = as_rows(defined(awkward_dir, "train_rows").select(["id1", "id2", "id3", "shown_at"]))
+    expected = []
+    for method, split in {"stratified": stratified_split, "time": time_split}.items():
+        folds = dict(as_rows(split(any_session, awkward_dir).select("id1", "fold")))
+        for end, shared in enumerate(["customer", "customer_offer", "impression"], start=2):
+            met = {row[1:end] for row in rows if folds[row[0]] == "train"}
+            valid = [row[1:end] for row in rows if folds[row[0]] == "valid"]
+            seen = sum(key in met and None not in key for key in valid)
+            expected.append((method, shared, len(valid), seen, seen / len(valid)))
+    assert_same_rows(fold_overlap_audit(any_session, awkward_dir), expected)

@@ -78,6 +78,11 @@ def test_times(any_session):
     assert_reads(any_session, read_time, dict.fromkeys(ODD_TIMES) | readable)
 
 
+def test_times_in_another_layout(any_session):
+    expected = {"10/03/2024 02:30": datetime(2024, 3, 10, 2, 30), "31/02/2024 00:00": None}
+    assert_reads(any_session, lambda name: read_time(name, "dd/MM/yyyy HH:mm"), expected)
+
+
 def test_periods_are_floored_and_ignore_daylight_saving(any_session):
     def days_until_three(name):
         return whole_periods(read_time(name), time_literal(datetime(2024, 3, 10, 3)), DAY)
