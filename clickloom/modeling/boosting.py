@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickloom.modeling.click_model import ClickModel, as_score, as_vectors
 from clickloom.modeling.ensembles import as_classifier, trees_of, with_tree_outputs
 from clickloom.modeling.examples import Examples
-from clickloom.operators.auc import exact_auc
+from clickloom.operators.auc import rare_class_auc
 from clickloom.preprocessing.folds import SEED
 from clickloom.preprocessing.matrix import CLICK_WEIGHT, class_weight
 from clickloom.sources.literals import array_constant
@@ -96,8 +96,10 @@ class Booster:
         self._trees, self._steps = [], []
         self._curves = {fold: [] for fold in watched}
         self._measured = 0
+        is_watched = F.col("fold").isin(list(watched))
+        self._watched = examples.where(is_watched)
         # On watched rows, ``trail`` holds the log-odds after each tree that is not measured yet.
-        trail = F.when(F.col("fold").isin(list(watched)), F.array().cast("array<double>"))
+        trail = F.when(is_watched, F.array().cast("array<double>"))
         self._rows = as_vectors(examples.rows).select(
             "features",
             "label",
@@ -118,7 +120,8 @@ class Booster:
         count = len(self._trees) - self._measured
         score = as_score(F.expr("1 / (1 + exp(-reached))")).alias("score")
         stages = self._rows.selectExpr("fold", "label", "posexplode(trail) AS (stage, reached)")
-        areas = exact_auc(stages.select("fold", "stage", "label", score), ["fold", "stage"])
+        scored = stages.select("fold", "stage", "label", score)
+        areas = rare_class_auc(scored, ["fold", "stage"], self._watched.class_counts[0] * count)
         aucs = {(row.fold, row.stage): row.auc for row in areas.collect()}
         for fold, curve in self._curves.items():
             curve += [aucs.get((fold, stage)) for stage in range(count)]

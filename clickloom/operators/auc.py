@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.running import running, total
+from clickloom.operators.search import with_count_below
 from clickloom.sources.workspace import checkpoint
 
+# 64 MB of doubles.
+MAX_BROADCAST_SCORES = 8_000_000
+
 
 def class_counts(label: str = "label") -> list[Column]:
     """Aggregates ``positives`` and ``negatives`` of a 0/1 label."""
@@ -43,3 +47,23 @@ def exact_auc(
         F.count("*").alias("distinct_scores"),
         area_under_curve().alias("auc"),
     )
+
+
+def rare_class_auc(
+    df: DataFrame, keys: Sequence[str], positives: int, max_broadcast: int = MAX_BROADCAST_SCORES
+) -> DataFrame:
+    """The exact ``auc`` of each group that has both classes, given the table's ``positives``.
+
+    While the positives' scores number at most ``max_broadcast``, they are broadcast, and every
+    negative is ranked among them where it lies. Beyond that, :func:`exact_auc` sorts all scores.
+    """
+    if positives > max_broadcast:
+        return exact_auc(df, keys).select(*keys, "auc").where(F.isnotnull("auc"))
+    score, rivals = F.col("score"), F.col("rivals")
+    in_order = F.sort_array(F.collect_list(score)).alias("rivals")
+    clicks = df.where("label = 1").groupBy(*keys).agg(in_order)
+    ranked = df.where("label = 0").join(F.broadcast(clicks), list(keys))
+    for name, or_equal in (("beaten", False), ("not_lost", True)):
+        ranked = with_count_below(ranked, name, rivals, score, positives, or_equal)
+    auc = "sum(2d * size(rivals) - beaten - not_lost) / sum(2d * size(rivals))"
+    return ranked.groupBy(*keys).agg(F.expr(auc).alias("auc"))

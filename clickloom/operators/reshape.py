@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from clickloom.functions.values import quoted
 from clickloom.sources.literals import small_frame
 
+MAX_FUSED_EXPRESSIONS = 24
+
+
+def array_sql(expressions: Iterable[str]) -> str:
+    """SQL for an array of any number of expressions.
+
+    Whole-stage code generation fuses them into one method, and the JVM will not compile a method
+    above 8,000 bytes: four dozen parsed columns run four times slower. Appending an empty,
+    filtered array takes the operator out of the fused stage, where Spark splits its code instead.
+    """
+    expressions = list(expressions)
+    array = f"array({', '.join(expressions)})"
+    if len(expressions) <= MAX_FUSED_EXPRESSIONS:
+        return array
+    return f"concat({array}, filter(array(), element -> false))"
+
 
 def rows_of(*variants: Mapping[str, object]) -> Column:
     """A generator with one row per variant. Each maps column names to columns or constants."""
@@ -23,7 +39,7 @@ def melt(df: DataFrame, keep: Sequence[str], expressions: Iterable[str]) -> Data
 
     Slots are cheaper to shuffle than names; :func:`slot_name` restores those afterwards.
     """
-    return df.selectExpr(*keep, f"posexplode(array({', '.join(expressions)})) AS (slot, value)")
+    return df.selectExpr(*keep, f"posexplode({array_sql(expressions)}) AS (slot, value)")
 
 
 def slot_name(names: Iterable[str], slot: str = "slot") -> Column:

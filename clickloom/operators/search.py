@@ -7,16 +7,22 @@ from clickloom.operators.reshape import pinned
 
 
 def with_count_below(
-    df: DataFrame, name: str, ascending: Column, value: Column, max_length: int
+    df: DataFrame,
+    name: str,
+    ascending: Column,
+    value: Column,
+    max_length: int,
+    or_equal: bool = False,
 ) -> DataFrame:
-    """Add ``name``: how many entries of the sorted array lie strictly below ``value``.
+    """Add ``name``: how many entries of the sorted array lie below ``value``, or at it too.
 
     Works for any orderable type, structs included. ``max_length`` bounds the array's length. Each
     halving is a projection of its own; as a higher-order function the loop would be interpreted.
     """
     searching = df.withColumns({"_entries": ascending, "_sought": value, name: F.lit(0)})
+    precedes = "<=" if or_equal else "<"
     for bit in reversed(range(max_length.bit_length())):
         stride = 1 << bit
-        advance = f"if(get(_entries, {name} + {stride - 1}) < _sought, {stride}, 0)"
+        advance = f"if(get(_entries, {name} + {stride - 1}) {precedes} _sought, {stride}, 0)"
         searching = searching.withColumn(name, F.expr(f"{name} + {advance}"))
     return pinned(searching.drop("_entries", "_sought"), [name])

@@ -1,26 +1,31 @@
 """Dividing labelled rows into training and validation folds.
 
 ``randomSplit`` and ``sampleBy`` give only approximate sizes and depend on the file layout. These
-splits are exact, and the same for the same rows and seed.
+splits are exact, and the same for the same rows and seed. ``identity`` names columns that together
+tell all rows apart.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from fractions import Fraction
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.numeric import floor_div
 from clickloom.functions.times import HOUR, hour_start, interval, time_literal
-from clickloom.functions.values import read_label, read_time
+from clickloom.functions.values import flag, read_label, read_time
 from clickloom.operators.quantiles import discrete_quantiles
 from clickloom.operators.reshape import pinned
-from clickloom.operators.running import row_count, running
+from clickloom.operators.running import number_rows
 from clickloom.sources.inputs import TRAIN, Inputs
+from clickloom.sources.literals import small_frame
+from clickloom.sources.workspace import materialize
 
 SEED = 42
 VALIDATION_SHARE = Fraction(1, 5)
+BUCKET_BITS = 12
 
 
 def with_stratified_fold(
@@ -30,16 +35,19 @@ def with_stratified_fold(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``fold``: 'valid' for a random ``share`` of each label, rounded half up, else 'train'."""
-    doubled = F.col("_label_rows") * (2 * share.numerator) + share.denominator
-    is_valid = F.col("_draw") <= floor_div(doubled, 2 * share.denominator)
-    return _deal(df, identity, seed, F.when(is_valid, "valid").otherwise("train"))
+    part = _random_parts(df, identity, seed, lambda rows: [int(rows * share + Fraction(1, 2))])
+    return df.withColumn("fold", F.when(part == 0, "valid").otherwise("train"))
 
 
 def with_numbered_fold(
     df: DataFrame, folds: int, identity: Sequence[str] = ("id1",), seed: int = SEED
 ) -> DataFrame:
     """Add ``fold`` from 0 to ``folds - 1``; within a label, fold sizes differ by at most one."""
-    return _deal(df, identity, seed, (F.col("_draw") - 1) % folds)
+
+    def fold_ends(rows: int) -> list[int]:
+        return [rows * fold // folds for fold in range(1, folds)]
+
+    return df.withColumn("fold", _random_parts(df, identity, seed, fold_ends))
 
 
 def time_cutoff(df: DataFrame, time: str, share: Fraction = VALIDATION_SHARE) -> datetime | None:
@@ -79,8 +87,34 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _deal(df: DataFrame, identity: Sequence[str], seed: int, fold: Column) -> DataFrame:
-    """Shuffle each label's rows by a seeded hash; ``fold`` sees ``_draw`` and ``_label_rows``."""
-    order = [F.xxhash64(F.lit(seed), *identity), identity[0]]
-    drawn = running(df, ["label"], order, {"_draw": row_count()}, {"_label_rows": row_count()})
-    return drawn.withColumn("fold", fold).drop("_draw", "_label_rows")
+def _random_parts(
+    df: DataFrame, identity: Sequence[str], seed: int, part_ends: Callable[[int], list[int]]
+) -> Column:
+    """A row's part, from 0, when each label's n rows are shuffled and cut after ``part_ends(n)``.
+
+    The shuffled order is that of a seeded hash, but no table is sorted. Counts of the hash's
+    leading bits show in which bucket each cut falls, and only those buckets are put in order.
+    """
+    draw = F.xxhash64(F.lit(seed), *identity)
+    bucket, ticket = F.shiftright(draw, 64 - BUCKET_BITS), F.struct(draw.alias("draw"), *identity)
+    drawn = df.select("label", bucket.alias("bucket"), ticket.alias("ticket"))
+
+    cuts = []
+    counts = sorted(drawn.groupBy("label", "bucket").count().collect())
+    for label, of_label in groupby(counts, key=lambda row: row.label):
+        _, buckets, sizes = zip(*of_label)
+        ends = list(accumulate(sizes))
+        for end in part_ends(ends[-1]):
+            at = bisect_left(ends, end)
+            cuts.append((label, buckets[at], end - ends[at] + sizes[at]))
+
+    borderline = materialize(drawn.where(F.col("bucket").isin([cut[1] for cut in cuts])))
+    wanted = small_frame(df.sparkSession, cuts, "label bigint, bucket bigint, place bigint")
+    placed = number_rows(borderline, ["label", "bucket"], ["ticket"], "place")
+    part = F.lit(0)
+    for cut in wanted.join(placed, wanted.columns, "left").collect():
+        is_past = F.col("label") == cut.label
+        if cut.place > 0:
+            is_past &= ticket > F.struct(*map(F.lit, cut.ticket)).cast(dict(drawn.dtypes)["ticket"])
+        part += flag(is_past)
+    return part

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import number_or_zero_sql, read_label
+from clickloom.operators.reshape import array_sql
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names, stack
 
@@ -15,7 +16,7 @@ CLICK_WEIGHT = 50
 
 def feature_array(columns: Sequence[str]) -> Column:
     """``features``: the columns as numbers, 0 where unreadable, with their names as metadata."""
-    numbers = F.expr(f"array({', '.join(map(number_or_zero_sql, columns))})")
+    numbers = F.expr(array_sql(map(number_or_zero_sql, columns)))
     return numbers.alias("features", metadata={"feature_names": list(columns)})
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickloom.operators.asof import fold_before
-from clickloom.operators.auc import exact_auc
+from clickloom.operators.auc import exact_auc, rare_class_auc
 from clickloom.operators.quantiles import MEDIAN, describe
 from clickloom.operators.running import (
     first_rows,
@@ -177,10 +177,13 @@ def test_exact_auc(any_session):
     rows = [(name, *pair) for name, columns in groups.items() for pair in zip(*columns)]
     table = small_frame(any_session, rows, "name string, score double, label bigint")
     assert pairwise_auc(*groups["example"]) == 0.875
-    assert_same_rows(
-        exact_auc(table, ["name"]).select("name", "auc"),
-        [(name, pairwise_auc(*columns)) for name, columns in groups.items()],
-    )
+    expected = [(name, pairwise_auc(*columns)) for name, columns in groups.items()]
+    assert_same_rows(exact_auc(table, ["name"]).select("name", "auc"), expected)
+
+    positives = sum(label for *_, label in rows)
+    for max_broadcast in (positives, positives - 1):
+        areas = rare_class_auc(table, ["name"], positives, max_broadcast)
+        assert_same_rows(areas, [row for row in expected if row[1] is not None])
 
 
 @pytest.mark.parametrize("length", [0, 1, 8, 20_000])
