@@ -20,8 +20,8 @@ DELAY_PERCENTILES = (50, 90, 99)
 def click_rate_cube(events: DataFrame) -> DataFrame:
     """Impressions, clicks and distinct customers by weekday, hour and placement, with subtotals.
 
-    A dimension that a subtotal leaves out is null. The log is reduced to a row per customer and
-    cell before the cube multiplies it by eight.
+    A dimension that a subtotal leaves out is null. The cube multiplies rows by eight, so the log
+    is first reduced to a row per customer and cell.
     """
     dimensions = {**calendar_features(F.col("shown_at")), "placement": or_unknown("placement")}
     return (

@@ -5,15 +5,16 @@ from fractions import Fraction
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.features.spending import DEFAULT_AS_OF, rfm
 from clickloom.functions.values import flag
+from clickloom.modeling.click_model import as_vectors
 from clickloom.operators.quantiles import discrete_quantiles
+from clickloom.operators.reshape import array_sql
 from clickloom.preprocessing.folds import SEED
-from clickloom.preprocessing.scaling import fit_scales
+from clickloom.preprocessing.scaling import Scaler
 from clickloom.session import concurrently
 from clickloom.sources.inputs import TRANSACTIONS, Inputs
 from clickloom.sources.literals import array_constant
@@ -64,31 +65,26 @@ def cluster_customers(
 
     ``distance`` is from the customer to the mean of their cluster.
     """
-    logarithms = checkpoint(
-        customers.where(F.isnotnull("last_trans_time")).selectExpr(
-            "id2",
-            *[f"log1p(greatest({source}, 0)) AS {axis}" for axis, source in CLUSTER_AXES.items()],
-        )
-    )
-    scales = fit_scales(logarithms, list(CLUSTER_AXES))
-    points = logarithms.selectExpr(
-        "id2", *[f"{scale.sql(axis)} AS {axis}" for axis, scale in zip(CLUSTER_AXES, scales)]
-    )
-    if scales[0].mean is None:
-        return points.selectExpr("*", "0L AS cluster", "0d AS distance")
+    logarithms = array_sql(f"log1p(greatest({source}, 0))" for source in CLUSTER_AXES.values())
+    active = customers.where(F.isnotnull("last_trans_time"))
+    unscaled = checkpoint(active.selectExpr("id2", f"{logarithms} AS features"))
+    scaler = Scaler.fit(unscaled)
+    axes = {axis: F.col("features")[place] for place, axis in enumerate(CLUSTER_AXES)}
+    points = as_vectors(scaler.apply(unscaled).withColumns(axes))
+    if not scaler.means:
+        return points.selectExpr("id2", *axes, "0L AS cluster", "0d AS distance")
 
-    vectors = points.withColumn("features", array_to_vector(F.array(*CLUSTER_AXES)))
     starts = [
         KMeans(k=clusters, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="cluster")
         for start in range(restarts)
     ]
-    models = concurrently(points.sparkSession, [partial(start.fit, vectors) for start in starts])
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    models = concurrently(points.sparkSession, [partial(start.fit, points) for start in starts])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     means = assigned.groupBy("cluster").agg(*[F.avg(a).alias(f"mean_{a}") for a in CLUSTER_AXES])
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in CLUSTER_AXES)
     return assigned.join(F.broadcast(means), "cluster", "left").selectExpr(
-        *points.columns, "bigint(cluster) AS cluster", f"sqrt({squares}) AS distance"
+        "id2", *axes, "bigint(cluster) AS cluster", f"sqrt({squares}) AS distance"
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from clickloom.incremental.catalog import merge_edits
 from clickloom.incremental.customers import merge_transactions
 from clickloom.incremental.offer_days import merge_events
+from clickloom.incremental.store import Store
 from clickloom.jobs import JOBS, JOBS_BY_TOPIC
 from clickloom.modeling.boosting import TreeSettings
 from clickloom.plans.end_to_end import StageError, run_end_to_end
@@ -18,7 +19,6 @@ from clickloom.plans.scoring import load_scorer
 from clickloom.serving.ranking import rank_candidates, write_ranking
 from clickloom.session import build_session
 from clickloom.sources.inputs import CATALOG_SCHEMA, EVENT_SCHEMA, TRANSACTION_SCHEMA, InputError
-from clickloom.sources.store import Store
 from clickloom.sources.workspace import materialize
 from clickloom.streaming.hourly import follow_hours
 from clickloom.streaming.labels import follow_labels

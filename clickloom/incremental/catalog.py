@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import read_key, read_number
-from clickloom.sources.backfill import Feed
+from clickloom.incremental.backfill import Feed
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.sources.inputs import CATALOG, CATALOG_SCHEMA, Inputs
-from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.workspace import scratch_folder
 
-OFFERS = Table("offers", "id3 bigint, f376 double, id10 string, edited_us bigint", bucket_of="id3")
+OFFERS = Table(
+    "offers",
+    "id3 bigint, f376 double, id10 string, edited_us bigint",
+    key=("id3",),
+    bucket_of="id3",
+)
 UNREADABLE_EDITS = Table("unreadable_edits", CATALOG_SCHEMA, bucket_of="id3")
 
 # The latest edit wins. The other columns break ties, so the order of arrival never matters.
@@ -20,15 +25,15 @@ def merge_edits(change: Change, edits: DataFrame) -> None:
     """Merge a batch of raw catalog rows. Those without a readable key are set aside."""
     unreadable = edits.where(read_key("id3").isNull())
     if not unreadable.isEmpty():
-        change.append_unseen(UNREADABLE_EDITS, unreadable)
+        change.put_unseen(UNREADABLE_EDITS, unreadable)
 
     keyed = edits.select(
         read_key("id3").alias("id3"), read_number("f376").alias("f376"), "id10", "edited_us"
     ).where(F.isnotnull("id3"))
-    buckets = change.partitions_of(OFFERS, keyed)
-    versions = change.read(OFFERS, buckets).unionByName(keyed)
+    stored = change.read(OFFERS, change.partitions_of(OFFERS, keyed), among=keyed.select("id3"))
+    versions = stored.unionByName(keyed)
     current = versions.groupBy("id3").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
-    change.replace(OFFERS, buckets, current.select("id3", "winner.*"))
+    change.put(OFFERS, current.select("id3", "winner.*"))
 
 
 def upsert_offer_catalog(

@@ -1,24 +1,22 @@
 """Stored impression and click counts that batches add to."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.sources.store import Change, Table
+from clickloom.incremental.store import Change, Table
+from clickloom.sources.workspace import checkpoint
 
 COUNTER_SCHEMA = "impressions bigint, clicks bigint, ctr double"
 
 
-def add_counts(change: Change, table: Table, keys: Sequence[str], increments: DataFrame) -> None:
-    """Add rows of ``impressions`` and ``clicks`` to their keys, rewriting only their partitions."""
-    partitions = change.partitions_of(table, increments)
-    totals = (
-        change.read(table, partitions)
-        .drop("ctr")
-        .unionByName(increments)
-        .groupBy(*keys)
-        .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
-        .selectExpr("*", "clicks / impressions AS ctr")
-    )
-    change.replace(table, partitions, totals)
+def add_counts(change: Change, table: Table, increments: DataFrame) -> None:
+    """Add rows of ``impressions`` and ``clicks`` to the stored counts of their keys."""
+
+    def per_key(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
+        return rows.groupBy(*table.key).agg(*sums)
+
+    added = checkpoint(per_key(increments))
+    stored = change.read(table, change.partitions_of(table, added), added.select(*table.key))
+    totals = per_key(stored.drop("ctr").unionByName(added))
+    change.put(table, totals.selectExpr("*", "clicks / impressions AS ctr"))

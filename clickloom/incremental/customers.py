@@ -9,30 +9,31 @@ from clickloom.features.spending import (
     spending_profiles,
     tally_transactions,
 )
-from clickloom.sources.backfill import Feed
+from clickloom.incremental.backfill import Feed
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.sources.inputs import TRANSACTION_SCHEMA, TRANSACTIONS, Inputs
-from clickloom.sources.store import Change, Store, Table
-from clickloom.sources.workspace import checkpoint, scratch_folder
+from clickloom.sources.workspace import checkpoint, materialize, scratch_folder
 
-TALLIES = Table("tallies", TALLY_SCHEMA, bucket_of="id2")
+TALLIES = Table("tallies", TALLY_SCHEMA, key=("id2", "attribute", "value"), bucket_of="id2")
 CUSTOMER_FEATURES = Table(
     "customer_features",
     "id2 bigint, trans_count bigint, trans_amount_sum double, trans_amount_mean double,"
     " last_trans_time timestamp_ntz, most_freq_category string, most_freq_industry string",
+    key=("id2",),
     bucket_of="id2",
 )
 
 
 def merge_transactions(change: Change, transactions: DataFrame) -> None:
-    """Add a batch of raw transactions to the stored tallies, and refresh the features from those.
+    """Add a batch of raw transactions to the stored tallies, and refresh its customers' features.
 
     Means and favourites cannot be updated from their old values; the tallies behind them can.
     """
-    fresh = checkpoint(tally_transactions(transactions))
-    buckets = change.partitions_of(TALLIES, fresh)
-    tallies = checkpoint(merge_tallies(change.read(TALLIES, buckets), fresh))
-    change.replace(TALLIES, buckets, tallies)
-    change.replace(CUSTOMER_FEATURES, buckets, spending_profiles(tallies))
+    fresh = materialize(tally_transactions(transactions))
+    stored = change.read(TALLIES, change.partitions_of(TALLIES, fresh), among=fresh.select("id2"))
+    tallies = checkpoint(merge_tallies(stored, fresh))
+    change.put(TALLIES, tallies)
+    change.put(CUSTOMER_FEATURES, spending_profiles(tallies))
 
 
 def upsert_customer_features(

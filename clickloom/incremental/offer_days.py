@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.incremental.backfill import Feed
 from clickloom.incremental.counters import COUNTER_SCHEMA, add_counts
 from clickloom.incremental.impressions import identified_events
-from clickloom.sources.backfill import Feed
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, Inputs
-from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.workspace import scratch_folder
 
 COUNTED = Table(
@@ -15,7 +15,9 @@ COUNTED = Table(
     "id2 bigint, id3 bigint, impression_time timestamp_ntz, is_click bigint",
     day_of="impression_time",
 )
-OFFER_DAYS = Table("offer_days", f"id3 bigint, day date, {COUNTER_SCHEMA}", day_of="day")
+OFFER_DAYS = Table(
+    "offer_days", f"id3 bigint, day date, {COUNTER_SCHEMA}", key=("id3", "day"), day_of="day"
+)
 
 
 def merge_events(change: Change, events: DataFrame) -> None:
@@ -27,10 +29,10 @@ def merge_events(change: Change, events: DataFrame) -> None:
     facts = identified_events(events).selectExpr(
         "id2", "id3", "impression_time", "explode(sequence(0L, is_click)) AS is_click"
     )
-    increments = change.append_unseen(COUNTED, facts).selectExpr(
+    increments = change.put_unseen(COUNTED, facts).selectExpr(
         "id3", "date(impression_time) AS day", "1 - is_click AS impressions", "is_click AS clicks"
     )
-    add_counts(change, OFFER_DAYS, ["id3", "day"], increments)
+    add_counts(change, OFFER_DAYS, increments)
 
 
 def upsert_offer_daily_stats(

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.preprocessing.matrix import feature_array
+from clickloom.preprocessing.matrix import assemble
 from clickloom.sources import files
 from clickloom.sources.literals import small_frame
 
@@ -52,7 +52,7 @@ class ClickModel:
 
     def score(self, table: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
         """The ``keep`` columns of a model-ready table, and its click probability as ``name``."""
-        return self.score_examples(table.select(*keep, feature_array(self.columns)), name)
+        return self.score_examples(assemble(table, self.columns, keep), name)
 
     def score_examples(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Replace the rows' ``features`` array by their click probability."""

@@ -1,16 +1,16 @@
 """The linear baseline that boosted trees have to beat."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clickloom.functions.values import read_label
 from clickloom.modeling.click_model import as_vectors
-from clickloom.modeling.examples import Examples
 from clickloom.operators.auc import class_counts
-from clickloom.preprocessing.matrix import CLICK_WEIGHT, class_weight
-from clickloom.preprocessing.scaling import fit_scales
+from clickloom.preprocessing.matrix import CLICK_WEIGHT, assemble, class_weight
+from clickloom.preprocessing.scaling import Scaler
 from clickloom.sources.inputs import TRAIN, Inputs
 from clickloom.sources.literals import small_frame
 from clickloom.sources.typed import raw_feature_names
@@ -30,16 +30,12 @@ def fit_logistic(
     The fit minimizes the weighted mean logistic loss plus ``penalty`` times the sum of the squared
     coefficients. With only one class there is no minimum, and the coefficients are null.
     """
-    rows = checkpoint(Examples.of(train, features, keep=()).rows)
-    values = [f"features[{place}]" for place in range(len(features))]
-    scales = fit_scales(rows, values)
+    rows = checkpoint(assemble(train.withColumn("label", read_label()), features, ["label"]))
+    scaler = Scaler.fit(rows)
 
-    coefficients = [None] * (len(features) + 1)
+    coefficients = []
     if all(rows.agg(*class_counts()).first()):
-        standardized = ", ".join(scale.sql(value) for scale, value in zip(scales, values))
-        weighted = rows.select(
-            "label", class_weight(click_weight), F.expr(f"array({standardized}) AS features")
-        )
+        weighted = scaler.apply(rows).select("*", class_weight(click_weight))
         # MLlib halves its penalty, and its own standardization would use the class weights.
         learner = LogisticRegression(
             weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
@@ -47,10 +43,9 @@ def fit_logistic(
         model = learner.fit(as_vectors(weighted))
         coefficients = [*model.coefficients.toArray().tolist(), model.intercept]
 
-    terms = zip([*features, "intercept"], [*scales, (None, None)], coefficients)
     return small_frame(
         train.sparkSession,
-        [(term, *scale, coefficient) for term, scale, coefficient in terms],
+        zip_longest([*features, "intercept"], scaler.means, scaler.stds, coefficients),
         "term string, mean double, std double, coefficient double",
     )
 

@@ -1,6 +1,5 @@
 """Label codes for categories, and one flag column per placement."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -77,16 +76,15 @@ class Encoder:
         """``id6_<value>`` per placement.
 
         Spark cannot store two columns whose names differ only by case, so later ones get a
-        suffix. :func:`feature_title` still gives their plain name.
+        '#'. :func:`feature_title` still gives their plain name.
         """
-        names = [FLAG_PREFIX + placement for placement in self.placements]
-        taken, repeats = {name.lower() for name in names}, Counter()
-        for place, name in enumerate(names):
-            repeats[name.lower()] += 1
-            if repeats[name.lower()] > 1:
-                while names[place].lower() in taken:
-                    names[place] += f"#{repeats[name.lower()]}"
-                taken.add(names[place].lower())
+        names, taken = [], set()
+        for placement in self.placements:
+            name = FLAG_PREFIX + placement
+            while name.upper().casefold() in taken:
+                name += "#"
+            names.append(name)
+            taken.add(name.upper().casefold())
         return names
 
     def flag_array(self) -> Column:

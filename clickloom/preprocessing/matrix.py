@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.values import number_or_zero_sql, read_label
+from clickloom.functions.values import number_or_zero_sql, quoted, read_label
 from clickloom.operators.reshape import array_sql
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names, stack
@@ -14,15 +14,21 @@ from clickloom.sources.typed import raw_feature_names, stack
 CLICK_WEIGHT = 50
 
 
-def feature_array(columns: Sequence[str]) -> Column:
-    """``features``: the columns as numbers, 0 where unreadable, with their names as metadata."""
-    numbers = F.expr(array_sql(map(number_or_zero_sql, columns)))
-    return numbers.alias("features", metadata={"feature_names": list(columns)})
+def assemble(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``features``: ``columns`` as numbers, 0 where unreadable.
+
+    The feature names are attached as metadata. They can come from data, so they are replaced by
+    positions before any SQL text is built.
+    """
+    positions = [f"_feature{place}" for place in range(len(columns))]
+    renamed = table.select(*keep, *map(quoted, columns)).toDF(*keep, *positions)
+    numbers = F.expr(array_sql(map(number_or_zero_sql, positions)))
+    return renamed.select(*keep, numbers.alias("features", metadata={"names": list(columns)}))
 
 
 def feature_names(df: DataFrame) -> list[str]:
     """The ordered names behind a table's ``features`` column."""
-    return df.schema["features"].metadata["feature_names"]
+    return df.schema["features"].metadata["names"]
 
 
 def class_weight(click_weight: float = CLICK_WEIGHT) -> Column:
@@ -33,7 +39,7 @@ def class_weight(click_weight: float = CLICK_WEIGHT) -> Column:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw features of both splits in one order; train rows also get a label and a weight."""
     inputs = Inputs(spark, data_dir).require([TRAIN, TEST])
-    features = feature_array(raw_feature_names(inputs[TRAIN]))
-    train = inputs[TRAIN].select("id1", features, read_label().alias("label"))
-    test = inputs[TEST].select("id1", features)
-    return stack({"train": train.select("*", class_weight()), "test": test}, "split")
+    names = raw_feature_names(inputs[TRAIN])
+    train = assemble(inputs[TRAIN].withColumn("label", read_label()), names, ["id1", "label"])
+    weighted = train.select("id1", "features", "label", class_weight())
+    return stack({"train": weighted, "test": assemble(inputs[TEST], names, ["id1"])}, "split")

@@ -1,29 +1,35 @@
-"""Standardizing by the mean and the population standard deviation."""
+"""Standardizing a ``features`` array by the mean and the population standard deviation."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-
-
-class Scale(NamedTuple):
-    """Both are None when there were no values."""
-
-    mean: float | None
-    std: float | None
-
-    def sql(self, value: str) -> str:
-        """SQL for the standardized value. A constant becomes 0."""
-        return f"({value} - ({self.mean!r}d)) / {self.std!r}d" if self.std else "0d"
-
-
-def fit_scales(df: DataFrame, values: Sequence[str]) -> list[Scale]:
-    """The scale of each SQL expression, from one pass.
-
-    Constants are recognized by their range, because rounding can leave them a tiny deviation.
-    """
-    moments = [
-        f"struct(avg({value}), if(min({value}) = max({value}), 0d, stddev_pop({value})))"
-        for value in values
-    ]
-    return [Scale(*pair) for pair in df.selectExpr(*moments).first()]
+from pyspark.sql import functions as F
+
+from clickloom.functions.numeric import ratio_or_zero
+from clickloom.sources.literals import array_constant
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """One mean and deviation per feature; both lists are empty if there were no rows."""
+
+    means: Sequence[float]
+    stds: Sequence[float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> "Scaler":
+        """Constants are recognized by their range, as rounding can leave them a tiny deviation."""
+        moments = sorted(
+            rows.selectExpr("posexplode(features) AS (slot, value)")
+            .groupBy("slot")
+            .agg(F.avg("value"), F.expr("if(min(value) = max(value), 0d, stddev_pop(value))"))
+            .collect()
+        )
+        return cls([mean for _, mean, _ in moments], [std for _, _, std in moments])
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with their features standardized. A constant feature becomes 0."""
+        means, stds = array_constant(self.means, "double"), array_constant(self.stds, "double")
+        scaled = F.transform("features", lambda x, slot: ratio_or_zero(x - means[slot], stds[slot]))
+        return rows.withColumn("features", scaled)

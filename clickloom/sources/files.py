@@ -94,15 +94,15 @@ class Journal:
         self._folder = folder
         names = [entry.name for entry in list_entries(spark, folder)]
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._version = max(versions, default=0)
-        self.latest = read_json(spark, self._path(self._version)) if versions else None
+        self.version = max(versions, default=0)
+        self.latest = read_json(spark, self._path(self.version)) if versions else None
 
     def publish(self, content: Any) -> None:
         """Write the next version. Fails if another writer has published one in the meantime."""
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
         write_json(self._spark, draft, content)
-        rename(self._spark, draft, self._path(self._version + 1))
-        self._version += 1
+        rename(self._spark, draft, self._path(self.version + 1))
+        self.version += 1
         self.latest = content
 
     def _path(self, version: int) -> str:

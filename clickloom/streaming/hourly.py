@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.times import hour_start
 from clickloom.functions.values import flag, or_unknown, read_time
 from clickloom.incremental.counters import COUNTER_SCHEMA, add_counts
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.operators.reshape import where_readable
 from clickloom.sources.inputs import EVENT_SCHEMA, Inputs
-from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.workspace import scratch_folder
 from clickloom.streaming.runner import backfill, event_feed, read_landing, start_merging
 
@@ -19,7 +19,10 @@ SEEN_EVENTS = Table(
     day_of="hour_start",
 )
 HOURLY = Table(
-    "hourly", f"hour_start timestamp_ntz, placement string, {COUNTER_SCHEMA}", day_of="hour_start"
+    "hourly",
+    f"hour_start timestamp_ntz, placement string, {COUNTER_SCHEMA}",
+    key=("hour_start", "placement"),
+    day_of="hour_start",
 )
 
 
@@ -27,13 +30,13 @@ def merge_hours(change: Change, events: DataFrame) -> None:
     """Count the raw log rows that differ, arrival time aside, from all that came before."""
     hourly = events.drop("logged_ms").withColumn("hour_start", hour_start(read_time("id4")))
     dated = where_readable(hourly, ["hour_start"])
-    increments = change.append_unseen(SEEN_EVENTS, dated).select(
+    increments = change.put_unseen(SEEN_EVENTS, dated).select(
         "hour_start",
         or_unknown("id6").alias("placement"),
         F.lit(1).alias("impressions"),
         flag(F.isnotnull("id7")).alias("clicks"),
     )
-    add_counts(change, HOURLY, ["hour_start", "placement"], increments)
+    add_counts(change, HOURLY, increments)
 
 
 def follow_hours(

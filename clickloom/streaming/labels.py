@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import DAY, interval
+from clickloom.incremental.store import Change, Store, Table, widen_days
 from clickloom.operators.asof import next_time
-from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, TRAIN, Inputs
-from clickloom.sources.store import Change, Store, Table, widen_days
+from clickloom.sources.inputs import CANDIDATE_SCHEMA, EVENT_SCHEMA, EVENTS, TRAIN, Inputs
 from clickloom.sources.typed import stack, typed_candidates, typed_events
-from clickloom.sources.workspace import checkpoint, scratch_folder
+from clickloom.sources.workspace import materialize, scratch_folder
 from clickloom.streaming.runner import (
     backfill,
     candidate_feed,
@@ -27,37 +27,37 @@ from clickloom.streaming.runner import (
 )
 
 CLICK_WINDOW = timedelta(hours=24)
-CANDIDATE_SCHEMA = "id1 string, id2 bigint, id3 string, id4 string"
 
 CLICKS = Table("clicks", "id2 bigint, id3 bigint, time timestamp_ntz", day_of="time")
 LABELS = Table(
     "labels",
     "id1 string, id2 bigint, id3 bigint, impression_time timestamp_ntz,"
     " click_time timestamp_ntz, label bigint",
+    key=("id1",),
     day_of="impression_time",
 )
 
 
 def merge_labels(change: Change, arrivals: DataFrame) -> None:
-    """Store new clicks and candidates, and label again every day that they can affect."""
-    arrivals = checkpoint(arrivals)
+    """Store new clicks; label new candidates, and again those that a new click may concern."""
+    arrivals = materialize(arrivals)
     new_clicks = arrivals.where("kind = 'click'").select("id2", "id3", "time")
     new_candidates = arrivals.where("kind = 'candidate'").selectExpr(
         "id1", "id2", "id3", "time AS impression_time"
     )
     reach = math.ceil(CLICK_WINDOW / DAY)
-    days = widen_days(change.partitions_of(CLICKS, new_clicks), before=reach)
-    days |= change.partitions_of(LABELS, new_candidates)
+    days = widen_days(change.partitions_of(CLICKS, arrivals), before=reach)
+    concerned = change.read(LABELS, days, among=new_clicks.select("id2", "id3"))
 
-    candidates = change.read(LABELS, days).select(*new_candidates.columns).union(new_candidates)
+    candidates = concerned.select(*new_candidates.columns).union(new_candidates)
     clicks = change.read(CLICKS, widen_days(days, after=reach)).unionByName(new_clicks)
     followed = next_time(
         candidates, clicks, ["id2", "id3"], "impression_time", "time", "id1", inclusive=True
     )
     in_time = F.col("next_time") <= F.col("impression_time") + interval(CLICK_WINDOW)
     labelled = followed.withColumn("click_time", F.when(in_time, F.col("next_time")))
-    change.replace(LABELS, days, labelled.selectExpr("*", "click_time IS NOT NULL AS label"))
-    change.append(CLICKS, new_clicks.distinct())
+    change.put(LABELS, labelled.selectExpr("*", "click_time IS NOT NULL AS label"))
+    change.put(CLICKS, new_clicks.distinct())
 
 
 def follow_labels(
@@ -84,7 +84,8 @@ def stream_click_labels(
     """Whether each training candidate was clicked within a day, after streaming both tables."""
     output_dir = output_dir or scratch_folder(spark, "labels")
     inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS])
-    candidates, events = candidate_feed(inputs, TRAIN, output_dir), event_feed(inputs, output_dir)
+    candidates = candidate_feed(inputs.declared(TRAIN, CANDIDATE_SCHEMA), output_dir)
+    events = event_feed(inputs, output_dir)
     backfill(
         [candidates, events],
         lambda: follow_labels(spark, candidates.landing, events.landing, output_dir),

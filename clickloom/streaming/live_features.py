@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.features.click_rates import click_measures
-from clickloom.sources.backfill import Feed
+from clickloom.incremental.backfill import Feed
+from clickloom.incremental.store import Merge, Store, Table
 from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, TRANSACTION_SCHEMA, TRANSACTIONS, Inputs
-from clickloom.sources.store import Merge, Store, Table
 from clickloom.sources.typed import typed_events, typed_transactions
 from clickloom.sources.workspace import scratch_folder
 from clickloom.streaming.runner import backfill, event_feed, read_landing, start_merging
@@ -16,12 +16,14 @@ OFFER_TOTALS = Table(
     "offer_totals",
     "id3 bigint, offer_impressions bigint, offer_clicks bigint, offer_ctr double,"
     " last_shown timestamp_ntz",
+    key=("id3",),
     bucket_of="id3",
 )
 CUSTOMER_PROFILES = Table(
     "customer_profiles",
     "id2 bigint, trans_count bigint, trans_amount_sum double, last_trans_time timestamp_ntz,"
     " user_impressions bigint, user_clicks bigint, user_ctr double, last_click_time timestamp_ntz",
+    key=("id2",),
     bucket_of="id2",
 )
 
@@ -91,4 +93,4 @@ def stream_customer_profile(
 
 
 def _upsert_into(table: Table) -> Merge:
-    return lambda change, changed_rows: change.upsert(table, [table.bucket_of], changed_rows)
+    return lambda change, changed_rows: change.put(table, changed_rows)

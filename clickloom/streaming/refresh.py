@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import time_literal
+from clickloom.incremental.store import Change, Store, Table, widen_days
 from clickloom.modeling.boosting import TreeSettings, fit_trees
 from clickloom.modeling.click_model import ClickModel
 from clickloom.modeling.examples import leak_free_examples
@@ -22,7 +23,6 @@ from clickloom.modeling.experiments import EXPERIMENT_SETTINGS, model_auc
 from clickloom.preprocessing.folds import time_cutoff
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
 from clickloom.sources.literals import small_frame
-from clickloom.sources.store import Change, Store, Table, widen_days
 from clickloom.sources.workspace import checkpoint, scratch_folder
 from clickloom.streaming.runner import backfill, candidate_feed, read_landing, start_merging
 
@@ -67,7 +67,7 @@ class Refresher:
         cutoff = time_cutoff(fresh.rows, "shown_at")
         if cutoff is None:
             return
-        change.append(EXAMPLES, fresh.rows)
+        change.put(EXAMPLES, fresh.rows)
 
         is_held_out = F.col("shown_at") > time_literal(cutoff)
         valid = fresh.where(is_held_out)
@@ -89,7 +89,7 @@ class Refresher:
 
         sizes = (fresh.rows.count(), positives + negatives, valid.rows.count())
         record = (number, cutoff, *sizes, served_auc, challenger_auc, promoted, *serving)
-        change.append(REFRESHES, small_frame(spark, [record], REFRESHES.schema))
+        change.put(REFRESHES, small_frame(spark, [record], REFRESHES.schema))
 
 
 def follow_labelled_candidates(
@@ -114,7 +114,7 @@ def stream_model_refresh(
     """The record of challenges and promotions, after streaming the stored training candidates."""
     output_dir = output_dir or scratch_folder(spark, "refresh")
     inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS, TRANSACTIONS])
-    feed, refresher = candidate_feed(inputs, TRAIN, output_dir), Refresher(data_dir, settings)
+    feed, refresher = candidate_feed(inputs[TRAIN], output_dir), Refresher(data_dir, settings)
     backfill(
         [feed],
         lambda: follow_labelled_candidates(spark, feed.landing, feed.schema, refresher, output_dir),

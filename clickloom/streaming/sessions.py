@@ -6,6 +6,7 @@ do those of a stored session. Only fragments are chained per customer, and the c
 their number, however busy the customer is.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,56 +14,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import EPOCH, interval, time_literal, whole_periods
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.operators.skew import lookup
 from clickloom.sources.inputs import EVENT_SCHEMA, Inputs
-from clickloom.sources.store import Change, Store, Table
 from clickloom.sources.typed import typed_events
-from clickloom.sources.workspace import checkpoint, scratch_folder
+from clickloom.sources.workspace import materialize, scratch_folder
 from clickloom.streaming.runner import backfill, event_feed, read_landing, start_merging
 
 GAP = timedelta(minutes=30)
 
-_SESSION = (
+SESSION_KEY = ("id2", "session_start")
+SESSIONS = Table(
+    "sessions",
     "id2 bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
-    " impressions bigint, clicks bigint"
+    " impressions bigint, clicks bigint, offers bigint",
+    key=SESSION_KEY,
+    day_of="session_start",
 )
-SESSIONS = Table("sessions", f"{_SESSION}, offers bigint", day_of="session_start")
 # Distinct offers cannot be added up when a late row joins two sessions, so they are kept by name.
 SESSION_OFFERS = Table(
-    "session_offers", f"{_SESSION}, id3 bigint, first_seen timestamp_ntz", day_of="session_start"
+    "session_offers",
+    "id2 bigint, session_start timestamp_ntz, id3 bigint",
+    key=(*SESSION_KEY, "id3"),
+    day_of="session_start",
 )
 
 
 def merge_sessions(change: Change, events: DataFrame) -> None:
-    """Extend, join and add sessions for a batch of raw log rows; rewrite their starting days."""
-    epoch = time_literal(EPOCH)
-    rows = (
-        typed_events(events, having=["id2", "shown_at"])
-        .withColumn("slot", epoch + interval(GAP) * whole_periods(epoch, F.col("shown_at"), GAP))
-        .selectExpr(
-            "id2",
-            "id3",
-            "slot AS session_start",
-            "shown_at AS first_seen",
-            "shown_at AS session_end",
-            "1L AS impressions",
-            "is_click AS clicks",
-        )
+    """Add, extend and join sessions for a batch of raw log rows."""
+    slot = whole_periods(time_literal(EPOCH), F.col("shown_at"), GAP).alias("slot")
+    typed = typed_events(events, having=["id2", "shown_at"])
+    rows = materialize(typed.select("id2", "id3", "shown_at", "is_click", slot))
+    slots = rows.groupBy("id2", "slot").agg(
+        F.min("shown_at").alias("session_start"),
+        F.max("shown_at").alias("session_end"),
+        F.count("*").alias("impressions"),
+        F.sum("is_click").alias("clicks"),
     )
-    fresh = checkpoint(_per_offer(rows))
-    days = _days_within_reach(change, fresh)
-    fragments = change.read(SESSION_OFFERS, days).unionByName(fresh)
+    days = _days_within_reach(change, rows.selectExpr("shown_at AS session_start"))
+    stored = change.read(SESSIONS, days, among=rows.select("id2"))
+    fragments = materialize(_chain(stored.unionByName(slots, allowMissingColumns=True)))
+    old, new = fragments.where(F.isnull("slot")), fragments.where(F.isnotnull("slot"))
 
-    chained = lookup(fragments, _chain(fragments), ["id2", "session_start"], ["id3"])
-    per_offer = checkpoint(_per_offer(chained.withColumn("session_start", F.col("opened"))))
-    sessions = per_offer.groupBy("id2", "session_start").agg(
+    def with_session(offers: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
+        spread_by = [F.monotonically_increasing_id()]
+        return lookup(offers, owners.select(*keys, "opened"), keys, spread_by, how="inner")
+
+    old_offers = with_session(change.read(SESSION_OFFERS, days), old, SESSION_KEY)
+    new_offers = with_session(rows.where(F.isnotnull("id3")), new, ["id2", "slot"])
+    all_offers = old_offers.unionByName(new_offers, allowMissingColumns=True)
+    offers = materialize(all_offers.selectExpr("id2", "opened AS session_start", "id3").distinct())
+
+    totals = fragments.groupBy("id2", F.col("opened").alias("session_start")).agg(
         F.max("session_end").alias("session_end"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
-        F.count("id3").alias("offers"),
     )
-    change.replace(SESSION_OFFERS, days, per_offer)
-    change.replace(SESSIONS, days, sessions)
+    offer_counts = offers.groupBy(*SESSION_KEY).agg(F.count("*").alias("offers"))
+    sessions = totals.join(offer_counts, list(SESSION_KEY), "left").fillna(0, ["offers"])
+    now_starts_earlier = F.col("opened") < F.col("session_start")
+    change.put(SESSIONS, sessions, deleted=old.where(now_starts_earlier))
+    change.put(SESSION_OFFERS, offers, deleted=old_offers.where(now_starts_earlier))
 
 
 def follow_sessions(
@@ -107,13 +119,13 @@ def _days_within_reach(change: Change, fresh: DataFrame) -> set[str]:
 
 
 def _chain(fragments: DataFrame) -> DataFrame:
-    """Per fragment: ``opened``, the time at which the session that it belongs to starts."""
-    spans = fragments.groupBy("id2", "session_start").agg(
-        F.min("first_seen").alias("first"), F.max("session_end").alias("last")
-    )
-    in_order = Window.partitionBy("id2").orderBy("first", "session_start")
-    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("first") > reached + interval(GAP))
-    return spans.withColumn("opening", F.when(opens, F.col("first"))).select(
-        "id2", "session_start", F.max("opening").over(in_order).alias("opened")
+    """Add ``opened``, the start of each fragment's session; keep sessions that have new rows."""
+    in_order = Window.partitionBy("id2").orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("session_start") > reached + interval(GAP))
+    return (
+        fragments.withColumn("opened", F.when(opens, F.col("session_start")))
+        .withColumn("opened", F.max("opened").over(in_order))
+        .withColumn("new_slots", F.count("slot").over(Window.partitionBy("id2", "opened")))
+        .where("new_slots > 0")
     )

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.evaluation.scores import UPSTREAM_SCORE
+from clickloom.incremental.store import Change, Store, Table
 from clickloom.serving.ranking import SCORE, TOP_OFFERS, scored_by_column, top_distinct_offers
-from clickloom.sources.inputs import TEST, Inputs
-from clickloom.sources.store import Change, Store, Table
+from clickloom.sources.inputs import CANDIDATE_SCHEMA, TEST, Inputs
 from clickloom.sources.workspace import scratch_folder
 from clickloom.streaming.runner import backfill, candidate_feed, read_landing, start_merging
 
 BEST_OFFERS = Table(
     "best_offers",
     f"id2 bigint, rank bigint, id3 bigint, id1 string, {SCORE} double",
+    key=("id2", "rank"),
     bucket_of="id2",
 )
 
@@ -24,8 +25,8 @@ def merge_best_offers(change: Change, scored: DataFrame) -> None:
     row. The stored leaders are therefore all the state there is.
     """
     buckets = change.partitions_of(BEST_OFFERS, scored)
-    contenders = change.read(BEST_OFFERS, buckets).drop("rank").unionByName(scored)
-    change.replace(BEST_OFFERS, buckets, top_distinct_offers(contenders, TOP_OFFERS))
+    leaders = change.read(BEST_OFFERS, buckets, among=scored.select("id2")).drop("rank")
+    change.put(BEST_OFFERS, top_distinct_offers(leaders.unionByName(scored), TOP_OFFERS))
 
 
 def follow_best_offers(
@@ -36,7 +37,7 @@ def follow_best_offers(
     score_column: str = UPSTREAM_SCORE,
 ) -> StreamingQuery:
     """Keep ``BEST_OFFERS`` current from the candidate files that land in ``candidates_dir``."""
-    schema = f"id1 string, id2 bigint, id3 string, id4 string, {score_column} double"
+    schema = f"{CANDIDATE_SCHEMA}, {score_column} double"
     scored = scored_by_column(read_landing(spark, candidates_dir, schema), score_column)
     return start_merging(scored, store_dir, merge_best_offers, every)
 
@@ -46,6 +47,7 @@ def stream_top_offers(
 ) -> DataFrame:
     """Every customer's three best offers, after streaming the stored test candidates."""
     output_dir = output_dir or scratch_folder(spark, "best-offers")
-    candidates = candidate_feed(Inputs(spark, data_dir), TEST, output_dir)
+    test = Inputs(spark, data_dir).declared(TEST, f"{CANDIDATE_SCHEMA}, {UPSTREAM_SCORE} double")
+    candidates = candidate_feed(test, output_dir)
     backfill([candidates], lambda: follow_best_offers(spark, candidates.landing, output_dir))
     return Store(spark, output_dir).read(BEST_OFFERS)

@@ -70,7 +70,7 @@ ODD_TEXTS = [
     "long " * 5000,
 ]
 NAMES = ["Food", "food", "Food ", "", "Unknown", "10", "9", "ｚ", "😀", None]
-PLACEMENTS = ["home", "HOME", "home#2", "in app", "a.b", "tick`s", "", "Unknown", None]
+PLACEMENTS = ["home", "HOME", "home#", "in app", "a.b", "tick`s", "${slot}", "", "Unknown", None]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

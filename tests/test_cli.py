@@ -5,10 +5,10 @@ import pytest
 
 from clickloom.cli import EXIT_BAD_INPUT, EXIT_FAILED, main
 from clickloom.incremental.customers import CUSTOMER_FEATURES
+from clickloom.incremental.store import Store
 from clickloom.jobs import JOBS
 from clickloom.sources.inputs import ALL_TABLES, EVENT_SCHEMA
 from clickloom.sources.literals import small_frame
-from clickloom.sources.store import Store
 from clickloom.streaming.live_features import OFFER_TOTALS
 from tests.tables import write_tables
 

@@ -6,15 +6,15 @@ from itertools import permutations
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom.incremental.backfill import Feed
 from clickloom.incremental.catalog import OFFERS, UNREADABLE_EDITS, merge_edits
 from clickloom.incremental.customers import CUSTOMER_FEATURES, merge_transactions
 from clickloom.incremental.impressions import IMPRESSIONS, QUARANTINE, ingest_event_log
 from clickloom.incremental.offer_days import OFFER_DAYS, merge_events
-from clickloom.sources.backfill import Feed
+from clickloom.incremental.store import Store, Table
 from clickloom.sources.inputs import CATALOG_SCHEMA, EVENT_SCHEMA, TRANSACTION_SCHEMA
 from clickloom.sources.literals import small_frame
-from clickloom.sources.store import Store, Table
-from tests.comparison import as_rows, assert_same_rows, assert_same_table
+from tests.comparison import as_rows, assert_same_rows
 
 
 def events(spark, *rows):
@@ -34,7 +34,6 @@ def test_late_rows_correct_only_their_own_day(spark, tmp_path):
         store.read(OFFER_DAYS), [(7, date(2024, 1, 1), 1, 1, 1.0), (7, date(2024, 1, 2), 1, 0, 0.0)]
     )
     assert store.read(OFFER_DAYS, ["2024-01-02"]).inputFiles() == second_day
-    assert [folder[-10:] for folder in store.unused_folders(OFFER_DAYS)] == ["2024-01-01"]
 
 
 def test_a_batch_counts_once_whether_it_is_interrupted_or_repeated(spark, tmp_path):
@@ -96,14 +95,17 @@ def test_ingestion_accounts_for_every_row_and_can_be_repeated(spark, awkward_dir
     assert (tmp_path / IMPRESSIONS / "event_date=2024-03-10").is_dir()
 
 
-def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("clickloom.sources.store.MAX_PIECES", 2)
-    table, store = Table("ids", "id bigint", bucket_of="id"), Store(spark, str(tmp_path), buckets=1)
-    for number in range(5):
-        batch = spark.range(number, number + 1)
-        store.apply(number, batch, lambda change, rows: change.append(table, rows))
-        assert len(store.read(table).inputFiles()) <= 2
-    assert_same_table(store.read(table), spark.range(5))
+@pytest.mark.parametrize("key", [(), ("id",)])
+def test_scattered_partitions_are_gathered_without_changing_rows(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr("clickloom.incremental.store.MAX_PIECES", 3)
+    table = Table("numbers", "id bigint, number bigint", key, bucket_of="id")
+    store, rows = Store(spark, str(tmp_path), buckets=1), [(9, 0), (1, 1), (1, 2), (2, 3), (2, 4)]
+    for number, row in enumerate(rows):
+        batch = small_frame(spark, [row], table.schema)
+        store.apply(number, batch, lambda change, added: change.put(table, added))
+    assert_same_rows(store.read(table), list(dict(rows).items()) if key else rows)
+    assert len(store.read(table).inputFiles()) == 3
+    assert len(store.unused_folders(table)) == 3
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):

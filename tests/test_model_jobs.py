@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import time_literal
 from clickloom.functions.values import read_time
+from clickloom.incremental.store import Store
 from clickloom.modeling.boosting import TreeSettings
 from clickloom.modeling.click_model import ClickModel
 from clickloom.modeling.examples import leak_free_examples
@@ -24,7 +25,6 @@ from clickloom.plans.training import feature_importance, learning_curve, train_t
 from clickloom.serving.ranking import CANDIDATE_KEYS, SCORE
 from clickloom.session import concurrently
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
-from clickloom.sources.store import Store
 from clickloom.streaming.refresh import served_model, stream_model_refresh
 from clickloom.streaming.scoring import LIVE_SCORES, SCORES, stream_score_candidates
 from tests.brute_force import pairwise_auc

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from clickloom.sources.inputs import EVENT_SCHEMA
+from clickloom.incremental.store import Store
+from clickloom.sources.inputs import CANDIDATE_SCHEMA, EVENT_SCHEMA
 from clickloom.sources.literals import small_frame
-from clickloom.sources.store import Store
 from clickloom.streaming.hourly import HOURLY, follow_hours
-from clickloom.streaming.labels import CANDIDATE_SCHEMA, LABELS, follow_labels
+from clickloom.streaming.labels import LABELS, follow_labels
 from clickloom.streaming.live_features import OFFER_TOTALS, follow_offer_totals
 from clickloom.streaming.sessions import GAP, SESSIONS, follow_sessions
 from clickloom.streaming.top_offers import BEST_OFFERS, follow_best_offers
