@@ -67,6 +67,7 @@ class FeatureTables:
 
     @classmethod
     def build(cls, inputs: Inputs, as_of: datetime, strict: bool = False) -> "FeatureTables":
+        """The full tables, not yet computed."""
         return cls(
             customer_table(inputs[TRANSACTIONS], inputs[EVENTS], as_of),
             offer_table(inputs[CATALOG], inputs[EVENTS], strict),
@@ -74,6 +75,7 @@ class FeatureTables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureTables":
+        """The tables that :meth:`save` stored."""
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("customers", "offers")))
 
     def save(self, folder: str) -> "FeatureTables":

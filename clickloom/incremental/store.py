@@ -42,6 +42,7 @@ class Table:
 
     @property
     def file_schema(self) -> str:
+        """With a key, files also say which batch wrote a row, and whether it ends the key."""
         return f"{self.schema}, _version bigint, _deleted boolean" if self.key else self.schema
 
 
@@ -57,6 +58,7 @@ class Store:
 
     @property
     def manifest(self) -> dict:
+        """The applied batches, and the folders of every table and partition."""
         return self._journal.latest or self._blank
 
     def read(
@@ -64,11 +66,13 @@ class Store:
         table: Table,
         partitions: Collection[str] | None = None,
         among: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """A table as of the last complete batch.
 
-        Give ``partitions`` to read only those, and ``among`` to keep only the rows that equal one
-        of its rows in its columns, which must be columns that never change for a key.
+        The other arguments narrow it to some ``partitions``, to rows that equal a row of ``among``
+        in its columns, and to rows ``where`` a condition holds. They are applied before each key's
+        newest row is picked, so a key that meets them must go on meeting them in later rows.
         """
         pieces = [
             (partition, write)
@@ -81,6 +85,8 @@ class Store:
         paths = [f"{self.folder}/{table.name}/{write}/{PARTITION}={key}" for key, write in pieces]
         rows = self.spark.read.schema(table.file_schema).parquet(*paths)
         columns = StructType.fromDDL(table.schema).names
+        if where is not None:
+            rows = rows.where(where)
         if among is not None:
             rows = lookup(rows, among.distinct(), among.columns, columns, how="inner")
         if table.key:

@@ -36,6 +36,7 @@ class ClickModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
+        """The model that :meth:`save` wrote."""
         features = files.read_json(spark, f"{folder}/features.json")
         trees = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
         return cls(trees, features["columns"], features["titles"])
@@ -48,6 +49,7 @@ class ClickModel:
 
     @property
     def size(self) -> int:
+        """The number of trees."""
         return self.trees.getNumTrees
 
     def score(self, table: DataFrame, keep: Sequence[str], name: str) -> DataFrame:

@@ -34,6 +34,7 @@ class Fold(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
     def column(self) -> Column:
+        """The aggregate expression."""
         return self.aggregate(self.value)
 
     def of(self, value: Column | str) -> "Fold":
@@ -42,18 +43,22 @@ class Fold(NamedTuple):
 
 
 def total(value: Column | str) -> Fold:
+    """The sum."""
     return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def largest(value: Column | str) -> Fold:
+    """The maximum."""
     return Fold(value, F.max, F.greatest)
 
 
 def smallest(value: Column | str) -> Fold:
+    """The minimum."""
     return Fold(value, F.min, F.least)
 
 
 def row_count() -> Fold:
+    """The number of rows."""
     return total(F.lit(1))
 
 

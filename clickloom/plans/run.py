@@ -45,6 +45,7 @@ class Run:
         return self.inputs.spark
 
     def path(self, name: str) -> str:
+        """Where the output ``name`` lies."""
         return f"{self.output_dir}/{name}"
 
     def stored(self, name: str) -> DataFrame:
@@ -52,4 +53,5 @@ class Run:
         return self.spark.read.parquet(self.path(name))
 
     def report(self, name: str) -> Report:
+        """A new report in the output folder."""
         return Report(self.spark, self.output_dir, name)

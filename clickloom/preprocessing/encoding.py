@@ -63,6 +63,7 @@ class Encoder:
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame, max_placements: int = MAX_PLACEMENTS) -> "Encoder":
+        """The encoder for a stored result of :func:`learn_vocabulary`."""
         sizes = dict(map(tuple, vocabulary.groupBy("column_name").count().collect()))
         if sizes.get(PLACEMENT, 0) > max_placements:
             raise ValueError(

@@ -22,6 +22,7 @@ class Report:
         self._sections: list[tuple[str, DataFrame | None]] = []
 
     def note(self, text: str) -> "Report":
+        """Add a line of text."""
         self._sections.append((text, None))
         return self
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
+    """An entry of a folder."""
+
     name: str
     size: int
     modified_ms: int
@@ -21,11 +23,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
@@ -61,6 +65,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing an earlier one."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -70,6 +75,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
     file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
@@ -79,10 +85,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, replacing an earlier one."""
     write_text(spark, path, json.dumps(content, indent=1))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
     return json.loads(read_text(spark, path))
 
 

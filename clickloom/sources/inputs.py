@@ -67,12 +67,14 @@ class Inputs:
         return self._opened[name]
 
     def path(self, name: str) -> str:
+        """Where a table lies, or would lie."""
         csv_path = f"{self.folder}/{name}.csv"
         if name in CSV_TABLES and files.exists(self.spark, csv_path):
             return csv_path
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
         return name in self._opened or files.exists(self.spark, self.path(name))
 
     def require(self, names: Iterable[str]) -> "Inputs":
@@ -84,6 +86,7 @@ class Inputs:
         return self
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several checked tables by name."""
         names = list(names)
         self.require(names)
         return {name: self._opened[name] for name in names}

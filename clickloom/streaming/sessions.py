@@ -95,26 +95,17 @@ def stream_customer_sessions(
     return Store(spark, output_dir).read(SESSIONS)
 
 
-def _per_offer(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id2", "session_start", "id3").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("session_end").alias("session_end"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-    )
-
-
 def _days_within_reach(change: Change, fresh: DataFrame) -> set[str]:
     """The days of the new rows, and the starting days of stored sessions that come near them."""
     days = change.partitions_of(SESSIONS, fresh)
     if not days:
         return days
-    # The first filter reaches the Parquet statistics, so long-closed sessions are not even read.
+    # Sessions only grow, and a filter on their end lets Parquet skip the long-closed ones.
     earliest = F.lit(min(days)).cast("timestamp_ntz") - interval(GAP)
     first = (F.col("session_start") - interval(GAP)).cast("date")
     last = (F.col("session_end") + interval(GAP)).cast("date")
     is_close = F.exists(F.lit(sorted(days)).cast("array<date>"), lambda d: d.between(first, last))
-    close = change.read(SESSIONS).where(F.col("session_end") >= earliest).where(is_close)
+    close = change.read(SESSIONS, where=(F.col("session_end") >= earliest) & is_close)
     return days | change.partitions_of(SESSIONS, close)
 
 
