@@ -8,7 +8,7 @@ imaginary click added to both.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import find_hot_keys, fits_broadcast, salted_join
+from clickloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast, salted_join
 from clickloom.sources.inputs import EVENTS, Inputs
 from clickloom.sources.typed import stack, typed_events
 from clickloom.sources.workspace import checkpoint, materialize
@@ -24,22 +24,21 @@ def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         .agg(F.count("*").alias("shown"), F.sum("is_click").alias("clicks"))
     )
     base_rate = pairs.selectExpr("coalesce(sum(clicks) / sum(shown), 0d)").first()[0]
-    hot = {key: find_hot_keys(pairs, [key]) for key in ("id2", "id3")}
     measures = [
         F.sum("shown").alias("shown"),
         F.sum("clicks").alias("clicks"),
         F.expr(f"(1 + sum(clicks)) / (1 + {base_rate!r}d * sum(shown * factor)) AS factor"),
     ]
-    is_small = {}
+    hot: dict[str, HotKeys | None] = {}
 
     def refit(key: str, other: str, fitted: DataFrame) -> DataFrame:
         """Factors by ``key``, given the ``fitted`` ones of the ``other`` side."""
         factors = fitted.select(other, "factor")
         # A side has the same rows in every sweep, so storing it once settles its size.
-        if other not in is_small:
+        if other not in hot:
             factors = materialize(factors)
-            is_small[other] = fits_broadcast(factors)
-        if is_small[other]:
+            hot[other] = None if fits_broadcast(factors) else find_hot_keys(pairs, [other])
+        if hot[other] is None:
             weighted = pairs.join(F.broadcast(factors), other)
         else:
             weighted = salted_join(pairs, factors, hot[other], [key], how="inner")

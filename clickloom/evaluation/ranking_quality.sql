@@ -6,7 +6,8 @@ WITH ranked AS (
 ), per_customer AS (
     SELECT k, max((r <= k)::INT) AS hit,
            sum(if(r <= k, clicks_so_far / r, 0)) / least(count(*), k) AS avg_precision,
-           sum(if(r <= k, 1 / log2(r + 1), 0)) / sum(if(ideal_r <= k, 1 / log2(ideal_r + 1), 0)) AS gain
+           sum(if(r <= k, 1 / log2(r + 1), 0)) / sum(if(ideal_r <= k, 1 / log2(ideal_r + 1), 0))
+               AS gain
     FROM (SELECT *, unnest([1, 3, 5, 10]) AS k FROM ranked WHERE label = 1)
     GROUP BY k, id2
 )

@@ -1,6 +1,7 @@
 -- Clicks, lift and gain per tenth of the candidates.
 WITH placed AS (
-    SELECT *, 1 + 10 * (row_number() OVER (ORDER BY score DESC, id1) - 1) // count(*) OVER () AS decile
+    SELECT *, 1 + 10 * (row_number() OVER (ORDER BY score DESC, id1) - 1) // count(*) OVER ()
+               AS decile
     FROM train_rows
 )
 SELECT decile, count(*) AS row_count, sum(label)::BIGINT AS clicks, min(score) AS min_score,

@@ -5,7 +5,8 @@ WITH ranked AS (
     FROM feature_cells JOIN train_rows USING (id1) WHERE split = 'train'
 )
 SELECT feature, count(DISTINCT x) AS distinct_values,
-       (avg(mean_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0) AS auc,
+       (avg(mean_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0)
+           AS auc,
        greatest(auc, 1 - auc) AS strength
 FROM ranked
 GROUP BY feature

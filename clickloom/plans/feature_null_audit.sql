@@ -4,7 +4,8 @@ WITH raw AS (
     UNION ALL
     SELECT 'test', id1, COLUMNS('^f\d+$') FROM test_data
 ), versions AS (
-    SELECT 'before' AS stage, * EXCLUDE (id1, id2, id3) FROM build_features JOIN raw USING (split, id1)
+    SELECT 'before' AS stage, * EXCLUDE (id1, id2, id3)
+    FROM build_features JOIN raw USING (split, id1)
     UNION ALL
     SELECT 'after', * EXCLUDE (id1, id2, id3, id6) FROM filled_features JOIN raw USING (split, id1)
 ), cells AS (
@@ -12,7 +13,8 @@ WITH raw AS (
            cell[2] IS NULL OR (kind = 'number' AND cell[2] LIKE '%nan') AS missing
     FROM (
         SELECT stage, split,
-               [typeof(COLUMNS(* EXCLUDE (stage, split))), COLUMNS(* EXCLUDE (stage, split))::VARCHAR]
+               [typeof(COLUMNS(* EXCLUDE (stage, split))),
+                COLUMNS(* EXCLUDE (stage, split))::VARCHAR]
         FROM versions
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (stage, split))))
 )

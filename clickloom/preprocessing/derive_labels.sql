@@ -2,6 +2,7 @@
 SELECT id1,
        EXISTS (FROM event_rows e WHERE is_click = 1 AND e.id4 = t.id4)::BIGINT AS y_by_time,
        EXISTS (
-           FROM event_rows e WHERE is_click = 1 AND e.id4 = t.id4 AND e.id2 = t.id2 AND e.id3 = t.id3
+           FROM event_rows e WHERE is_click = 1 AND e.id4 = t.id4 AND e.id2 = t.id2
+               AND e.id3 = t.id3
        )::BIGINT AS y_by_impression
 FROM train_rows t

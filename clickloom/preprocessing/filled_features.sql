@@ -19,4 +19,5 @@ SELECT f.* REPLACE (
            coalesce(id10, 'Unknown') AS id10
        ), id6
 FROM build_features f
-JOIN (SELECT split, id1, id6, (SELECT fill FROM fills) AS fill FROM candidate_rows) USING (split, id1)
+JOIN (SELECT split, id1, id6, (SELECT fill FROM fills) AS fill FROM candidate_rows)
+    USING (split, id1)

@@ -16,6 +16,7 @@ WITH numbered AS (
 )
 SELECT feature, cut_points, sum(if(bin = -1, p, 0)) AS train_null_share,
        sum(if(bin = -1, q, 0)) AS test_null_share,
-       sum((greatest(q, 1e-4) - greatest(p, 1e-4)) * ln(greatest(q, 1e-4) / greatest(p, 1e-4))) AS psi
+       sum((greatest(q, 1e-4) - greatest(p, 1e-4)) * ln(greatest(q, 1e-4) / greatest(p, 1e-4)))
+           AS psi
 FROM shares
 GROUP BY feature, cut_points
