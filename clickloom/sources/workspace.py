@@ -70,6 +70,7 @@ class ScratchScope:
 
     def __enter__(self) -> "ScratchScope":
         self.removals: list[Callable[[], object]] = []
+        self._outer = _active_scope.get()
         self._token = _active_scope.set(self)
         return self
 
@@ -77,6 +78,14 @@ class ScratchScope:
         _active_scope.reset(self._token)
         self.keep_latest(0)
 
+    def export(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a result that outlives this block."""
+        token = _active_scope.set(self._outer)
+        try:
+            return materialize(df)
+        finally:
+            _active_scope.reset(token)
+
     def keep_latest(self, count: int) -> None:
         """Remove all but the last ``count`` results now."""
         while len(self.removals) > count:
