@@ -23,7 +23,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     ``licenses`` has what ``rules`` find, which default to the built-in signatures. A rule runs
     only if its keyword is among the text's words. A detection inside another is suppressed, so
     "Lesser General Public License" is not the GPL too. Of two that merely overlap the lower
-    priority yields, and of two equal intervals the earlier rule stays.
+    priority yields. Between equal priorities, and between equal intervals, the earlier rule stays.
 
     A null or empty text has no words and no detections, and a long one is scanned whole. Every
     row is judged on its own, repeated ones too, and only ``text`` is read. An empty table gives no
@@ -104,7 +104,7 @@ def _resolved(detections: Column) -> Column:
             nearby = F.slice(found, F.greatest(i + 1 - MAX_WORDS, F.lit(1)), 2 * MAX_WORDS + 1)
             return F.exists(
                 nearby,
-                lambda other: (other.priority > one.priority)
+                lambda other: (_precedence(other) < _precedence(one))
                 & (other.start < one.end)
                 & (one.start < other.end),
             )
@@ -114,6 +114,10 @@ def _resolved(detections: Column) -> Column:
     return let(let(detections, outermost), strongest)
 
 
+def _precedence(detection: Column) -> Column:
+    return F.array(-detection.priority, detection["rank"])
+
+
 def _reported(detections: Column) -> Column:
     fields = ("label", "start", "end", "priority")
     return F.transform(detections, lambda one: F.struct(*[one[n].alias(n) for n in fields]))

@@ -70,7 +70,7 @@ def pack_by_retrieval(
     @F.arrow_udf("bigint")
     def shard_of(text: pa.Array, spread: pa.Array) -> pa.Array:
         leading = np.concatenate(
-            [_Terms.of(split_words(text[rows])).leading_slots() for rows in text_slices(text)]
+            [TermBags.of(split_words(text[rows])).leading_slots() for rows in text_slices(text)]
         )
         first, last = statistics.value.territory[leading], statistics.value.territory[leading + 1]
         return pa.array((first + spread.to_numpy() % (last - first)) // shard_bytes)
@@ -80,7 +80,7 @@ def pack_by_retrieval(
         text = shard["text"].combine_chunks()
         words = split_words(text)
         ids = tokenizer.value.encode(text, words)
-        index = ShardIndex(_Terms.of(words), statistics.value, query_terms)
+        index = ShardIndex(TermBags.of(words), statistics.value, query_terms)
         stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype("<u4")
         sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
         row, start, length = np.array(list(_fill(index, sizes.tolist(), sequence_length))).T
@@ -120,7 +120,7 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
         # The extra slot stands for the corpus: its documents, and its words as load.
         holders, load = np.zeros((2, TERM_SLOTS + 1), np.int64)
         for batch in sliced(batches):
-            terms = _Terms.of(split_words(batch["text"]))
+            terms = TermBags.of(split_words(batch["text"]))
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
             np.add.at(holders, terms.slots, np.bincount(terms.code, minlength=len(terms.slots)))
             np.add.at(load, terms.leading_slots(), sizes)
@@ -145,7 +145,7 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(rarity.astype(np.float32), mean_words, bounds_of(load[:-1]))
 
 
-class _Terms(NamedTuple):
+class TermBags(NamedTuple):
     """Texts as bags of terms: ``count`` times term ``code`` in text ``row``, ordered by row."""
 
     row: np.ndarray
@@ -156,7 +156,7 @@ class _Terms(NamedTuple):
     term_bytes: np.ndarray
 
     @classmethod
-    def of(cls, words: Tokens) -> "_Terms":
+    def of(cls, words: Tokens) -> "TermBags":
         terms = words.respelled(plain_spellings(words.vocabulary))
         slots = word_hashes(terms.vocabulary).view(np.int64) % TERM_SLOTS
         term_bytes = pc.binary_length(terms.vocabulary).to_numpy()
@@ -174,7 +174,7 @@ class _Terms(NamedTuple):
 class ShardIndex:
     """The inverted index of one shard, with the BM25 weight of each posting."""
 
-    def __init__(self, terms: _Terms, statistics: CorpusStatistics, query_terms: int):
+    def __init__(self, terms: TermBags, statistics: CorpusStatistics, query_terms: int):
         holders = np.bincount(terms.code, minlength=len(terms.slots))
         holders[holders == 1] = 0
         shared = holders[terms.code] > 0

@@ -33,15 +33,17 @@ HEX_STRING = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![\w+/-])[\w+/-]{20,}"
 
 # Alphabets from the narrowest to the widest. A token is read in the first one that holds it.
-DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Letters go by their frequency in English, so that words keep to one end of an alphabet.
+DIGITS, LOWER = "0123456789", "etaoinsrhldcumfpgwybvkxjqz"
+UPPER = LOWER.upper()
 ONE_CASE_ALPHABETS = (
     DIGITS + "abcdef",
     DIGITS + "ABCDEF",
     UPPER + "234567",
-    DIGITS + UPPER,
-    DIGITS + LOWER,
+    UPPER + DIGITS,
+    LOWER + DIGITS,
 )
-MIXED_CASE_ALPHABETS = tuple(DIGITS + signs + UPPER + LOWER for signs in ("", "+/", "-_", "+/-_"))
+MIXED_CASE_ALPHABETS = tuple(signs + LOWER + DIGITS + UPPER for signs in ("", "+/", "-_", "+/-_"))
 
 # The runs and serial statistics correlate at 3/4, so the three have this spread in sum.
 COMBINED_SPREAD = math.sqrt(3 + 2 * 0.75)
@@ -112,7 +114,7 @@ def randomness_tests(token: Column) -> Column:
     """The battery's ``uniformity``, ``runs`` and ``serial`` statistics of a token.
 
     Each is about standard normal for symbols drawn evenly and independently from the token's
-    alphabet, and positive for the repeats and the sticking to one case that ordinary text shows.
+    alphabet, and positive for the repeats and the runs of common letters in ordinary text.
     """
 
     def in_alphabet(alphabet: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import quoted
-from clickloom.llm.expressions import let, with_fields
+from clickloom.llm.expressions import let
 from clickloom.operators.running import number_rows, running, total
 from clickloom.operators.search import with_count_below
 from clickloom.session import concurrently
@@ -65,12 +65,9 @@ def hilbert_shards(
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write one folder per shard, as files that each hold one short run of the curve."""
-    run = F.struct(F.expr(f"slot div {rows_per_file}").alias("run"))
     (
-        with_fields(sharded, run)
-        .repartition("shard", "run")
+        sharded.repartition("shard", F.expr(f"slot div {rows_per_file}"))
         .sortWithinPartitions("shard", "slot")
-        .drop("run")
         .write.option("maxRecordsPerFile", rows_per_file)
         .partitionBy("shard")
         .parquet(path)
