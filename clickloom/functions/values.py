@@ -76,7 +76,8 @@ def read_time(name: str, layout: str | None = None) -> Column:
     if layout is None:
         return F.expr(_guarded_cast_sql(name, TIME_PATTERN, "timestamp_ntz"))
     text, pattern = F.trim(quoted(name)), F.lit(layout)
-    return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+    is_real = F.year(F.try_to_timestamp(text, pattern)).between(1, 9999)
+    return F.when(is_real, F.to_timestamp_ntz(text, pattern))
 
 
 def read_integer(name: str) -> Column:

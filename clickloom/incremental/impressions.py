@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.values import read_key, read_time
 from clickloom.operators.reshape import pinned
 from clickloom.session import concurrently
-from clickloom.sources.inputs import EVENT_SCHEMA, EVENTS, Inputs
+from clickloom.sources.inputs import EVENTS, Inputs
 from clickloom.sources.typed import typed_events
 from clickloom.sources.workspace import scratch_folder, store_parquet
 
@@ -54,7 +54,7 @@ def ingest_event_log(
     Both outputs replace earlier ones, so a second run leaves the same rows.
     """
     output_dir = output_dir or scratch_folder(spark, "ingest")
-    events = Inputs(spark, data_dir).declared(EVENTS, EVENT_SCHEMA)
+    events = Inputs(spark, data_dir)[EVENTS]
     impressions, path = merge_impressions(events), f"{output_dir}/{IMPRESSIONS}"
     by_day = impressions.hint("rebalance", "event_date").write.partitionBy("event_date")
     writes = [

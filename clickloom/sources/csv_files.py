@@ -15,12 +15,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# A line that ends inside a quoted field. A quote in the middle of a field opens nothing.
+OPEN_FIELD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Write a folder of CSV parts, replacing an earlier one. Part names keep a sort order."""
-    df.write.mode("overwrite").options(**DIALECT).csv(path)
+    df.write.mode("overwrite").options(**DIALECT, quoteAll=quote_all).csv(path)
 
 
 def read_csv(
@@ -28,37 +29,42 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     infer_types: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    free_text: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder. Empty text comes back as null.
 
     Without a schema, types are inferred, or every column is text if ``infer_types`` is off.
 
-    Line breaks inside fields force Spark to give each file to one task. Files above
-    ``whole_file_bytes`` are therefore checked for such breaks, and split when they have none.
+    Files are read line by line, so that tasks can share them, and blank lines are skipped. Only a
+    table that is declared ``free_text``, or in which some quoted field does span lines, is read
+    file by file. The size of the files plays no part.
     """
-    large = any(entry.size > whole_file_bytes for entry in files.list_entries(spark, path))
-    multi_line = not large or _has_quoted_line_breaks(spark, path)
+    multi_line = free_text or _has_quoted_line_breaks(spark, path)
     reader = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None and infer_types)
 
 
-def read_optional_csv(spark: SparkSession, path: str, schema_if_absent: str) -> DataFrame:
+def read_optional_csv(
+    spark: SparkSession, path: str, schema_if_absent: str, free_text: bool = False
+) -> DataFrame:
     """Read a CSV input as text. An absent or blank one is empty; other errors are raised."""
     if files.exists(spark, path):
-        table = read_csv(spark, path, infer_types=False)
+        table = read_csv(spark, path, infer_types=False, free_text=free_text)
         if table.columns:
             return table
     return small_frame(spark, [], schema_if_absent)
 
 
-def store_csv(df: DataFrame, path: str) -> DataFrame:
+def store_csv(df: DataFrame, path: str, free_text: bool = False) -> DataFrame:
     """Write a table as CSV and return it read back."""
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, df.schema)
+    if len(df.columns) == 1:
+        # Unquoted, a lone null or space would be a blank line, and its row would be lost.
+        write_csv(df.select(df[0].cast("string")).fillna(""), path, quote_all=True)
+    else:
+        write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema, free_text=free_text)
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A field that spans lines leaves an odd number of quotes on its first line."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & line.rlike(OPEN_FIELD)).count() > 0

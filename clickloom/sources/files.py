@@ -2,11 +2,15 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+FILE_SCHEMA = "name string, size bigint, modified_ms bigint"
+
 
 class FileInfo(NamedTuple):
     """An entry of a folder."""
@@ -54,6 +58,21 @@ def list_entries(spark: SparkSession, path: str) -> list[FileInfo]:
     )
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
+    """The files that Spark would read at or anywhere below ``path``, named by their full paths."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    for status in file_system.listStatus(location):
+        full_path = status.getPath().toString()
+        if full_path.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from data_files(spark, full_path)
+        else:
+            yield FileInfo(full_path, status.getLen(), status.getModificationTime())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     file_system, origin = resolve(spark, source)
@@ -100,10 +119,8 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        names = [entry.name for entry in list_entries(spark, folder)]
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
-        self.latest = read_json(spark, self._path(self.version)) if versions else None
+        self.version = self._last_version()
+        self.latest = read_json(spark, self._path(self.version)) if self.version else None
 
     def publish(self, content: Any) -> None:
         """Write the next version. Fails if another writer has published one in the meantime."""
@@ -113,5 +130,16 @@ class Journal:
         self.version += 1
         self.latest = content
 
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a binary search finds the last without listing the folder."""
+
+        def is_absent(version: int) -> bool:
+            return not exists(self._spark, self._path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:012d}.json"

@@ -1,6 +1,6 @@
 """The seven input tables of a data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.session import concurrently
 from clickloom.sources import files
 from clickloom.sources.csv_files import read_optional_csv, store_csv
+from clickloom.sources.forms import LAYOUT_SETTING, as_declared, open_parquet
 from clickloom.sources.workspace import scratch_folder
 
 TRAIN = "train_data"
@@ -55,11 +56,21 @@ class Inputs:
     """Raw tables by name, each stored as ``<name>.parquet``.
 
     The template and the dictionary usually come as ``<name>.csv``, which is preferred if present.
+    ``locations`` name tables that lie elsewhere. ``time_layout`` is that of time text other than
+    ISO; it defaults to the session's ``spark.clickloom.timeLayout``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: Mapping[str, str] | None = None,
+        time_layout: str | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.locations = dict(locations or {})
+        self.time_layout = time_layout or spark.conf.get(LAYOUT_SETTING, None)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -68,6 +79,8 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """Where a table lies, or would lie."""
+        if name in self.locations:
+            return self.locations[name]
         csv_path = f"{self.folder}/{name}.csv"
         if name in CSV_TABLES and files.exists(self.spark, csv_path):
             return csv_path
@@ -92,9 +105,8 @@ class Inputs:
         return {name: self._opened[name] for name in names}
 
     def declared(self, name: str, schema: str) -> DataFrame:
-        """A Parquet table read with a fixed schema; optional columns that it lacks are null."""
-        self.require([name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        """A table converted to a fixed schema; optional columns that it lacks are null."""
+        return as_declared(self[name], schema)
 
     def optional(self, name: str) -> DataFrame:
         """A CSV input as it is stored, or no rows if it is absent."""
@@ -108,7 +120,8 @@ class Inputs:
         """
         table = self.optional(name)
         if self.has(name) and not self.path(name).endswith(".csv"):
-            return store_csv(table, f"{scratch_folder(self.spark, 'export')}/{name}.csv")
+            path = f"{scratch_folder(self.spark, 'export')}/{name}.csv"
+            return store_csv(table, path, free_text=name == DICTIONARY)
         return table
 
     def _problems(self, name: str) -> list[str]:
@@ -119,13 +132,16 @@ class Inputs:
         return [f"{name} lacks column {column}" for column in lacking]
 
     def _read_csv(self, name: str) -> DataFrame:
-        return read_optional_csv(self.spark, f"{self.folder}/{name}.csv", EMPTY_CSV_SCHEMAS[name])
+        schema = EMPTY_CSV_SCHEMAS[name]
+        return read_optional_csv(self.spark, self.path(name), schema, free_text=name == DICTIONARY)
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             path = self.path(name)
-            is_csv = path.endswith(".csv")
-            self._opened[name] = self._read_csv(name) if is_csv else self.spark.read.parquet(path)
+            if path.endswith(".csv"):
+                self._opened[name] = self._read_csv(name)
+            else:
+                self._opened[name] = open_parquet(self.spark, path, layout=self.time_layout)
         return self._opened[name]
 
 
@@ -134,4 +150,5 @@ def read_dictionary_csv(
 ) -> DataFrame:
     """Publish the data dictionary as CSV and return what a reader of that file gets."""
     output_dir = output_dir or scratch_folder(spark, "dictionary")
-    return store_csv(Inputs(spark, data_dir)[DICTIONARY], f"{output_dir}/{DICTIONARY}.csv")
+    dictionary = Inputs(spark, data_dir)[DICTIONARY]
+    return store_csv(dictionary, f"{output_dir}/{DICTIONARY}.csv", free_text=True)

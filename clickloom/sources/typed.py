@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.values import flag, read_key, read_number, read_time, require_key
 from clickloom.operators.reshape import where_readable
-from clickloom.sources.inputs import TEST, TRAIN, Inputs
+from clickloom.sources.inputs import PARQUET_TABLES, TEST, TRAIN, TRANSACTIONS, Inputs
 
 LABEL = "y"
 NON_FEATURE_COLUMNS = ("id1", "id2", "id3", "id4", "id5", "id6", LABEL)
@@ -83,3 +83,23 @@ def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
 def both_splits(inputs: Inputs) -> DataFrame:
     """Raw train and test candidates, told apart by ``split``."""
     return stack({"train": inputs[TRAIN], "test": inputs[TEST]}, "split")
+
+
+def keys_and_times(inputs: Inputs) -> DataFrame:
+    """The keys and times of every row of the Parquet inputs, as the jobs read them."""
+
+    def typed(table: DataFrame, event_time: str) -> DataFrame:
+        absent = {"id1", "id2", "id3", "id7", event_time} - set(table.columns)
+        return table.withColumns({name: F.lit(None).cast("string") for name in absent}).select(
+            F.col("id1").cast("string"),
+            read_key("id2").alias("id2"),
+            read_key("id3").alias("id3"),
+            read_time(event_time).alias("event_time"),
+            read_time("id7").alias("click_time"),
+        )
+
+    tables = {
+        name: typed(table, "f370" if name == TRANSACTIONS else "id4")
+        for name, table in inputs.tables(PARQUET_TABLES).items()
+    }
+    return stack(tables, "table_name")

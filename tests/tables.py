@@ -1,6 +1,7 @@
 """Input tables built for tests. Every value in them, the corrupted text too, is made up."""
 
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -73,6 +74,11 @@ NAMES = ["Food", "food", "Food ", "", "Unknown", "10", "9", "ｚ", "😀", None]
 PLACEMENTS = ["home", "HOME", "home#", "in app", "a.b", "tick`s", "${slot}", "", "Unknown", None]
 
 
+def rows_with(columns: str, *rows: Sequence, **shared: object) -> list[dict]:
+    """Rows for :func:`write_tables` from their values in the space-separated ``columns``."""
+    return [dict(zip(columns.split(), row, strict=True), **shared) for row in rows]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all seven tables. Those not given are empty, and columns not given are null."""
     folder.mkdir(exist_ok=True)
