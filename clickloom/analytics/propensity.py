@@ -8,7 +8,8 @@ imaginary click added to both.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast, salted_join
+from clickloom.operators.skew import SALT, HotKeys, find_hot_keys, fits_broadcast
+from clickloom.session import parallelism
 from clickloom.sources.inputs import EVENTS, Inputs
 from clickloom.sources.typed import stack, typed_events
 from clickloom.sources.workspace import checkpoint, materialize
@@ -29,19 +30,20 @@ def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         F.sum("clicks").alias("clicks"),
         F.expr(f"(1 + sum(clicks)) / (1 + {base_rate!r}d * sum(shown * factor)) AS factor"),
     ]
-    hot: dict[str, HotKeys | None] = {}
+    dealt: dict[str, tuple[HotKeys, DataFrame] | None] = {}
 
     def refit(key: str, other: str, fitted: DataFrame) -> DataFrame:
         """Factors by ``key``, given the ``fitted`` ones of the ``other`` side."""
         factors = fitted.select(other, "factor")
         # A side has the same rows in every sweep, so storing it once settles its size.
-        if other not in hot:
+        if other not in dealt:
             factors = materialize(factors)
-            hot[other] = None if fits_broadcast(factors) else find_hot_keys(pairs, [other])
-        if hot[other] is None:
+            dealt[other] = None if fits_broadcast(factors) else _deal(pairs, other, key)
+        if dealt[other] is None:
             weighted = pairs.join(F.broadcast(factors), other)
         else:
-            weighted = salted_join(pairs, factors, hot[other], [key], how="inner")
+            hot, placed = dealt[other]
+            weighted = placed.join(hot.copied(factors).hint("shuffle_hash"), [other, SALT])
         return weighted.groupBy(key).agg(*measures)
 
     offers = pairs.withColumn("factor", F.lit(1.0)).groupBy("id3").agg(*measures)
@@ -49,6 +51,8 @@ def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     for _ in range(sweeps - 1):
         offers = checkpoint(refit("id3", "id2", customers))
         customers = refit("id2", "id3", offers)
+    for _, placed in filter(None, dealt.values()):
+        placed.unpersist()
     entities = {
         "offer": offers.withColumnRenamed("id3", "entity_id"),
         "customer": customers.withColumnRenamed("id2", "entity_id"),
@@ -59,3 +63,10 @@ def click_factors(events: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 def adjusted_click_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer and customer click factors, each corrected for the company it keeps."""
     return click_factors(Inputs(spark, data_dir)[EVENTS])
+
+
+def _deal(pairs: DataFrame, key: str, spread_by: str) -> tuple[HotKeys, DataFrame]:
+    """The pairs, shuffled once by salted ``key`` and cached, so that a sweep moves only factors."""
+    hot = find_hot_keys(pairs, [key])
+    salted = hot.spread(pairs, [spread_by])
+    return hot, salted.repartition(parallelism(pairs.sparkSession), key, SALT).persist()

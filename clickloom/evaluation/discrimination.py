@@ -12,7 +12,7 @@ from clickloom.operators.reshape import for_each, melt, slot_name
 from clickloom.preprocessing.folds import time_cutoff, time_fold
 from clickloom.sources.inputs import TRAIN, Inputs
 from clickloom.sources.typed import raw_feature_names
-from clickloom.sources.workspace import checkpoint
+from clickloom.sources.workspace import checkpoint, materialize
 
 SCOPES = ("all", "train", "valid")
 
@@ -48,6 +48,7 @@ def auc_by_feature(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str, score_column: str = UPSTREAM_SCORE) -> DataFrame:
     """The AUC of a score on all training candidates and on both sides of the time split."""
     scored = labelled_scores(spark, data_dir, score_column)
+    scored = materialize(scored.select("shown_at", "score", "label"))
     fold = time_fold("shown_at", time_cutoff(scored, "shown_at"))
     return auc_by_scope(scored.withColumn("fold", fold))
 

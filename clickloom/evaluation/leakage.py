@@ -9,7 +9,7 @@ from clickloom.functions.times import to_micros
 from clickloom.functions.values import read_label
 from clickloom.operators.auc import exact_auc
 from clickloom.operators.reshape import melt, rows_of, slot_name, where_readable
-from clickloom.operators.skew import lookup
+from clickloom.operators.skew import lookup, sized
 from clickloom.preprocessing.folds import time_cutoff, time_fold, with_stratified_fold
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
 from clickloom.sources.typed import stack, typed_candidates
@@ -29,7 +29,7 @@ def audit_click_rates(train: DataFrame, events: DataFrame) -> DataFrame:
     features = [f"{prefix}_ctr" for prefix in RATE_KEYS]
     for prefix, key in RATE_KEYS.items():
         whole_log = click_stats(events, key, f"whole_{prefix}").select(key, f"whole_{prefix}_ctr")
-        rates = lookup(rates, whole_log, [key], ["id1"], sample_from=dated)
+        rates = lookup(rates, sized(whole_log), [key], ["id1"], sample_from=dated)
     versions = [column for name in features for column in (f"whole_{name}", name)]
     rates = checkpoint(rates.select("label", *versions).fillna(0.0))
 

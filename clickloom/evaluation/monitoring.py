@@ -10,7 +10,7 @@ from clickloom.functions.values import or_unknown
 from clickloom.operators.auc import area_under_curve, class_counts
 from clickloom.operators.reshape import where_readable
 from clickloom.operators.search import with_count_below
-from clickloom.operators.skew import lookup
+from clickloom.operators.skew import lookup, sized
 
 BINS = 127
 SKETCH_ACCURACY = 10_000
@@ -52,7 +52,7 @@ def binned_auc(scored: DataFrame, keys: Sequence[str], bins: int = BINS) -> Data
     quantiles of the group's own positives, so no such bin holds more than ``1 / bins`` of them.
     """
     cuts = scored.where("label = 1").groupBy(*keys).agg(score_cuts(1, bins).alias("cuts"))
-    with_cuts = lookup(scored.select(*keys, "id1", "score", "label"), cuts, keys, ["id1"])
+    with_cuts = lookup(scored.select(*keys, "id1", "score", "label"), sized(cuts), keys, ["id1"])
     binned = with_bin(with_cuts, F.col("cuts"), bins + 1)
     return histogram_auc(binned.groupBy(*keys, "bin").agg(*class_counts()), keys)
 

@@ -17,12 +17,12 @@ def industry_affinity(transactions: DataFrame, events: DataFrame, catalog: DataF
     """Per customer and industry: transactions, spend and their share; offers shown and clicked."""
     purchases = typed_transactions(transactions).where("id2 IS NOT NULL AND industry IS NOT NULL")
     shown = lookup(
-        typed_events(events).where(F.isnotnull("id2")).select("id2", "id3", "is_click"),
+        typed_events(events).where(F.isnotnull("id2")),
         offer_industries(catalog),
         ["id3"],
-        [F.monotonically_increasing_id()],
+        ["id2", "shown_at"],
         how="inner",
-    )
+    ).select("id2", "industry", "is_click")
     cells = (
         purchases.unionByName(shown, allowMissingColumns=True)
         .groupBy("id2", "industry")

@@ -30,7 +30,7 @@ def click_stats(events: DataFrame, key: str, prefix: str) -> DataFrame:
 def offer_table(catalog: DataFrame, events: DataFrame, strict: bool = False) -> DataFrame:
     """Every catalog row with its offer's click measures. Offers only in the log are left out."""
     stats = click_stats(events, "id3", "offer")
-    return lookup(typed_catalog(catalog, strict), stats, ["id3"], [F.monotonically_increasing_id()])
+    return lookup(typed_catalog(catalog, strict), stats, ["id3"], ["f376", "id10"])
 
 
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from clickloom.features.spending import (
 )
 from clickloom.functions.times import calendar_features
 from clickloom.functions.values import flag, quoted
-from clickloom.operators.skew import lookup
+from clickloom.operators.skew import lookup, sized
 from clickloom.session import concurrently
 from clickloom.sources.inputs import CATALOG, EVENTS, PARQUET_TABLES, TRANSACTIONS, Inputs
 from clickloom.sources.typed import both_splits, typed_candidates
@@ -86,6 +87,11 @@ class FeatureTables:
         ]
         return FeatureTables(*concurrently(self.offers.sparkSession, writes))
 
+    def sized(self) -> "FeatureTables":
+        """These tables with sizes that a join can go by, for use without :meth:`save`."""
+        measures = [partial(sized, table) for table in (self.customers, self.offers)]
+        return FeatureTables(*concurrently(self.offers.sparkSession, measures))
+
     def attach(self, candidates: DataFrame, strict: bool = False) -> DataFrame:
         """Raw candidates with all their columns, followed by their features.
 
@@ -109,5 +115,6 @@ def build_features(
 ) -> DataFrame:
     """The engineered features of every train and test candidate."""
     inputs = Inputs(spark, data_dir).require(PARQUET_TABLES)
-    featured = FeatureTables.build(inputs, as_of, strict).attach(both_splits(inputs), strict)
+    tables = FeatureTables.build(inputs, as_of, strict).sized()
+    featured = tables.attach(both_splits(inputs), strict)
     return featured.select("split", "id1", "id2", "id3", *ENGINEERED_FEATURES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.numeric import ratio_or_zero
 from clickloom.functions.values import read_label
-from clickloom.operators.skew import lookup
+from clickloom.operators.skew import lookup, sized
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
 from clickloom.sources.typed import stack, typed_candidates
 from clickloom.sources.workspace import materialize
@@ -29,12 +29,12 @@ def encode_offers(
         .agg(F.count("*").alias("rows"), F.sum(read_label()).alias("clicks"))
     )
     overall = pairs.agg(*_sums("all")).first()
+    totals = {name: sized(pairs.groupBy(*keys).agg(*_sums(name))) for name, keys in LEVELS.items()}
 
     def with_totals(candidates: DataFrame, levels: list[str]) -> DataFrame:
         keyed = joined = typed_candidates(candidates).select("id1", "id2", "id3")
         for level in levels:
-            totals = pairs.groupBy(*LEVELS[level]).agg(*_sums(level))
-            joined = lookup(joined, totals, LEVELS[level], ["id1"], sample_from=keyed)
+            joined = lookup(joined, totals[level], LEVELS[level], ["id1"], sample_from=keyed)
         return joined
 
     splits = {"train": with_totals(train, list(LEVELS)), "test": with_totals(test, ["offer"])}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.session import parallelism
 from clickloom.sources.literals import small_frame
+from clickloom.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.clickloom.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -22,6 +23,7 @@ SAMPLE_SEED = 7
 
 HOT_INDEX = "_hot_index"
 HOT_SLICES = "_hot_slices"
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,16 @@ class HotKeys:
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(self.keys, aliases)]
         return df.join(F.broadcast(hot), same_key, "left").drop(*aliases)
 
+    def spread(self, facts: DataFrame, spread_by: Sequence[str | Column]) -> DataFrame:
+        """Add ``SALT``: one of its key's slices for each row, by a hash of ``spread_by``."""
+        salt = F.pmod(F.hash(*spread_by), F.coalesce(HOT_SLICES, F.lit(1)))
+        return self.mark(facts).withColumn(SALT, salt).drop(HOT_INDEX, HOT_SLICES)
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row once per slice of its key, with that slice as ``SALT``."""
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce(HOT_SLICES, F.lit(1)) - 1))
+        return self.mark(table).withColumn(SALT, salts).drop(HOT_INDEX, HOT_SLICES)
+
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a thin sample of the key columns, which keys fill more than one slice.
@@ -93,6 +105,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """An aggregate whose size can be trusted: stored first, unless it is small by any estimate.
+
+    The planner's guess for an aggregate grows with its input, however few groups there are.
+    """
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -129,8 +149,5 @@ def salted_join(
     """
     if not hot:
         return facts.join(table, list(hot.keys), how)
-    slices = F.coalesce(HOT_SLICES, F.lit(1))
-    spread = hot.mark(facts).withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-    copied = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    spread, copied = (side.drop(HOT_INDEX, HOT_SLICES) for side in (spread, copied))
-    return spread.join(copied, [*hot.keys, "_salt"], how).drop("_salt")
+    joined = hot.spread(facts, spread_by).join(hot.copied(table), [*hot.keys, SALT], how)
+    return joined.drop(SALT)

@@ -20,8 +20,6 @@ from clickloom.sources.workspace import checkpoint, scratch_folder, store_parque
 
 PLACEMENT = "id6"
 FLAG_PREFIX = f"{PLACEMENT}_"
-# Every placement becomes a column, so more than this is taken for corrupt input.
-MAX_PLACEMENTS = 10_000
 VOCABULARY = "vocabulary"
 
 
@@ -62,10 +60,13 @@ class Encoder:
     placements: Sequence[str]
 
     @classmethod
-    def from_table(cls, vocabulary: DataFrame, max_placements: int = MAX_PLACEMENTS) -> "Encoder":
-        """The encoder for a stored result of :func:`learn_vocabulary`."""
+    def from_table(cls, vocabulary: DataFrame, max_placements: int | None = None) -> "Encoder":
+        """The encoder for a stored result of :func:`learn_vocabulary`.
+
+        Every placement becomes a column; give ``max_placements`` to take more for corrupt input.
+        """
         sizes = dict(map(tuple, vocabulary.groupBy("column_name").count().collect()))
-        if sizes.get(PLACEMENT, 0) > max_placements:
+        if max_placements is not None and sizes.get(PLACEMENT, 0) > max_placements:
             raise ValueError(
                 f"{PLACEMENT} has {sizes[PLACEMENT]} values; at most {max_placements} can be flags"
             )
@@ -122,5 +123,5 @@ def category_vocabulary(
     output_dir = output_dir or scratch_folder(spark, "vocabulary")
     inputs = Inputs(spark, data_dir).require([TRAIN, TEST, TRANSACTIONS, CATALOG])
     tables = FeatureTables(preferences(inputs[TRANSACTIONS]), typed_catalog(inputs[CATALOG]))
-    vocabulary = learn_vocabulary(tables.attach(both_splits(inputs)))
+    vocabulary = learn_vocabulary(tables.sized().attach(both_splits(inputs)))
     return store_parquet(vocabulary, f"{output_dir}/{VOCABULARY}")

@@ -111,5 +111,5 @@ def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = FeatureTables(
         click_stats(inputs[EVENTS], "id2", "user"), offer_table(inputs[CATALOG], inputs[EVENTS])
     )
-    train = tables.attach(inputs[TRAIN])
+    train = tables.sized().attach(inputs[TRAIN])
     return store_parquet(learn_fills(train), f"{output_dir}/{FILL_VALUES}")

@@ -1,12 +1,15 @@
 """Checks to run on the inputs before spending a cluster's time on them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import quoted, read_key, read_number, read_time
 from clickloom.operators.reshape import rows_of
+from clickloom.operators.skew import sized
+from clickloom.session import concurrently
 from clickloom.sources.inputs import (
     ALL_TABLES,
     CATALOG,
@@ -27,24 +30,27 @@ STRICT_TABLES = (TRAIN, TEST, CATALOG)
 KEY_CHECKS = ("null_id2", "bad_id3")
 
 
-def check_table(name: str, table: DataFrame) -> DataFrame:
-    """One row per check that applies to an input table, with the number of rows that fail it."""
+def count_repeated_rows(table: DataFrame) -> int:
+    """The rows beyond the first of their kind. Whole rows are compared only if a hash repeats."""
+    columns = list(map(quoted, table.columns))
+    hashed = table.withColumn("_digest", F.xxhash64(*columns))
+    repeated = sized(hashed.groupBy("_digest").count().where("count > 1").select("_digest"))
+    suspects = hashed.join(repeated, "_digest", "left_semi")
+    kinds = suspects.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    return kinds.selectExpr("coalesce(sum(_copies - 1), 0)").first()[0]
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
 
-    total_rows = rows_where(F.lit(True))
-    failures = {check: rows_where(failing) for check, failing in _row_checks(name, table).items()}
+def check_table(name: str, table: DataFrame) -> DataFrame:
+    """One row per check that applies to an input table, with the number of rows that fail it."""
+    failures = {check: F.count_if(failing) for check, failing in _row_checks(name, table).items()}
     key = {CATALOG: read_key("id3"), TEMPLATE: F.col("id1")}.get(name)
     if key is not None:
-        failures["repeated_key"] = rows_where(key.isNotNull()) - F.count_distinct(key)
-    failures["repeated_row"] = total_rows - F.count("*")
-
-    distinct_rows = table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
-    counts = distinct_rows.agg(
-        total_rows.alias("total_rows"), *[count.alias(check) for check, count in failures.items()]
-    )
-    per_check = rows_of(*[{"check_name": check, "bad_rows": F.col(check)} for check in failures])
+        failures["repeated_key"] = F.count(key) - F.count_distinct(key)
+    counts = table.agg(
+        F.count("*").alias("total_rows"), *[count.alias(check) for check, count in failures.items()]
+    ).withColumn("repeated_row", F.lit(count_repeated_rows(table)).cast("bigint"))
+    checks = counts.columns[1:]
+    per_check = rows_of(*[{"check_name": check, "bad_rows": F.col(check)} for check in checks])
     return counts.select("total_rows", per_check).selectExpr(
         "check_name", "total_rows", "bad_rows", "bad_rows = 0 AS passed"
     )
@@ -52,8 +58,9 @@ def check_table(name: str, table: DataFrame) -> DataFrame:
 
 def check_tables(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
     """All checks of all tables. With ``strict``, bad candidate or catalog keys raise an error."""
-    checks = {name: check_table(name, table) for name, table in tables.items()}
-    results = stack(checks, "table_name")
+    spark = next(iter(tables.values())).sparkSession
+    checks = concurrently(spark, [partial(check_table, *named) for named in tables.items()])
+    results = stack(dict(zip(tables, checks)), "table_name")
     if strict:
         results = checkpoint(results)
         is_fatal = F.col("table_name").isin(*STRICT_TABLES) & F.col("check_name").isin(*KEY_CHECKS)

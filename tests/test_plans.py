@@ -9,7 +9,10 @@ from clickloom.analytics.patterns import ctr_by_time_and_placement
 from clickloom.features.enrichment import build_features
 from clickloom.features.spending import customer_rfm
 from clickloom.jobs import JOBS
+from clickloom.operators.skew import fits_broadcast, lookup
+from clickloom.profiling.validation import check_table
 from clickloom.serving.ranking import best_offer_per_customer
+from clickloom.sources.inputs import TRAIN, Inputs
 
 
 @pytest.fixture
@@ -59,6 +62,38 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, small_dir, plan_of):
     assert "Broadcast" not in plan_of(build_features(session, small_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "module", "keys"),
+    [
+        ("build_features", "features.enrichment", ["id3"]),
+        ("fit_fill_values", "features.enrichment", ["id3"]),
+        ("offer_target_encoding", "features.target_encoding", ["id3"]),
+        ("ctr_leakage_audit", "evaluation.leakage", ["id3"]),
+        ("approx_daily_auc", "evaluation.monitoring", ["day", "placement"]),
+    ],
+)
+def test_a_small_aggregate_of_a_large_table_is_broadcast(
+    spark, large_dir, monkeypatch, name, module, keys
+):
+    session, broadcasts = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+
+    def recording(facts, table, on, *others, **options):
+        if list(on) == keys:
+            broadcasts.append(fits_broadcast(table))
+        return lookup(facts, table, on, *others, **options)
+
+    monkeypatch.setattr(f"clickloom.{module}.lookup", recording)
+    JOBS[name](session, large_dir)
+    assert broadcasts and all(broadcasts)
+
+
+def test_row_checks_read_no_feature_and_shuffle_no_row(spark, small_dir, plan_of):
+    plan = plan_of(check_table(TRAIN, Inputs(spark, small_dir)[TRAIN]))
+    assert columns_read(plan) == {"id2", "id3", "id4", "y"}
+    assert "hashpartitioning" not in plan
+
+
 def test_groups_are_trimmed_before_the_shuffle_for_a_top_list(spark, small_dir, plan_of):
     assert "row_number(), 1, Partial" in plan_of(best_offer_per_customer(spark, small_dir))
 
