@@ -33,6 +33,7 @@ from clickloom.incremental.impressions import ingest_event_log
 from clickloom.incremental.offer_days import upsert_offer_daily_stats
 from clickloom.modeling.calibration import calibrate_scores
 from clickloom.modeling.linear import logistic_click_model
+from clickloom.modeling.tastes import recommend_new_offers
 from clickloom.plans.end_to_end import run_end_to_end
 from clickloom.plans.exploration import profile_tables
 from clickloom.plans.model_selection import (
@@ -45,7 +46,7 @@ from clickloom.plans.preparation import (
     feature_null_audit,
     preprocess_features,
 )
-from clickloom.plans.scoring import score_and_rank
+from clickloom.plans.scoring import explain_predictions, score_and_rank
 from clickloom.plans.training import (
     feature_importance,
     learning_curve,
@@ -135,6 +136,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         daily_retrain_backtest,
         logistic_click_model,
         calibrate_scores,
+        explain_predictions,
+        recommend_new_offers,
     ),
     "Evaluating a score": (
         roc_auc,

@@ -1,48 +1,48 @@
-"""Class-weighted gradient boosting of MLlib trees, with early stopping on validation AUC.
-
-``GBTClassifier`` can neither watch AUC nor continue a fit, so stopping it early means fitting it
-again and again; and it scans the data once per level of every tree. Here MLlib's forest learner
-finds the splits of the next few trees in one set of scans, on the working response of the logistic
-loss (Friedman, Hastie and Tibshirani, 2000). The trees then join the model one at a time: each
-moves it by the learning rate times the Newton step that is still left after the trees before it.
-With ``trees_per_scan=1`` this is plain second-order boosting.
+"""Class-weighted gradient boosting with MLlib, stopped early on validation AUC.
+
+``GBTClassifier`` bins the features once and fits every tree to the residuals of all trees before
+it, but it can neither watch AUC nor continue a fit. So it is given a number of rounds, the exact
+AUC of every prefix of its trees is measured, and the number is doubled only while the patience has
+not run out. The rounds that this repeats are fewer than those of the last fit.
 """
 
 import logging
 import math
-import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom.modeling.click_model import ClickModel, as_score, as_vectors
-from clickloom.modeling.ensembles import as_classifier, trees_of, with_tree_outputs
+from clickloom.modeling.ensembles import first_trees, read_trees, with_leaves
 from clickloom.modeling.examples import Examples
-from clickloom.operators.auc import rare_class_auc
+from clickloom.operators.auc import MAX_BROADCAST_SCORES, rare_class_auc
 from clickloom.preprocessing.folds import SEED
 from clickloom.preprocessing.matrix import CLICK_WEIGHT, class_weight
 from clickloom.sources.literals import array_constant
-from clickloom.sources.workspace import ScratchScope, checkpoint
+from clickloom.sources.workspace import ScratchScope, materialize, shared_folder
 
 logger = logging.getLogger(__name__)
 
-# A leaf must be large enough to expect this many clicks. In smaller ones a single heavily
-# weighted click decides the value, and the model scores worse than its best feature alone.
-CLICKS_PER_LEAF = 10
-MIN_LEAVES = 16
-
-# Keeps the working response finite for rows that the model is all but certain about.
-MIN_VARIANCE = 1e-6
-
+# A leaf holds at least this many times the square root of the training rows. In small leaves a
+# single heavily weighted click decides the value, and the model scores worse than its best feature.
+LEAF_SIZE_FACTOR = 4
+FIRST_FIT_PATIENCES = 3
+ROUNDS_PER_SCAN = 50
 LOG_EVERY = 100
 
+Curves = Mapping[str, Sequence[float | None]]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are boosted. ``min_leaf_rows`` follows from the click rate unless it is given."""
+    """How trees are boosted.
+
+    Rows are sampled per partition, so ``partitions`` shapes the model like a seed. Unless given,
+    it and ``min_leaf_rows`` follow from the number of rows alone, never from the cluster.
+    """
 
     max_trees: int = 1000
     patience: int = 50
@@ -52,18 +52,16 @@ class TreeSettings:
     row_share: float = 0.8
     click_weight: float = CLICK_WEIGHT
     bins: int = 32
-    trees_per_scan: int = 20
     min_leaf_rows: int | None = None
+    partitions: int | None = None
     seed: int = SEED
 
-    def sized_for(self, positives: int, negatives: int) -> "TreeSettings":
-        """These settings with a ``min_leaf_rows`` that suits the given class counts."""
-        rows = positives + negatives
+    def sized_for(self, rows: int) -> "TreeSettings":
+        """These settings with a ``min_leaf_rows`` for so many training rows."""
         if not rows:
             raise ValueError("there are no rows to train on")
-        wanted = math.ceil(CLICKS_PER_LEAF * rows / max(1, min(positives, negatives)))
-        fitting = max(1, min(wanted, rows // MIN_LEAVES))
-        return replace(self, min_leaf_rows=self.min_leaf_rows or fitting)
+        usual = math.ceil(LEAF_SIZE_FACTOR * math.sqrt(rows))
+        return replace(self, min_leaf_rows=self.min_leaf_rows or usual)
 
 
 @dataclass(frozen=True)
@@ -71,118 +69,43 @@ class Fit:
     """The kept model, and each watched fold's AUC after every tree up to the stop."""
 
     model: ClickModel
-    curves: Mapping[str, Sequence[float | None]]
-
-
-class Booster:
-    """A model under construction. It learns from fold 'train' and tracks the ``watched`` folds.
-
-    The rows are checkpointed with their current log-odds after every scan, so neither the lineage
-    nor the cost of a lost executor grows with the number of trees.
-    """
-
-    def __init__(
-        self,
-        examples: Examples,
-        settings: TreeSettings,
-        scratch: ScratchScope,
-        watched: Sequence[str] = (),
-    ):
-        self._examples = examples
-        if settings.min_leaf_rows is None:
-            settings = settings.sized_for(*examples.where("fold = 'train'").class_counts)
-        self._settings = settings
-        self._scratch = scratch
-        self._trees, self._steps = [], []
-        self._curves = {fold: [] for fold in watched}
-        self._measured = 0
-        is_watched = F.col("fold").isin(list(watched))
-        self._watched = examples.where(is_watched)
-        # On watched rows, ``trail`` holds the log-odds after each tree that is not measured yet.
-        trail = F.when(is_watched, F.array().cast("array<double>"))
-        self._rows = as_vectors(examples.rows).select(
-            "features",
-            "label",
-            "fold",
-            class_weight(settings.click_weight),
-            F.lit(0.0).alias("log_odds"),
-            trail.alias("trail"),
-        )
-
-    def grow(self, count: int) -> None:
-        """Add trees until there are at least ``count`` of them, or ``max_trees``."""
-        settings = self._settings
-        while len(self._trees) < min(count, settings.max_trees):
-            self._add_trees(min(settings.trees_per_scan, settings.max_trees - len(self._trees)))
-
-    def curves(self) -> dict[str, list[float | None]]:
-        """Per watched fold: the exact AUC after each tree so far; None if it lacks a class."""
-        count = len(self._trees) - self._measured
-        score = as_score(F.expr("1 / (1 + exp(-reached))")).alias("score")
-        stages = self._rows.selectExpr("fold", "label", "posexplode(trail) AS (stage, reached)")
-        scored = stages.select("fold", "stage", "label", score)
-        areas = rare_class_auc(scored, ["fold", "stage"], self._watched.class_counts[0] * count)
-        aucs = {(row.fold, row.stage): row.auc for row in areas.collect()}
-        for fold, curve in self._curves.items():
-            curve += [aucs.get((fold, stage)) for stage in range(count)]
-        self._rows = self._rows.withColumn("trail", F.slice("trail", 1, 0))
-        self._measured += count
-        return self._curves
-
-    def model(self, count: int) -> ClickModel:
-        """The model as it stood after ``count`` trees."""
-        classifier = as_classifier(self._trees[:count], self._steps[:count])
-        return ClickModel(classifier, self._examples.columns, self._examples.titles)
-
-    def _add_trees(self, count: int) -> None:
-        settings = self._settings
-        forest = RandomForestRegressor(
-            labelCol="response",
-            weightCol="curvature",
-            numTrees=count,
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            subsamplingRate=settings.row_share,
-            bootstrap=False,
-            maxBins=settings.bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=random.Random(f"{settings.seed}/{len(self._trees)}").getrandbits(31),
-        ).fit(_working_rows(self._rows))
-
-        outputs = checkpoint(with_tree_outputs(forest, self._rows))
-        self._scratch.keep_latest(1)
-        steps = _successive_steps(_working_rows(outputs), count, settings.learning_rate)
-        self._rows = _moved_by(outputs, steps)
-        self._trees += trees_of(forest)
-        self._steps += steps
+    curves: Curves
 
 
 def fit_trees(train: Examples, settings: TreeSettings) -> ClickModel:
     """Boost exactly ``settings.max_trees`` trees on all the given rows."""
-    settings = settings.sized_for(*train.class_counts)
-    with ScratchScope() as scratch:
-        booster = Booster(train.with_column("fold", F.lit("train")), settings, scratch)
-        booster.grow(settings.max_trees)
-    return booster.model(settings.max_trees)
+    settings = settings.sized_for(sum(train.class_counts))
+    # With a checkpoint folder, MLlib saves the rows' margins every ten rounds.
+    shared_folder(train.rows.sparkSession)
+    classifier = GBTClassifier(
+        weightCol="weight",
+        maxIter=settings.max_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        subsamplingRate=settings.row_share,
+        maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+    )
+    rows = as_vectors(train.rows).select("features", "label", class_weight(settings.click_weight))
+    return ClickModel(classifier.fit(rows), train.columns, train.titles)
 
 
 def fit_with_early_stopping(
     examples: Examples, settings: TreeSettings, also_watch: Sequence[str] = ()
 ) -> Fit:
     """Learn from fold 'train' until ``patience`` trees in a row fail to improve on fold 'valid'."""
-    stop, best = 0, 1
-    with ScratchScope() as scratch:
-        booster = Booster(examples, settings, scratch, ["valid", *also_watch])
-        while stop < min(best + settings.patience, settings.max_trees):
-            booster.grow(best + settings.patience)
-            curves = booster.curves()
-            bests = best_so_far(curves["valid"], settings.patience)
-            for count in range(stop + 1, len(bests) + 1):
-                if count % LOG_EVERY == 0:
-                    _log_aucs("after", count, curves)
-            stop, best = len(bests), bests[-1]
-    _log_aucs("keeping", best, curves)
-    return Fit(booster.model(best), {fold: curve[:stop] for fold, curve in curves.items()})
+    train, rounds = examples.where("fold = 'train'"), FIRST_FIT_PATIENCES * settings.patience
+    while True:
+        model = fit_trees(train, replace(settings, max_trees=min(rounds, settings.max_trees)))
+        with ScratchScope():
+            for curves in _growing_curves(model, examples, ["valid", *also_watch]):
+                bests = best_so_far(curves["valid"], settings.patience)
+                if len(bests) == min(bests[-1] + settings.patience, settings.max_trees):
+                    return _stopped(model, curves, stop=len(bests), best=bests[-1])
+        logger.info("still improving after %d trees; fitting again with more", model.size)
+        rounds *= 2
 
 
 def best_so_far(aucs: Sequence[float | None], patience: int) -> list[int]:
@@ -198,46 +121,55 @@ def best_so_far(aucs: Sequence[float | None], patience: int) -> list[int]:
     return bests
 
 
-def _log_aucs(event: str, count: int, curves: Mapping[str, Sequence[float | None]]) -> None:
+def _stopped(model: ClickModel, curves: Curves, stop: int, best: int) -> Fit:
+    for count in range(LOG_EVERY, stop + 1, LOG_EVERY):
+        _log_aucs("after", count, curves)
+    _log_aucs("keeping", best, curves)
+    kept = replace(model, trees=first_trees(model.trees, best))
+    return Fit(kept, {fold: curve[:stop] for fold, curve in curves.items()})
+
+
+def _log_aucs(event: str, count: int, curves: Curves) -> None:
     aucs = ", ".join(f"{fold} AUC {curve[count - 1]}" for fold, curve in curves.items())
     logger.info("%s %d trees: %s", event, count, aucs)
 
 
-def _working_rows(rows: DataFrame) -> DataFrame:
-    """Fold 'train', on which least squares of ``response`` by ``curvature`` is a Newton step."""
-    variance = f"greatest(p * (1 - p), {MIN_VARIANCE}d)"
-    train = rows.where("fold = 'train'").selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
-    return train.selectExpr(
-        "*", f"(label - p) / {variance} AS response", f"weight * {variance} AS curvature"
-    )
+def _growing_curves(model: ClickModel, examples: Examples, folds: list[str]) -> Iterator[Curves]:
+    """Per fold, the exact AUC after each tree (None if it lacks a class), some more each time."""
+    watched = examples.where(F.col("fold").isin(folds))
+    clicks = watched.class_counts[0]
+    vectors = as_vectors(watched.rows.select("fold", "label", "features"))
+    placed = materialize(with_leaves(model.trees, vectors).drop("features"))
+    trees = read_trees(placed.sparkSession, model.trees)
+    values = [[leaf.value for leaf in tree.leaves] for tree in trees]
+
+    # Few enough rounds at a time that the clicks' scores can be broadcast.
+    step = max(1, min(ROUNDS_PER_SCAN, MAX_BROADCAST_SCORES // max(clicks, 1)))
+    curves = {fold: [] for fold in folds}
+    for done in range(0, model.size, step):
+        path = _log_odds_path(values[: done + step], done)
+        scored = placed.select("fold", "label", F.posexplode(path).alias("stage", "reached"))
+        scored = scored.withColumn("score", as_score(F.expr("1 / (1 + exp(-reached))")))
+        areas = rare_class_auc(scored, ["fold", "stage"], clicks * step)
+        aucs = {(row.fold, row.stage): row.auc for row in areas.collect()}
+        for fold, curve in curves.items():
+            curve += [aucs.get((fold, stage)) for stage in range(min(step, model.size - done))]
+        yield curves
 
 
-def _successive_steps(working: DataFrame, count: int, learning_rate: float) -> list[float]:
-    """Each new tree's step, from one scan that measures how much the trees' outputs overlap."""
-    overlaps = ", ".join(f"sum(curvature * output * outputs[{other}])" for other in range(count))
-    measured = (
-        working.selectExpr("*", "posexplode(outputs) AS (tree, output)")
-        .groupBy("tree")
-        .agg(F.expr("sum(curvature * output * response)"), F.expr(f"array({overlaps})"))
-    )
-    steps: list[float] = []
-    for tree, descent, overlap in sorted(measured.collect()):
-        left = descent - sum(step * shared for step, shared in zip(steps, overlap))
-        steps.append(learning_rate * left / overlap[tree] if overlap[tree] else 0.0)
-    return steps
-
-
-def _moved_by(rows: DataFrame, steps: Sequence[float]) -> DataFrame:
-    """The rows after each of their ``outputs`` has been added to the log-odds with its step."""
-    moves = F.zip_with("outputs", array_constant(steps, "double"), lambda out, step: out * step)
-    path = F.aggregate(
-        moves,
-        F.array("log_odds").cast("array<double>"),
-        lambda so_far, move: F.concat(so_far, F.array(F.element_at(so_far, -1) + move)),
+def _log_odds_path(values: list[list[float]], skipped: int) -> Column:
+    """A row's log-odds after each tree but the first ``skipped``, given the trees' leaf values."""
+    table = array_constant(values, "array<double>")
+
+    def move(tree: Column) -> Column:
+        return table[tree][F.col("leaves")[tree]]
+
+    def trees(start: int, end: int) -> Column:
+        return array_constant(range(start, end), "int")
+
+    first = F.aggregate(trees(0, skipped + 1), F.lit(0.0), lambda total, tree: total + move(tree))
+    return F.aggregate(
+        trees(skipped + 1, len(values)),
+        F.array(first),
+        lambda path, tree: F.concat(path, F.array(F.element_at(path, -1) + move(tree))),
     )
-    return rows.withColumns(
-        {
-            "log_odds": F.aggregate(moves, "log_odds", lambda so_far, move: so_far + move),
-            "trail": F.when(F.isnotnull("trail"), F.concat("trail", F.slice(path, 2, len(steps)))),
-        }
-    ).drop("outputs")

@@ -58,9 +58,13 @@ class ClickModel:
 
     def score_examples(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Replace the rows' ``features`` array by their click probability."""
+        return self.score_vectors(as_vectors(rows), name)
+
+    def score_vectors(self, rows: DataFrame, name: str) -> DataFrame:
+        """Replace the rows' ``features`` vector by their click probability."""
         score = as_score(vector_to_array(F.col("probability"))[1])
         others = [column for column in rows.columns if column != "features"]
-        return self.trees.transform(as_vectors(rows)).select(*others, score.alias(name))
+        return self.trees.transform(rows).select(*others, score.alias(name))
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Every feature with its share of the total split gain, highest first."""

@@ -1,49 +1,64 @@
 """The readable account that a job gives of its run."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.session import concurrently
 from clickloom.sources import files
+from clickloom.sources.csv_files import write_csv
 
 logger = logging.getLogger(__name__)
 
-MAX_ROWS = 200
-MAX_CELL_WIDTH = 60
+# A longer cell is shown whole, but does not widen the other rows.
+MAX_PADDING = 60
 
 
 class Report:
-    """Notes and small tables, logged and saved as ``<output folder>/reports/<name>.txt``."""
+    """Notes and tables, logged and saved as ``<output folder>/reports/<name>.txt``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.spark = spark
         self.path = f"{output_dir}/reports/{name}.txt"
-        self._sections: list[tuple[str, DataFrame | None]] = []
+        self._attachments = f"{output_dir}/reports/{name}"
+        self._sections: list[Callable[[], str]] = []
 
     def note(self, text: str) -> "Report":
         """Add a line of text."""
-        self._sections.append((text, None))
+        self._sections.append(lambda: text)
         return self
 
-    def table(self, title: str, df: DataFrame, rows: int = MAX_ROWS) -> "Report":
+    def table(self, title: str, df: DataFrame) -> "Report":
+        """Show a whole table whose length the schema bounds, such as one row per column."""
+        self._sections.append(lambda: _render(title, df))
+        return self
+
+    def preview(self, title: str, df: DataFrame, rows: int) -> "Report":
         """Show the first ``rows`` rows of a table. Order it first if the choice matters."""
-        self._sections.append((title, df.limit(rows)))
+        return self.table(f"{title} (first {rows})", df.limit(rows))
+
+    def attach(self, title: str, df: DataFrame) -> "Report":
+        """Write a table that can grow with the data as CSV, whole, and say where it is."""
+
+        def write() -> str:
+            path = f"{self._attachments}/{title.lower().replace(' ', '_')}"
+            write_csv(df, path)
+            return f"{title}: {path}"
+
+        self._sections.append(write)
         return self
 
     def publish(self) -> None:
         """Compute the tables, side by side, then log and save the report."""
-        renderers = [lambda section=section: _render(*section) for section in self._sections]
-        text = "\n\n".join(concurrently(self.spark, renderers)) + "\n"
+        text = "\n\n".join(concurrently(self.spark, self._sections)) + "\n"
         logger.info("%s\n%s", self.path, text)
         files.write_text(self.spark, self.path, text)
 
 
-def _render(title: str, df: DataFrame | None) -> str:
-    if df is None:
-        return title
+def _render(title: str, df: DataFrame) -> str:
     lines = [df.columns, *([_cell(value) for value in row] for row in df.collect())]
-    widths = [max(map(len, column)) for column in zip(*lines)]
+    widths = [min(max(map(len, column)), MAX_PADDING) for column in zip(*lines)]
     aligned = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
     return "\n".join([title, "-" * len(title), *aligned])
 
@@ -51,5 +66,4 @@ def _render(title: str, df: DataFrame | None) -> str:
 def _cell(value: object) -> str:
     if value is None:
         return "null"
-    text = f"{value:.6g}" if isinstance(value, float) else " ".join(str(value).splitlines())
-    return text if len(text) <= MAX_CELL_WIDTH else text[: MAX_CELL_WIDTH - 3] + "..."
+    return f"{value:.6g}" if isinstance(value, float) else " ".join(str(value).splitlines())

@@ -2,20 +2,24 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.features.enrichment import build_features
+from clickloom.plans.exploration import profile_tables
+from clickloom.profiling.tables import click_summary, clicks_in_profile
 from clickloom.profiling.validation import validate_inputs
 from clickloom.serving.submission import build_submission
+from clickloom.serving.summaries import submission_stats
 from clickloom.sources import files
 from clickloom.sources.csv_files import read_csv, write_csv
 from clickloom.sources.inputs import InputError
 from clickloom.sources.literals import small_frame
 from clickloom.sources.workspace import CHECKPOINT_SETTING, ScratchScope, materialize, shared_folder
-from tests.comparison import as_rows, assert_same_rows, csv_rows
-from tests.tables import ODD_TEXTS, write_tables
+from tests.comparison import as_rows, assert_same_rows, assert_same_table, csv_rows
+from tests.tables import ODD_TEXTS, rows_with, write_tables
 
 
 def test_one_error_names_every_absent_table_and_column(spark, tmp_path):
@@ -57,7 +61,7 @@ def test_a_large_csv_file_is_split_unless_fields_span_lines(spark, tmp_path, tex
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     path = tmp_path / "large.csv"
     path.write_text("n,text\n" + "".join(f'{n},"{text}"\n' for n in range(1000)))
-    table = read_csv(session, str(path), "n int, text string", whole_file_bytes=4096)
+    table = read_csv(session, str(path), "n int, text string")
     assert_same_rows(table, [(n, text.replace('""', '"')) for n in range(1000)])
     assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
@@ -79,6 +83,45 @@ def test_submission_follows_the_csv_template(spark, tmp_path, template, expected
     assert_same_rows(build_submission(spark, data_dir), [(key, 1 / 3) for key in expected])
 
 
+def test_the_same_csv_lines_give_the_same_rows_at_any_size(spark, tmp_path):
+    lines, wide = 'a\r\n \n5" disk\n"b,c"\n', "x" * 1000
+    for copies in (1, 17_000):
+        path = tmp_path / f"{copies}.csv"
+        path.write_bytes(("id1\n" + f"{lines}{wide}\n" * copies).encode())
+        counts = read_csv(spark, str(path), infer_types=False).groupBy("id1").count()
+        assert_same_rows(counts, [(key, copies) for key in ("a", '5" disk', "b,c", wide)])
+
+
+@pytest.mark.parametrize("keys", [[None, None], [" ", "", None]])
+def test_a_template_of_blank_keys_is_not_an_empty_one(spark, tmp_path, keys):
+    data_dir = write_tables(tmp_path, test_data=rows_with("id1", "a", " ", f1=0.5))
+    template = pa.table({"id1": pa.array(keys, pa.string())})
+    pq.write_table(template, tmp_path / "submission_template.parquet")
+    assert as_rows(build_submission(spark, data_dir)) == [(" ", 0.5)] * keys.count(" ")
+    submitted = submission_stats(spark, data_dir).where("stage = 'submitted'")
+    assert submitted.first().row_count == keys.count(" ")
+
+
+def test_the_report_of_a_wide_table_is_whole(spark, tmp_path):
+    events = rows_with("id4 id7", ("a", "b"), ("a", "b"), ("c", None), (None, "d"))
+    data_dir, note = write_tables(tmp_path / "data", add_event=events), "long " * 100 + "end"
+    gaps = {f"gap{number}_": pa.array([None], pa.string()) for number in range(400)}
+    wide = pa.table({"id1": [note], "id2": [1], "id3": ["7"], "id4": [""], **gaps})
+    pq.write_table(wide, f"{data_dir}/train_data.parquet")
+    profiled = profile_tables(spark, data_dir, str(tmp_path))
+    samples, missing = (tmp_path / "reports/exploration.txt").read_text().split("with missing")
+    assert note in samples and all(name in missing for name in gaps)
+    assert_same_table(clicks_in_profile(profiled), click_summary(spark, data_dir))
+
+
+def test_a_journal_finds_its_last_version_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "list_entries")
+    for version in range(10):
+        journal = files.Journal(spark, str(tmp_path))
+        assert (journal.version, journal.latest) == (version, version or None)
+        journal.publish(version + 1)
+
+
 def test_an_unusable_template_is_not_taken_for_an_absent_one(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     (tmp_path / "submission_template.csv").write_text("other\n1\n")
