@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.running import first_rows
-from clickloom.operators.skew import fits_broadcast, lookup
+from clickloom.operators.skew import lookup
 from clickloom.sources import files
 from clickloom.sources.literals import small_frame
 from clickloom.sources.typed import stack
@@ -28,6 +28,8 @@ from clickloom.sources.workspace import ScratchScope, materialize
 
 PARTITION = "part"
 MAX_PIECES = 32
+BUCKETS_SETTING = "spark.clickloom.storeBuckets"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,17 @@ class Table:
 
 
 class Store:
-    """The tables in one folder. The number of ``buckets`` is fixed by the first batch."""
+    """The tables in one folder.
+
+    The number of ``buckets`` defaults to ``spark.clickloom.storeBuckets`` and is fixed by the
+    first batch. A batch reads only the buckets of its keys, so choose many for small batches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.folder = folder
         self._journal = files.Journal(spark, f"{folder}/manifests")
-        buckets = buckets or spark.sparkContext.defaultParallelism
+        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         self._blank = {"buckets": buckets, "named_batches": [], "last_number": -1, "tables": {}}
 
     @property
@@ -61,6 +67,10 @@ class Store:
         """The applied batches, and the folders of every table and partition."""
         return self._journal.latest or self._blank
 
+    def partitions(self, table: Table) -> set[str]:
+        """The days or buckets in which a table has files."""
+        return set(self.manifest["tables"].get(table.name, {}))
+
     def read(
         self,
         table: Table,
@@ -152,11 +162,18 @@ class Change:
             pieces[key] = pieces.get(key, []) + writes
         self.tables[table.name] = pieces
 
+    def lookalikes(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that hash like one of ``rows``. To find them, only hashes are compared."""
+        stored = self.read(table, self.partitions_of(table, rows))
+        digest = F.xxhash64(*stored.columns).alias("_digest")
+        offered = _conformed(table, rows, self._version).select(digest).distinct()
+        shared = materialize(stored.select(digest).join(offered, "_digest", "left_semi").distinct())
+        hashed = stored.select("*", digest)
+        return lookup(hashed, shared, ["_digest"], stored.columns, how="inner").drop("_digest")
+
     def put_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the distinct rows that the table does not hold yet, and return them."""
-        # A small batch picks out the few stored rows that could equal its own before the shuffle.
-        nearby = rows.select(table.day_of) if table.day_of and fits_broadcast(rows) else None
-        known = self.read(table, self.partitions_of(table, rows), among=nearby)
+        known = self.lookalikes(table, rows)
         mentions = stack({"offered": rows, "known": known}, "source").groupBy(*known.columns)
         judged = mentions.agg(F.expr("bool_and(source = 'offered') AS is_new"))
         unseen = materialize(judged.where("is_new").drop("is_new"))
@@ -168,7 +185,9 @@ class Change:
         path = f"{self.store.folder}/{table.name}/{write}"
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
         placed = rows.withColumn(PARTITION, self._partition(table)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(path)
+        # In key order, a reader's filter can skip row groups.
+        ordered = placed.sortWithinPartitions(PARTITION, *table.key)
+        ordered.write.partitionBy(PARTITION).parquet(path)
         return {key: [write] for key in _partitions_in(self.store.spark, path)}
 
     def _partition(self, table: Table) -> Column:

@@ -1,9 +1,10 @@
 """Keeping the served click model fresh, without ever swapping it for a worse one.
 
-Each micro-batch of labelled candidates gets leak-free features. Its latest fifth is held out, and
-a challenger is fitted to everything older from the last few weeks. Neither the challenger nor the
-served model has seen the held-out rows, so their AUCs on them compare fairly. The decision is
-stored in the same step as the batch, so a restart neither repeats nor loses a promotion.
+Each micro-batch of labelled candidates gets leak-free features and joins the stored examples. The
+latest fifth of them is held out, and a challenger is fitted to the rest. The cutoff never moves
+back, so neither the challenger nor the served model has seen the held-out rows, and their AUCs on
+them compare fairly. The decision is stored in the same step as the batch, so a restart neither
+repeats nor loses a promotion.
 """
 
 import uuid
@@ -15,18 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import time_literal
+from clickloom.incremental.history import CLICK_HISTORY, SPENDING_HISTORY
 from clickloom.incremental.store import Change, Store, Table, widen_days
 from clickloom.modeling.boosting import TreeSettings, fit_trees
 from clickloom.modeling.click_model import ClickModel
-from clickloom.modeling.examples import leak_free_examples
+from clickloom.modeling.examples import Examples, examples_from_facts
 from clickloom.modeling.experiments import EXPERIMENT_SETTINGS, model_auc
 from clickloom.preprocessing.folds import time_cutoff
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
 from clickloom.sources.literals import small_frame
+from clickloom.sources.typed import typed_candidates
 from clickloom.sources.workspace import checkpoint, scratch_folder
 from clickloom.streaming.runner import backfill, candidate_feed, read_landing, start_merging
 
-HISTORY_DAYS = 28
+HISTORY = "history"
 
 EXAMPLES = Table(
     "examples",
@@ -52,33 +55,37 @@ def served_model(store: Store) -> ClickModel | None:
 
 @dataclass(frozen=True)
 class Refresher:
-    """``history_dir`` holds the event log and the transactions; each batch reads them anew."""
+    """``history_dir`` holds the event log and the transactions; a batch reads their new files.
+
+    Examples from more than ``history_days`` before the last cutoff are too old to learn from;
+    with None, all count.
+    """
 
     history_dir: str
     settings: TreeSettings = EXPERIMENT_SETTINGS
-    history_days: int = HISTORY_DAYS
+    history_days: int | None = None
 
     def merge(self, change: Change, candidates: DataFrame) -> None:
         """Store a batch's examples, fit a challenger, and record which model is served now."""
         store, spark = change.store, change.store.spark
-        history = Inputs(spark, self.history_dir)
-        fresh = leak_free_examples(candidates, history[EVENTS], history[TRANSACTIONS])
-        fresh = replace(fresh, rows=checkpoint(fresh.rows))
-        cutoff = time_cutoff(fresh.rows, "shown_at")
-        if cutoff is None:
+        fresh = self._examples(change, candidates)
+        if fresh.rows.isEmpty():
             return
         change.put(EXAMPLES, fresh.rows)
 
+        last, served = _last_refresh(store), served_model(store)
+        stored = store.read(EXAMPLES, self._recent_days(store, last))
+        known = replace(fresh, rows=stored.unionByName(fresh.rows))
+        cutoff = time_cutoff(known.rows, "shown_at")
+        cutoff = max(cutoff, last.cutoff) if last else cutoff
         is_held_out = F.col("shown_at") > time_literal(cutoff)
-        valid = fresh.where(is_held_out)
-        recent = change.read(EXAMPLES, widen_days([cutoff.date().isoformat()], self.history_days))
-        train = replace(fresh, rows=recent.unionByName(fresh.rows)).where(~is_held_out)
+        train, valid = known.where(~is_held_out), known.where(is_held_out)
         positives, negatives = train.class_counts
         challenger = None
         if positives and negatives:
-            challenger = fit_trees(train.settled(positives + negatives), self.settings)
+            settled = train.settled(positives + negatives, self.settings.partitions)
+            challenger = fit_trees(settled, self.settings)
 
-        last, served = _last_refresh(store), served_model(store)
         served_auc, challenger_auc = (m and model_auc(m, valid) for m in (served, challenger))
         promoted = challenger_auc is not None and (served is None or challenger_auc > served_auc)
         number = last.refresh + 1 if last else 1
@@ -91,6 +98,23 @@ class Refresher:
         record = (number, cutoff, *sizes, served_auc, challenger_auc, promoted, *serving)
         change.put(REFRESHES, small_frame(spark, [record], REFRESHES.schema))
 
+    def _examples(self, change: Change, candidates: DataFrame) -> Examples:
+        spark = change.store.spark
+        index = Store(spark, f"{change.store.folder}/{HISTORY}")
+        days = change.partitions_of(EXAMPLES, typed_candidates(candidates))
+        facts = []
+        for history in (CLICK_HISTORY, SPENDING_HISTORY):
+            history.catch_up(index, Inputs(spark, self.history_dir))
+            facts.append(history.read_for(index, days))
+        fresh = examples_from_facts(candidates, *facts)
+        return replace(fresh, rows=checkpoint(fresh.rows))
+
+    def _recent_days(self, store: Store, last: Row | None) -> set[str] | None:
+        if self.history_days is None or last is None:
+            return None
+        first = min(widen_days([last.cutoff.date().isoformat()], before=self.history_days))
+        return {day for day in store.partitions(EXAMPLES) if day >= first}
+
 
 def follow_labelled_candidates(
     spark: SparkSession,
@@ -110,11 +134,13 @@ def stream_model_refresh(
     data_dir: str,
     output_dir: str | None = None,
     settings: TreeSettings = EXPERIMENT_SETTINGS,
+    history_days: int | None = None,
 ) -> DataFrame:
     """The record of challenges and promotions, after streaming the stored training candidates."""
     output_dir = output_dir or scratch_folder(spark, "refresh")
     inputs = Inputs(spark, data_dir).require([TRAIN, EVENTS, TRANSACTIONS])
-    feed, refresher = candidate_feed(inputs[TRAIN], output_dir), Refresher(data_dir, settings)
+    feed = candidate_feed(inputs[TRAIN], output_dir)
+    refresher = Refresher(data_dir, settings, history_days)
     backfill(
         [feed],
         lambda: follow_labelled_candidates(spark, feed.landing, feed.schema, refresher, output_dir),

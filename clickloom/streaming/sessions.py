@@ -57,11 +57,11 @@ def merge_sessions(change: Change, events: DataFrame) -> None:
     old, new = fragments.where(F.isnull("slot")), fragments.where(F.isnotnull("slot"))
 
     def with_session(offers: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
-        spread_by = [F.monotonically_increasing_id()]
-        return lookup(offers, owners.select(*keys, "opened"), keys, spread_by, how="inner")
+        return lookup(offers, owners.select(*keys, "opened"), keys, ["id3"], how="inner")
 
     old_offers = with_session(change.read(SESSION_OFFERS, days), old, SESSION_KEY)
-    new_offers = with_session(rows.where(F.isnotnull("id3")), new, ["id2", "slot"])
+    slot_offers = rows.where(F.isnotnull("id3")).select("id2", "slot", "id3").distinct()
+    new_offers = with_session(slot_offers, new, ["id2", "slot"])
     all_offers = old_offers.unionByName(new_offers, allowMissingColumns=True)
     offers = materialize(all_offers.selectExpr("id2", "opened AS session_start", "id3").distinct())
 

@@ -8,13 +8,29 @@ import pytest
 
 from clickloom.incremental.backfill import Feed
 from clickloom.incremental.catalog import OFFERS, UNREADABLE_EDITS, merge_edits
-from clickloom.incremental.customers import CUSTOMER_FEATURES, merge_transactions
+from clickloom.incremental.customers import (
+    CUSTOMER_FEATURES,
+    merge_transactions,
+    upsert_customer_features,
+)
+from clickloom.incremental.history import CLICK_HISTORY, SPENDING_HISTORY
 from clickloom.incremental.impressions import IMPRESSIONS, QUARANTINE, ingest_event_log
 from clickloom.incremental.offer_days import OFFER_DAYS, merge_events
-from clickloom.incremental.store import Store, Table
-from clickloom.sources.inputs import CATALOG_SCHEMA, EVENT_SCHEMA, TRANSACTION_SCHEMA
+from clickloom.incremental.store import BUCKETS_SETTING, Change, Store, Table
+from clickloom.modeling.examples import examples_from_facts, leak_free_examples
+from clickloom.sources.inputs import (
+    CATALOG_SCHEMA,
+    EVENT_SCHEMA,
+    EVENTS,
+    TRAIN,
+    TRANSACTION_SCHEMA,
+    TRANSACTIONS,
+    InputError,
+    Inputs,
+)
 from clickloom.sources.literals import small_frame
-from tests.comparison import as_rows, assert_same_rows
+from tests.comparison import as_rows, assert_same_rows, assert_same_table
+from tests.tables import write_tables
 
 
 def events(spark, *rows):
@@ -84,6 +100,52 @@ def test_a_feed_delivers_every_row_once_in_order_and_survives_a_restart(spark, t
     assert min(map(len, (first, second, third))) > 25
 
 
+def test_a_backfill_refuses_a_source_that_has_grown(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "my data", add_trans=[{"id2": 1}])
+    for _ in range(2):
+        assert upsert_customer_features(spark, data_dir, str(tmp_path / "out")).count() == 1
+    write_tables(tmp_path / "my data", add_trans=[{"id2": 1}, {"id2": 2}])
+    with pytest.raises(InputError, match="source has changed"):
+        upsert_customer_features(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_a_small_batch_meets_only_its_own_stored_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "5")
+    table, store = Table("numbers", "id bigint", bucket_of="id"), Store(session, str(tmp_path))
+    store.apply(0, session.range(5000), lambda change, rows: change.put(table, rows))
+    assert len(store.partitions(table)) == 5
+    met = Change(store, 2).lookalikes(table, session.range(4998, 5010))
+    assert_same_rows(met, [(4998,), (4999,)])
+
+
+def test_day_totals_give_the_features_of_the_raw_history(spark, awkward_dir, tmp_path):
+    inputs, store = Inputs(spark, awkward_dir), Store(spark, str(tmp_path))
+    facts = []
+    for history in (CLICK_HISTORY, SPENDING_HISTORY):
+        history.catch_up(store, inputs)
+        facts.append(history.read_for(store, ["2024-03-10"]))
+        assert all("day_totals" in path or "=2024-03-10" in path for path in facts[-1].inputFiles())
+    batch = inputs[TRAIN].where("id4 LIKE '%2024-03-10%'")
+    expected = leak_free_examples(batch, inputs[EVENTS], inputs[TRANSACTIONS]).rows.toArrow()
+    assert len(expected)
+    assert_same_table(examples_from_facts(batch, *facts).rows, expected)
+
+
+def test_a_history_reads_each_file_once_and_refuses_a_rewrite(spark, tmp_path):
+    log, store = str(tmp_path / f"{EVENTS}.parquet"), Store(spark, str(tmp_path / "store"))
+    inputs = Inputs(spark, str(tmp_path))
+    for day in ("2024-01-01", "2024-01-02"):
+        events(spark, (day, None)).write.mode("append").parquet(log)
+        CLICK_HISTORY.catch_up(store, inputs)
+        CLICK_HISTORY.catch_up(store, inputs)
+    of_offers = CLICK_HISTORY.read_for(store, []).where("side = 0")
+    assert_same_rows(of_offers.selectExpr("day(time)", "impressions"), [(1, 1), (2, 1)])
+    events(spark, ("2024-01-03", None)).write.mode("overwrite").parquet(log)
+    with pytest.raises(InputError, match="has been replaced"):
+        CLICK_HISTORY.catch_up(store, inputs)
+
+
 def test_ingestion_accounts_for_every_row_and_can_be_repeated(spark, awkward_dir, tmp_path):
     ingest_event_log(spark, awkward_dir, str(tmp_path))
     impressions = ingest_event_log(spark, awkward_dir, str(tmp_path)).toArrow()

@@ -25,13 +25,13 @@ from clickloom.plans.training import feature_importance, learning_curve, train_t
 from clickloom.serving.ranking import CANDIDATE_KEYS, SCORE
 from clickloom.session import concurrently
 from clickloom.sources.inputs import EVENTS, TRAIN, TRANSACTIONS, Inputs
-from clickloom.streaming.refresh import served_model, stream_model_refresh
+from clickloom.streaming.refresh import REFRESHES, Refresher, served_model, stream_model_refresh
 from clickloom.streaming.scoring import LIVE_SCORES, SCORES, stream_score_candidates
 from tests.brute_force import pairwise_auc
 from tests.comparison import as_rows, assert_same_rows, assert_same_table, defined
 from tests.tables import NAN, PLACEMENTS
 
-FEW = TreeSettings(max_trees=8, patience=3, trees_per_scan=8)
+FEW = TreeSettings(max_trees=8, patience=3)
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +168,13 @@ def test_a_challenger_is_served_only_if_it_validates_better(spark, results, outp
     assert list(log.promoted) == [True, *(log.challenger_auc > log.served_auc)[1:]]
     assert list(log.served_refresh) == list((log.refresh * log.promoted).cummax())
     assert served_model(Store(spark, str(outputs / "stream_model_refresh"))).size == FEW.max_trees
+
+
+def test_a_late_batch_cannot_move_the_cutoff_back(spark, small_dir, tmp_path):
+    train, store = Inputs(spark, small_dir)[TRAIN], Store(spark, str(tmp_path))
+    is_early = read_time("id4") < time_literal(datetime(2024, 1, 19))
+    for number, batch in enumerate([train.where(~is_early), train.where(is_early)]):
+        store.apply(number, batch, Refresher(small_dir, TreeSettings(max_trees=2)).merge)
+    first, late = sorted(store.read(REFRESHES).collect())
+    assert (late.cutoff, late.valid_rows) == (first.cutoff, first.valid_rows)
+    assert late.train_rows == first.train_rows + late.new_rows
