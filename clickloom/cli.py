@@ -11,14 +11,31 @@ from pyspark.sql import SparkSession
 from clickloom.incremental.catalog import merge_edits
 from clickloom.incremental.customers import merge_transactions
 from clickloom.incremental.offer_days import merge_events
-from clickloom.incremental.store import Store
+from clickloom.incremental.store import BUCKETS_SETTING, Store
 from clickloom.jobs import JOBS, JOBS_BY_TOPIC
 from clickloom.modeling.boosting import TreeSettings
-from clickloom.plans.end_to_end import StageError, run_end_to_end
+from clickloom.plans.end_to_end import (
+    STAGE_NAMES,
+    StageError,
+    list_outputs,
+    run_stages,
+    stages_named,
+)
+from clickloom.plans.run import Run
 from clickloom.plans.scoring import load_scorer
 from clickloom.serving.ranking import rank_candidates, write_ranking
+from clickloom.serving.submission import write_submission
+from clickloom.serving.summaries import write_summary
 from clickloom.session import build_session
-from clickloom.sources.inputs import CATALOG_SCHEMA, EVENT_SCHEMA, TRANSACTION_SCHEMA, InputError
+from clickloom.sources.csv_files import read_csv
+from clickloom.sources.forms import LAYOUT_SETTING, as_declared, open_parquet
+from clickloom.sources.inputs import (
+    ALL_TABLES,
+    CATALOG_SCHEMA,
+    EVENT_SCHEMA,
+    TRANSACTION_SCHEMA,
+    InputError,
+)
 from clickloom.sources.workspace import materialize
 from clickloom.streaming.hourly import follow_hours
 from clickloom.streaming.labels import follow_labels
@@ -72,9 +89,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    """Go from the raw tables to ranked offers, resuming an interrupted run."""
+    """Go from the raw tables to ranked offers, redoing only what is missing or out of date."""
     options = {"as_of": args.as_of, "strict": args.strict, "settings": TreeSettings(args.max_trees)}
-    run_end_to_end(_session(args), args.data_dir, args.output_dir, **options).show(truncate=False)
+    run = Run.start(_session(args), args.data_dir, args.output_dir, **options)
+    if not args.only:
+        run.inputs.require(ALL_TABLES)
+    run_stages(run, stages_named(args.only or STAGE_NAMES))
+    list_outputs(run).show(truncate=False)
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -91,15 +112,20 @@ def _job(args: argparse.Namespace) -> None:
 def _rank(args: argparse.Namespace) -> None:
     """Rank new raw candidates with the features, preprocessing and model of a finished run."""
     spark = _session(args)
-    scored = load_scorer(spark, args.run_dir).score(spark.read.parquet(args.candidates))
-    write_ranking(rank_candidates(materialize(scored)), args.output_dir)
+    candidates = open_parquet(spark, args.candidates)
+    scored = materialize(load_scorer(spark, args.run_dir).score(candidates))
+    wanted = read_csv(spark, args.template, infer_types=False) if args.template else scored.limit(0)
+    write_ranking(rank_candidates(scored), args.output_dir)
+    write_submission(scored, wanted, args.output_dir)
+    write_summary(scored, args.output_dir)
 
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge one batch of Parquet rows into a store, unless that batch is already in it."""
     spark = _session(args)
     merge, schema = MERGES[args.kind]
-    batch, batch_id = spark.read.schema(schema).parquet(args.batch), args.batch_id or args.batch
+    batch = as_declared(open_parquet(spark, args.batch), schema)
+    batch_id = args.batch_id or args.batch
     applied = Store(spark, args.store_dir).apply(batch_id, batch, merge)
     logger.info("batch %s %s", batch_id, "applied" if applied else "had been applied before")
 
@@ -112,7 +138,8 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master)
+    given = {LAYOUT_SETTING: args.time_layout, BUCKETS_SETTING: args.buckets}
+    return build_session(args.master, {key: str(value) for key, value in given.items() if value})
 
 
 def _options_for(function: Callable, args: argparse.Namespace, names: Sequence[str]) -> dict:
@@ -133,6 +160,8 @@ def _options_for(function: Callable, args: argparse.Namespace, names: Sequence[s
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--time-layout", help="of times that are not ISO: 'dd/MM/yyyy HH:mm'")
+    parser.add_argument("--buckets", type=int, help="hash buckets of the tables in a new store")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable) -> argparse.ArgumentParser:
@@ -149,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", required=True, **as_of)
     run.add_argument("--strict", action="store_true", help="fail on unreadable keys")
     run.add_argument("--max-trees", type=int, default=TreeSettings.max_trees)
+    run.add_argument("--only", nargs="+", choices=STAGE_NAMES, help="run just these stages")
 
     job = add("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name", help="one of those that 'list' shows")
@@ -162,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     rank = add("rank", _rank)
     for name in ("run_dir", "candidates", "output_dir"):
         rank.add_argument(name)
+    rank.add_argument("--template", help="a CSV file whose id1 column names the rows to submit")
 
     merge = add("merge", _merge)
     merge.add_argument("kind", choices=MERGES)

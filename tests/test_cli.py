@@ -30,7 +30,13 @@ def test_absent_inputs_stop_a_run_before_anything_is_written(tmp_path, caplog):
 def test_a_failing_stage_is_named(awkward_dir, tmp_path, caplog):
     status = main(["run", awkward_dir, str(tmp_path), "--as-of", "2024-02-01", "--strict"])
     assert status == EXIT_FAILED
-    assert "stage 'features' failed" in caplog.text
+    assert "stage 'build_features' failed" in caplog.text
+
+
+def test_a_stage_alone_names_what_it_lacks(tmp_path, caplog):
+    command = ["run", str(tmp_path), str(tmp_path / "out"), "--as-of", "2024-02-01", "--only"]
+    assert main([*command, "score_and_rank"]) == EXIT_BAD_INPUT
+    assert "score_and_rank needs model and test_preprocessed" in caplog.text
 
 
 def test_a_job_takes_its_options_and_no_others(tmp_path):
