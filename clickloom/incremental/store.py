@@ -163,7 +163,7 @@ class Change:
         self.tables[table.name] = pieces
 
     def lookalikes(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that hash like one of ``rows``. To find them, only hashes are compared."""
+        """The stored rows that hash like one of ``rows``. Only hashes are shuffled for it."""
         stored = self.read(table, self.partitions_of(table, rows))
         digest = F.xxhash64(*stored.columns).alias("_digest")
         offered = _conformed(table, rows, self._version).select(digest).distinct()

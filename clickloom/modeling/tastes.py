@@ -85,7 +85,7 @@ def recommend(
     count: int = RECOMMENDED,
     offers_per_shelf: int = OFFERS_PER_SHELF,
 ) -> DataFrame:
-    """Per customer: the ``listed`` offers of highest affinity that they never clicked, best first."""
+    """Per customer: the ``listed`` offers of highest affinity that they never clicked."""
     customers, offers = (
         factors.where(F.col("entity") == entity).selectExpr(f"entity_id AS {key}", "factors")
         for entity, key in ENTITY_KEYS.items()

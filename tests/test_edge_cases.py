@@ -20,8 +20,8 @@ def run(spark, tmp_path):
 
 
 def test_times_are_counted_and_amounts_summed_independently(run):
-    spent = rows_with("id2 f367 f370", (1, 10, DAY), (1, 20, "junk"), (1, None, DAY), (2, None, DAY))
-    found = run("customer_rfm", add_trans=spent)
+    spent = [(1, 10, DAY), (1, 20, "junk"), (1, None, DAY), (2, None, DAY)]
+    found = run("customer_rfm", add_trans=rows_with("id2 f367 f370", *spent))
     assert_same_rows(found.select(found.columns[:4]), [(1, 2, 30.0, 15.0), (2, 1, 0.0, None)])
 
 
@@ -37,7 +37,8 @@ def test_a_favourite_ignores_nulls_and_is_the_smallest_on_a_tie(run):
 
 
 def test_a_click_without_an_impression_has_no_rate(run):
-    found = run("offer_features", offer_metadata=[{"id3": "7"}], add_event=[{"id3": "7", "id7": ""}])
+    click = {"id3": "7", "id7": ""}
+    found = run("offer_features", offer_metadata=[{"id3": "7"}], add_event=[click])
     assert_same_rows(found, [(7, None, None, 0, 1, None)])
 
 
@@ -52,20 +53,22 @@ def test_an_epoch_column_lies_wholly_above_a_billion(run):
 
 
 def test_unknown_industries_do_not_match_and_unlisted_offers_are_imputed(run):
+    candidates = [("a", "7", DAY, "home"), ("b", "8", "2024-01-07", None)]
     found = run(
         "preprocess_features",
-        train_data=rows_with("id1 id3 id4 id6", ("a", "7", DAY, "home"), ("b", "8", "2024-01-07", None), id2=1),
+        train_data=rows_with("id1 id3 id4 id6", *candidates, id2=1),
         add_event=rows_with("id3 id7", ("7", None), ("8", "clicked"), id4=DAY),
         offer_metadata=[{"id3": "7"}],
     )
-    columns = ["id1", "industry_match", "offer_impressions", "offer_ctr", "day_of_week", "id6_flags"]
+    columns = "id1 industry_match offer_impressions offer_ctr day_of_week id6_flags".split()
     assert_same_rows(found.select(columns), [("a", 0, 1, 0.0, 0, [1]), ("b", 0, 0, 0.0, 6, [0])])
 
 
 def test_junk_features_and_labels_count_as_zero(run):
-    cells = [("1.5", "1"), ("1e3", "1.0"), ("x", "x"), ("", None), ("NaN", "0"), ("1d", "0"), (None, "0")]
+    cells = [("1.5", "1"), ("1e3", "1.0"), *[(junk, junk) for junk in ("x", "", "NaN", "1d", None)]]
     found = run("feature_matrix", train_data=rows_with("f4 y", *cells))
-    assert_same_rows(found.selectExpr("features[3]", "label"), [(1.5, 1), (1e3, 1), *[(0.0, 0)] * 5])
+    read = found.selectExpr("features[3]", "label")
+    assert_same_rows(read, [(1.5, 1), (1e3, 1), *[(0.0, 0)] * 5])
 
 
 def test_a_score_of_one_half_predicts_no_click(run):

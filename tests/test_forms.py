@@ -19,9 +19,9 @@ from tests.tables import rows_with, write_tables
 
 # This time does not exist in the zone of the session below.
 SHOWN = datetime(2024, 3, 10, 2, 30)
-LAYOUT = "dd/MM/yyyy HH:mm"
+LAYOUT, WRITTEN = "dd/MM/yyyy HH:mm", "10/03/2024 02:30"
 FORMS = {
-    "text": {"id2": [" 01"], "id3": ["007"], "id4": ["10/03/2024 02:30"], "id7": ["10/03/2024 02:30"]},
+    "text": {"id2": [" 01"], "id3": ["007"], "id4": [WRITTEN], "id7": [WRITTEN]},
     "native": {
         "id2": pa.array([1], pa.int32()),
         "id3": [7],

@@ -11,9 +11,10 @@ from tests.tables import write_tables
 
 @pytest.mark.parametrize("offers_per_shelf", [1, 100])
 def test_the_best_listed_offers_that_were_never_clicked(spark, offers_per_shelf):
-    customers = [("customer", 1, 1, [1.0, 0.0]), ("customer", 2, 1, [-1.0, 0.0]), ("customer", 3, 4, [0.0, 1.0])]
+    customers = [("customer", n, 1, [taste, 1.0]) for n, taste in {1: 1, 2: -1, 3: 0}.items()]
     offers = [("offer", n, 1, [float(n), 0.0]) for n in range(1, 6)]
-    pairs = small_frame(spark, [(1, 3), (2, 5), *[(3, n) for n in range(1, 5)]], "id2 bigint, id3 bigint")
+    clicked = [(1, 3), (2, 5), *[(3, n) for n in range(1, 5)]]
+    pairs = small_frame(spark, clicked, "id2 bigint, id3 bigint")
     listed = small_frame(spark, zip([1, 2, 3, 4, 4, 9, None]), "id3 bigint")
     factors = small_frame(spark, customers + offers, FACTOR_SCHEMA)
     found = recommend(factors, pairs, listed, 2, offers_per_shelf)
@@ -22,7 +23,8 @@ def test_the_best_listed_offers_that_were_never_clicked(spark, offers_per_shelf)
 
 def test_tastes_explain_clicks_far_better_than_popularity(spark, large_dir):
     rows = recommend_new_offers(spark, large_dir).collect()
-    customers, offers = ([row for row in rows if row.entity == kind] for kind in ("customer", "offer"))
+    customers = [row for row in rows if row.entity == "customer"]
+    offers = [row for row in rows if row.entity == "offer"]
     events = as_rows(defined(large_dir, "event_rows").select(["id2", "id3", "is_click"]))
     pairs = {(customer, offer) for customer, offer, is_click in events if is_click}
     clicked = np.array([[(c.entity_id, o.entity_id) in pairs for o in offers] for c in customers])
