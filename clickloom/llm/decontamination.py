@@ -127,7 +127,8 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
         F.slice("words", first + 1, F.col("last_hit") + seeds.window - first).alias("words"),
         F.least(F.size("words"), F.lit(seeds.window)).alias("window"),
     )
-    return diagonals.join(items.hint(strategy), "item").groupBy("row").agg(F.collect_list(alignment))
+    aligned = diagonals.join(items.hint(strategy), "item")
+    return aligned.groupBy("row").agg(F.collect_list(alignment))
 
 
 def _overlap(words: Column, alignment: Column, seeds: SpacedSeeds) -> Column:

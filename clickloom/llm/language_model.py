@@ -143,7 +143,7 @@ def _sum_scores(texts: DataFrame, split: Splitter, model: DataFrame, head_size:
             missing = np.flatnonzero((places < 0)[units.codes])
             holders = np.searchsorted(units.bounds, missing, "right") - 1
             row, code, times = pair_counts(holders, units.codes[missing])
-            rare = pa.StructArray.from_arrays([units.vocabulary.take(code), times], ["unit", "times"])
+            rare = pa.record_batch({"unit": units.vocabulary.take(code), "times": times})
             offsets = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)), pa.int32())
             yield pa.record_batch(
                 {
@@ -151,7 +151,7 @@ def _sum_scores(texts: DataFrame, split: Splitter, model: DataFrame, head_size:
                     "units": units.lengths(),
                     "known": np.add.reduceat(known[places][units.codes], units.bounds[:-1]),
                     "score": np.add.reduceat(score[places][units.codes], units.bounds[:-1]),
-                    "rare": pa.ListArray.from_arrays(offsets, rare),
+                    "rare": pa.ListArray.from_arrays(offsets, rare.to_struct_array()),
                 }
             )
 

@@ -158,12 +158,13 @@ NOTICES = (
     ("copyright", "©", r"© (?:19|20)\d\d"),
     ("no-ai-training", "training", "not be used for (?:ai|machine learning) training"),
     ("no-ai-training", "mining", "text and data mining (?:is |are )?(?:prohibited|reserved)"),
-    ("non-commercial", "only", f"for (?:personal (?:and )?)?{NON_COMMERCIAL} (?:use|purposes) only"),
+    ("non-commercial", "only", f"{NON_COMMERCIAL} (?:use|purposes) only"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {LICENSE} agreement"),
     ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|use) (?:\S+ ){0,10}?prohibited"),
     ("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|is) in(?:to)? the public domain"),
+    ("public-domain", "domain", "dedicated to the public domain"),
     ("public-domain", "domain", "public domain mark"),
     ("public-domain", "domaine", "dans le domaine public"),
     ("public-domain", "dominio", "(?:de|en el) dominio p[úÚu]blico"),
@@ -213,13 +214,15 @@ def _versioned_rules() -> Iterator[Rule]:
         for version in versions.split():
             label, number = f"{family}-{version}", _number(version)
             stated = f"(?:version |ver |v ?)?{number}"
-            long_form = f"{name} (?:{short} )?{PUBLISHER}{stated}|version {number} of (?:the )?{name}"
-            yield Rule(label, keyword, long_form, VERSION)
+            name_first = f"{name} (?:{short} )?{PUBLISHER}{stated}"
+            number_first = f"version {number} of (?:the )?{name}"
+            yield Rule(label, keyword, f"{name_first}|{number_first}", VERSION)
             if family in TELLING_ABBREVIATIONS:
                 yield Rule(label, family, f"{family} {stated}", VERSION)
                 yield Rule(label, f"{family}v{version[0]}", f"{family}v{number}", VERSION)
             else:
-                framed = f"(?:under|{LICENSE}s?) (?:the )?{short} {stated}|{short} {stated} {LICENSE}"
+                brief = f"{short} {stated}"
+                framed = f"(?:under|{LICENSE}s?) (?:the )?{brief}|{brief} {LICENSE}"
                 yield Rule(label, short.split()[0], framed, VERSION)
 
 

@@ -93,10 +93,10 @@ def _detections(text: Column, keywords: Column, rules: Sequence[Rule]) -> Column
 
 def _resolved(detections: Column) -> Column:
     def outermost(found: Column) -> Column:
-        return let(
-            running_fold(found.end, F.greatest),
-            lambda reach: F.filter(found, lambda one, i: (i == 0) | (one.end > F.get(reach, i - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(found, lambda one, i: (i == 0) | (one.end > F.get(reach, i - 1)))
+
+        return let(running_fold(found.end, F.greatest), beyond)
 
     def strongest(found: Column) -> Column:
         # Starts now differ, so whatever overlaps a detection is within MAX_WORDS entries of it.

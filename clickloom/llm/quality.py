@@ -87,7 +87,9 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(rank, word, n))) AS ranked"))
         .selectExpr("lang", f"slice(ranked, 2, {common_words}) AS common", "ranked[0].n AS total")
-        .selectExpr("lang", "common.word AS words", "transform(common.n, n -> n / total) word_shares")
+        .selectExpr(
+            "lang", "common.word AS words", "transform(common.n, n -> n / total) AS word_shares"
+        )
     )
     return materialize(classes.join(words, "lang"))
 
@@ -165,8 +167,8 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = words.respelled(plain_spellings(words.vocabulary))
         languages = pc.dictionary_encode(batch["lang"])
         language, code, n = pair_counts(languages.indices.to_numpy()[words.rows()], words.codes)
-        spellings = words.vocabulary.take(code)
-        yield pa.record_batch({"lang": languages.dictionary.take(language), "word": spellings, "n": n})
+        names, spellings = languages.dictionary.take(language), words.vocabulary.take(code)
+        yield pa.record_batch({"lang": names, "word": spellings, "n": n})
         blank = pa.array([""] * len(batch), spellings.type)
         yield pa.record_batch({"lang": batch["lang"], "word": blank, "n": words.lengths()})
 

@@ -55,7 +55,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the secrets found by shape, counted and digested, and all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -83,10 +84,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words removed as repeats of 20 or more, and a digest of those left."""
     cut = remove_repeated_passages(tables.documents(spark, data_dir), window=20)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids."""
     return with_checksums(pack(tables.documents(spark, data_dir), tokenizer_dir))
 
@@ -152,6 +156,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    source = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pieces.selectExpr(*source, "sequence_id", "offset")

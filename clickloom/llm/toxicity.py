@@ -213,7 +213,8 @@ def _screen(examples: DataFrame, categories: int, keep: int) -> list[np.ndarray]
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             features, row, code, _ = _features(batch["text"])
-            labels = batch["labels"].flatten().to_numpy(zero_copy_only=False).reshape(-1, categories)
+            labels = batch["labels"].flatten().to_numpy(zero_copy_only=False)
+            labels = labels.reshape(-1, categories)
             holders = {
                 name: np.bincount(code[(labels[:, place] == label)[row]], minlength=len(features))
                 for name, (place, label) in cells.items()

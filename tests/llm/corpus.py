@@ -38,7 +38,8 @@ def prose(seed: object, length: int) -> str:
     rng = random.Random(str(seed))
 
     def word() -> str:
-        return rng.choice(COMMON_WORDS) if rng.random() < 0.3 else "".join(rng.choices(SYLLABLES, k=3))
+        is_common = rng.random() < 0.3
+        return rng.choice(COMMON_WORDS) if is_common else "".join(rng.choices(SYLLABLES, k=3))
 
     return " ".join(word() for _ in range(length))
 
@@ -55,7 +56,7 @@ def documents(spark: SparkSession, rows: dict | Iterable[tuple]) -> DataFrame:
     """A documents table from ids and texts, some without language or source."""
     rows = rows.items() if isinstance(rows, dict) else rows
     whole = [
-        (doc_id, text, "en" if text else None, f"s{len(text) % 3}" if text else None, text and len(text) or None)
+        (doc_id, text, *(("en", f"s{len(text) % 3}", len(text)) if text else [None] * 3))
         for doc_id, text in rows
     ]
     return small_frame(spark, whole, DOCUMENT_SCHEMA)

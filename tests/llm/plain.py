@@ -10,8 +10,9 @@ from itertools import accumulate, combinations
 
 from tokenizers import Tokenizer
 
+ASSIGNED = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SHAPES = (
-    ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNED, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -103,7 +104,8 @@ def similarity_classes(texts: dict[int, str | None], size: int) -> dict[int, tup
         comparable = 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) > 0
         return comparable and 9 * len(a & b) >= 4 * (len(a) + len(b))
 
-    roots = components(list(sets), [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    roots = components(list(sets), links)
     return {doc_id: (len(sets[doc_id]), roots[doc_id]) for doc_id in sets}
 
 
@@ -119,7 +121,7 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     return scores
 
 
-def assert_whole_packing(pieces: list[dict], texts: dict, tokenizer_path: str, capacity: int) -> None:
+def assert_whole_packing(pieces: list, texts: dict, tokenizer_path: str, capacity: int) -> None:
     """The pieces tile every document's ids and fill every sequence without a gap."""
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:

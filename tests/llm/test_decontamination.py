@@ -21,7 +21,8 @@ def benchmark(spark, *rows):
 
 
 def overlaps(found) -> dict:
-    return {row.doc_id: list(map(tuple, row.overlaps)) for row in found.collect() if row.contaminated}
+    flagged = found.where("contaminated").collect()
+    return {row.doc_id: list(map(tuple, row.overlaps)) for row in flagged}
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
@@ -42,9 +43,9 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
         3: f"{prose(3, 100_000)} {' '.join(words[:15])}",
         4: edited(ITEM, range(4, 30, 5)),
         5: f"{short} {ITEM}",
-        6: f"{' '.join(words[:9])} {prose(6, 20)} too short an item",
+        6: f"{' '.join(words[:9])} {prose(6, 20)} a tiny item",
     }
-    items = benchmark(spark, (7, ITEM), (7, ITEM), (None, short), (8, None), (9, "too short an item"))
+    items = benchmark(spark, (7, ITEM), (7, ITEM), (None, short), (8, None), (9, "a tiny item"))
     assert overlaps(find_contamination(documents(spark, texts), items)) == {
         1: [(5, 35, 30, 7)],
         2: [(0, 18, 18, 7)],
@@ -67,7 +68,8 @@ def test_the_samples_are_flagged_as_by_exact_windows(spark, small_dir, sample_te
     leaked = set().union(*map(passages, items))
     expected = [(n, not leaked.isdisjoint(passages(text))) for n, text in sample_texts.items()]
     assert any(flag for _, flag in expected)
-    assert_same_rows(benchmark_overlaps(spark, small_dir).select("doc_id", "contaminated"), expected)
+    found = benchmark_overlaps(spark, small_dir)
+    assert_same_rows(found.select("doc_id", "contaminated"), expected)
 
 
 def test_odd_repeated_and_missing_rows(spark):

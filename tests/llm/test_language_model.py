@@ -85,7 +85,6 @@ def test_whole_texts_are_scored_and_unseen_prose_compresses(spark, stored, sampl
 
 def test_with_nothing_learned_every_byte_costs_eight_bits(spark):
     docs = documents(spark, {1: "ab"})
-    assert_same_rows(
-        score_texts(docs, F.lit(False), depth=0), [(1, True, 2, 0, 0, 0.0, -3 * math.log10(256), 8.0)]
-    )
+    untrained = score_texts(docs, F.lit(False), depth=0)
+    assert_same_rows(untrained, [(1, True, 2, 0, 0, 0.0, -3 * math.log10(256), 8.0)])
     assert not score_texts(docs.limit(0), F.lit(True), depth=1).collect()

@@ -40,7 +40,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     write_shards(hilbert_shards(grid, 4, ["x", "y"]), str(tmp_path / "out"), rows_per_file=256)
     tables = [pq.read_table(path) for path in tmp_path.glob("out/shard=*/*.parquet")]
     assert sorted(n for table in tables for n in table["doc_id"].to_pylist()) == list(range(4096))
-    assert [(len(table["x"].unique()), len(table["y"].unique())) for table in tables] == [(16, 16)] * 16
+    extents = [(len(table["x"].unique()), len(table["y"].unique())) for table in tables]
+    assert extents == [(16, 16)] * 16
 
 
 def test_a_hot_cell_is_split_without_changing_the_result(spark, strained):

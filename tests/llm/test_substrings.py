@@ -46,7 +46,9 @@ def test_random_texts_over_a_tiny_vocabulary(scattered, window, alphabet):
 def test_a_crowded_anchor_is_split_without_changing_the_result(scattered, monkeypatch):
     monkeypatch.setattr(substrings, "SAMPLE_RATE", 1.0)
     heading = prose("heading", 15)
-    texts = {n: f"{prose(n % 7, 3)} {heading} {prose(n % 11, 4)} {prose(-n, 9)}" for n in range(150)}
+    texts = {
+        n: f"{prose(n % 7, 3)} {heading} {prose(n % 11, 4)} {prose(-n, 9)}" for n in range(150)
+    }
     assert len(substrings._crowded_anchors(documents(scattered, texts), 20))
     assert_matches_brute_force(scattered, texts, 20)
 

@@ -51,8 +51,9 @@ def test_later_links_learn_from_out_of_fold_predictions(training, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
     def recording(counts, columns, earlier, target, settings):
-        fits.append((counts, earlier.copy(), target, fit_link(counts, columns, earlier, target, settings)))
-        return fits[-1][-1]
+        link = fit_link(counts, columns, earlier, target, settings)
+        fits.append((counts, earlier.copy(), target, link))
+        return link
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
     fit_chain(*training, ["insult", "toxic"], ChainSettings(max_examples=300, folds=3))
@@ -83,14 +84,16 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, chain):
 
 @pytest.mark.parametrize("rows", [[], list(enumerate(ODD_TEXTS))])
 def test_without_a_toxic_example_nothing_is_toxic(spark, stored, rows):
-    labels = small_frame(spark, [(1, None, 0), (2, 1, None)], "doc_id bigint, quality int, toxic int")
+    schema = "doc_id bigint, quality int, toxic int"
+    labels = small_frame(spark, [(1, None, 0), (2, 1, None)], schema)
     verdicts = toxicity_verdicts(spark, stored(documents(spark, rows), labels=labels))
     assert_same_rows(verdicts.select("doc_id", "toxic"), [(doc_id, False) for doc_id, _ in rows])
 
 
 def test_held_out_accuracy_on_the_samples(spark, large_dir):
     docs, labels = tables.documents(spark, large_dir), tables.labels(spark, large_dir)
-    judged = judge_toxicity(docs, labels.where("doc_id % 4 != 0")).selectExpr("doc_id", "toxic AS found")
-    held_out = judged.join(labels.where("doc_id % 4 = 0"), "doc_id").toArrow().to_pandas()
+    judged = judge_toxicity(docs, labels.where("doc_id % 4 != 0"))
+    found = judged.selectExpr("doc_id", "toxic AS found")
+    held_out = found.join(labels.where("doc_id % 4 = 0"), "doc_id").toArrow().to_pandas()
     assert held_out[held_out.toxic == 1].found.mean() >= 0.85
     assert held_out[held_out.toxic == 0].found.mean() <= 0.01
