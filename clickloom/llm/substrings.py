@@ -33,7 +33,7 @@ MAX_CROWDED_ANCHORS = 1 << 16
 KEY = ["doc_id", "variant"]
 ROWS_PER_BATCH = 20_000
 
-# A passage on its way to its block or, without words, a factor that has been found.
+# A passage on its way to its block or, without words, a factor, for which any block will do.
 PASSAGE_SCHEMA = "block bigint, doc_id bigint, variant int, start int, end int, words binary"
 PASSAGE_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
 PASSAGE_COLUMNS = ["block", *KEY, "start", "end", "words"]
@@ -138,7 +138,7 @@ def _parsed(passages: Iterable[Passage], window: int) -> Iterator[Passage]:
             previous = passage
             factors, is_new = reference.parse(words, end - start)
             for first, last in factors:
-                yield doc_id + start, doc_id, variant, start + first, start + last, None
+                yield doc_id ^ start, doc_id, variant, start + first, start + last, None
             if is_new:
                 yield passage
 
