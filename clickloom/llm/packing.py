@@ -16,24 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import (
-    Tokens,
-    bounds_of,
-    plain_spellings,
-    ranges,
-    sliced,
-    split_words,
-    text_slices,
-    word_hashes,
-)
+from clickloom.llm.batches import Tokens, bounds_of, pair_counts, ranges, sliced, text_slices
 from clickloom.llm.expressions import text_or_empty
 from clickloom.llm.shipping import Shipped
-from clickloom.llm.tokenizing import CorpusTokenizer
+from clickloom.llm.tokenizing import CorpusTokenizer, Terms
 
 # The usual BM25 constants: term-frequency saturation and length normalisation.
 K1, B = 1.2, 0.75
 # Corpus statistics are kept per hashed term, so their size is fixed whatever the vocabulary.
-TERM_SLOTS = 1 << 20
+SLOT_BITS = 20
+TERM_SLOTS = 1 << SLOT_BITS
 # What a document costs a shard besides its text.
 ROW_BYTES = 512
 
@@ -69,18 +61,17 @@ def pack_by_retrieval(
 
     @F.arrow_udf("bigint")
     def shard_of(text: pa.Array, spread: pa.Array) -> pa.Array:
-        leading = np.concatenate(
-            [TermBags.of(split_words(text[rows])).leading_slots() for rows in text_slices(text)]
-        )
+        leading = np.concatenate([_slots(Terms.of(text[rows]))[1] for rows in text_slices(text)])
         first, last = statistics.value.territory[leading], statistics.value.territory[leading + 1]
         return pa.array((first + spread.to_numpy() % (last - first)) // shard_bytes)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         text = shard["text"].combine_chunks()
-        words = split_words(text)
-        ids = tokenizer.value.encode(text, words)
-        index = ShardIndex(TermBags.of(words), statistics.value, query_terms)
+        terms = Terms.of(text)
+        tokens = terms.tokens()
+        ids = tokenizer.value.encode(text, tokens)
+        index = ShardIndex(terms, tokens, statistics.value, query_terms)
         stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype("<u4")
         sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
         row, start, length = np.array(list(_fill(index, sizes.tolist(), sequence_length))).T
@@ -120,12 +111,13 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
         # The extra slot stands for the corpus: its documents, and its words as load.
         holders, load = np.zeros((2, TERM_SLOTS + 1), np.int64)
         for batch in sliced(batches):
-            terms = TermBags.of(split_words(batch["text"]))
+            terms = Terms.of(batch["text"])
+            slots, leading = _slots(terms)
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
-            np.add.at(holders, terms.slots, np.bincount(terms.code, minlength=len(terms.slots)))
-            np.add.at(load, terms.leading_slots(), sizes)
+            np.add.at(holders, slots, 1)
+            np.add.at(load, leading, sizes)
             holders[-1] += len(batch)
-            load[-1] += terms.words.sum()
+            load[-1] += len(terms.starts)
         used = np.flatnonzero(holders | load)
         yield pa.record_batch({"slot": used, "holders": holders[used], "load": load[used]})
 
@@ -145,44 +137,39 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(rarity.astype(np.float32), mean_words, bounds_of(load[:-1]))
 
 
-class TermBags(NamedTuple):
-    """Texts as bags of terms: ``count`` times term ``code`` in text ``row``, ordered by row."""
-
-    row: np.ndarray
-    code: np.ndarray
-    count: np.ndarray
-    words: np.ndarray
-    slots: np.ndarray
-    term_bytes: np.ndarray
+def _slots(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct term slots of all texts end to end, and each text's leading one.
 
-    @classmethod
-    def of(cls, words: Tokens) -> "TermBags":
-        terms = words.respelled(plain_spellings(words.vocabulary))
-        slots = word_hashes(terms.vocabulary).view(np.int64) % TERM_SLOTS
-        term_bytes = pc.binary_length(terms.vocabulary).to_numpy()
-        return cls(*terms.frequencies(), terms.lengths(), slots, term_bytes)
-
-    def leading_slots(self) -> np.ndarray:
-        """Each text's most telling term, judged without the corpus: long and repeated."""
-        length = np.clip(self.term_bytes - 3, 0, 8)
-        merit = np.minimum(self.count, 4) * length[self.code]
-        best = np.zeros(len(self.words), np.int64)
-        np.maximum.at(best, self.row, merit * TERM_SLOTS + self.slots[self.code])
-        return best % TERM_SLOTS
+    That is its most telling term as far as the text alone can say: long and repeated.
+    """
+    rows = np.repeat(np.arange(len(terms.bounds) - 1), np.diff(terms.bounds))
+    telling = np.clip(terms.ends - terms.starts - 3, 0, 8) << SLOT_BITS | terms.hashes(SLOT_BITS)
+    row, telling, count = pair_counts(rows, telling)
+    slots = telling & TERM_SLOTS - 1
+    merit = np.minimum(count, 4) * (telling >> SLOT_BITS)
+    best = np.zeros(len(terms.bounds) - 1, np.int64)
+    np.maximum.at(best, row, merit << SLOT_BITS | slots)
+    return slots, best & TERM_SLOTS - 1
 
 
 class ShardIndex:
     """The inverted index of one shard, with the BM25 weight of each posting."""
 
-    def __init__(self, terms: TermBags, statistics: CorpusStatistics, query_terms: int):
-        holders = np.bincount(terms.code, minlength=len(terms.slots))
+    def __init__(
+        self, terms: Terms, tokens: Tokens, statistics: CorpusStatistics, query_terms: int
+    ):
+        row, code, count = tokens.frequencies()
+        holders = np.bincount(code, minlength=len(tokens.vocabulary))
         holders[holders == 1] = 0
-        shared = holders[terms.code] > 0
-        row, self._terms, count = terms.row[shared], terms.code[shared], terms.count[shared]
-        damping = K1 * (1 - B + B * terms.words / statistics.mean_words)
-        rarity = statistics.rarity[terms.slots]
+        shared = np.flatnonzero(holders[code])
+        row, self._terms, count = row[shared], code[shared], count[shared]
+        damping = K1 * (1 - B + B * tokens.lengths() / statistics.mean_words)
+        example = np.empty(len(holders), np.int64)
+        example[tokens.codes] = np.arange(len(tokens.codes))
+        distinct = terms._replace(starts=terms.starts[example], ends=terms.ends[example])
+        rarity = statistics.rarity[distinct.hashes(SLOT_BITS)]
         self._weights = rarity[self._terms] * count * (K1 + 1) / (count + damping[row])
-        self._own = list(pairwise(np.searchsorted(row, np.arange(len(terms.words) + 1)).tolist()))
+        self._own = list(pairwise(np.searchsorted(row, np.arange(len(tokens.bounds))).tolist()))
         by_term = np.sort(self._terms << 32 | np.arange(len(row))) & 0xFFFFFFFF
         self._posted_rows, self._posted_weights = row[by_term], self._weights[by_term]
         self._first_posting, self._holders = bounds_of(holders), holders
@@ -191,7 +178,8 @@ class ShardIndex:
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for the seed's query."""
         own = slice(*self._own[seed])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[: self._query_terms]]
+        by_weight = np.argsort(-self._weights[own], kind="stable")
+        query = self._terms[own][by_weight[: self._query_terms]]
         postings = ranges(self._first_posting[query], self._holders[query])
         rows, weights = self._posted_rows[postings], self._posted_weights[postings]
         return np.bincount(rows, weights, len(self._own))

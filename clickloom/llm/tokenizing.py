@@ -1,20 +1,63 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
+"""Texts as terms, and token ids from a ``tokenizers`` file with each term encoded only once."""
 
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm.batches import Tokens, list_array
+from clickloom.llm.batches import GOLDEN, MIX_1, Tokens, bounds_of, list_array, raw_bytes
 
 MAX_CACHE_BYTES = 48 << 20
-TEXTS_PER_CALL = 2048
+TEXTS_PER_CALL = 256
+TERMS_PER_LINE = 128
 ID_LISTS = pa.list_(pa.uint32())
 
-# A tokenizer may be applied word by word if that gives the same ids for this text.
-PROBE = "  It's 12 o'clock,\n\n\tsaid Zoë .  Naïve ́ x\r\n"
+# A tokenizer is applied term by term only if that gives the same ids for this text.
+PROBE = "  It's 12 o'clock,\n\n\tsaid Zoe..  Naïve, ́ x.1\r\n"
+
+
+class Terms(NamedTuple):
+    """Texts with A-Z lower-cased, cut at white space and between a letter and a comma or period.
+
+    Term ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds`` say which terms each text has.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Terms":
+        """Cut some texts."""
+        data, text_bounds = raw_bytes(pc.ascii_lower(texts))
+        solid = _is_solid(data)
+        is_stop = (data == ord(".")) | (data == ord(","))
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = (solid[:-1] != solid[1:]) | (data[:-1] - ord("a") < 26) & is_stop[1:]
+        cuts[text_bounds] = True
+        starts, ends = np.flatnonzero(solid & cuts[:-1]), np.flatnonzero(solid & cuts[1:]) + 1
+        return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
+
+    def hashes(self, bits: int) -> np.ndarray:
+        """A quick hash of each term, from its length and the eight bytes at either end."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        lengths = self.ends - self.starts
+        taken = np.minimum(lengths, 8)
+        spare = (64 - 8 * taken).view(np.uint64)
+        head, tail = eight_bytes[self.starts] << spare, eight_bytes[self.ends - taken] << spare
+        hashes = (head * MIX_1 + (tail >> spare) + lengths.view(np.uint64)) * GOLDEN
+        return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+    def tokens(self) -> Tokens:
+        """The terms as places in their exact vocabulary."""
+        buffers = bounds_of(self.ends - self.starts), self.data[_is_solid(self.data)]
+        spelled = pa.LargeStringArray.from_buffers(len(self.starts), *map(pa.py_buffer, buffers))
+        return Tokens.of(spelled, self.bounds)
 
 
 class CorpusTokenizer:
@@ -25,40 +68,83 @@ class CorpusTokenizer:
         self._tokenizer: Tokenizer | None = None
         self._forget()
 
-    def encode(self, texts: pa.Array, words: Tokens) -> pa.ListArray:
-        """The ids of each text, without special tokens; ``words`` are those of the texts."""
-        if self._encoded([PROBE]).flatten() != self._encoded(PROBE.split()).flatten():
+    def encode(self, texts: pa.Array, terms: Tokens) -> pa.ListArray:
+        """The ids of each text, with no special tokens added; ``terms`` are those of the texts."""
+        if self._tokenizer is None:
+            self._load()
+        if not self._by_term:
             return self._encoded(texts.to_pylist())
-        per_word = self._of_vocabulary(words.vocabulary.cast(pa.string())).take(words.codes)
-        bounds = per_word.offsets.to_numpy()[words.bounds]
-        return list_array(per_word.values.to_numpy(), np.diff(bounds))
+        per_term = self._of_vocabulary(terms.vocabulary.cast(pa.string())).take(terms.codes)
+        bounds = per_term.offsets.to_numpy()[terms.bounds]
+        ids = list_array(per_term.values.to_numpy(), np.diff(bounds))
+
+        # Added tokens are matched before lower-casing, so texts that may hold one are done whole.
+        if not self._holds_added_token(terms.vocabulary).any():
+            return ids
+        rows, places = np.flatnonzero(self._holds_added_token(texts)), np.arange(len(texts))
+        places[rows] = len(texts) + np.arange(len(rows))
+        return pa.concat_arrays([ids, self._encoded(texts.take(rows).to_pylist())]).take(places)
+
+    def _load(self) -> None:
+        tokenizer = self._tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added_terms = Terms.of(pa.array(added, pa.string())).tokens().vocabulary.to_pylist()
+        probe = Terms.of(pa.array([PROBE])).tokens()
+        by_term = self._encoded(probe.vocabulary.to_pylist()).take(probe.codes)
+        self._by_term = by_term.flatten() == self._encoded([PROBE]).flatten()
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._terms, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+
+    def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
+        holds, lowered = np.zeros(len(texts), bool), pc.ascii_lower(texts)
+        for term in self._added_terms:
+            holds |= pc.match_substring(lowered, term).to_numpy(zero_copy_only=False)
+        return holds
 
     def _of_vocabulary(self, vocabulary: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+        if self._terms.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._forget()
         # Looking the cache up in the vocabulary builds the smaller of the two hash tables.
-        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        found = pc.index_in(self._terms, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = vocabulary.take(unknown)
-        new_ids = self._encoded(new_words.to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        is_word = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        words, others = (np.flatnonzero((places < 0) & kind) for kind in (is_word, ~is_word))
+        unknown = np.concatenate([words, others])
+        places[unknown] = len(self._terms) + np.arange(len(unknown))
+        new_terms = vocabulary.take(unknown)
+        spelled = new_terms.to_numpy(zero_copy_only=False).tolist()
+        new_ids = self._of_words(spelled[: len(words)]), self._encoded(spelled[len(words) :])
+        self._terms = pa.concat_arrays([self._terms, new_terms])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
+    def _of_words(self, words: list[str]) -> pa.ListArray:
+        """Lines of words encode twice as fast as single ones, and word-final ids part them."""
+        starts = range(0, len(words), TERMS_PER_LINE)
+        lines = [" ".join(words[start : start + TERMS_PER_LINE]) for start in starts]
+        ids = self._encoded(lines).flatten().to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encoded(words)
+        return list_array(ids, np.diff(ends, prepend=-1))
+
     def _encoded(self, texts: list[str]) -> pa.ListArray:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         parts = [pa.array([], ID_LISTS)]
         for start in range(0, len(texts), TEXTS_PER_CALL):
             some = texts[start : start + TEXTS_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
         return pa.concat_arrays(parts)
+
+
+def _is_solid(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is anything but ASCII white space."""
+    return (data != 0x20) & (data - 0x09 > 0x0D - 0x09)

@@ -10,9 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from clickloom.llm import tokenizing
-from clickloom.llm.batches import split_words
-from clickloom.llm.packing import ShardIndex, TermBags, corpus_statistics, pack_by_retrieval
+from clickloom.llm.packing import ShardIndex, corpus_statistics, pack_by_retrieval
 from clickloom.llm.queries import packed_pieces, with_checksums
+from clickloom.llm.tokenizing import Terms
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
@@ -27,7 +27,7 @@ def test_ids_are_those_of_the_whole_text(monkeypatch, name, cache_bytes):
     pieces = [*"aZsé1 \n.,'!<|≯́\xa0Σİ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
     noise = ["".join(rng.choices(pieces, k=12)) for _ in range(3000)]
     for texts in (ODD_TEXTS[1:], noise, [prose(1, 50), *noise[::2]], [""]):
-        found = cached.encode(pa.array(texts), split_words(pa.array(texts))).to_pylist()
+        found = cached.encode(pa.array(texts), Terms.of(pa.array(texts)).tokens()).to_pylist()
         assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -35,11 +35,12 @@ def test_scores_are_bm25_with_statistics_of_the_whole_corpus(spark):
     shard = ["Cats, cats and dogs", "dogs and birds and fish", "cats", "nothing shared"]
     corpus = [*shard, "and elsewhere", "and so on"]
     statistics = corpus_statistics(documents(spark, enumerate(corpus)))
-    index = ShardIndex(TermBags.of(split_words(pa.array(shard))), statistics, query_terms=32)
+    terms = Terms.of(pa.array(shard))
+    index = ShardIndex(terms, terms.tokens(), statistics, query_terms=32)
 
     def weight(holders: int, count: int, length: int) -> float:
         rarity = math.log(1 + (6 - holders + 0.5) / (holders + 0.5))
-        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / (17 / 6)))
+        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / 3))
 
     expected = [weight(2, 1, 5) + weight(4, 2, 5), weight(2, 1, 1), 0]
     assert index.scores(0)[1:] == pytest.approx(expected)
