@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 # A leaf holds at least this many times the square root of the training rows. In small leaves a
 # single heavily weighted click decides the value, and the model scores worse than its best feature.
 LEAF_SIZE_FACTOR = 4
-FIRST_FIT_PATIENCES = 3
+FIRST_FIT_PATIENCES = 4
 ROUNDS_PER_SCAN = 50
 LOG_EVERY = 100
 
