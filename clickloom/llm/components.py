@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from clickloom.operators.skew import lookup
 from clickloom.sources.workspace import materialize
 
+MIN_TASKS = 4
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every linked node but the roots.
@@ -13,19 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids. The steps needed grow with the logarithm of a
     component's size, and no step gathers the neighbours of a node.
     """
-    edges = _downward(links)
-    while not _all_stars(edges):
+    # Links are far fewer and smaller than documents, and need far fewer tasks.
+    tasks = MIN_TASKS + links.count() // LINKS_PER_TASK
+    edges = _downward(links, tasks)
+    while not _all_stars(edges, tasks):
         both_ways = edges.union(edges.select("root", "node"))
         larger = _with_least_neighbour(both_ways).where("root > node")
-        edges = _downward(larger.select("root", F.least("least", "node")))
+        edges = _downward(larger.select("root", F.least("least", "node")), tasks)
         moved = _with_least_neighbour(edges).selectExpr("explode(array(node, root))", "least")
-        edges = _downward(moved)
+        edges = _downward(moved, tasks)
     return edges
 
 
-def _downward(links: DataFrame) -> DataFrame:
+def _downward(links: DataFrame, tasks: int) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    return materialize(ordered.where("node != root").distinct())
+    return materialize(ordered.where("node != root").distinct().coalesce(tasks))
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -33,8 +38,8 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     return lookup(edges, least, ["node"], ["root"], "inner")
 
 
-def _all_stars(edges: DataFrame) -> bool:
+def _all_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, points)")
     degrees = ends.groupBy("id").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where("points = 1 AND edges > 1").count() == 0
+    return degrees.where("points = 1 AND edges > 1").coalesce(tasks).count() == 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.batches import gram_hashes, list_array, mixed, sliced, split_words, word_hashes
 from clickloom.llm.components import connected_components
 from clickloom.llm.expressions import text_or_empty, unused_name
+from clickloom.llm.prefix_filter import possible_links
 from clickloom.llm.scratch import working_space
 from clickloom.llm.shipping import Shipped
 from clickloom.operators.skew import lookup
@@ -74,7 +75,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Equal sets are collapsed first. Buckets are then worked off in three ever wider steps, and
     only texts not yet known to be connected are compared, so a group of near copies costs about
-    one comparison per member. The last step is exhaustive: no bucket is capped.
+    one comparison per member. No bucket is capped: the last step, an exact prefix filter, proposes
+    every remaining pair that could be a link.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Long texts count
     whole. Repeated rows get equal results, and different texts under one id share their links. A
@@ -174,12 +176,17 @@ def _link(distinct_sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
             partial(_list_shingles, size=similarity.shingle_words), "node bigint, shingles binary"
         )
     )
-    for propose in (_with_smallest_partner, _with_bucket_heads, _across_classes):
-        links = _confirmed(propose(members, similarity), sets, similarity)
+    steps = [
+        _with_smallest_partner,
+        partial(_with_bucket_heads, percent=similarity.percent),
+        partial(possible_links, sets=sets, percent=similarity.percent),
+    ]
+    while steps and not members.isEmpty():
+        links = _confirmed(steps.pop(0)(members), sets, similarity)
         if not links.isEmpty():
             roots = connected_components(links.union(roots))
-            if propose is not _across_classes:
-                members = _open_buckets(_with_class(members.select("bucket", "node", "size"), roots))
+            if steps:
+                members = _open_buckets(_with_class(members.drop("head"), roots))
     return roots
 
 
@@ -199,41 +206,19 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, heads, ["bucket"], ["node"], "inner"))
 
 
-def _with_smallest_partner(members: DataFrame, _: Similarity) -> DataFrame:
+def _with_smallest_partner(members: DataFrame) -> DataFrame:
     """One pair per node, which joins up most groups of near copies."""
     return members.where("head < node").groupBy("node").agg(F.min("head").alias("probe"))
 
 
-def _with_bucket_heads(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one pair per node and band."""
-    return _probed(members, members.where("head = node"), similarity)
-
-
-def _across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair that could still join two classes; a bucket's largest class probes nothing."""
-    members = members.where("head != node")
-    largest = materialize(
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class_id")).class_id.alias("largest"))
-    )
-    members = lookup(members, largest, ["bucket"], ["node"], "inner")
-    once = "class_id = largest OR probe < node"
-    return _probed(members, members.where("class_id != largest"), similarity, once)
-
-
-def _probed(
-    members: DataFrame, probes: DataFrame, similarity: Similarity, wanted: str = "true"
-) -> DataFrame:
-    """Each probe with the members of other classes in its bucket whose size allows a link."""
-    probes = probes.select("bucket", "node", "size", "class_id")
-    probes = materialize(probes.toDF("bucket", "probe", "probe_size", "probe_class"))
+def _with_bucket_heads(members: DataFrame, percent: int) -> DataFrame:
+    """At most one pair per node and band, where classes differ and sizes allow a link."""
+    heads = members.where("head = node").selectExpr("head", "size head_size", "class_id head_class")
     return (
-        lookup(members, probes, ["bucket"], ["node"], "inner")
-        .where(f"class_id != probe_class AND ({wanted})")
-        .where(f"100 * least(size, probe_size) >= {similarity.percent} * greatest(size, probe_size)")
-        .select("node", "probe")
+        lookup(members, heads.distinct(), ["head"], ["node"], "inner")
+        .where("class_id != head_class")
+        .where(f"100 * least(size, head_size) >= {percent} * greatest(size, head_size)")
+        .selectExpr("node", "head AS probe")
         .distinct()
     )
 

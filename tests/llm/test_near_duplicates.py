@@ -1,6 +1,7 @@
 """Circulant MinHash classes."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from clickloom.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from clickloom.llm.prefix_filter import possible_links
 from clickloom.sources.literals import small_frame
 from tests.comparison import as_rows, assert_same_rows
 from tests.llm import plain
@@ -63,11 +65,32 @@ def test_a_hot_bucket_of_barely_similar_texts_loses_no_link(strained):
     assert_matches_all_pairs(strained, [*variants, *[variants[0]] * 40], similarity)
 
 
+def test_the_prefix_filter_keeps_every_link_and_pairs_no_boilerplate(spark):
+    rng = random.Random(2)
+    dense = [set(rng.sample(range(14), rng.randrange(1, 14))) for _ in range(80)]
+    own_shares = [range(1000 * n, 1000 * n + 20 + n % 100) for n in range(1, 300)]
+    sets = dict(enumerate([*dense, *[{*range(100, 200), *own} for own in own_shares]]))
+    packed = [(n, np.array(sorted(members), np.int64).tobytes()) for n, members in sets.items()]
+    pairs = possible_links(
+        small_frame(spark, [(1, n, n // 2) for n in sets], "bucket int, node bigint, class_id int"),
+        small_frame(spark, packed, "node bigint, shingles binary"),
+        percent=80,
+    )
+    proposed = {tuple(sorted(pair)) for pair in as_rows(pairs)}
+    links = {
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if a // 2 != b // 2 and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    assert set() < links <= proposed
+    assert max(map(max, proposed)) < len(dense)
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     text = prose("text", 200)
-    rows = [(5, text), (5, text), (7, edited(text, [50])), (7, "other"), (None, text), (8, None)]
-    kept = drop_near_duplicates(cluttered(documents(spark, [*rows, (9, None)])))
-    expected = [(5, text), (7, "other"), (None, text), (8, None), (9, None)]
+    expected = [(5, text), (6, "other"), (None, text), (8, None), (9, None)]
+    dropped = [(5, text), (7, edited(text, [50])), (7, "shares its id, and so its links")]
+    kept = drop_near_duplicates(cluttered(documents(spark, [*expected, *dropped])))
     assert_same_rows(kept.select("doc_id", "text"), expected)
     assert_passes_through(kept, [])
 
