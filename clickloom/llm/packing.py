@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Tokens, bounds_of, pair_counts, ranges, sliced, text_slices
 from clickloom.llm.expressions import text_or_empty
+from clickloom.llm.scratch import prefer_small_batches
 from clickloom.llm.shipping import Shipped
 from clickloom.llm.tokenizing import CorpusTokenizer, Terms
 
@@ -55,6 +56,7 @@ def pack_by_retrieval(
     scores go to the smaller id. Repeated rows are packed as often as they occur, and rows without
     an id like any other. An empty table gives no rows, and other columns are not read.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     statistics = Shipped(docs.sparkSession, corpus_statistics(texts))
     tokenizer = Shipped(docs.sparkSession, CorpusTokenizer(tokenizer_path))
@@ -70,10 +72,10 @@ def pack_by_retrieval(
         text = shard["text"].combine_chunks()
         terms = Terms.of(text)
         tokens = terms.tokens()
-        ids = tokenizer.value.encode(text, tokens)
+        stream, sizes = _with_ends(tokenizer.value.encode(text, tokens), end_id)
+        # Arrow would keep its working memory, which the index, built in NumPy, cannot reuse.
+        pa.default_memory_pool().release_unused()
         index = ShardIndex(terms, tokens, statistics.value, query_terms)
-        stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype("<u4")
-        sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
         row, start, length = np.array(list(_fill(index, sizes.tolist(), sequence_length))).T
         place, source = bounds_of(length)[:-1], bounds_of(sizes)[row] + start
         return pa.table(
@@ -185,6 +187,12 @@ class ShardIndex:
         return np.bincount(rows, weights, len(self._own))
 
 
+def _with_ends(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All documents' ids end to end, each followed by ``end_id``, and how many each has."""
+    stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
+    return stream.astype("<u4", copy=False), ids.value_lengths().to_numpy().astype(np.int64) + 1
+
+
 def _fill(index: ShardIndex, sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
     """Row, start and length of the shard's pieces, in the order in which they fill sequences."""
     used = np.zeros(len(sizes))

@@ -1,4 +1,4 @@
-"""Keeping the disk use of a many-step operator near that of its largest step."""
+"""Keeping an operator's use of disk and memory near that of its largest step."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from clickloom.sources.workspace import ScratchScope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 @contextmanager
@@ -23,3 +24,12 @@ def working_space(spark: SparkSession) -> Iterator[ScratchScope]:
             yield scope
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send Python at most 8 MB at a time, unless the session has its own limit.
+
+    Ten thousand documents make a batch of tens of megabytes, which both sides then hold on to.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)

@@ -1,5 +1,6 @@
 """Texts as terms, and token ids from a ``tokenizers`` file with each term encoded only once."""
 
+import os
 from pathlib import Path
 from typing import NamedTuple
 
@@ -86,6 +87,8 @@ class CorpusTokenizer:
         return pa.concat_arrays([ids, self._encoded(texts.take(rows).to_pylist())]).take(places)
 
     def _load(self) -> None:
+        # Spark gives a task one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self._tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
