@@ -51,10 +51,10 @@ class Tokens(NamedTuple):
         return pair_counts(self.rows(), self.codes)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``SLICE_BYTES`` of text each. No text is cut."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``size`` bytes of text each. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
     return (slice(*run) for run in pairwise([*starts, len(texts)]))
 

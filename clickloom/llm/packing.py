@@ -6,7 +6,7 @@ its best unused neighbours fill it. The neighbour that overflows is cut, and its
 sequence, so only the last sequence of a shard has room left.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import Tokens, bounds_of, pair_counts, ranges, sliced, text_slices
+from clickloom.llm.batches import Tokens, bounds_of, pair_counts, ranges, text_slices
 from clickloom.llm.expressions import text_or_empty
 from clickloom.llm.scratch import prefer_small_batches
 from clickloom.llm.shipping import Shipped
+from clickloom.llm.tallies import tally
 from clickloom.llm.tokenizing import CorpusTokenizer, Terms
 
 # The usual BM25 constants: term-frequency saturation and length normalisation.
@@ -29,6 +30,9 @@ SLOT_BITS = 20
 TERM_SLOTS = 1 << SLOT_BITS
 # What a document costs a shard besides its text.
 ROW_BYTES = 512
+LONG_TERM_BYTES = 8
+# Scans that need no vocabulary are fastest on slices that fit the processor's cache.
+SCAN_BYTES = 1 << 18
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -63,7 +67,8 @@ def pack_by_retrieval(
 
     @F.arrow_udf("bigint")
     def shard_of(text: pa.Array, spread: pa.Array) -> pa.Array:
-        leading = np.concatenate([_slots(Terms.of(text[rows]))[1] for rows in text_slices(text)])
+        parts = (Terms.of(text[rows]) for rows in text_slices(text, SCAN_BYTES))
+        leading = np.concatenate(list(map(_leading_slots, parts)))
         first, last = statistics.value.territory[leading], statistics.value.territory[leading + 1]
         return pa.array((first + spread.to_numpy() % (last - first)) // shard_bytes)
 
@@ -107,51 +112,34 @@ class CorpusStatistics(NamedTuple):
 
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over all texts; at most ``TERM_SLOTS + 1`` rows are collected."""
+    """Count over all texts."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(counters: np.ndarray, batch: pa.RecordBatch) -> None:
         # The extra slot stands for the corpus: its documents, and its words as load.
-        holders, load = np.zeros((2, TERM_SLOTS + 1), np.int64)
-        for batch in sliced(batches):
-            terms = Terms.of(batch["text"])
-            slots, leading = _slots(terms)
-            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
-            np.add.at(holders, slots, 1)
-            np.add.at(load, leading, sizes)
-            holders[-1] += len(batch)
+        holders, load = counters.reshape(2, -1)
+        for rows in text_slices(batch["text"], SCAN_BYTES):
+            text = batch["text"][rows]
+            terms = Terms.of(text)
+            sizes = pc.binary_length(text).to_numpy().astype(np.int64) + ROW_BYTES
+            np.add.at(holders, pair_counts(terms.rows(), terms.hashes(SLOT_BITS))[1], 1)
+            np.add.at(load, _leading_slots(terms), sizes)
+            holders[-1] += len(text)
             load[-1] += len(terms.starts)
-        used = np.flatnonzero(holders | load)
-        yield pa.record_batch({"slot": used, "holders": holders[used], "load": load[used]})
-
-    totals = (
-        texts.select("text")
-        .mapInArrow(count, "slot bigint, holders bigint, load bigint")
-        .groupBy("slot")
-        .sum("holders", "load")
-        .toArrow()
-    )
-    slots, *sums = (column.to_numpy() for column in totals.columns)
-    holders, load = np.zeros((2, TERM_SLOTS + 1), np.int64)
-    holders[slots], load[slots] = sums
+
+    holders, load = tally(texts.select("text"), 2 * (TERM_SLOTS + 1), count).reshape(2, -1)
     documents = holders[-1]
     rarity = np.log((documents + 1) / (np.minimum(holders[:-1], documents) + 0.5))
     mean_words = max(load[-1] / max(documents, 1), 1.0)
     return CorpusStatistics(rarity.astype(np.float32), mean_words, bounds_of(load[:-1]))
 
 
-def _slots(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct term slots of all texts end to end, and each text's leading one.
-
-    That is its most telling term as far as the text alone can say: long and repeated.
-    """
-    rows = np.repeat(np.arange(len(terms.bounds) - 1), np.diff(terms.bounds))
-    telling = np.clip(terms.ends - terms.starts - 3, 0, 8) << SLOT_BITS | terms.hashes(SLOT_BITS)
-    row, telling, count = pair_counts(rows, telling)
-    slots = telling & TERM_SLOTS - 1
-    merit = np.minimum(count, 4) * (telling >> SLOT_BITS)
+def _leading_slots(terms: Terms) -> np.ndarray:
+    """Each text's most telling term as far as the text alone can say: its commonest long one."""
+    long = terms.only(np.flatnonzero(terms.ends - terms.starts >= LONG_TERM_BYTES))
+    row, slots, count = pair_counts(long.rows(), long.hashes(SLOT_BITS))
     best = np.zeros(len(terms.bounds) - 1, np.int64)
-    np.maximum.at(best, row, merit << SLOT_BITS | slots)
-    return slots, best & TERM_SLOTS - 1
+    np.maximum.at(best, row, count << SLOT_BITS | slots)
+    return best & TERM_SLOTS - 1
 
 
 class ShardIndex:

@@ -17,11 +17,11 @@ TERMS_PER_LINE = 128
 ID_LISTS = pa.list_(pa.uint32())
 
 # A tokenizer is applied term by term only if that gives the same ids for this text.
-PROBE = "  It's 12 o'clock,\n\n\tsaid Zoe..  Naïve, ́ x.1\r\n"
+PROBE = "  It's 12 o'clock,\n\n\tsaid Zoe..  Café! ́ x_y.1\r\n"
 
 
 class Terms(NamedTuple):
-    """Texts with A-Z lower-cased, cut at white space and between a letter and a comma or period.
+    """Texts with A-Z lower-cased, cut at white space and between a letter and punctuation.
 
     Term ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds`` say which terms each text has.
     """
@@ -36,13 +36,25 @@ class Terms(NamedTuple):
         """Cut some texts."""
         data, text_bounds = raw_bytes(pc.ascii_lower(texts))
         solid = _is_solid(data)
-        is_stop = (data == ord(".")) | (data == ord(","))
+        is_letter = data - ord("a") < 26
+        is_stop = (data < 0x80) & ~is_letter & (data - ord("0") > 9)
+        # In UTF-8, 0xC3 opens the accented Latin-1 letters, and the signs × and ÷.
+        is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & 0x1F != 0x17)
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = (solid[:-1] != solid[1:]) | (data[:-1] - ord("a") < 26) & is_stop[1:]
+        cuts[1:-1] = (solid[:-1] != solid[1:]) | is_letter[:-1] & is_stop[1:]
         cuts[text_bounds] = True
         starts, ends = np.flatnonzero(solid & cuts[:-1]), np.flatnonzero(solid & cuts[1:]) + 1
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
+    def rows(self) -> np.ndarray:
+        """The text that each term belongs to."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def only(self, places: np.ndarray) -> "Terms":
+        """The texts with just the terms at some ascending places."""
+        bounds = np.searchsorted(places, self.bounds)
+        return Terms(self.data, self.starts[places], self.ends[places], bounds)
+
     def hashes(self, bits: int) -> np.ndarray:
         """A quick hash of each term, from its length and the eight bytes at either end."""
         padded = np.append(self.data, np.zeros(8, np.uint8))

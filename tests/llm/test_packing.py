@@ -24,7 +24,7 @@ def test_ids_are_those_of_the_whole_text(monkeypatch, name, cache_bytes):
     monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", cache_bytes)
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(0)
     cached, whole = tokenizing.CorpusTokenizer(path), Tokenizer.from_file(path)
-    pieces = [*"aZsé1 \n.,'!<|≯́\xa0Σİ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = [*"aZséÉ×÷_\x1c1 \n.,'!<|≯́\xa0Σİ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
     noise = ["".join(rng.choices(pieces, k=12)) for _ in range(3000)]
     for texts in (ODD_TEXTS[1:], noise, [prose(1, 50), *noise[::2]], [""]):
         found = cached.encode(pa.array(texts), Terms.of(pa.array(texts)).tokens()).to_pylist()
