@@ -92,7 +92,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids."""
-    return with_checksums(pack(tables.documents(spark, data_dir), tokenizer_dir))
+    return with_checksums(pack(tables.documents(spark, data_dir), tokenizer_dir)).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +155,6 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+    """Packed pieces with the CRC-32 of their ids."""
     source = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return pieces.selectExpr(*source, "sequence_id", "offset")
+    return pieces.selectExpr(*source, "sequence_id", "offset", "ids")
