@@ -213,9 +213,10 @@ def _with_smallest_partner(members: DataFrame) -> DataFrame:
 
 def _with_bucket_heads(members: DataFrame, percent: int) -> DataFrame:
     """At most one pair per node and band, where classes differ and sizes allow a link."""
-    heads = members.where("head = node").selectExpr("head", "size head_size", "class_id head_class")
+    heads = members.where("head = node").select("bucket", "size", "class_id")
+    heads = materialize(heads.toDF("bucket", "head_size", "head_class"))
     return (
-        lookup(members, heads.distinct(), ["head"], ["node"], "inner")
+        lookup(members, heads, ["bucket"], ["node"], "inner")
         .where("class_id != head_class")
         .where(f"100 * least(size, head_size) >= {percent} * greatest(size, head_size)")
         .selectExpr("node", "head AS probe")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import list_array, raw_bytes
+from clickloom.llm.tallies import tally
 from clickloom.operators.skew import lookup
 from clickloom.sources.workspace import materialize
 
@@ -83,13 +84,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _frequencies(sets: DataFrame) -> np.ndarray:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FREQUENCY_SLOTS, np.int64)
-        for batch in batches:
-            np.add.at(counts, raw_bytes(batch["shingles"])[0].view(np.int64) % FREQUENCY_SLOTS, 1)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
+    def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.add.at(counts, raw_bytes(batch["shingles"])[0].view(np.int64) % FREQUENCY_SLOTS, 1)
 
-    totals = sets.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").sum("n").toArrow()
-    frequencies = np.zeros(FREQUENCY_SLOTS, np.float32)
-    frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
-    return frequencies
+    return tally(sets, FREQUENCY_SLOTS, count).astype(np.float32)
