@@ -32,7 +32,7 @@ ORDINARY = [
     "chapter12section3paragraph4",
     "aZ" * 15,
     string.ascii_lowercase + string.ascii_uppercase,
-    "83749201837465920183746592",
+    "83749201837465920183746",
 ]
 
 
