@@ -7,6 +7,7 @@ units are broadcast; all others reach their texts through a join, which then has
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ BOUNDARY_BYTE = 0xFF
 END_WORD = " "
 UNIGRAM_PRIOR = 0.1
 MAX_BROADCAST_UNIT_BYTES = 64
+LEVELS_PER_DOUBLING = 8
 
 KEY = ["doc_id", "text_hash", "learn"]
 
@@ -125,15 +127,19 @@ def _count_units(texts: DataFrame, split: Splitter, unit_type: str) -> DataFrame
     )
 
 
+def _commonest(model: DataFrame, at_most: int) -> pa.Table:
+    """The most frequent short units. A histogram of the counts says where to cut, with no sort."""
+    short = model.where(F.octet_length(F.col("unit").cast("string")) <= MAX_BROADCAST_UNIT_BYTES)
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2("seen"))
+    sizes = dict(sorted(short.groupBy(level).count().collect(), reverse=True))
+    fitting = [own for own, total in zip(sizes, accumulate(sizes.values())) if total <= at_most]
+    return short.where(level.isin(fitting)).toArrow().combine_chunks()
+
+
 def _sum_scores(texts: DataFrame, split: Splitter, model: DataFrame, head_size: int) -> DataFrame:
     """Per distinct row: ``copies``, ``units``, how many were ``known`` and their ``score``."""
     model = model.selectExpr("unit", "seen", "bigint(learned > 0) AS known", "score")
-    commonest = (
-        model.where(F.octet_length(F.col("unit").cast("string")) <= MAX_BROADCAST_UNIT_BYTES)
-        .orderBy(F.desc("seen"), "unit")
-        .limit(head_size)
-    )
-    head = texts.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+    head = texts.sparkSession.sparkContext.broadcast(_commonest(model, head_size))
 
     def score_head(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, score = (np.append(head.value[name].to_numpy(), 0) for name in ("known", "score"))
