@@ -1,6 +1,9 @@
 """Turning scores into click rates with a monotone step function (isotonic regression)."""
 
-from pyspark.ml.regression import IsotonicRegression
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,28 +11,30 @@ from clickloom.evaluation.scores import UPSTREAM_SCORE, labelled_scores
 from clickloom.functions.values import number_or_zero
 from clickloom.operators.running import largest, running, smallest
 from clickloom.operators.search import with_count_below
+from clickloom.session import parallelism
 from clickloom.sources.inputs import TEST, TRAIN, Inputs
-from clickloom.sources.literals import array_constant, small_frame
-from clickloom.sources.workspace import checkpoint, scratch_folder, store_parquet
+from clickloom.sources.literals import array_constant
+from clickloom.sources.workspace import ScratchScope, materialize, scratch_folder, store_parquet
 
 CALIBRATION = "calibration"
-STEP_SCHEMA = "score double, rate double"
+RANGES_PER_MERGE = 32
 MAX_BROADCAST_STEPS = 100_000
 
 
 def fit_calibration(scored: DataFrame) -> DataFrame:
     """The steps of the least-squares monotone map: each ``rate`` holds from its ``score`` up.
 
-    Equal scores are pooled before MLlib shuffles them, so a common score cannot swamp a task.
+    Neighbours whose rates do not rise can be pooled in any order. So equal scores are pooled first,
+    then each range of scores on its own, and then ever wider ranges, which see only the pools left.
     """
-    levels = checkpoint(
-        scored.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
-    )
-    if levels.isEmpty():
-        return small_frame(scored.sparkSession, [], STEP_SCHEMA)
-    model = IsotonicRegression(featuresCol="score", weightCol="rows").fit(levels)
-    rates = model.predictions.toArray().clip(0, 1)
-    return small_frame(scored.sparkSession, zip(model.boundaries.toArray(), rates), STEP_SCHEMA)
+    ranges = parallelism(scored.sparkSession)
+    totals = [F.sum("label").cast("bigint").alias("clicks"), F.count("*").alias("rows")]
+    with ScratchScope() as scope:
+        pools = materialize(scored.groupBy("score").agg(*totals))
+        while ranges > 1:
+            pools = materialize(_pooled(pools, ranges))
+            ranges = math.ceil(ranges / RANGES_PER_MERGE)
+        return scope.export(_pooled(pools, 1).selectExpr("score", "clicks / rows AS rate"))
 
 
 def apply_calibration(
@@ -69,3 +74,21 @@ def calibrate_scores(
     fitted = fit_calibration(labelled_scores(spark, data_dir, score_column))
     steps = store_parquet(fitted, f"{output_dir}/{CALIBRATION}")
     return apply_calibration(test.select("id1", number_or_zero(score_column).alias("score")), steps)
+
+
+def _pooled(pools: DataFrame, ranges: int) -> DataFrame:
+    """Pools merged until their rates rise within each of so many ranges of ``score``."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rising = []
+        for batch in batches:
+            for score, clicks, rows in zip(*(own.to_numpy().tolist() for own in batch.columns)):
+                while rising and rising[-1][1] * rows >= clicks * rising[-1][2]:
+                    score, earlier_clicks, earlier_rows = rising.pop()
+                    clicks, rows = clicks + earlier_clicks, rows + earlier_rows
+                rising.append((score, clicks, rows))
+        if rising:
+            yield pa.record_batch(list(map(pa.array, zip(*rising))), ["score", "clicks", "rows"])
+
+    ordered = pools.repartitionByRange(ranges, "score").sortWithinPartitions("score")
+    return ordered.mapInArrow(merge, "score double, clicks bigint, rows bigint")
