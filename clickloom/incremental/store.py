@@ -10,6 +10,7 @@ row, and a partition is rewritten in one piece once many batches have added to i
 A store has one writer at a time. No file is ever deleted; see :meth:`Store.unused_folders`.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -109,17 +110,18 @@ class Store:
         """Merge a batch and publish the result, unless it has been applied before.
 
         Batches are known by name, or by a rising number of which only the last is remembered.
+        A manifest holds only the latest name; each earlier one has a receipt file of its own.
         """
         manifest = self.manifest
         if isinstance(batch_id, int):
             is_new, mark = batch_id > manifest["last_number"], {"last_number": batch_id}
         else:
-            names = manifest["named_batches"]
-            is_new, mark = batch_id not in names, {"named_batches": [*names, batch_id]}
+            is_new, mark = not self._has_applied(batch_id), {"named_batches": [batch_id]}
         if is_new:
             change = Change(self, self._journal.version + 1)
             with ScratchScope():
                 merge(change, batch)
+            self._write_receipts()
             self._journal.publish({**manifest, **mark, "tables": change.tables})
         return is_new
 
@@ -134,6 +136,19 @@ class Store:
             if write.name not in current.get(partition, [])
         ]
 
+    def _has_applied(self, name: str) -> bool:
+        is_latest = name in self.manifest["named_batches"]
+        return is_latest or files.exists(self.spark, self._receipt(name))
+
+    def _write_receipts(self) -> None:
+        """Only published names get a receipt, so a batch that died halfway never has one."""
+        for name in self.manifest["named_batches"]:
+            if not files.exists(self.spark, self._receipt(name)):
+                files.write_text(self.spark, self._receipt(name), name)
+
+    def _receipt(self, name: str) -> str:
+        return f"{self.folder}/receipts/{hashlib.sha256(name.encode()).hexdigest()}"
+
 
 class Change:
     """The writes of one batch, one per table. ``read`` sees the store as it was before them."""

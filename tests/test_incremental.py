@@ -76,6 +76,16 @@ def test_a_batch_counts_once_whether_it_is_interrupted_or_repeated(spark, tmp_pa
         assert stored() == [(5, "y")]
 
 
+def test_old_batch_names_are_recognised_but_not_carried_along(spark, tmp_path):
+    def apply(batch_id):
+        return Store(spark, str(tmp_path)).apply(batch_id, spark.range(0), lambda *_: None)
+
+    batch_ids = ["a", "2024/01/02 é", 0, "", "b"]
+    assert all(map(apply, batch_ids))
+    assert not any(map(apply, batch_ids))
+    assert Store(spark, str(tmp_path)).manifest["named_batches"] == ["b"]
+
+
 def test_catalog_edits_may_arrive_in_any_order(spark, tmp_path):
     batches = [
         [("7", 5.0, "old", None, None, 1), ("x", 1.0, "no key", None, None, 9)],
