@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.expressions import let, running_sum, text_or_empty, unused_name, with_fields
+from clickloom.operators.skew import lookup
 from clickloom.sources.workspace import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A Bloom filter has at most this many 64-bit blocks, so it can be broadcast for any benchmark.
+FILTER_BLOCKS = 1 << 21
+# The places in a seed from which its three bits in a block are read.
+FILTER_SHIFTS = (32, 40, 48)
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -23,7 +29,8 @@ class SpacedSeeds:
 
     An overlap is ``window`` consecutive words of an item with at most ``substitutions`` of them
     replaced. A shorter item counts as a whole, with proportionally fewer substitutions, if it has
-    ``min_item_words`` words. Benchmarks of up to ``broadcast_bytes`` of words are broadcast.
+    ``min_item_words`` words. Benchmarks of up to ``broadcast_bytes`` of words are broadcast. Of a
+    larger one only a Bloom filter is, and the seeds that pass it are joined with hot keys salted.
     """
 
     window: int = 13
@@ -78,6 +85,15 @@ def find_contamination(
     return with_fields(joined, verdict).drop(row, found)
 
 
+def possible_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """All probes whose ``seed`` is in the index, and a few others; no probe is shuffled for it."""
+    block = F.pmod("seed", F.lit(FILTER_BLOCKS)).alias("block")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in FILTER_SHIFTS)
+    blocks = index.groupBy(block).agg(F.expr(f"bit_or({bits}) AS marked"))
+    placed = probes.select("*", block).join(F.broadcast(blocks), "block")
+    return placed.where(f"(({bits}) & ~marked) = 0").select(*probes.columns)
+
+
 def _places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
@@ -112,11 +128,13 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
     size = items.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0] or 0
-    strategy = "broadcast" if size <= seeds.broadcast_bytes else "merge"
     index = _seed_rows(items, "item", F.col("words"), seeds.masks).toDF("item", "at", "seed")
+    probes, join = _seed_rows(texts, "row", _words(), seeds.masks), _broadcast_join
+    if size > seeds.broadcast_bytes:
+        index = materialize(index.dropna())
+        probes, join = possible_hits(probes, index), _balanced_join
     diagonals = (
-        _seed_rows(texts, "row", _words(), seeds.masks)
-        .join(index.hint(strategy), "seed")
+        join(probes, index, "seed")
         .groupBy("row", "item", F.expr("place - at").alias("shift"))
         .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
     )
@@ -127,8 +145,15 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
         F.slice("words", first + 1, F.col("last_hit") + seeds.window - first).alias("words"),
         F.least(F.size("words"), F.lit(seeds.window)).alias("window"),
     )
-    aligned = diagonals.join(items.hint(strategy), "item")
-    return aligned.groupBy("row").agg(F.collect_list(alignment))
+    return join(diagonals, items, "item").groupBy("row").agg(F.collect_list(alignment))
+
+
+def _broadcast_join(hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return hits.join(F.broadcast(table), key)
+
+
+def _balanced_join(hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return lookup(materialize(hits), table, [key], hits.columns, "inner")
 
 
 def _overlap(words: Column, alignment: Column, seeds: SpacedSeeds) -> Column:

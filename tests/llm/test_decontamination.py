@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from clickloom.llm.decontamination import SpacedSeeds, find_contamination
+from clickloom.llm.decontamination import SpacedSeeds, find_contamination, possible_hits
 from clickloom.llm.queries import benchmark_overlaps
 from clickloom.sources.literals import small_frame
 from tests.comparison import assert_same_rows
@@ -55,6 +55,21 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
     }
 
 
+def test_a_much_quoted_item_of_a_large_benchmark_is_found_everywhere(strained):
+    texts = {n: f"{prose(n, 7)} {ITEM if n % 3 == 0 else ''}" for n in range(300)}
+    items = benchmark(strained, (1, ITEM), (2, prose("unquoted", 30)), (3, None))
+    found = find_contamination(documents(strained, texts), items, SpacedSeeds(broadcast_bytes=0))
+    assert overlaps(found) == {n: [(7, 37, 30, 1)] for n in range(0, 300, 3)}
+
+
+def test_the_filter_keeps_every_hit_and_few_other_seeds(spark):
+    probes = spark.range(1_000_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = possible_hits(probes, probes.where("id < 500000"))
+    hits, others = passed.selectExpr("count_if(id < 500000)", "count_if(id >= 500000)").first()
+    assert hits == 500_000
+    assert others < 500
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     with pytest.raises(ValueError, match="would miss"):
         find_contamination(documents(spark, []), benchmark(spark), SpacedSeeds(masks=("11111",)))
