@@ -1,10 +1,12 @@
 """Properties of the query plans that matter at scale but not for the results."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from clickloom.analytics import propensity
 from clickloom.analytics.patterns import ctr_by_time_and_placement
 from clickloom.features.enrichment import build_features
 from clickloom.features.spending import customer_rfm
@@ -12,7 +14,7 @@ from clickloom.jobs import JOBS
 from clickloom.operators.skew import fits_broadcast, lookup
 from clickloom.profiling.validation import check_table
 from clickloom.serving.ranking import best_offer_per_customer
-from clickloom.sources.inputs import TRAIN, Inputs
+from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
 
 
 @pytest.fixture
@@ -101,3 +103,21 @@ def test_groups_are_trimmed_before_the_shuffle_for_a_top_list(spark, small_dir,
 @pytest.mark.parametrize("name", ["stratified_split", "time_split", "calibrate_scores"])
 def test_fitted_cuts_are_applied_without_a_shuffle(spark, small_dir, plan_of, name):
     assert "Exchange" not in plan_of(JOBS[name](spark, small_dir))
+
+
+def test_pairs_are_dealt_once_per_side_however_many_sweeps_follow(strained, small_dir):
+    with patch.object(propensity, "_deal", wraps=propensity._deal) as deal:
+        propensity.click_factors(Inputs(strained, small_dir)[EVENTS], sweeps=3)
+    assert [call.args[1] for call in deal.call_args_list] == ["id3", "id2"]
+
+
+def test_the_profile_gives_the_click_summary_without_another_scan(spark, small_dir):
+    with patch("clickloom.plans.exploration.summarize_clicks") as scan:
+        JOBS["profile_tables"](spark, small_dir)
+    scan.assert_not_called()
+
+
+def test_the_auc_report_reads_stored_times_instead_of_parsing_them(spark, small_dir, plan_of):
+    with patch("clickloom.evaluation.discrimination.auc_by_scope") as report:
+        JOBS["roc_auc"](spark, small_dir)
+    assert columns_read(plan_of(*report.call_args.args)) == {"shown_at", "score", "label"}
