@@ -2,15 +2,18 @@
 
 A mask picks some words of a short stretch and ignores the others, so its hash survives a
 substitution at an ignored place. Training and benchmark seeds are joined, and each hit is then
-checked word by word in its surroundings.
+checked in its surroundings: within the join by a byte per word, and afterwards word by word. The
+first check keeps a stock phrase of many items ("which of the following is") out of every shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.values import flag
 from clickloom.llm.expressions import let, running_sum, text_or_empty, unused_name, with_fields
 from clickloom.operators.skew import lookup
 from clickloom.sources.workspace import materialize
@@ -22,6 +25,8 @@ FILTER_BLOCKS = 1 << 21
 # The places in a seed from which its three bits in a block are read.
 FILTER_SHIFTS = (32, 40, 48)
 
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -29,15 +34,24 @@ class SpacedSeeds:
 
     An overlap is ``window`` consecutive words of an item with at most ``substitutions`` of them
     replaced. A shorter item counts as a whole, with proportionally fewer substitutions, if it has
-    ``min_item_words`` words. Benchmarks of up to ``broadcast_bytes`` of words are broadcast. Of a
-    larger one only a Bloom filter is, and the seeds that pass it are joined with hot keys salted.
+    ``min_item_words`` words. Only seeds that pass a Bloom filter are joined: with a broadcast
+    benchmark if that has up to ``broadcast_bytes`` of words, and otherwise with hot keys salted.
     """
 
     window: int = 13
     substitutions: int = 3
     masks: tuple[str, ...] = ("111011", "1101011", "1100001011")
     min_item_words: int = 8
-    broadcast_bytes: int = 4 << 20
+    broadcast_bytes: int = 2 << 20
+
+    @property
+    def reach(self) -> range:
+        """The places, counted from a seed's first, that a window around the seed may cover."""
+        return range(min(map(len, self.masks)) - self.window, self.window)
+
+    def needed(self, window: Column) -> Column:
+        """How many words must agree in a window of some length."""
+        return window - F.floor(window * self.substitutions / self.window)
 
     def is_lossless(self) -> bool:
         """Whether some mask fits between the substitutions of a window, wherever they fall."""
@@ -85,6 +99,28 @@ def find_contamination(
     return with_fields(joined, verdict).drop(row, found)
 
 
+def seed_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds, join: Join) -> DataFrame:
+    """``row``, ``place``, ``item`` and ``at``: equal seeds with enough agreeing words around them.
+
+    ``texts`` has ``row`` and ``text``, and ``items`` has ``item`` and ``words``. Every hit that
+    lies within an overlap is kept, since equal words have equal bytes.
+    """
+    place, window = F.col("place"), F.least(F.size("hashes"), F.lit(seeds.window))
+    around = F.array(*[(F.get("hashes", place + n) % 128).cast("tinyint") for n in seeds.reach])
+    index = materialize(
+        _seed_rows(items, "item", F.col("words"), seeds.masks)
+        .where(F.isnotnull("seed"))
+        .select("item", "seed", place, around, seeds.needed(window))
+        .toDF("item", "seed", "at", "around_item", "needed")
+    )
+    probes = possible_hits(_seed_rows(texts, "row", _words(), seeds.masks), index)
+    probes = probes.select("row", "seed", "place", around.alias("around"))
+    own, other = F.col("around"), F.col("around_item")
+    agrees = F.array(*[flag(own[n] == other[n]) for n in range(len(seeds.reach))])
+    hits = join(probes, index, "seed").where(F.size(F.array_remove(agrees, 0)) >= F.col("needed"))
+    return hits.select("row", "place", "item", "at")
+
+
 def possible_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
     """All probes whose ``seed`` is in the index, and a few others; no probe is shuffled for it."""
     block = F.pmod("seed", F.lit(FILTER_BLOCKS)).alias("block")
@@ -103,7 +139,7 @@ def _words() -> Column:
 
 
 def _seed_rows(texts: DataFrame, key: str, words: Column, masks: tuple[str, ...]) -> DataFrame:
-    """``key``, ``place`` and ``seed`` for every mask at every place where it fits."""
+    """``key``, the words' ``hashes``, ``place`` and ``seed``, null where a mask does not fit."""
     hashes, place = F.col("hashes"), F.col("place")
     per_mask = [
         F.when(
@@ -115,7 +151,7 @@ def _seed_rows(texts: DataFrame, key: str, words: Column, masks: tuple[str, ...]
     return (
         texts.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size(hashes))))
-        .select(key, "place", F.explode(F.array(*per_mask)).alias("seed"))
+        .select(key, "hashes", "place", F.explode(F.array(*per_mask)).alias("seed"))
     )
 
 
@@ -128,13 +164,9 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
     size = items.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0] or 0
-    index = _seed_rows(items, "item", F.col("words"), seeds.masks).toDF("item", "at", "seed")
-    probes, join = _seed_rows(texts, "row", _words(), seeds.masks), _broadcast_join
-    if size > seeds.broadcast_bytes:
-        index = materialize(index.dropna())
-        probes, join = possible_hits(probes, index), _balanced_join
+    join = _broadcast_join if size <= seeds.broadcast_bytes else _balanced_join
     diagonals = (
-        join(probes, index, "seed")
+        seed_hits(texts, items, seeds, join)
         .groupBy("row", "item", F.expr("place - at").alias("shift"))
         .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
     )
@@ -158,8 +190,7 @@ def _balanced_join(hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def _overlap(words: Column, alignment: Column, seeds: SpacedSeeds) -> Column:
     """The agreeing words from the first to the last window with few enough substitutions."""
-    window = alignment.window
-    needed = window - F.floor(window * seeds.substitutions / seeds.window)
+    window, needed = alignment.window, seeds.needed(alignment.window)
 
     def passing_window_ends(sums: Column) -> Column:
         def end_if_passing(total: Column, end: Column) -> Column:

@@ -70,6 +70,15 @@ def text_counts(text: str | None) -> tuple:
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def overlaps(own: list[str], item: list[str]) -> bool:
+    """Whether at least 10 of 13 aligned words agree anywhere."""
+    return any(
+        sum(a == b for a, b in zip(own[start : start + 13], item[at:])) >= 10
+        for start in range(len(own))
+        for at in range(len(item))
+    )
+
+
 def kept_words(texts: dict[int, str | None], window: int) -> dict[int, list[str]]:
     seen, kept = set(), {}
     for doc_id in sorted(texts):

@@ -1,12 +1,14 @@
 """Benchmark overlaps by spaced seeds."""
 
+import random
 import re
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from clickloom.llm.decontamination import SpacedSeeds, find_contamination, possible_hits
+from clickloom.llm.decontamination import SpacedSeeds, find_contamination, possible_hits, seed_hits
 from clickloom.llm.queries import benchmark_overlaps
 from clickloom.sources.literals import small_frame
 from tests.comparison import assert_same_rows
@@ -62,6 +64,29 @@ def test_a_much_quoted_item_of_a_large_benchmark_is_found_everywhere(strained):
     assert overlaps(found) == {n: [(7, 37, 30, 1)] for n in range(0, 300, 3)}
 
 
+def test_chance_overlaps_in_a_tiny_vocabulary_are_those_of_brute_force(spark):
+    rng = random.Random(0)
+    items = [rng.choices("abc", k=length) for length in (13, 17, 24)]
+    texts = [rng.choices("abc", k=rng.randrange(60)) for _ in range(400)]
+    expected = {n for n, own in enumerate(texts) for item in items if plain.overlaps(own, item)}
+    assert 50 < len(expected) < 350
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, benchmark(spark, *enumerate(map(" ".join, items))))
+    assert set(overlaps(found)) == expected
+
+
+def test_a_phrase_that_all_items_and_texts_share_pairs_none_of_them(spark):
+    def question(name: str) -> str:
+        return "which of the following is true " + " ".join(f"{name}w{n}" for n in range(12))
+
+    rows = [(n, question(f"item{n}")) for n in range(100)]
+    items = benchmark(spark, *rows).select("item_id", F.split("text", " ")).toDF("item", "words")
+    texts = {n: question(f"text{n}") for n in range(100)} | {100: question("item7")}
+    docs = documents(spark, texts).withColumnRenamed("doc_id", "row")
+    hits = seed_hits(docs, items, SpacedSeeds(), lambda left, right, key: left.join(right, key))
+    assert_same_rows(hits.select("row", "item").distinct(), [(100, 7)])
+
+
 def test_the_filter_keeps_every_hit_and_few_other_seeds(spark):
     probes = spark.range(1_000_000).selectExpr("id", "xxhash64(id) AS seed")
     passed = possible_hits(probes, probes.where("id < 500000"))
