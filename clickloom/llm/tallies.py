@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.llm.batches import list_array
+from clickloom.session import parallelism
 
-BLOCKS = 64
+MIN_BLOCKS = 64
 BLOCK_SCHEMA = "block bigint, slots array<int>, counts array<bigint>"
 
 
@@ -18,8 +19,10 @@ def tally(
     """``size`` counters, after ``add`` has counted every batch of ``rows`` into them.
 
     Each task counts its own rows, and the tasks' tables are summed block by block, so what is
-    collected is one table however many tasks there are.
+    collected is one table however many tasks there are. The blocks grow in number with the
+    cluster, so that the summing is spread as widely as the counting.
     """
+    block_count = max(MIN_BLOCKS, parallelism(rows.sparkSession))
 
     def counting(update: Callable[[np.ndarray, pa.RecordBatch], None]) -> Callable:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +30,7 @@ def tally(
             for batch in batches:
                 update(counts, batch)
             slots = np.flatnonzero(counts)
-            blocks, lengths = np.unique(slots * BLOCKS // size, return_counts=True)
+            blocks, lengths = np.unique(slots * block_count // size, return_counts=True)
             lists = [list_array(part, lengths) for part in (slots.astype(np.int32), counts[slots])]
             yield pa.record_batch([blocks, *lists], ["block", "slots", "counts"])
 
