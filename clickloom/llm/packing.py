@@ -31,6 +31,7 @@ TERM_SLOTS = 1 << SLOT_BITS
 # What a document costs a shard besides its text.
 ROW_BYTES = 512
 LONG_TERM_BYTES = 8
+ID_BYTES = 4
 # Scans that need no vocabulary are fastest on slices that fit the processor's cache.
 SCAN_BYTES = 1 << 18
 
@@ -99,6 +100,30 @@ def pack_by_retrieval(
     return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
+    """One row per ``sequence_id`` of :func:`pack_by_retrieval`, as a trainer reads it.
+
+    ``ids`` holds the sequence's ``n_tokens`` ids and then ``pad_id`` up to ``sequence_length``.
+    ``doc_ids`` and ``lengths`` list its pieces in order, so that attention can be kept within each;
+    a piece without an id is listed as null. No pieces give no rows. A sequence longer than
+    ``sequence_length`` is an error, never cut.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), in_order.alias("parts")
+    )
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
+    padded = F.rpad(joined, ID_BYTES * sequence_length, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    too_long = F.raise_error(f"a sequence holds more than {sequence_length} tokens")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.when(F.col("n_tokens") <= sequence_length, padded).otherwise(too_long).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
+    )
+
+
 class CorpusStatistics(NamedTuple):
     """What BM25 and the choice of shards need to know about the whole corpus.
 

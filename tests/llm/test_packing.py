@@ -3,14 +3,21 @@
 import math
 import os
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from clickloom.llm import tokenizing
-from clickloom.llm.packing import ShardIndex, corpus_statistics, pack_by_retrieval
+from clickloom.llm.packing import (
+    ShardIndex,
+    assemble_sequences,
+    corpus_statistics,
+    pack_by_retrieval,
+)
 from clickloom.llm.queries import packed_pieces, with_checksums
 from clickloom.llm.tokenizing import Terms
 from tests.comparison import assert_same_rows, assert_same_table
@@ -83,3 +90,23 @@ def test_repeated_rows_and_rows_without_id_are_packed_too(spark, tokenizer_path)
     pieces = pack_by_retrieval(docs, tokenizer_path, 1).select("doc_id", "offset", "length")
     assert_same_rows(pieces, [(1, 0, 2), (1, 2, 2), (2, 4, 1), (None, 5, 1)])
     assert not pack_by_retrieval(docs.limit(0), tokenizer_path, 1).collect()
+
+
+def test_assembled_sequences_are_padded_and_give_the_documents_back(spark, tokenizer_path):
+    texts = {**dict(enumerate(ODD_TEXTS)), None: prose("no id", 100)}
+    pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, 1, 64)
+    restored = defaultdict(list)
+    for sequence in sorted(assemble_sequences(pieces, 49407, 64).collect()):
+        ids = list(struct.unpack("<64I", sequence.ids))
+        for doc_id, length in zip(sequence.doc_ids, sequence.lengths):
+            restored[doc_id] += ids[:length]
+            del ids[:length]
+        assert ids == [49407] * (64 - sequence.n_tokens)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert restored == {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for doc_id, text in texts.items()
+    }
+    assert not assemble_sequences(pieces.limit(0), 0).collect()
+    with pytest.raises(SparkRuntimeException, match="more than 32 tokens"):
+        assemble_sequences(pieces, 0, 32).collect()
