@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.values import quoted
@@ -32,6 +32,7 @@ from clickloom.llm.batches import (
 )
 from clickloom.llm.expressions import text_or_empty, with_fields
 from clickloom.llm.scratch import working_space
+from clickloom.sources import files
 from clickloom.sources.workspace import materialize
 
 STEM_BYTES = np.arange(3, 11)
@@ -145,6 +146,31 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return with_fields(docs, predict(text_or_empty()))
 
 
+def save_chain(spark: SparkSession, chain: ClassifierChain, path: str) -> None:
+    """Write a chain as one JSON file, so that corpora without labels can be scored with it."""
+    links = [
+        {name: np.asarray(value).tolist() for name, value in link._asdict().items()}
+        for link in chain.links
+    ]
+    content = {"categories": chain.categories, "features": chain.features.tolist(), "links": links}
+    files.write_json(spark, path, content)
+
+
+def load_chain(spark: SparkSession, path: str) -> ClassifierChain:
+    """The chain that :func:`save_chain` wrote; it gives exactly the same probabilities."""
+    saved = files.read_json(spark, path)
+    links = [
+        Link(
+            np.array(link["columns"], np.int64),
+            np.array(link["weights"]),
+            np.array(link["chain_weights"]),
+            link["intercept"],
+        )
+        for link in saved["links"]
+    ]
+    return ClassifierChain(tuple(saved["categories"]), np.array(saved["features"], np.int64), links)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings
 ) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import tables, toxicity
 from clickloom.llm.queries import judge_toxicity, toxicity_verdicts
-from clickloom.llm.toxicity import ChainSettings, fit_chain, score_categories
+from clickloom.llm.toxicity import (
+    ChainSettings,
+    fit_chain,
+    load_chain,
+    save_chain,
+    score_categories,
+)
 from clickloom.sources.literals import small_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_passes_through, cluttered, documents, prose
@@ -47,6 +53,13 @@ def test_the_last_link_leans_on_the_earlier_ones(chain):
     assert (chain.links[-1].chain_weights > 0).all()
 
 
+def test_a_saved_chain_scores_exactly_as_before(spark, chain, tmp_path):
+    save_chain(spark, chain, f"{tmp_path}/chain.json")
+    docs = documents(spark, {n: example(n)[0] for n in range(1000, 1050)})
+    again = score_categories(docs, load_chain(spark, f"{tmp_path}/chain.json"))
+    assert sorted(again.collect()) == sorted(score_categories(docs, chain).collect())
+
+
 def test_later_links_learn_from_out_of_fold_predictions(training, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
