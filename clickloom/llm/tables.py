@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+NAMES = ("documents", "labels", "benchmark")
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
