@@ -13,7 +13,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.values import flag
 from clickloom.llm.expressions import let, running_sum, text_or_empty, unused_name, with_fields
 from clickloom.operators.skew import lookup
 from clickloom.sources.workspace import materialize
@@ -106,18 +105,21 @@ def seed_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds, join: Join
     lies within an overlap is kept, since equal words have equal bytes.
     """
     place, window = F.col("place"), F.least(F.size("hashes"), F.lit(seeds.window))
-    around = F.array(*[(F.get("hashes", place + n) % 128).cast("tinyint") for n in seeds.reach])
+    around = F.array(*[_byte(F.get("hashes", place + n)) for n in seeds.reach])
     index = materialize(
         _seed_rows(items, "item", F.col("words"), seeds.masks)
         .where(F.isnotnull("seed"))
         .select("item", "seed", place, around, seeds.needed(window))
         .toDF("item", "seed", "at", "around_item", "needed")
     )
-    probes = possible_hits(_seed_rows(texts, "row", _words(), seeds.masks), index)
-    probes = probes.select("row", "seed", "place", around.alias("around"))
-    own, other = F.col("around"), F.col("around_item")
-    agrees = F.array(*[flag(own[n] == other[n]) for n in range(len(seeds.reach))])
-    hits = join(probes, index, "seed").where(F.size(F.array_remove(agrees, 0)) >= F.col("needed"))
+    # Generated code runs for every word of the corpus, and is only fast while it is short.
+    first = F.greatest(place + seeds.reach.start, F.lit(0))
+    probes = possible_hits(_seed_rows(texts, "row", _words(), seeds.masks), index).select(
+        "row", "seed", "place", F.slice("hashes", first + 1, len(seeds.reach)).alias("around")
+    )
+    skipped = first - place - seeds.reach.start
+    agreeing = F.filter("around", lambda word, i: _byte(word) == F.get("around_item", skipped + i))
+    hits = join(probes, index, "seed").where(F.size(agreeing) >= F.col("needed"))
     return hits.select("row", "place", "item", "at")
 
 
@@ -134,6 +136,10 @@ def _places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
 
+def _byte(word_hash: Column) -> Column:
+    return (word_hash % 128).cast("tinyint")
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 
