@@ -12,6 +12,7 @@ from clickloom.features.enrichment import build_features
 from clickloom.features.spending import customer_rfm
 from clickloom.jobs import JOBS
 from clickloom.operators.skew import fits_broadcast, lookup
+from clickloom.preprocessing.preprocessor import Preprocessor
 from clickloom.profiling.validation import check_table
 from clickloom.serving.ranking import best_offer_per_customer
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
@@ -117,6 +118,13 @@ def test_the_profile_gives_the_click_summary_without_another_scan(spark, small_d
     scan.assert_not_called()
 
 
+def test_preprocessing_reads_stored_features_instead_of_joining_again(spark, small_dir, plan_of):
+    with patch.object(Preprocessor, "fit", wraps=Preprocessor.fit) as fit:
+        JOBS["preprocess_features"](spark, small_dir)
+    _, train, test = fit.call_args.args
+    assert "Join" not in plan_of(train) + plan_of(test)
+
+
 def test_the_auc_report_reads_stored_times_instead_of_parsing_them(spark, small_dir, plan_of):
     with patch("clickloom.evaluation.discrimination.auc_by_scope") as report:
         JOBS["roc_auc"](spark, small_dir)
