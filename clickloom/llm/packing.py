@@ -1,14 +1,17 @@
 """Packing related documents into training sequences by BM25 retrieval.
 
-Term statistics come from the whole corpus. The inverted index is sharded by document, and
-documents with the same leading term share a shard. Within its shard a seed opens a sequence and
-its best unused neighbours fill it. The neighbour that overflows is cut, and its rest seeds the next
-sequence, so only the last sequence of a shard has room left.
+A seed opens a sequence, and its best unused neighbours in the whole corpus fill it. The neighbour
+that overflows is cut, and its rest seeds a later sequence unless another seed takes it first, so
+only the very last sequence has room left.
+
+Seeds are searched in blocks, each against every index shard, so the work grows with the square of
+the corpus. Texts, postings and ids stay on the executors. The order of filling is decided in one
+place, from a few numbers per document.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +19,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import Tokens, bounds_of, pair_counts, ranges, text_slices
+from clickloom.llm.batches import Tokens, bounds_of, ranges
 from clickloom.llm.expressions import text_or_empty
-from clickloom.llm.scratch import prefer_small_batches
+from clickloom.llm.retrieval import INDEX_TYPES, CorpusIndex, ShardIndex, corpus_statistics
+from clickloom.llm.scratch import prefer_small_batches, working_space
 from clickloom.llm.shipping import Shipped
-from clickloom.llm.tallies import tally
 from clickloom.llm.tokenizing import CorpusTokenizer, Terms
+from clickloom.sources.workspace import materialize
 
-# The usual BM25 constants: term-frequency saturation and length normalisation.
-K1, B = 1.2, 0.75
-# Corpus statistics are kept per hashed term, so their size is fixed whatever the vocabulary.
-SLOT_BITS = 20
-TERM_SLOTS = 1 << SLOT_BITS
 # What a document costs a shard besides its text.
 ROW_BYTES = 512
-LONG_TERM_BYTES = 8
 ID_BYTES = 4
-# Scans that need no vocabulary are fastest on slices that fit the processor's cache.
-SCAN_BYTES = 1 << 18
+# A search fetches so many neighbours in all, and at least so many for each of its seeds.
+BLOCK_NEIGHBOURS, MIN_DEPTH = 1 << 21, 512
+PIECES_PER_WRITE = 1 << 19
 
+SHARD_SCHEMA = (
+    "shard bigint, doc_ids array<bigint>, digests array<bigint>, sizes array<bigint>, "
+    + ", ".join(f"{name} binary" for name in INDEX_TYPES)
+)
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
+PLACE_COLUMNS = ["shard", "row", "start", "length", "doc_tokens", "sequence_id", "offset"]
+
+# A document's number, and the start and length of some of its tokens.
+Piece = tuple[int, int, int]
 
 
 def pack_by_retrieval(
@@ -53,27 +60,25 @@ def pack_by_retrieval(
 
     A document is its ids followed by ``end_id``, ``doc_tokens`` in all. A piece has ``length`` of
     them from ``start`` on, lies at ``offset`` of sequence ``sequence_id``, and holds them as
-    little-endian unsigned 32-bit numbers. Every id is in exactly one piece. A seed's query is its
-    ``query_terms`` weightiest terms. Shards hold about ``shard_bytes`` of text, however common a
-    term or a text is, and do not depend on the cluster or on the input's partitions.
+    little-endian unsigned 32-bit numbers. Every id is in exactly one piece. A seed's query is
+    its ``query_terms`` weightiest terms.
+
+    Index shards hold about ``shard_bytes`` of text, however common a term or a text is. What a
+    sequence holds depends neither on them nor on the cluster or the input's partitions. Sequence
+    ids rise in the order of filling, and their upper 32 bits part the output into as many shards,
+    of about equally many documents.
 
     A null text is empty and gives the end id alone. A long text spans several sequences. Equal
     scores go to the smaller id. Repeated rows are packed as often as they occur, and rows without
     an id like any other. An empty table gives no rows, and other columns are not read.
     """
-    prefer_small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    prefer_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    statistics = Shipped(docs.sparkSession, corpus_statistics(texts))
-    tokenizer = Shipped(docs.sparkSession, CorpusTokenizer(tokenizer_path))
-
-    @F.arrow_udf("bigint")
-    def shard_of(text: pa.Array, spread: pa.Array) -> pa.Array:
-        parts = (Terms.of(text[rows]) for rows in text_slices(text, SCAN_BYTES))
-        leading = np.concatenate(list(map(_leading_slots, parts)))
-        first, last = statistics.value.territory[leading], statistics.value.territory[leading + 1]
-        return pa.array((first + spread.to_numpy() % (last - first)) // shard_bytes)
+    corpus = corpus_statistics(texts)
+    statistics, tokenizer = Shipped(spark, corpus), Shipped(spark, CorpusTokenizer(tokenizer_path))
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
+    def encoded(shard: pa.Table) -> tuple[pa.Table, Terms, Tokens, np.ndarray, np.ndarray]:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         text = shard["text"].combine_chunks()
         terms = Terms.of(text)
@@ -81,23 +86,43 @@ def pack_by_retrieval(
         stream, sizes = _with_ends(tokenizer.value.encode(text, tokens), end_id)
         # Arrow would keep its working memory, which the index, built in NumPy, cannot reuse.
         pa.default_memory_pool().release_unused()
-        index = ShardIndex(terms, tokens, statistics.value, query_terms)
-        row, start, length = np.array(list(_fill(index, sizes.tolist(), sequence_length))).T
-        place, source = bounds_of(length)[:-1], bounds_of(sizes)[row] + start
+        return shard, terms, tokens, stream, sizes
+
+    def index_shard(shard: pa.Table) -> pa.Table:
+        shard, terms, tokens, _, sizes = encoded(shard)
+        index = ShardIndex.of(terms, tokens, statistics.value)
         return pa.table(
             {
-                "doc_id": shard["doc_id"].take(row),
-                "start": start,
-                "length": length,
-                "doc_tokens": sizes[row],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + place // sequence_length,
-                "offset": place % sequence_length,
-                "ids": [stream[at : at + n].tobytes() for at, n in zip(source, length)],
+                "shard": shard["shard"][:1],
+                "doc_ids": pa.array([shard["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "digests": [shard["digest"].to_numpy()],
+                "sizes": [sizes],
+                **{name: [part.tobytes()] for name, part in index._asdict().items()},
             }
         )
 
-    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    def cut_shard(shard: pa.Table, places: pa.Table) -> pa.Table:
+        # Encoding again saves storing the ids, which take more disk than the texts.
+        shard, _, _, stream, sizes = encoded(shard)
+        row, start, length = (places[name].to_numpy() for name in ("row", "start", "length"))
+        if not np.array_equal(np.bincount(row, length), sizes):
+            raise ValueError("the documents changed while they were being packed")
+        source = bounds_of(sizes)[row] + start
+        ids = [stream[at : at + n].tobytes() for at, n in zip(source, length)]
+        placed = {name: places[name] for name in PLACE_COLUMNS[2:]}
+        return pa.table({"doc_id": shard["doc_id"].take(row), **placed, "ids": ids})
+
+    count = (corpus.text_bytes + ROW_BYTES * corpus.documents) // shard_bytes + 1
+    hashed = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    sharded = hashed.withColumn("shard", F.pmod("digest", F.lit(count)))
+    by_shard = sharded.repartition(count, "shard").groupBy("shard")
+    with working_space(spark) as scope:
+        shards = materialize(by_shard.applyInArrow(index_shard, SHARD_SCHEMA))
+        tables = _places(shards, sequence_length, query_terms)
+        written = [scope.export(spark.createDataFrame(table)) for table in tables]
+    no_places = spark.range(0).select(*[F.col("id").alias(name) for name in PLACE_COLUMNS])
+    places = reduce(DataFrame.union, written, no_places)
+    return by_shard.cogroup(places.groupBy("shard")).applyInArrow(cut_shard, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -124,101 +149,76 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     )
 
 
-class CorpusStatistics(NamedTuple):
-    """What BM25 and the choice of shards need to know about the whole corpus.
-
-    With all documents lined up by leading term, those of slot ``s`` take up the bytes from
-    ``territory[s]`` to ``territory[s + 1]``.
-    """
-
-    rarity: np.ndarray
-    mean_words: float
-    territory: np.ndarray
-
-
-def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over all texts."""
-
-    def count(counters: np.ndarray, batch: pa.RecordBatch) -> None:
-        # The extra slot stands for the corpus: its documents, and its words as load.
-        holders, load = counters.reshape(2, -1)
-        for rows in text_slices(batch["text"], SCAN_BYTES):
-            text = batch["text"][rows]
-            terms = Terms.of(text)
-            sizes = pc.binary_length(text).to_numpy().astype(np.int64) + ROW_BYTES
-            np.add.at(holders, pair_counts(terms.rows(), terms.hashes(SLOT_BITS))[1], 1)
-            np.add.at(load, _leading_slots(terms), sizes)
-            holders[-1] += len(text)
-            load[-1] += len(terms.starts)
-
-    holders, load = tally(texts.select("text"), 2 * (TERM_SLOTS + 1), count).reshape(2, -1)
-    documents = holders[-1]
-    rarity = np.log((documents + 1) / (np.minimum(holders[:-1], documents) + 0.5))
-    mean_words = max(load[-1] / max(documents, 1), 1.0)
-    return CorpusStatistics(rarity.astype(np.float32), mean_words, bounds_of(load[:-1]))
-
-
-def _leading_slots(terms: Terms) -> np.ndarray:
-    """Each text's most telling term as far as the text alone can say: its commonest long one."""
-    long = terms.only(np.flatnonzero(terms.ends - terms.starts >= LONG_TERM_BYTES))
-    row, slots, count = pair_counts(long.rows(), long.hashes(SLOT_BITS))
-    best = np.zeros(len(terms.bounds) - 1, np.int64)
-    np.maximum.at(best, row, count << SLOT_BITS | slots)
-    return best & TERM_SLOTS - 1
-
-
-class ShardIndex:
-    """The inverted index of one shard, with the BM25 weight of each posting."""
-
-    def __init__(
-        self, terms: Terms, tokens: Tokens, statistics: CorpusStatistics, query_terms: int
-    ):
-        row, code, count = tokens.frequencies()
-        holders = np.bincount(code, minlength=len(tokens.vocabulary))
-        holders[holders == 1] = 0
-        shared = np.flatnonzero(holders[code])
-        row, self._terms, count = row[shared], code[shared], count[shared]
-        damping = K1 * (1 - B + B * tokens.lengths() / statistics.mean_words)
-        example = np.empty(len(holders), np.int64)
-        example[tokens.codes] = np.arange(len(tokens.codes))
-        distinct = terms._replace(starts=terms.starts[example], ends=terms.ends[example])
-        rarity = statistics.rarity[distinct.hashes(SLOT_BITS)]
-        self._weights = rarity[self._terms] * count * (K1 + 1) / (count + damping[row])
-        self._own = list(pairwise(np.searchsorted(row, np.arange(len(tokens.bounds))).tolist()))
-        by_term = np.sort(self._terms << 32 | np.arange(len(row))) & 0xFFFFFFFF
-        self._posted_rows, self._posted_weights = row[by_term], self._weights[by_term]
-        self._first_posting, self._holders = bounds_of(holders), holders
-        self._query_terms = query_terms
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the seed's query."""
-        own = slice(*self._own[seed])
-        by_weight = np.argsort(-self._weights[own], kind="stable")
-        query = self._terms[own][by_weight[: self._query_terms]]
-        postings = ranges(self._first_posting[query], self._holders[query])
-        rows, weights = self._posted_rows[postings], self._posted_weights[postings]
-        return np.bincount(rows, weights, len(self._own))
-
-
 def _with_ends(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All documents' ids end to end, each followed by ``end_id``, and how many each has."""
     stream = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
     return stream.astype("<u4", copy=False), ids.value_lengths().to_numpy().astype(np.int64) + 1
 
 
-def _fill(index: ShardIndex, sizes: list[int], capacity: int) -> Iterator[tuple[int, int, int]]:
-    """Row, start and length of the shard's pieces, in the order in which they fill sequences."""
-    used = np.zeros(len(sizes))
-    row, seed, scores, room = 0, 0, None, capacity
-    for _ in sizes:
-        used[row] = -np.inf
-        start = 0
-        while start < sizes[row]:
-            if room == capacity:
-                seed, scores = row, None
-            length = min(room, sizes[row] - start)
-            yield row, start, length
-            start, room = start + length, room - length or capacity
-        if scores is None:
-            scores = index.scores(seed)
-        row = int(np.argmax(scores + used))
+def _places(shards: DataFrame, capacity: int, query_terms: int) -> Iterator[pa.Table]:
+    """Where each piece comes from and where it goes, in tables of bounded size."""
+    listed = shards.select("shard", "doc_ids", "digests", "sizes").toArrow()
+    if not len(listed):
+        return
+    names, counts = listed["shard"].to_numpy(), pc.list_value_length(listed["sizes"]).to_numpy()
+    listed = pa.table({name: pc.list_flatten(listed[name]) for name in listed.column_names[1:]})
+    order = pc.sort_indices(listed, [("doc_ids", "ascending"), ("digests", "ascending")]).to_numpy()
+    shard, row = np.repeat(names, counts)[order], ranges(np.zeros_like(names), counts)[order]
+    sizes = listed["sizes"].to_numpy()[order]
+    numbers = dict(zip(names.tolist(), np.split(np.argsort(order), np.cumsum(counts)[:-1])))
+    sequences = _fill(CorpusIndex(shards, numbers, query_terms), sizes, capacity)
+
+    def placed() -> Iterator[tuple[int, ...]]:
+        begun = 0
+        for number, pieces in enumerate(sequences):
+            sequence_id, offset = (begun * len(names) // (len(sizes) + 1) << 32) + number, 0
+            for doc, start, length in pieces:
+                yield shard[doc], row[doc], start, length, sizes[doc], sequence_id, offset
+                begun, offset = begun + (start == 0), offset + length
+
+    rows, kind = placed(), np.dtype((np.int64, len(PLACE_COLUMNS)))
+    while len(some := np.fromiter(islice(rows, PIECES_PER_WRITE), kind)):
+        yield pa.table(list(some.T), PLACE_COLUMNS)
+
+
+def _fill(index: CorpusIndex, sizes: np.ndarray, capacity: int) -> Iterator[list[Piece]]:
+    """The pieces of each sequence.
+
+    A seed whose fetched neighbours no longer fill a sequence is searched again in a later block,
+    so each neighbour is the best of all documents that have tokens left at that moment.
+    """
+    left, total, depth = sizes.copy(), int(sizes.sum()), MIN_DEPTH
+
+    def sequence(docs: Iterable[int]) -> list[Piece]:
+        nonlocal total
+        pieces, room = [], capacity
+        for doc in docs:
+            length = min(room, int(left[doc]))
+            pieces.append((int(doc), int(sizes[doc] - left[doc]), length))
+            left[doc] -= length
+            room, total = room - length, total - length
+            if not room:
+                break
+        return pieces
+
+    while total:
+        rests_first = np.flatnonzero((left > 0) & (left < sizes)), np.flatnonzero(left == sizes)
+        seeds = np.concatenate(rests_first)[: max(BLOCK_NEIGHBOURS // depth, 1)]
+        ranked = dict(zip(seeds.tolist(), index.neighbours(seeds, left > 0, depth)))
+        filled = waiting = 0
+        for seed in ranked:
+            while left[seed]:
+                if left[seed] >= capacity:
+                    yield sequence([seed])
+                    continue
+                if seed not in ranked:
+                    break
+                near = ranked[seed]
+                docs = np.append(seed, near[(left[near] > 0) & (near != seed)])
+                if left[docs].sum() < min(capacity, total):
+                    waiting += 1
+                    break
+                pieces = sequence(docs)
+                yield pieces
+                seed, filled = pieces[-1][0], filled + 1
+        depth = depth * 2 if waiting > filled else max(depth // 2, MIN_DEPTH)

@@ -11,14 +11,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from clickloom.llm import tokenizing
-from clickloom.llm.packing import (
-    ShardIndex,
-    assemble_sequences,
-    corpus_statistics,
-    pack_by_retrieval,
-)
+from clickloom.llm import packing, tokenizing
+from clickloom.llm.packing import assemble_sequences, pack_by_retrieval
 from clickloom.llm.queries import packed_pieces, with_checksums
+from clickloom.llm.retrieval import Queries, ShardIndex, corpus_statistics
 from clickloom.llm.tokenizing import Terms
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.llm import plain
@@ -43,14 +39,54 @@ def test_scores_are_bm25_with_statistics_of_the_whole_corpus(spark):
     corpus = [*shard, "and elsewhere", "and so on"]
     statistics = corpus_statistics(documents(spark, enumerate(corpus)))
     terms = Terms.of(pa.array(shard))
-    index = ShardIndex(terms, terms.tokens(), statistics, query_terms=32)
+    index = ShardIndex.of(terms, terms.tokens(), statistics)
+    (scores,) = index.scores(Queries.of(index.terms_by_row(4, 32)), 4)
 
     def weight(holders: int, count: int, length: int) -> float:
         rarity = math.log(1 + (6 - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / 3))
 
     expected = [weight(2, 1, 5) + weight(4, 2, 5), weight(2, 1, 1), 0]
-    assert index.scores(0)[1:] == pytest.approx(expected)
+    assert scores[0, 1:] == pytest.approx(expected)
+
+
+def assert_best_neighbours(pieces: list, texts: dict[int, str]) -> None:
+    """By brute force, no document with tokens left scores above the neighbour that was taken."""
+    counts = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
+    holders = Counter(term for own in counts.values() for term in own)
+    rarity = {term: math.log((len(texts) + 1) / (n + 0.5)) for term, n in holders.items()}
+    mean_words = sum(own.total() for own in counts.values()) / len(texts)
+
+    def score(query: Counter, own: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_words)
+        return sum(rarity[term] * own[term] * 2.2 / (own[term] + damping) for term in query)
+
+    unused = set(texts)
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        if piece["offset"] == 0:
+            query = counts[piece["doc_id"]]
+        else:
+            best = max(score(query, counts[doc_id]) for doc_id in unused)
+            assert score(query, counts[piece["doc_id"]]) == pytest.approx(best)
+        if piece["start"] + piece["length"] == piece["doc_tokens"]:
+            unused.remove(piece["doc_id"])
+    assert not unused
+
+
+@pytest.mark.parametrize("short_lists", [False, True])
+def test_neighbours_are_the_best_of_all_shards(spark, tokenizer_path, monkeypatch, short_lists):
+    if short_lists:
+        monkeypatch.setattr(packing, "BLOCK_NEIGHBOURS", 160)
+        monkeypatch.setattr(packing, "MIN_DEPTH", 4)
+        monkeypatch.setattr(packing, "PIECES_PER_WRITE", 70)
+    rng, words = random.Random(0), prose("words", 150).split()
+    texts = {n: " ".join(rng.choices(words, k=rng.randrange(25))) for n in range(100)}
+    packed = pack_by_retrieval(documents(spark, texts), tokenizer_path, 1, 128, shard_bytes=10_000)
+    pieces = with_checksums(packed).toArrow().to_pylist()
+    assert_best_neighbours(pieces, texts)
+    plain.assert_whole_packing(pieces, texts, tokenizer_path, 128)
+    tokens = sum(piece["length"] for piece in pieces)
+    assert len({piece["sequence_id"] for piece in pieces}) == math.ceil(tokens / 128)
 
 
 def test_every_id_is_packed_once_and_only_one_sequence_has_room(
