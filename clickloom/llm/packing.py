@@ -54,14 +54,13 @@ def pack_by_retrieval(
     end_id: int,
     sequence_length: int = 2048,
     shard_bytes: int = 8 << 20,
-    query_terms: int = 32,
 ) -> DataFrame:
     """One row per piece of a document: where it comes from, where it goes, and its token ``ids``.
 
     A document is its ids followed by ``end_id``, ``doc_tokens`` in all. A piece has ``length`` of
     them from ``start`` on, lies at ``offset`` of sequence ``sequence_id``, and holds them as
     little-endian unsigned 32-bit numbers. Every id is in exactly one piece. A seed's query is
-    its ``query_terms`` weightiest terms.
+    all of its distinct terms.
 
     Index shards hold about ``shard_bytes`` of text, however common a term or a text is. What a
     sequence holds depends neither on them nor on the cluster or the input's partitions. Sequence
@@ -118,7 +117,7 @@ def pack_by_retrieval(
     by_shard = sharded.repartition(count, "shard").groupBy("shard")
     with working_space(spark) as scope:
         shards = materialize(by_shard.applyInArrow(index_shard, SHARD_SCHEMA))
-        tables = _places(shards, sequence_length, query_terms)
+        tables = _places(shards, sequence_length)
         written = [scope.export(spark.createDataFrame(table)) for table in tables]
     no_places = spark.range(0).select(*[F.col("id").alias(name) for name in PLACE_COLUMNS])
     places = reduce(DataFrame.union, written, no_places)
@@ -155,7 +154,7 @@ def _with_ends(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return stream.astype("<u4", copy=False), ids.value_lengths().to_numpy().astype(np.int64) + 1
 
 
-def _places(shards: DataFrame, capacity: int, query_terms: int) -> Iterator[pa.Table]:
+def _places(shards: DataFrame, capacity: int) -> Iterator[pa.Table]:
     """Where each piece comes from and where it goes, in tables of bounded size."""
     listed = shards.select("shard", "doc_ids", "digests", "sizes").toArrow()
     if not len(listed):
@@ -166,7 +165,7 @@ def _places(shards: DataFrame, capacity: int, query_terms: int) -> Iterator[pa.T
     shard, row = np.repeat(names, counts)[order], ranges(np.zeros_like(names), counts)[order]
     sizes = listed["sizes"].to_numpy()[order]
     numbers = dict(zip(names.tolist(), np.split(np.argsort(order), np.cumsum(counts)[:-1])))
-    sequences = _fill(CorpusIndex(shards, numbers, query_terms), sizes, capacity)
+    sequences = _fill(CorpusIndex(shards, numbers), sizes, capacity)
 
     def placed() -> Iterator[tuple[int, ...]]:
         begun = 0

@@ -117,11 +117,9 @@ class ShardIndex(NamedTuple):
         held, rows = holders > 0, (np.cumsum(kept) - 1).take(self.rows[postings])
         return ShardIndex(self.terms[held], holders[held], rows, self.weights[postings])
 
-    def terms_by_row(self, size: int, query_terms: int) -> pa.ListArray:
+    def terms_by_row(self, size: int) -> pa.ListArray:
         """The term hashes of each of the ``size`` rows."""
-        lengths = np.bincount(self.rows, minlength=size)
-        starts, lengths = bounds_of(lengths)[:-1], np.minimum(lengths, query_terms)
-        by_row = np.lexsort((-self.weights, self.rows))[ranges(starts, lengths)]
+        by_row, lengths = np.argsort(self.rows), np.bincount(self.rows, minlength=size)
         return list_array(np.repeat(self.terms, self.holders)[by_row].view(np.int64), lengths)
 
     def scores(self, queries: Queries, size: int) -> Iterator[np.ndarray]:
@@ -162,13 +160,12 @@ class CorpusIndex:
     ``numbers[shard]`` gives each row of a shard its number in the corpus.
     """
 
-    def __init__(self, shards: DataFrame, numbers: dict[int, np.ndarray], query_terms: int):
+    def __init__(self, shards: DataFrame, numbers: dict[int, np.ndarray]):
         self._context = shards.sparkSession.sparkContext
         # A task merges the hits of its own shards, so few tasks mean a small shuffle.
         tasks = self._context.defaultParallelism
         self._shards = shards.select("shard", *INDEX_TYPES).coalesce(tasks)
         self._numbers = Shipped(shards.sparkSession, numbers)
-        self._query_terms = query_terms
 
     def neighbours(self, seeds: np.ndarray, eligible: np.ndarray, depth: int) -> np.ndarray:
         """For each seed, the ``depth`` best of all documents in the mask ``eligible``, best first.
@@ -207,13 +204,13 @@ class CorpusIndex:
         return raw_bytes(ranked)[0].view(np.uint32).reshape(len(seeds), depth)
 
     def _queries(self, seeds: np.ndarray) -> Queries:
-        numbers, query_terms = self._numbers, self._query_terms
+        numbers = self._numbers
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for own, index in _unpacked(batches, numbers.value):
                 kept = np.isin(own, seeds)
                 if kept.any():
-                    terms = index.only(kept).terms_by_row(kept.sum(), query_terms)
+                    terms = index.only(kept).terms_by_row(kept.sum())
                     yield pa.record_batch({"seed": own[kept], "terms": terms})
 
         found = self._shards.mapInArrow(read, "seed bigint, terms array<bigint>").toArrow()

@@ -40,7 +40,7 @@ def test_scores_are_bm25_with_statistics_of_the_whole_corpus(spark):
     statistics = corpus_statistics(documents(spark, enumerate(corpus)))
     terms = Terms.of(pa.array(shard))
     index = ShardIndex.of(terms, terms.tokens(), statistics)
-    (scores,) = index.scores(Queries.of(index.terms_by_row(4, 32)), 4)
+    (scores,) = index.scores(Queries.of(index.terms_by_row(4)), 4)
 
     def weight(holders: int, count: int, length: int) -> float:
         rarity = math.log(1 + (6 - holders + 0.5) / (holders + 0.5))
@@ -89,6 +89,13 @@ def test_neighbours_are_the_best_of_all_shards(spark, tokenizer_path, monkeypatc
     assert len({piece["sequence_id"] for piece in pieces}) == math.ceil(tokens / 128)
 
 
+def test_every_term_of_a_long_seed_counts(spark, tokenizer_path):
+    rare = " ".join(f"rare{n}" for n in range(40))
+    texts = {0: f"{rare} {rare} faint", 1: rare, 2: "unrelated", 3: "faint"}
+    pieces = pack_by_retrieval(documents(spark, texts), tokenizer_path, 1).orderBy("offset")
+    assert [piece.doc_id for piece in pieces.collect()] == [0, 1, 3, 2]
+
+
 def test_every_id_is_packed_once_and_only_one_sequence_has_room(
     spark, stored, sample_texts, tokenizer_path
 ):
