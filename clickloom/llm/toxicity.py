@@ -7,7 +7,9 @@ predictions, so a link learns how far they can be trusted on unseen text.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from hashlib import sha256
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from clickloom.functions.values import quoted
 from clickloom.llm.batches import (
     bounds_of,
     byte_hash_sums,
+    list_array,
     mixed,
     pair_counts,
     plain_spellings,
@@ -38,6 +41,9 @@ from clickloom.sources.workspace import materialize
 STEM_BYTES = np.arange(3, 11)
 ENDING_BYTES = 2
 MAX_COUNT = 255
+# What each count of a feature stands for in a model.
+DAMPED = np.append(0, 1 + np.log(np.arange(1, MAX_COUNT + 1)))
+COLUMNS_PER_STEP = 128
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
@@ -46,19 +52,60 @@ MIN_EVIDENCE = 10.83
 class ChainSettings:
     """How a chain is fitted.
 
-    It learns from at most ``max_examples`` labelled documents, those whose ids hash lowest. Spark
-    screens their features down to ``features_per_category``, so the matrix that is collected has
-    at most the product of the two in bytes for each category.
+    It learns from at most ``max_examples`` labelled documents, those whose ids hash lowest. A link
+    is fitted on every feature with ``MIN_EVIDENCE`` for its category. The matrix that is collected
+    is sparse: five bytes for each such feature that an example holds.
     """
 
     max_examples: int = 30_000
-    features_per_category: int = 512
     folds: int = 4
     l1: float = 0.3
     l2: float = 0.1
     sweeps: int = 30
 
 
+@dataclass(frozen=True)
+class Counts:
+    """Sparse feature counts of ``size`` texts.
+
+    Column ``i`` has the ``rows`` and ``values`` from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    size: int
+    bounds: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return self.size
+
+    def column(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that hold a feature, and its damped count in each."""
+        own = slice(self.bounds[number], self.bounds[number + 1])
+        return self.rows[own].astype(np.intp), DAMPED.take(self.values[own])
+
+    @cached_property
+    def twins(self) -> np.ndarray:
+        """For each column, the first one that equals it, as the stems of one word often do."""
+        first: dict[bytes, int] = {}
+        digests = (
+            sha256(self.rows[at:end].tobytes() + self.values[at:end].tobytes()).digest()
+            for at, end in pairwise(self.bounds)
+        )
+        return np.array([first.setdefault(own, n) for n, own in enumerate(digests)], np.int64)
+
+    def weighted(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of damped counts times weights, over some columns."""
+        sums = np.zeros(self.size)
+        starts, lengths = self.bounds[columns], np.diff(self.bounds)[columns]
+        for first in range(0, len(columns), COLUMNS_PER_STEP):
+            part = slice(first, first + COLUMNS_PER_STEP)
+            cells = ranges(starts[part], lengths[part])
+            terms = DAMPED.take(self.values.take(cells)) * np.repeat(weights[part], lengths[part])
+            sums += np.bincount(self.rows.take(cells), terms, self.size)
+        return sums
+
+
 class Link(NamedTuple):
     """One category's model: weights for some of the chain's features and for earlier categories."""
 
@@ -67,12 +114,9 @@ class Link(NamedTuple):
     chain_weights: np.ndarray
     intercept: float
 
-    def probabilities(self, counts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def probabilities(self, counts: Counts, earlier: np.ndarray) -> np.ndarray:
         """For each row of feature counts and earlier categories' probabilities."""
-        own = counts[:, self.columns]
-        row, column = np.nonzero(own)
-        terms = _damped(own[row, column]) * self.weights[column]
-        margins = np.bincount(row, terms, len(counts)) + earlier @ self.chain_weights
+        margins = counts.weighted(self.columns, self.weights) + earlier @ self.chain_weights
         return _sigmoid(margins + self.intercept)
 
 
@@ -106,15 +150,15 @@ def fit_chain(
     """
     with working_space(docs.sparkSession):
         examples = materialize(_examples(docs, labels, categories, settings))
-        chosen = _screen(examples, len(categories), settings.features_per_category)
+        chosen = _screen(examples, len(categories))
         features = np.unique(np.concatenate(chosen))
         table = examples.mapInArrow(
             partial(_example_rows, features=features),
-            "draw bigint, labels array<double>, counts binary",
+            "draw bigint, labels array<double>, columns array<int>, counts binary",
         ).toArrow()
-    table = table.sort_by([("draw", "ascending"), ("counts", "ascending")])
-    counts = raw_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(features))
-    targets = pc.list_flatten(table["labels"]).to_numpy().reshape(len(table), len(categories))
+    order = pc.sort_indices(table["draw"]).to_numpy()
+    counts = _collected_counts(table, order, len(features))
+    targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))[order]
     fold = np.arange(len(table)) % settings.folds
 
     links, out_of_fold = [], np.empty(targets.shape)
@@ -125,8 +169,11 @@ def fit_chain(
         if place + 1 < len(chosen):
             for held in (fold == number for number in range(settings.folds)):
                 link = _fit_link(counts, columns, earlier, np.where(held, np.nan, target), settings)
-                out_of_fold[held, place] = link.probabilities(counts[held], earlier[held])
-    return ClassifierChain(tuple(categories), features, links)
+                out_of_fold[held, place] = link.probabilities(counts, earlier)[held]
+    # Scoring need not count the features to which no link gave a weight.
+    used = np.unique(np.concatenate([link.columns for link in links]))
+    links = [link._replace(columns=np.searchsorted(used, link.columns)) for link in links]
+    return ClassifierChain(tuple(categories), features[used], links)
 
 
 def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -194,7 +241,7 @@ def _examples(
 def _features(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Feature hashes (all, or ``wanted``), then row, feature and count of those in each text."""
+    """Feature hashes (all, or ``wanted``), then feature, row and count of those in each text."""
     words = split_words(texts)
     sums, bounds = byte_hash_sums(plain_spellings(words.vocabulary))
     start, end = bounds[:-1, None], bounds[1:, None]
@@ -214,31 +261,57 @@ def _features(
     per_word = present.sum(axis=1)
     repeats = per_word[words.codes]
     occurrences = codes[present.ravel()][ranges(bounds_of(per_word)[words.codes], repeats)]
-    return known.to_numpy(), *pair_counts(np.repeat(words.rows(), repeats), occurrences)
+    return known.to_numpy(), *pair_counts(occurrences, np.repeat(words.rows(), repeats))
 
 
-def _count_matrix(texts: pa.Array, features: np.ndarray) -> np.ndarray:
-    _, row, column, count = _features(texts, features)
-    counts = np.zeros((len(texts), len(features)), np.uint8)
-    counts[row, column] = np.minimum(count, MAX_COUNT)
-    return counts
+def _count_matrix(texts: pa.Array, features: np.ndarray) -> Counts:
+    _, column, row, count = _features(texts, features)
+    bounds = np.searchsorted(column, np.arange(len(features) + 1))
+    return Counts(len(texts), bounds, row, np.minimum(count, MAX_COUNT).astype(np.uint8))
 
 
 def _example_rows(
     batches: Iterable[pa.RecordBatch], features: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        counts = [row.tobytes() for row in _count_matrix(batch["text"], features)]
-        yield pa.record_batch({"draw": batch["draw"], "labels": batch["labels"], "counts": counts})
+        counts = _count_matrix(batch["text"], features)
+        column = np.repeat(np.arange(len(features), dtype=np.int32), np.diff(counts.bounds))
+        by_row, lengths = np.argsort(counts.rows), np.bincount(counts.rows, minlength=len(counts))
+        values = np.split(counts.values[by_row], np.cumsum(lengths)[:-1])
+        yield pa.record_batch(
+            {
+                "draw": batch["draw"],
+                "labels": batch["labels"],
+                "columns": list_array(column[by_row], lengths),
+                "counts": [own.tobytes() for own in values],
+            }
+        )
 
 
-def _screen(examples: DataFrame, categories: int, keep: int) -> list[np.ndarray]:
-    """Per category, the features whose presence says most about it by the G-test."""
+def _collected_counts(table: pa.Table, order: np.ndarray, width: int) -> Counts:
+    """The examples' counts by column, placed row by row so that no further copy is needed."""
+    held = [columns.values.to_numpy() for columns in table["columns"]]
+    lengths = np.zeros(width, np.int64)
+    for columns in held:
+        lengths[columns] += 1
+    bounds = bounds_of(lengths)
+    rows, values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.uint8)
+    free = bounds[:-1].copy()
+    counts = table["counts"]
+    for row, example in enumerate(order.tolist()):
+        cells = free[held[example]]
+        rows[cells], values[cells] = row, np.frombuffer(counts[example].as_py(), np.uint8)
+        free[held[example]] += 1
+    return Counts(len(table), bounds, rows, values)
+
+
+def _screen(examples: DataFrame, categories: int) -> list[np.ndarray]:
+    """Per category, all features whose presence says enough about it by the G-test, best first."""
     cells = {f"n{place}_{label}": (place, label) for place in range(categories) for label in (0, 1)}
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            features, row, code, _ = _features(batch["text"])
+            features, code, row, _ = _features(batch["text"])
             labels = batch["labels"].flatten().to_numpy(zero_copy_only=False)
             labels = labels.reshape(-1, categories)
             holders = {
@@ -264,18 +337,16 @@ def _screen(examples: DataFrame, categories: int, keep: int) -> list[np.ndarray]
         split = log_likelihood(no, yes)
         rest = log_likelihood(f"{totals[no]} - {no}", f"{totals[yes]} - {yes}")
         pooled = log_likelihood(str(totals[no]), str(totals[yes]))
-        ranked = (
-            holders.selectExpr("feature", f"2 * ({split} + {rest} - {pooled}) AS evidence")
-            .where(F.col("evidence") >= MIN_EVIDENCE)
-            .orderBy(F.desc("evidence"), "feature")
-        )
-        return np.array([row.feature for row in ranked.take(keep)], np.int64)
+        tested = holders.selectExpr("feature", f"2 * ({split} + {rest} - {pooled}) AS evidence")
+        passed = tested.where(F.col("evidence") >= MIN_EVIDENCE).toArrow()
+        ranked = passed.sort_by([("evidence", "descending"), ("feature", "ascending")])
+        return ranked["feature"].to_numpy()
 
     return [best(f"n{place}_0", f"n{place}_1") for place in range(categories)]
 
 
 def _fit_link(
-    counts: np.ndarray,
+    counts: Counts,
     columns: np.ndarray,
     earlier: np.ndarray,
     target: np.ndarray,
@@ -283,32 +354,44 @@ def _fit_link(
 ) -> Link:
     """Elastic-net logistic regression by coordinate descent, on the rows whose target is known."""
     known = ~np.isnan(target)
-    target, every_row = target[known], slice(None)
+    target, every_row = np.nan_to_num(target), slice(None)
     if not target.any():
         return Link(columns[:0], np.zeros(0), np.zeros(earlier.shape[1]), -20.0)
-    own = np.ascontiguousarray(counts[known][:, columns].T)
-    inputs = [(every_row, np.ones(len(target)))]
-    inputs += [(np.flatnonzero(column), _damped(column[column > 0])) for column in own]
-    inputs += [(every_row, column) for column in earlier[known].T]
-    weights, margins = np.zeros(len(inputs)), np.zeros(len(target))
+
+    # Equal columns share their weight evenly at the optimum, so they are fitted as one.
+    _, first, group, copies = np.unique(
+        counts.twins[columns], return_index=True, return_inverse=True, return_counts=True
+    )
+    order = np.argsort(first)
+
+    def inputs() -> Iterator[tuple[np.ndarray | slice, np.ndarray, float, float]]:
+        yield every_row, np.ones(len(target)), 0, 0
+        for column, sharing in zip(columns[first[order]].tolist(), copies[order].tolist()):
+            yield *counts.column(column), settings.l1, settings.l2 / sharing
+        yield from ((every_row, column, settings.l1, settings.l2) for column in earlier.T)
+
+    # An unknown row is held at a target and a probability of exactly 0, where it pulls no weight.
+    weights, margins = [0.0] * (1 + len(first) + earlier.shape[1]), np.where(known, 0, -np.inf)
+    errors = target - _sigmoid(margins)
     for _ in range(settings.sweeps):
-        for place, (rows, values) in enumerate(inputs):
-            predicted = _sigmoid(margins[rows])
-            curvature = (predicted * (1 - predicted)) @ values**2 + 1e-6
-            pull = curvature * weights[place] + (target[rows] - predicted) @ values
-            l1, l2 = (settings.l1, settings.l2) if place else (0, 0)
-            optimum = np.sign(pull) * max(abs(pull) - l1, 0) / (curvature + l2)
+        for place, (rows, values, l1, l2) in enumerate(inputs()):
+            error = errors[rows]
+            slope = float(error.dot(values))
+            if not weights[place] and abs(slope) <= l1:
+                continue
+            miss = np.abs(error) * values
+            curvature = float(miss.dot(values - miss)) + 1e-6
+            pull = curvature * weights[place] + slope
+            optimum = (pull - min(max(pull, -l1), l1)) / (curvature + l2)
             step = min(max(optimum - weights[place], -1), 1)
             weights[place] += step
-            margins[rows] += step * values
-    intercept, feature_weights, chain_weights = np.split(weights, [1, 1 + len(columns)])
+            margins[rows] = moved = margins[rows] + step * values
+            errors[rows] = target[rows] - _sigmoid(moved)
+    intercept, shared, chain_weights = np.split(np.array(weights), [1, 1 + len(first)])
+    feature_weights = (shared[np.argsort(order)] / copies)[group]
     used = feature_weights != 0
     return Link(columns[used], feature_weights[used], chain_weights, float(intercept[0]))
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.log(counts, dtype=np.float64)
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

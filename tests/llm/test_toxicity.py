@@ -48,6 +48,17 @@ def test_every_category_is_predicted_on_unseen_texts(chain):
     assert ((chain.probabilities(pa.array(texts)) >= 0.5) == labels).mean(axis=0).min() >= 0.99
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    rng = random.Random(0)
+    # Ideographs drawn at random: made-up words that share neither a stem nor an ending.
+    rude = [chr(0x4E00 + n) * 3 for n in rng.sample(range(4000), 200)]
+    texts = {n: f"plain words {rude[n % 200] if n < 1200 else ''}" for n in range(6000)}
+    labels = small_frame(spark, [(n, int(n < 1200)) for n in texts], "doc_id bigint, toxic int")
+    fitted = fit_chain(documents(spark, texts), labels, ["toxic"])
+    found = fitted.probabilities(pa.array([f"other {word}" for word in [*rude, "words"]]))
+    assert (found[:, 0] >= 0.5).tolist() == [True] * 200 + [False]
+
+
 def test_the_last_link_leans_on_the_earlier_ones(chain):
     assert [len(link.chain_weights) for link in chain.links] == [0, 1, 2]
     assert (chain.links[-1].chain_weights > 0).all()
