@@ -6,7 +6,7 @@ checked in its surroundings: within the join by a byte per word, and afterwards
 first check keeps a stock phrase of many items ("which of the following is") out of every shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,9 +32,10 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     An overlap is ``window`` consecutive words of an item with at most ``substitutions`` of them
-    replaced. A shorter item counts as a whole, with proportionally fewer substitutions, if it has
-    ``min_item_words`` words. Only seeds that pass a Bloom filter are joined: with a broadcast
-    benchmark if that has up to ``broadcast_bytes`` of words, and otherwise with hot keys salted.
+    replaced. A shorter item counts as a whole, with proportionally fewer substitutions, and with
+    none if it has under ``min_item_words`` words. Where the masks could miss such an item, it gets
+    a lighter one. Only seeds that pass a Bloom filter are joined: with a broadcast benchmark if
+    that has up to ``broadcast_bytes`` of words, and otherwise with hot keys salted.
     """
 
     window: int = 13
@@ -43,25 +44,41 @@ class SpacedSeeds:
     min_item_words: int = 8
     broadcast_bytes: int = 2 << 20
 
-    @property
-    def reach(self) -> range:
-        """The places, counted from a seed's first, that a window around the seed may cover."""
-        return range(min(map(len, self.masks)) - self.window, self.window)
+    def reach(self, windows: Iterable[int]) -> range:
+        """The places, counted from a seed's first, that windows of some lengths may cover."""
+        return range(min(len(mask) - n for n in windows for mask in self.masks_for(n)), self.window)
+
+    def allowed(self, window: int) -> int:
+        """How many words may be replaced in a window of some length."""
+        is_exact = window < min(self.min_item_words, self.window)
+        return 0 if is_exact else window * self.substitutions // self.window
 
     def needed(self, window: Column) -> Column:
         """How many words must agree in a window of some length."""
-        return window - F.floor(window * self.substitutions / self.window)
+        return F.lit([n - self.allowed(n) for n in range(self.window + 1)])[window]
+
+    def masks_for(self, window: int) -> tuple[str, ...]:
+        """The masks for windows of some length.
+
+        However substitutions part a window into runs, the longest has at least their mean length.
+        """
+        if window == self.window or self._fit(self.masks, window):
+            return tuple(mask for mask in self.masks if len(mask) <= window)
+        return ("1" * max(window // (self.allowed(window) + 1), 1),)
 
     def is_lossless(self) -> bool:
-        """Whether some mask fits between the substitutions of a window, wherever they fall."""
+        """Whether some mask fits between the substitutions of any window, wherever they fall."""
+        return all(self._fit(self.masks_for(n), n) for n in range(1, self.window + 1))
+
+    def _fit(self, masks: tuple[str, ...], window: int) -> bool:
         placements = [
             {shift + place for place in _places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for mask in masks
+            for shift in range(window - len(mask) + 1)
         ]
         return all(
             any(placement.isdisjoint(replaced) for placement in placements)
-            for replaced in combinations(range(self.window), self.substitutions)
+            for replaced in combinations(range(window), self.allowed(window))
         )
 
 
@@ -72,7 +89,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, whatever
     their case. Places count the document's words from 0 with the end exclusive, and ``matched``
-    is how many words in between agree with the item. No overlap of a full window is missed.
+    is how many words in between agree with the item. No overlap is missed, however short the item:
+    one of a single word is found in every document that has the word.
 
     Null and empty texts on either side match nothing, and long ones are searched whole. Null ids
     are ids like any other. Repeated documents get equal results; repeated items count once.
@@ -105,19 +123,25 @@ def seed_hits(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds, join: Join
     lies within an overlap is kept, since equal words have equal bytes.
     """
     place, window = F.col("place"), F.least(F.size("hashes"), F.lit(seeds.window))
-    around = F.array(*[_byte(F.get("hashes", place + n)) for n in seeds.reach])
+    # Each mask costs a hash per word of the corpus, so only those for lengths that occur are used.
+    lengths = items.select(F.least(F.size("words"), F.lit(seeds.window))).distinct().collect()
+    windows = sorted(length for (length,) in lengths) or [seeds.window]
+    masks = tuple(sorted({mask for n in windows for mask in seeds.masks_for(n)}))
+    serves = [window.isin([n for n in windows if mask in seeds.masks_for(n)]) for mask in masks]
+    reach = seeds.reach(windows)
+    around = F.array(*[_byte(F.get("hashes", place + n)) for n in reach])
     index = materialize(
-        _seed_rows(items, "item", F.col("words"), seeds.masks)
+        _seed_rows(items, "item", F.col("words"), masks, serves)
         .where(F.isnotnull("seed"))
         .select("item", "seed", place, around, seeds.needed(window))
         .toDF("item", "seed", "at", "around_item", "needed")
     )
     # Generated code runs for every word of the corpus, and is only fast while it is short.
-    first = F.greatest(place + seeds.reach.start, F.lit(0))
-    probes = possible_hits(_seed_rows(texts, "row", _words(), seeds.masks), index).select(
-        "row", "seed", "place", F.slice("hashes", first + 1, len(seeds.reach)).alias("around")
+    first = F.greatest(place + reach.start, F.lit(0))
+    probes = possible_hits(_seed_rows(texts, "row", _words(), masks), index).select(
+        "row", "seed", "place", F.slice("hashes", first + 1, len(reach)).alias("around")
     )
-    skipped = first - place - seeds.reach.start
+    skipped = first - place - reach.start
     agreeing = F.filter("around", lambda word, i: _byte(word) == F.get("around_item", skipped + i))
     hits = join(probes, index, "seed").where(F.size(agreeing) >= F.col("needed"))
     return hits.select("row", "place", "item", "at")
@@ -144,8 +168,17 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 
 
-def _seed_rows(texts: DataFrame, key: str, words: Column, masks: tuple[str, ...]) -> DataFrame:
-    """``key``, the words' ``hashes``, ``place`` and ``seed``, null where a mask does not fit."""
+def _seed_rows(
+    texts: DataFrame,
+    key: str,
+    words: Column,
+    masks: tuple[str, ...],
+    serves: list[Column] | None = None,
+) -> DataFrame:
+    """``key``, the words' ``hashes``, ``place`` and ``seed``, null where a mask does not fit.
+
+    With ``serves``, each mask is only applied to the texts that meet its condition.
+    """
     hashes, place = F.col("hashes"), F.col("place")
     per_mask = [
         F.when(
@@ -154,6 +187,8 @@ def _seed_rows(texts: DataFrame, key: str, words: Column, masks: tuple[str, ...]
         )
         for number, mask in enumerate(masks)
     ]
+    if serves:
+        per_mask = list(map(F.when, serves, per_mask))
     return (
         texts.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size(hashes))))
@@ -165,7 +200,7 @@ def _alignments(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> D
     """Per row with hits: the items' words around them, and where in the text those would lie."""
     items = materialize(
         benchmark.select("item_id", _words().alias("words"))
-        .where(F.size("words") >= seeds.min_item_words)
+        .where(F.size("words") > 0)
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
     )

@@ -54,6 +54,25 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
         3: [(100_000, 100_015, 15, 7)],
         4: [(0, 29, 24, 7)],
         5: [(0, 9, 9, None), (9, 39, 30, 7)],
+        6: [(29, 32, 3, 9)],
+    }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_short_items_are_found_with_all_their_substitutions_and_no_more(spark, broadcast_bytes):
+    allowed = {**dict.fromkeys(range(1, 8), 0), 8: 1, 9: 2, 10: 2, 11: 2, 12: 2, 13: 3}
+    items = {n: " ".join(f"item{n}w{place}" for place in range(n)) for n in allowed}
+    cases = [
+        (n, places)
+        for n in allowed
+        for count in range(allowed[n] + 2)
+        for places in combinations(range(n), count)
+    ]
+    docs = documents(spark, enumerate(f"before {edited(items[n], at)} after" for n, at in cases))
+    seeds = SpacedSeeds(broadcast_bytes=broadcast_bytes)
+    found = overlaps(find_contamination(docs, benchmark(spark, *items.items()), seeds))
+    assert {doc_id: [span[2:] for span in spans] for doc_id, spans in found.items()} == {
+        doc_id: [(n - len(at), n)] for doc_id, (n, at) in enumerate(cases) if len(at) <= allowed[n]
     }
 
 
