@@ -16,7 +16,7 @@ from clickloom.llm.licenses import scan_licenses
 from clickloom.llm.near_duplicates import Similarity, near_duplicate_classes
 from clickloom.llm.packing import pack_by_retrieval
 from clickloom.llm.quality import COUNTS, assess_quality
-from clickloom.llm.secret_scan import SHAPE_KINDS, scan_secrets
+from clickloom.llm.secret_scan import KINDS, SHAPE_KINDS, scan_secrets
 from clickloom.llm.sharding import DIMENSIONS, hilbert_shards
 from clickloom.llm.substrings import remove_repeated_passages
 from clickloom.llm.toxicity import fit_chain, score_categories
@@ -52,11 +52,20 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the secrets found by shape, counted and digested, and all spans."""
+    """Per document: the secrets found by shape, counted and digested, and all spans.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
+
+    def entry(span: Column) -> Column:
+        return F.struct(
+            span.match_start.alias("start"),
+            F.array_position(F.lit(list(KINDS)), span.kind).alias("rank"),
+            F.concat_ws(":", span.kind, span.match_start, span.end).alias("spelled"),
+        )
 
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(spelled, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry)).spelled, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

@@ -38,7 +38,7 @@ def sha256(text: str) -> str:
 def shaped_secrets(text: str | None) -> tuple:
     """The count of each kind, and the digest of all spans."""
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -50,7 +50,18 @@ def test_shapes_match_plain_regular_expressions(spark, stored, sample_texts):
     rows = [*enumerate([*ODD_TEXTS, *SHAPED, *sample_texts.values()]), *[(None, SHAPED[0])] * 2]
     found = secret_findings(spark, stored(cluttered(documents(spark, rows))))
     assert_same_rows(found.drop("spans"), [(n, *plain.shaped_secrets(text)) for n, text in rows])
-    assert found.where("doc_id IS NULL").first().spans == "assign:13:45,hex:13:45,access:52:72"
+    assert found.where("doc_id IS NULL").first().spans == "assign:4:45,hex:13:45,access:52:72"
+
+
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_secret(spark, stored):
+    texts = ["😀 passwd: 'hunter22'", f"secret={ACCESS}", f"{ACCESS}TOKEN=abcdef", "token=short"]
+    found = secret_findings(spark, stored(documents(spark, enumerate(texts))))
+    spans = ["assign:2:19", "assign:0:27,access:7:27", "access:0:25,assign:20:32", ""]
+    assert_same_rows(
+        found.select("doc_id", "spans", "base_sha256"),
+        [(n, own, plain.sha256(own)) for n, own in enumerate(spans)],
+    )
+    assert findings(spark, texts[:1]) == [["hunter22"]]
 
 
 def test_the_statistics_of_a_worked_example(spark):
