@@ -1,6 +1,8 @@
 """When and where offers are clicked, how soon, and for how long they stay interesting."""
 
+import math
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,31 +12,40 @@ from clickloom.functions.values import or_unknown
 from clickloom.incremental.impressions import merge_impressions
 from clickloom.operators.quantiles import discrete_quantile, value_positions
 from clickloom.operators.running import number_rows
+from clickloom.session import parallelism
 from clickloom.sources.inputs import EVENTS, Inputs
 from clickloom.sources.typed import typed_events
 from clickloom.sources.workspace import materialize
 
 DELAY_PERCENTILES = (50, 90, 99)
+CUBE_ROWS_PER_TASK = 250_000
 
 
 def click_rate_cube(events: DataFrame) -> DataFrame:
     """Impressions, clicks and distinct customers by weekday, hour and placement, with subtotals.
 
     A dimension that a subtotal leaves out is null. The cube multiplies rows by eight, so the log
-    is first reduced to a row per customer and cell.
+    is first reduced to a row per customer and cell. A customer's cells then meet in one task,
+    which counts the customer once per subtotal, so the multiplied rows are never shuffled. Tasks
+    grow in number with the log, not in size.
     """
     dimensions = {**calendar_features(F.col("shown_at")), "placement": or_unknown("placement")}
+    tasks = max(parallelism(events.sparkSession), math.ceil(events.count() / CUBE_ROWS_PER_TASK))
+    choices = [(F.col(name), F.lit(None).alias(name)) for name in dimensions]
+    subtotals = F.array(*[F.struct(*kept) for kept in product(*choices)])
+    sums = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
     return (
         typed_events(events, having=["shown_at"])
         .withColumns(dimensions)
+        .repartition(tasks, *dimensions, "id2")
         .groupBy(*dimensions, "id2")
         .agg(F.count("*").alias("impressions"), F.sum("is_click").alias("clicks"))
-        .cube(*dimensions)
-        .agg(
-            F.sum("impressions").alias("impressions"),
-            F.sum("clicks").alias("clicks"),
-            F.count_distinct("id2").alias("customers"),
-        )
+        .repartition(tasks, "id2")
+        .select("id2", "impressions", "clicks", F.inline(subtotals))
+        .groupBy(*dimensions, "id2")
+        .agg(*sums)
+        .groupBy(*dimensions)
+        .agg(*sums, F.count("id2").alias("customers"))
         .selectExpr("*", "clicks / impressions AS ctr")
     )
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickloom.analytics import propensity
-from clickloom.analytics.patterns import ctr_by_time_and_placement
+from clickloom.analytics.patterns import click_rate_cube, ctr_by_time_and_placement
 from clickloom.features.enrichment import build_features
 from clickloom.features.spending import customer_rfm
 from clickloom.jobs import JOBS
@@ -15,7 +15,9 @@ from clickloom.operators.skew import fits_broadcast, lookup
 from clickloom.preprocessing.preprocessor import Preprocessor
 from clickloom.profiling.validation import check_table
 from clickloom.serving.ranking import best_offer_per_customer
+from clickloom.session import parallelism
 from clickloom.sources.inputs import EVENTS, TRAIN, Inputs
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -53,6 +55,30 @@ def test_a_filtered_time_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(ctr_by_time_and_placement(spark, small_dir)).count("RLIKE") == 1
 
 
+def test_the_cube_gives_a_longer_log_more_tasks_and_counts_a_customer_once(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr("clickloom.analytics.patterns.CUBE_ROWS_PER_TASK", 2)
+    tasks = 3 * parallelism(spark)
+    events = spark.range(2 * tasks).selectExpr(
+        "nullif(id % 3, 0) AS id2",
+        "'1' AS id3",
+        "concat('2024-01-01 0', id % 2, ':00:00') AS id4",
+        "if(id % 5 = 0, 'Unknown', NULL) AS id6",
+        "if(id = 0, 'clicked', NULL) AS id7",
+    )
+    cube = click_rate_cube(events)
+    assert re.findall(r"hashpartitioning\(.*id2#\w+, (\d+)\)", plan_of(cube)) == [str(tasks)] * 2
+    by_hour = {0: (tasks, 1), 1: (tasks, 0), None: (2 * tasks, 1)}
+    expected = [
+        (day, hour, placement, shown, clicks, 2, clicks / shown)
+        for day in (0, None)
+        for hour, (shown, clicks) in by_hour.items()
+        for placement in ("Unknown", None)
+    ]
+    assert_same_rows(cube, expected)
+
+
 def test_features_take_one_scan_of_the_transactions_and_no_python(spark, small_dir, plan_of):
     plan = plan_of(build_features(spark, small_dir))
     assert plan.count("add_trans.parquet") == 1
