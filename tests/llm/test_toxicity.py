@@ -89,6 +89,21 @@ def test_later_links_learn_from_out_of_fold_predictions(training, monkeypatch):
         assert fed[unseen, 0] == pytest.approx(link.probabilities(counts, nothing)[unseen])
 
 
+def test_examples_arrive_in_parts_and_take_three_bytes_a_cell(training, chain, monkeypatch):
+    matrices, fit_link = [], toxicity._fit_link
+
+    def recording(counts, *others):
+        matrices.append(counts)
+        return fit_link(counts, *others)
+
+    monkeypatch.setattr(toxicity, "_fit_link", recording)
+    monkeypatch.setattr(toxicity, "CELLS_PER_FETCH", 100)
+    again, counts = fit_chain(*training, CATEGORIES), matrices[0]
+    assert counts.rows.nbytes + counts.values.nbytes == 3 * counts.bounds[-1] > 900
+    texts = pa.array([example(n)[0] for n in range(1000, 1050)])
+    assert (again.probabilities(texts) == chain.probabilities(texts)).all()
+
+
 def test_layout_repeats_and_stray_labels_do_not_change_the_fit(spark, training, chain):
     docs, labels = training
     strays = small_frame(spark, [(None, 1, 1, 1), (9999, 1, 1, 1), (1, None, 0, 0)], LABEL_SCHEMA)
