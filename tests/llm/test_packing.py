@@ -4,8 +4,10 @@ import math
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -14,7 +16,13 @@ from tokenizers import Tokenizer
 from clickloom.llm import packing, tokenizing
 from clickloom.llm.packing import assemble_sequences, pack_by_retrieval
 from clickloom.llm.queries import packed_pieces, with_checksums
-from clickloom.llm.retrieval import Queries, ShardIndex, corpus_statistics
+from clickloom.llm.retrieval import (
+    TERM_SLOTS,
+    CorpusStatistics,
+    Queries,
+    ShardIndex,
+    corpus_statistics,
+)
 from clickloom.llm.tokenizing import Terms
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.llm import plain
@@ -50,6 +58,48 @@ def test_scores_are_bm25_with_statistics_of_the_whole_corpus(spark):
     assert scores[0, 1:] == pytest.approx(expected)
 
 
+def index_of(texts: list[str]) -> ShardIndex:
+    terms = Terms.of(pa.array(texts))
+    statistics = CorpusStatistics(np.ones(TERM_SLOTS, np.float32), 10.0, len(texts), 0)
+    return ShardIndex.of(terms, terms.tokens(), statistics)
+
+
+def test_long_queries_are_scored_in_the_memory_of_one():
+    texts = [" ".join(f"w{(n + 7 * k) % 2000}" for k in range(200)) for n in range(500)]
+    index = index_of(texts)
+    every_term = index.terms.view(np.int64)
+    queries = Queries.of(pa.array([every_term] * 64))
+    tracemalloc.start()
+    try:
+        (scores,) = index.scores(queries, len(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (scores == np.bincount(index.rows, index.weights)).all()
+    assert peak < 20 << 20
+
+
+def test_an_index_and_its_queries_can_be_built_in_parts():
+    runs = [[prose(n, 30) for n in range(5)], ["", " "], [prose(2, 30), "alone"]]
+    whole, parts = index_of([text for run in runs for text in run]), list(map(index_of, runs))
+    np.testing.assert_equal(ShardIndex.joined(parts, [0, 5, 7]), whole)
+    queries = [Queries.of(part.terms_by_row(len(run))) for part, run in zip(parts, runs)]
+    joined, at_once = Queries.joined(queries), Queries.of(whole.terms_by_row(9))
+    np.testing.assert_equal((joined.terms, joined.askers), (at_once.terms, at_once.askers))
+    np.testing.assert_equal(list(whole.scores(joined, 9)), list(whole.scores(at_once, 9)))
+
+
+def test_a_shard_of_several_slices_is_packed_like_small_shards(spark, tokenizer_path):
+    docs = documents(spark, {n: prose(n, 30) + " " * 150_000 for n in range(40)})
+    one_shard, small_shards = (
+        with_checksums(pack_by_retrieval(docs, tokenizer_path, 1, 128, shard_bytes=size))
+        .selectExpr("doc_id", "start", "ids_crc32", "sequence_id & 4294967295 AS number", "offset")
+        .toArrow()
+        for size in (8 << 20, 1 << 20)
+    )
+    assert_same_table(one_shard, small_shards)
+
+
 def assert_best_neighbours(pieces: list, texts: dict[int, str]) -> None:
     """By brute force, no document with tokens left scores above the neighbour that was taken."""
     counts = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
