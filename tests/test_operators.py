@@ -186,6 +186,26 @@ def test_exact_auc(any_session):
         assert_same_rows(areas, [row for row in expected if row[1] is not None])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 900])
+def test_several_scorings_of_a_row_are_judged_at_once(spark, max_broadcast):
+    rng = random.Random(3)
+    groups = {
+        name: [([rng.randrange(9) / 7 for _ in range(3)], rng.choice(labels)) for _ in range(75)]
+        for name, labels in {"mixed": [0, 0, 1], None: [0, 1], "misses": [0], "hits": [1]}.items()
+    }
+    rows = [(name, *row) for name, own in groups.items() for row in own]
+    table = small_frame(spark, rows, "name string, score array<double>, label bigint")
+    expected = [
+        (name, stage, pairwise_auc(*zip(*[(score[stage], label) for score, label in groups[name]])))
+        for name in ("mixed", None)
+        for stage in range(3)
+    ]
+    assert_same_rows(rare_class_auc(table.repartition(5), ["name"], 900, max_broadcast), expected)
+    for label in (0, 1):
+        alike = table.where(F.col("label") == label)
+        assert rare_class_auc(alike, ["name"], 900, max_broadcast).isEmpty()
+
+
 @pytest.mark.parametrize("length", [0, 1, 8, 20_000])
 def test_binary_search_also_under_a_filter(spark, length):
     even_numbers = array_constant(range(0, 2 * length, 2), "bigint")
