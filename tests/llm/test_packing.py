@@ -203,3 +203,19 @@ def test_assembled_sequences_are_padded_and_give_the_documents_back(spark, token
     assert not assemble_sequences(pieces.limit(0), 0).collect()
     with pytest.raises(SparkRuntimeException, match="more than 32 tokens"):
         assemble_sequences(pieces, 0, 32).collect()
+
+
+def test_every_search_task_gets_equally_many_shards(spark, tokenizer_path, monkeypatch):
+    tasks, loads = spark.sparkContext.defaultParallelism, []
+
+    class WatchedIndex(packing.CorpusIndex):
+        def __init__(self, shards, numbers):
+            super().__init__(shards, numbers)
+            dealt = self._shards.selectExpr("spark_partition_id()", "shard").collect()
+            loads.extend(Counter(task for task, _ in set(dealt)).values())
+
+    monkeypatch.setattr(packing, "CorpusIndex", WatchedIndex)
+    docs = documents(spark, [(n, f"word{n % 9}") for n in range(100 * tasks)])
+    pack_by_retrieval(docs, tokenizer_path, 1, shard_bytes=20 * packing.ROW_BYTES)
+    assert len(loads) == tasks
+    assert max(loads) - min(loads) <= 1
