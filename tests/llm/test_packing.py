@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from clickloom.llm import packing, tokenizing
+from clickloom.llm import packing, retrieval, tokenizing
 from clickloom.llm.packing import assemble_sequences, pack_by_retrieval
 from clickloom.llm.queries import packed_pieces, with_checksums
 from clickloom.llm.retrieval import (
@@ -89,6 +89,37 @@ def test_an_index_and_its_queries_can_be_built_in_parts():
     np.testing.assert_equal(list(whole.scores(joined, 9)), list(whole.scores(at_once, 9)))
 
 
+@pytest.mark.parametrize(("limit", "size"), [("BATCH_DOCUMENTS", 20), ("BATCH_POSTINGS", 40)])
+@pytest.mark.parametrize(("every", "sizes"), [(1, [20, 20, 20]), (2, [20, 10]), (5, [12])])
+def test_fewer_documents_are_searched_in_fewer_batches(monkeypatch, limit, size, every, sizes):
+    monkeypatch.setattr(retrieval, limit, size, raising=False)
+    texts = [f"common own{n}" for n in range(60)]
+    numbers = {(shard, 0): own for shard, own in enumerate(np.arange(60).reshape(6, 10))}
+    stored = [
+        pa.record_batch(
+            {"shard": [shard], "first_row": [0]}
+            | retrieval.as_row(index_of([texts[n] for n in own]))
+        )
+        for (shard, _), own in numbers.items()
+    ]
+    batches = list(retrieval._unpacked(stored, numbers, lambda own: own % every == 0))
+    assert [len(own) for own, _ in batches] == sizes
+    assert [n for own, _ in batches for n in own] == list(range(0, 60, every))
+    for own, index in batches:
+        np.testing.assert_equal(index, index_of([texts[n] for n in own]))
+
+
+@pytest.mark.parametrize("dense_terms", [0, 5, 512])
+def test_scores_are_exact_for_terms_with_any_number_of_holders(monkeypatch, dense_terms):
+    monkeypatch.setattr(retrieval, "DENSE_TERMS", dense_terms)
+    texts = [" ".join(f"w{k}" for k in range(1, 300) if n % k == 0) for n in range(1, 300)] + [""]
+    index = index_of(texts)
+    weights = np.zeros((len(index.terms), len(texts)))
+    weights[np.repeat(np.arange(len(index.terms)), index.holders), index.rows] = index.weights
+    scores = index.scores(Queries.of(index.terms_by_row(len(texts))), len(texts))
+    assert np.array_equal(np.vstack(list(scores)), (weights > 0).T @ weights)
+
+
 def test_a_shard_of_several_slices_is_packed_like_small_shards(spark, tokenizer_path):
     docs = documents(spark, {n: prose(n, 30) + " " * 150_000 for n in range(40)})
     one_shard, small_shards = (
