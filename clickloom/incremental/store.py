stream_customer_sessions: reduce each batch to slots in one pass

Symptom: Every micro-batch was stored row by row and scanned again up to five times, and its offers were stored and scanned twice more.
Evidence: On a log of 3.07 million events the job read 34,410,874 rows in 100 stages (50 with a scan) and shuffled 315 MB.
Fix: Aggregate a batch once into half-hour slots with their distinct offers and work from those; match stored offers once, and count offers from the files just written.
Effect: at 1 GB of input CPU 1020 -> 895 s, shuffle 3.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.03 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4125 -> 2804 s, shuffle 21.79 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 11.89 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1014 -> 720 s, shuffle 3.12 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.00 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -177,6 +177,21 @@ class Change:
             pieces[key] = pieces.get(key, []) + writes
         self.tables[table.name] = pieces
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this batch has put into a table with a key, read back from their files."""
+        spark, earlier = self.store.spark, self.store.manifest["tables"].get(table.name, {})
+        paths = [
+            f"{self.store.folder}/{table.name}/{writes[-1]}/{PARTITION}={key}"
+            for key, writes in self.tables.get(table.name, {}).items()
+            if writes != earlier.get(key)
+        ]
+        if not paths:
+            return small_frame(spark, [], table.schema)
+        rows = spark.read.schema(table.file_schema).parquet(*paths)
+        # A partition that was only rewritten in one piece holds rows of earlier batches.
+        own = rows.where(f"_version = {self._version} AND NOT _deleted")
+        return own.select(*StructType.fromDDL(table.schema).names)
+
     def lookalikes(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that hash like one of ``rows``. Only hashes are shuffled for it."""
         stored = self.read(table, self.partitions_of(table, rows))

@@ -6,7 +6,6 @@ do those of a stored session. Only fragments are chained per customer, and the c
 their number, however busy the customer is.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,39 +41,33 @@ SESSION_OFFERS = Table(
 
 def merge_sessions(change: Change, events: DataFrame) -> None:
     """Add, extend and join sessions for a batch of raw log rows."""
-    slot = whole_periods(time_literal(EPOCH), F.col("shown_at"), GAP).alias("slot")
-    typed = typed_events(events, having=["id2", "shown_at"])
-    rows = materialize(typed.select("id2", "id3", "shown_at", "is_click", slot))
-    slots = rows.groupBy("id2", "slot").agg(
-        F.min("shown_at").alias("session_start"),
-        F.max("shown_at").alias("session_end"),
-        F.count("*").alias("impressions"),
-        F.sum("is_click").alias("clicks"),
-    )
-    days = _days_within_reach(change, rows.selectExpr("shown_at AS session_start"))
-    stored = change.read(SESSIONS, days, among=rows.select("id2"))
-    fragments = materialize(_chain(stored.unionByName(slots, allowMissingColumns=True)))
+    slots = materialize(_slots(events))
+    days = _days_within_reach(change, slots)
+    stored = change.read(SESSIONS, days, among=slots.select("id2"))
+    # Offers stay out of the chaining, which gives all of a customer's fragments to one task.
+    unchained = stored.unionByName(slots.drop("offer_ids"), allowMissingColumns=True)
+    fragments = materialize(_chain(unchained))
     old, new = fragments.where(F.isnull("slot")), fragments.where(F.isnotnull("slot"))
+    now_starts_earlier = F.col("opened") < F.col("session_start")
 
-    def with_session(offers: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return lookup(offers, owners.select(*keys, "opened"), keys, ["id3"], how="inner")
-
-    old_offers = with_session(change.read(SESSION_OFFERS, days), old, SESSION_KEY)
-    slot_offers = rows.where(F.isnotnull("id3")).select("id2", "slot", "id3").distinct()
-    new_offers = with_session(slot_offers, new, ["id2", "slot"])
+    stored_offers, owners = change.read(SESSION_OFFERS, days), old.select(*SESSION_KEY, "opened")
+    old_offers = materialize(lookup(stored_offers, owners, SESSION_KEY, ["id3"], how="inner"))
+    # Both sides have one row per slot, so no key of this join is hot.
+    placed = slots.join(new, ["id2", "slot"])
+    new_offers = placed.select("id2", "opened", F.explode("offer_ids").alias("id3"))
     all_offers = old_offers.unionByName(new_offers, allowMissingColumns=True)
-    offers = materialize(all_offers.selectExpr("id2", "opened AS session_start", "id3").distinct())
+    offers = all_offers.selectExpr("id2", "opened AS session_start", "id3").distinct()
+    change.put(SESSION_OFFERS, offers, deleted=old_offers.where(now_starts_earlier))
 
     totals = fragments.groupBy("id2", F.col("opened").alias("session_start")).agg(
         F.max("session_end").alias("session_end"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
     )
-    offer_counts = offers.groupBy(*SESSION_KEY).agg(F.count("*").alias("offers"))
+    written_offers = change.written(SESSION_OFFERS)
+    offer_counts = written_offers.groupBy(*SESSION_KEY).agg(F.count("*").alias("offers"))
     sessions = totals.join(offer_counts, list(SESSION_KEY), "left").fillna(0, ["offers"])
-    now_starts_earlier = F.col("opened") < F.col("session_start")
     change.put(SESSIONS, sessions, deleted=old.where(now_starts_earlier))
-    change.put(SESSION_OFFERS, offers, deleted=old_offers.where(now_starts_earlier))
 
 
 def follow_sessions(
@@ -95,6 +88,19 @@ def stream_customer_sessions(
     return Store(spark, output_dir).read(SESSIONS)
 
 
+def _slots(events: DataFrame) -> DataFrame:
+    """One fragment per customer and half hour, with the distinct offers shown in it."""
+    slot = whole_periods(time_literal(EPOCH), F.col("shown_at"), GAP).alias("slot")
+    rows = typed_events(events, having=["id2", "shown_at"])
+    return rows.groupBy("id2", slot).agg(
+        F.min("shown_at").alias("session_start"),
+        F.max("shown_at").alias("session_end"),
+        F.count("*").alias("impressions"),
+        F.sum("is_click").alias("clicks"),
+        F.collect_set("id3").alias("offer_ids"),
+    )
+
+
 def _days_within_reach(change: Change, fresh: DataFrame) -> set[str]:
     """The days of the new rows, and the starting days of stored sessions that come near them."""
     days = change.partitions_of(SESSIONS, fresh)

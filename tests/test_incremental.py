@@ -186,3 +186,19 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.apply("b", events(spark, ("2024-01-02", None)), merge_events)
     assert Store(spark, str(tmp_path)).read(OFFER_DAYS).first().day == date(2024, 1, 1)
+
+
+def test_a_batch_reads_back_only_the_rows_that_it_put(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.incremental.store.MAX_PIECES", 1)
+    table = Table("visits", "id bigint, day date", key=["id"], day_of="day")
+    first, second, third = [(n, date(2024, 1, n)) for n in (1, 2, 3)]
+    seen = []
+
+    def merge(change, batch):
+        change.put(table, batch.where("id > 1"), deleted=batch.where("id = 1"))
+        seen.append(as_rows(change.written(table)))
+
+    store = Store(spark, str(tmp_path))
+    for number, rows in enumerate([[], [second], [first, third]]):
+        store.apply(number, small_frame(spark, rows, table.schema), merge)
+    assert seen == [[], [second], [third]]

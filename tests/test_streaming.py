@@ -8,10 +8,11 @@ import pytest
 from clickloom.incremental.store import Store
 from clickloom.sources.inputs import CANDIDATE_SCHEMA, EVENT_SCHEMA
 from clickloom.sources.literals import small_frame
+from clickloom.sources.workspace import materialize
 from clickloom.streaming.hourly import HOURLY, follow_hours
 from clickloom.streaming.labels import LABELS, follow_labels
 from clickloom.streaming.live_features import OFFER_TOTALS, follow_offer_totals
-from clickloom.streaming.sessions import GAP, SESSIONS, follow_sessions
+from clickloom.streaming.sessions import GAP, SESSIONS, follow_sessions, merge_sessions
 from clickloom.streaming.top_offers import BEST_OFFERS, follow_best_offers
 from tests.comparison import as_rows, assert_same_rows
 
@@ -77,6 +78,43 @@ def test_a_session_that_began_days_ago_can_still_grow(spark, folders):
     assert as_rows(Store(spark, store_dir).read(SESSIONS)) == [(1, times[0], times[-1], 200, 0, 1)]
 
 
+def test_a_batch_is_reduced_to_slots_before_anything_is_read_twice(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        stored = materialize(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("clickloom.streaming.sessions.materialize", counted)
+    times = [datetime(2024, 1, 1), datetime(2024, 1, 1) + GAP]
+    rows = [event(str(time), offer=str(offer)) for time in times for offer in range(100)]
+    store = Store(spark, str(tmp_path))
+    store.apply(0, small_frame(spark, rows, EVENT_SCHEMA), merge_sessions)
+    assert as_rows(store.read(SESSIONS)) == [(1, *times, 200, 0, 100)]
+    assert max(sizes) == len(times)
+
+
+def test_sessions_take_null_repeated_and_no_rows(any_session, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.incremental.store.MAX_PIECES", 1)
+    noon, earlier, next_week = "2024-01-01 12:00:00", "2024-01-01 11:30:00", "2024-01-08"
+    # Made-up rows, some with unreadable keys and times.
+    batches = [
+        [event(None), event("junk"), (None, *event(noon)[1:])],
+        [event(noon), event(noon), event(noon, offer="007"), event(noon, offer=None, clicked="")],
+        [],
+        [event(earlier), event(earlier, offer="8"), event(earlier, offer="junk")],
+        [event(next_week, offer=None)],
+    ]
+    store = Store(any_session, str(tmp_path))
+    for number, rows in enumerate(batches):
+        store.apply(number, small_frame(any_session, rows, EVENT_SCHEMA), merge_sessions)
+    assert sorted(as_rows(store.read(SESSIONS))) == [
+        (1, datetime(2024, 1, 1, 11, 30), datetime(2024, 1, 1, 12), 7, 1, 2),
+        (1, datetime(2024, 1, 8), datetime(2024, 1, 8), 1, 0, 0),
+    ]
+
+
 def test_clicks_label_candidates_whichever_arrives_first(spark, folders):
     events_dir, candidates_dir, store_dir = folders
 
