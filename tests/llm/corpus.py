@@ -29,7 +29,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "doc value count place shard Slot run secrets contaminated overlaps row _row _alignments words"
     " variant n_words licenses diverges _language _reference toxic toxic_probability labels size"
-    " kept node text_hash _text_hash learn score"
+    " kept node text_hash _text_hash learn score _suspect _clean_text _block _marked"
 ).split() + ["odd.name"]
 
 

@@ -27,6 +27,18 @@ def overlaps(found) -> dict:
     return {row.doc_id: list(map(tuple, row.overlaps)) for row in flagged}
 
 
+def shuffled_bytes(df) -> int:
+    def below(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        children = plan.children()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_any_three_substitutions_are_tolerated_and_no_four(spark, broadcast_bytes):
     item = prose("window", 13)
@@ -139,3 +151,23 @@ def test_odd_repeated_and_missing_rows(spark):
     assert_passes_through(found, ["contaminated", "overlaps"])
     assert not overlaps(find_contamination(docs, benchmark(spark)))
     assert not find_contamination(docs.limit(0), items).collect()
+
+
+def test_clean_texts_are_not_shuffled_for_a_verdict_and_no_text_twice(spark):
+    texts = {n: f"{prose(n, 1000)} {ITEM if n % 5 == 0 else ''}" for n in range(100)}
+    size = sum(map(len, texts.values()))
+    found = find_contamination(documents(spark, texts), benchmark(spark, (1, ITEM)))
+    assert 0.2 * size < shuffled_bytes(found.select("doc_id", "overlaps")) < 0.3 * size
+    assert shuffled_bytes(found) < 1.1 * size
+
+
+@pytest.mark.parametrize("blocks", [1, 1 << 18])
+def test_texts_and_verdicts_do_not_depend_on_how_full_the_filter_is(spark, monkeypatch, blocks):
+    monkeypatch.setattr("clickloom.llm.decontamination.ROW_FILTER_BLOCKS", blocks)
+    rows = [*enumerate(ODD_TEXTS), *[(n, ITEM) for n in range(200)], (3, ITEM)]
+    rows += [(None, ITEM), (None, "clean"), (None, None), (None, None)]
+    docs = documents(spark, rows)
+    found = find_contamination(docs, benchmark(spark, (1, ITEM)))
+    assert found.columns == [*docs.columns, "contaminated", "overlaps"]
+    expected = [(doc_id, text, text == ITEM) for doc_id, text in rows]
+    assert_same_rows(found.select("doc_id", "text", "contaminated"), expected)
