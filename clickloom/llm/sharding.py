op1 Hilbert shards: work out the curve index once, in fewer steps

Symptom: Sharding spent most of its CPU on the curve index rather than on reading or ranking the documents.
Evidence: On 0.51 GB it took 79 JVM CPU seconds a GB; three stages of 11 to 12 s each ran the same interpreted loop of 48 steps for every row.
Fix: Take one step per bit for all axes together, and store the rows with their index so that the ranking's three passes only read it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 311 -> 184 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 848 -> 368 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.30 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 259 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,7 +33,8 @@ def hilbert_shards(
 
     Null is the lowest value of a dimension. Rows of one cell follow ``tie_breakers``, nulls first,
     and repeated rows get neighbouring places. An empty table gives no rows. Other columns pass
-    through, except that the three results replace columns of their names.
+    through, except that the three results replace columns of their names. The rows are written
+    to scratch space once, so leave out wide columns that the shards do not need.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 63:
         raise ValueError("need at least one shard, and a curve index of 1 to 62 bits")
@@ -49,7 +50,8 @@ def hilbert_shards(
             placed, f"axis{axis}", lowest, F.col("doc")[name], len(floors), or_equal=True
         )
         cells.append(array_constant([0, *floors], "bigint")[F.col(f"axis{axis}")])
-    placed = placed.select("doc", hilbert_index(cells, bits).alias("curve_index"))
+    # The ranking reads its input three times, and the index is the dearest part of a row.
+    placed = materialize(placed.select("doc", hilbert_index(cells, bits).alias("curve_index")))
     order = ["curve_index", *[F.col("doc")[name] for name in tie_breakers]]
     shard = f"(place - 1) * {shards} div {max(rows, 1)}"
     first_place = f"(({shard}) * {rows} + {shards - 1}) div {shards} + 1"
@@ -75,38 +77,39 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
-    """The place of a grid cell on the Hilbert curve (Skilling, 2004)."""
-    axes = len(cells)
-
-    def bit_of(step: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits - 1 - _div(step, axes))
-
-    def turn(point: Column, step: Column) -> Column:
-        """Reflect the first axis below the current bit, or exchange it with the current axis."""
-        axis, low = step % axes, bit_of(step) - 1
-        reflect = point[axis].bitwiseAND(bit_of(step)) != 0
-        exchanged = point[0].bitwiseXOR(point[axis]).bitwiseAND(low)
-        return F.transform(
-            point,
-            lambda value, i: F.when(reflect & (i == 0), value.bitwiseXOR(low))
-            .when(~reflect & ((i == 0) | (i == axis)), value.bitwiseXOR(exchanged))
-            .otherwise(value),
-        )
-
-    def decode_gray(point: Column) -> Column:
-        def append(index: Column, step: Column) -> Column:
-            bit = (point[step % axes].bitwiseAND(bit_of(step)) != 0).cast("bigint")
-            return index * 2 + bit.bitwiseXOR(index % 2)
-
-        return F.aggregate(steps, F.lit(0).cast("bigint"), append)
+    """The place of a grid cell on the Hilbert curve (Skilling, 2004).
 
-    steps = F.sequence(F.lit(0), F.lit(bits * axes - 1))
-    start = F.array(*[cell.cast("bigint") for cell in cells])
-    return let(F.aggregate(steps, start, turn), decode_gray)
-
-
-def _div(number: Column, divisor: int) -> Column:
-    return F.floor(number / divisor).cast("int")
+    Spark interprets a loop anew for every row, so there is one step per bit, for all axes at once.
+    """
+    names = [f"axis{axis}" for axis in range(len(cells))]
+
+    def state_of(gray: Column, point: Sequence[Column]) -> Column:
+        axes = [value.alias(name) for value, name in zip(point, names)]
+        return F.struct(gray.alias("gray"), *axes)
+
+    def turn(state: Column, level: Column) -> Column:
+        """Append each axis's bit to the Gray code; a 1 reflects the first axis, a 0 swaps with it.
+
+        Bits are not read again once they are in the code, so whole values can be turned.
+        """
+        gray, point = state.gray, [state[name] for name in names]
+        for axis, name in enumerate(names):
+            bit = F.getbit(state[name], level)
+            gray = F.shiftleft(gray, 1).bitwiseOR(bit.cast("bigint"))
+            first, own = point[0], point[axis]
+            point[axis] = F.when(bit == 1, own).otherwise(first)
+            point[0] = F.when(bit == 1, F.bitwise_not(first)).otherwise(own)
+        return state_of(gray, point)
+
+    def decode_gray(state: Column) -> Column:
+        def fold_in(code: Column, shift: Column) -> Column:
+            return code.bitwiseXOR(F.call_function("shiftright", code, shift))
+
+        return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), state.gray, fold_in)
+
+    levels = F.lit(list(reversed(range(bits))))
+    start = state_of(F.lit(0).cast("bigint"), [cell.cast("bigint") for cell in cells])
+    return let(F.aggregate(levels, start, turn), decode_gray)
 
 
 def _cell_floors(docs: DataFrame, name: str, bits: int) -> dict[int, object]:

@@ -1,5 +1,6 @@
 """Hilbert-curve shards."""
 
+import random
 import zlib
 from collections import defaultdict
 from itertools import pairwise, product
@@ -26,6 +27,37 @@ def assert_even_runs(rows: list, shards: int) -> None:
     assert all(a.curve_index <= b.curve_index for a, b in pairwise(rows))
 
 
+def skilling_index(cell: list[int], bits: int) -> int:
+    point, index = list(cell), 0
+    for level in reversed(range(bits)):
+        low = (1 << level) - 1
+        for axis in range(len(point)):
+            bit = point[axis] >> level & 1
+            exchanged = 0 if bit else (point[0] ^ point[axis]) & low
+            point[0] ^= low if bit else exchanged
+            point[axis] ^= exchanged
+            index = index * 2 + (bit ^ index % 2)
+    return index
+
+
+@pytest.mark.parametrize(("axes", "bits"), [(1, 62), (3, 8), (5, 12), (62, 1)])
+def test_the_curve_is_skillings_and_a_null_cell_has_no_place(spark, axes, bits):
+    rng = random.Random(0)
+    cells = [[rng.getrandbits(bits) for _ in range(axes)] for _ in range(50)]
+    rows = [(cell, skilling_index(cell, bits)) for cell in cells]
+    rows.append(([*cells[0][1:], None], None))
+    grid = small_frame(spark, rows, "cell array<bigint>, expected bigint")
+    index = hilbert_index([F.col("cell")[axis] for axis in range(axes)], bits)
+    assert not grid.where(~index.eqNullSafe(F.col("expected"))).collect()
+
+
+def test_the_ranking_does_not_work_out_the_curve_again(strained, capsys):
+    docs = documents(strained, [(n, "x" * n) for n in range(100)])
+    hilbert_shards(docs, 3).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "lambdafunction" not in plan
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 3), (2, 4), (3, 3)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     names = list("xyz"[:axes])
